@@ -12,14 +12,14 @@ def text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
-def double_sql(value: float) -> str:
-    """SQL text that reads back as exactly ``value``."""
-    return f"double('{float(value)!r}')"
+def constants_sql(numbers: Sequence[float | None], sql_type: str) -> str:
+    """SQL for a constant array of exactly these numbers. It is one node of the plan, however long it is."""
+    return f"from_json('{json.dumps(list(numbers))}', 'array<{sql_type}>')"
 
 
-def double_array(elements: Sequence[str]) -> Column:
-    """An array of doubles from the SQL text of its elements."""
-    return F.expr(f"cast(array({', '.join(elements)}) as array<double>)")
+def double_array_sql(elements: Sequence[str]) -> str:
+    """SQL for an array of doubles, from the SQL of its elements."""
+    return f"cast(array({', '.join(elements)}) as array<double>)"
 
 
 def computed_once(value: Column) -> Column:

@@ -11,7 +11,6 @@ from ringwatch.functions.periods import transaction_day
 from ringwatch.operators.keyed import first_per_key, join_summary
 
 UNKNOWN = "unknown"
-IDENTITY_SUFFIX = "_id"
 
 
 def has_fractional_code() -> Column:
@@ -79,7 +78,7 @@ def conflicting_identity(raw: DataFrame, extremes: DataFrame) -> DataFrame:
 def widen(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Every payment with its device record, if any. Clashing device columns get the suffix ``_id``."""
     clashes = (set(transactions.columns) & set(identity.columns)) - {"transactionid"}
-    renamed = identity.withColumnsRenamed({column: column + IDENTITY_SUFFIX for column in clashes})
+    renamed = identity.withColumnsRenamed({column: column + schema.IDENTITY_SUFFIX for column in clashes})
     return transactions.join(renamed, "transactionid", "left")
 
 

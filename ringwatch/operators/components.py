@@ -3,6 +3,7 @@
 In each pass every vertex merges into the vertex with the smallest hash among itself and its neighbours. That
 shrinks any graph by a constant factor, however long its paths are (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). Passes stop once every scope is small enough for one task to finish it.
+Component totals are added up along the way, so no step groups or joins by a component, however large it is.
 """
 
 import numpy as np
@@ -13,53 +14,58 @@ from pyspark.sql import functions as F
 from ringwatch.execution import materialize
 from ringwatch.functions.randomness import lot
 
-MAX_EDGES_PER_TASK = 500_000
+MAX_LINKS_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Label the vertices of ``edges(scope, a, b)``, in which no vertex occurs in two scopes.
+def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+    """Label the vertices of ``links(scope, a, b, size, label)``, in which no vertex occurs in two scopes.
 
-    Returns ``(vertex, component)``, where ``component`` is one of the component's vertices.
+    A row connects ``a`` and ``b``, which may be equal. Returns ``(vertex, component_id, component_size)``: the
+    smallest ``label`` and the sum of ``size`` over all rows of the vertex's component.
     """
-    edges = materialize(_simple(edges))
-    merges = []
-    while not edges.groupBy("scope").count().where(F.col("count") > max_edges_per_task).isEmpty():
-        merges.append(materialize(_choose_parents(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    labels = edges.groupBy("scope").applyInArrow(_label_scope, "vertex bigint, component bigint")
-    for parents in reversed(merges):
-        inherited = parents.join(labels.withColumnRenamed("vertex", "parent"), "parent", "left")
-        labels = inherited.select("vertex", F.coalesce("component", "parent").alias("component"))
+    passes = []
+    while not links.groupBy("scope").count().where(F.col("count") > max_links_per_task).isEmpty():
+        parents = materialize(_choose_parents(links, seed=len(passes)))
+        finished = _totals(links.join(parents.toDF("a", "parent"), "a", "left_anti"), "a")
+        passes.append((parents, finished.toDF("vertex", "component_id", "component_size")))
+        links = materialize(_contract(links, parents))
+
+    labels = links.groupBy("scope").applyInArrow(_label_scope, "vertex bigint, component_id bigint, component_size bigint")
+    for parents, finished in reversed(passes):
+        labels = parents.join(labels.withColumnRenamed("vertex", "parent"), "parent").drop("parent").unionByName(finished)
     return labels
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats."""
-    return edges.where("a != b").selectExpr("scope", "least(a, b) as a", "greatest(a, b) as b").distinct()
+def _totals(links: DataFrame, *keys: str) -> DataFrame:
+    return links.groupBy(*keys).agg(F.min("label").alias("label"), F.sum("size").alias("size"))
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
+    """``(vertex, parent)`` for every vertex that still has a neighbour."""
     winner = F.least(*(F.struct(lot(seed, end).alias("lot"), F.col(end).alias("parent")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), winner.alias("offer"))
+    offers = links.where("a != b").select(F.explode(F.array("a", "b")).alias("vertex"), winner.alias("offer"))
     return offers.groupBy("vertex").agg(F.min("offer")["parent"].alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = edges.join(parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
-    return _simple(edges)
+        links = links.join(parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
+    return _totals(links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}), "scope", "a", "b")
 
 
-def _label_scope(edges: pa.Table) -> pa.Table:
-    """Components of a bounded edge list: hook each root to its smallest neighbouring root, then flatten."""
-    vertices, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(vertices))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+def _label_scope(links: pa.Table) -> pa.Table:
+    """Components of a bounded list of links: hook each root to its smallest neighbouring root, then flatten."""
+    vertices, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    root, open_links = np.arange(len(vertices)), ends.reshape(2, -1)
+    while open_links.size:
+        np.minimum.at(root, open_links.max(axis=0), open_links.min(axis=0))
         while not np.array_equal(root, grandparent := root[root]):
             root = grandparent
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"vertex": vertices, "component": vertices[root]})
+        open_links = root[open_links]
+        open_links = open_links[:, open_links[0] != open_links[1]]
+
+    owners = root[ends[: len(links)]]
+    labels, sizes = np.full(len(root), np.iinfo(np.int64).max), np.zeros(len(root), np.int64)
+    np.minimum.at(labels, owners, links["label"].to_numpy())
+    np.add.at(sizes, owners, links["size"].to_numpy())
+    return pa.table({"vertex": vertices, "component_id": labels[root], "component_size": sizes[root]})

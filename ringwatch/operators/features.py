@@ -1,4 +1,4 @@
-"""From the wide table and the graph features to the vectors that models read.
+"""From a table of candidate features to the vectors that models read.
 
 Everything that is fitted (the choice of features, medians, scales and codes) is fitted on training rows only.
 """
@@ -6,36 +6,22 @@ Everything that is fitted (the choice of features, medians, scales and codes) is
 import logging
 import math
 from collections.abc import Collection, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from ringwatch import schema
-from ringwatch.execution import collect_bounded, concurrently, materialize_columnar, small_table
-from ringwatch.functions.wide import computed_once, double_array, double_sql
+from ringwatch.execution import collect_bounded, concurrently, small_table
+from ringwatch.functions.wide import computed_once, constants_sql, double_array_sql
 from ringwatch.operators import statistics
 from ringwatch.operators.categories import CategoryCodes
-from ringwatch.schema import quoted
+from ringwatch.operators.feature_table import FeatureTable, in_model_order
+from ringwatch.schema import GRAPH_FEATURES
 
 log = logging.getLogger(__name__)
 
-# Ids, the label and times. A component's id is an arbitrary label, not a magnitude.
-NON_FEATURES = frozenset({"transactionid", "isfraud", "transactiondt", "transaction_day", "time_bucket", "component_id"})
-# Columns that stay, unprepared, beside the vectors, so that reports need no join back to the ledger.
-CONTEXT_COLUMNS = (
-    "transactionid",
-    "split",
-    "isfraud",
-    "transactiondt",
-    "transaction_day",
-    "transactionamt",
-    "card1",
-    "in_graph",
-    *schema.GRAPH_FEATURES,
-)
 MAX_FEATURES = 20_000
+_ABSENT = -1
 
 
 @dataclass(frozen=True)
@@ -59,12 +45,6 @@ class NumericInput:
     center: float = 0.0
     scale: float = 1.0
 
-    def sql(self) -> str:
-        filled = f"coalesce(double({quoted(self.name)}), {double_sql(self.median)})"
-        if (self.center, self.scale) == (0.0, 1.0):
-            return filled
-        return f"({filled} - {double_sql(self.center)}) / {double_sql(self.scale)}"
-
 
 @dataclass(frozen=True)
 class Matrix:
@@ -91,10 +71,9 @@ class Matrix:
         """The vectors in the order that a model expects. A feature that the matrix lacks is 0."""
         if tuple(names) == self.names:
             return self
-        slots = {name: slot for slot, name in enumerate(self.names)}
-        entries = [f"features[{slots[name]}]" if name in slots else "0d" for name in names]
+        picked = F.expr(f"transform({_slots_sql(names, self.names)}, slot -> coalesce(get(features, slot), 0d))")
         rows = self.rows.withColumn("features", computed_once(F.col("features")))
-        return Matrix(rows.withColumn("features", double_array(entries)), tuple(names))
+        return Matrix(rows.withColumn("features", picked), tuple(names))
 
 
 @dataclass(frozen=True)
@@ -106,22 +85,14 @@ class Preparation:
     codes: CategoryCodes
 
     @classmethod
-    def fit(cls, train: DataFrame, style: Style) -> "Preparation":
+    def fit(cls, train: FeatureTable, style: Style) -> "Preparation":
         """Fit on training rows. Numeric candidates without any value in them are dropped."""
-        candidates, categorical = numeric_candidates(train), categorical_candidates(train)
-        profile, codes = concurrently(
-            train.sparkSession,
-            lambda: {row.feature: row for row in statistics.exact_profile(train, candidates).collect()},
-            lambda: CategoryCodes.fit(train, categorical, style.null_token),
+        numeric, codes = concurrently(
+            train.rows.sparkSession,
+            lambda: _fit_numeric(train, style),
+            lambda: CategoryCodes.fit(train.rows, train.categorical, style.null_token),
         )
-        if empty := [name for name in candidates if name not in profile]:
-            log.info("Dropping features without a training value: %s", ", ".join(empty))
-        kept = [profile[name] for name in candidates if name in profile]
-        if style.standardized:
-            numeric = [NumericInput(row.feature, row.median, row.mean, row.scale) for row in kept]
-        else:
-            numeric = [NumericInput(row.feature, row.median) for row in kept]
-        return cls(tuple(numeric), tuple(categorical), codes)
+        return cls(numeric, train.categorical, codes)
 
     @classmethod
     def from_tables(cls, inputs: DataFrame, codes: DataFrame, style: Style) -> "Preparation":
@@ -141,11 +112,22 @@ class Preparation:
         columns = "position int, kind string, feature string, median double, center double, scale double"
         return small_table(spark, [(position, *row) for position, row in enumerate(rows)], columns)
 
-    def apply(self, payments: DataFrame) -> Matrix:
-        context = [column for column in CONTEXT_COLUMNS if column in payments.columns]
-        entries = [feature.sql() for feature in self.numeric] + [f"double({name})" for name in self.categorical]
-        coded = self.codes.encode(payments, self.categorical)
-        return Matrix(coded.select(*context, double_array(entries).alias("features")), self.names)
+    def without(self, numeric: Collection[str]) -> "Preparation":
+        return replace(self, numeric=tuple(feature for feature in self.numeric if feature.name not in numeric))
+
+    def apply(self, payments: FeatureTable) -> Matrix:
+        """Prepare any payments. A numeric feature that their table lacks counts as missing."""
+
+        def fitted(field: str) -> str:
+            return constants_sql([getattr(feature, field) for feature in self.numeric], "double") + "[place]"
+
+        value = f"coalesce(get(numbers, slot), {fitted('median')})"
+        if any((feature.center, feature.scale) != (0, 1) for feature in self.numeric):
+            value = f"({value} - {fitted('center')}) / {fitted('scale')}"
+        slots = _slots_sql([feature.name for feature in self.numeric], payments.numeric)
+        vector = f"transform({slots}, (slot, place) -> {value}) || {double_array_sql(self.categorical)}"
+        coded = self.codes.encode(payments.rows, self.categorical).withColumn("numbers", computed_once(F.col("numbers")))
+        return Matrix(coded.selectExpr(*payments.context(), f"{vector} as features"), self.names)
 
 
 @dataclass(frozen=True)
@@ -182,62 +164,39 @@ class ClassBalance:
         return 1.0, math.sqrt(self.raw_ratio)
 
 
-def numeric_candidates(payments: DataFrame) -> list[str]:
-    """The numeric columns that may be features: declared ones in declared order, others, then graph features."""
-    excluded = NON_FEATURES | set(schema.CATEGORICAL_FEATURES)
-    names = [f.name for f in payments.schema if isinstance(f.dataType, NumericType) and f.name not in excluded]
-    declared = [*schema.CORE_TRANSACTION, *schema.TRANSACTION_FEATURES, *schema.IDENTITY_FEATURES]
-    place = {name: slot for slot, name in enumerate([*declared, None, *schema.GRAPH_FEATURES])}
-    return sorted(names, key=lambda name: place.get(name, place[None]))
-
-
-def categorical_candidates(payments: DataFrame) -> list[str]:
-    return [name for name in schema.CATEGORICAL_FEATURES if name in payments.columns]
-
-
-def with_graph_features(wide: DataFrame, graph_features: DataFrame) -> DataFrame:
-    """Add the graph features, which are 0 for a payment that is not ``in_graph``."""
-    known = graph_features.select("transactionid", *schema.GRAPH_FEATURES, F.lit(True).alias("in_graph"))
-    defaults = {"in_graph": False, **dict.fromkeys(schema.GRAPH_FEATURES, 0)}
-    return wide.join(known, "transactionid", "left").fillna(defaults)
-
-
-def model_columns(payments: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """The context columns and the candidate features, or ``only`` those of them that a model reads."""
-    candidates = {*numeric_candidates(payments), *categorical_candidates(payments)}
-    wanted = set(CONTEXT_COLUMNS) | (candidates if only is None else candidates & set(only))
-    return payments.selectExpr(*(quoted(column) for column in payments.columns if column in wanted))
-
-
-def feature_table(
-    wide: DataFrame, graph_features: DataFrame, split: Column, only: Collection[str] | None = None
-) -> DataFrame:
-    """The stored, unprepared model inputs of all payments with their ``split``.
-
-    This is the only time that wide rows are shuffled. Fitting and preparing then read just the columns they need.
-    """
-    payments = with_graph_features(model_columns(wide, only), graph_features)
-    return materialize_columnar(payments.withColumn("split", split))
-
-
-def prepare(payments: DataFrame, style: Style) -> tuple[Preparation, Matrix]:
-    """Fit a recipe on the split 'train' of a :func:`feature_table`, and apply it to all of its rows."""
-    preparation = Preparation.fit(payments.where("split = 'train'"), style)
+def prepare(payments: FeatureTable, style: Style) -> tuple[Preparation, Matrix]:
+    """Fit a recipe on the split 'train' of a stored table, and apply it to all of the table."""
+    preparation = Preparation.fit(payments.part("train"), style)
     return preparation, preparation.apply(payments)
 
 
-def feature_catalog(train: DataFrame) -> DataFrame:
+def feature_catalog(train: FeatureTable) -> DataFrame:
     """Every candidate feature: its kind, its training values, whether it is kept, and where."""
-    kinds = dict.fromkeys(numeric_candidates(train), "numeric")
-    kinds |= dict.fromkeys(categorical_candidates(train), "categorical")
-    filled = statistics.filled_counts(train, list(kinds))
+    kinds = dict.fromkeys(in_model_order(train.numeric), "numeric") | dict.fromkeys(train.categorical, "categorical")
+    filled = statistics.filled_counts(train)
     kept = [name for name, kind in kinds.items() if kind == "categorical" or filled[name] > 0]
     position = {name: slot for slot, name in enumerate(kept)}
     return small_table(
-        train.sparkSession,
+        train.rows.sparkSession,
         [
-            (name, kind, name in schema.GRAPH_FEATURES, filled[name], name in position, position.get(name))
+            (name, kind, name in GRAPH_FEATURES, filled[name], name in position, position.get(name))
             for name, kind in kinds.items()
         ],
         "feature string, kind string, is_graph_feature boolean, n_train_filled bigint, kept boolean, position int",
     )
+
+
+def _fit_numeric(train: FeatureTable, style: Style) -> tuple[NumericInput, ...]:
+    profile = statistics.Profile(train)
+    if empty := [name for name in train.numeric if name not in profile.medians]:
+        log.info("Dropping features without a training value: %s", ", ".join(empty))
+    return tuple(
+        NumericInput(name, profile.medians[name].median, *(astuple(profile.moments[name]) if style.standardized else ()))
+        for name in in_model_order(train.numeric)
+        if name in profile.medians
+    )
+
+
+def _slots_sql(wanted: Sequence[str], available: Sequence[str]) -> str:
+    slots = {name: slot for slot, name in enumerate(available)}
+    return constants_sql([slots.get(name, _ABSENT) for name in wanted], "int")

@@ -30,6 +30,7 @@ from ringwatch.operators.ordering import top_ranked
 MAX_FOREST_NODES = 4_200_000
 # Importances are compared at this precision, so that rounding noise cannot break a tie.
 IMPORTANCE_DECIMALS = 12
+_MIN_ROWS_PER_PARTITION, _MAX_ROWS_PER_PARTITION = 750, 250_000
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,7 @@ def train_forest(train: Matrix, balance: ClassBalance, settings: ForestSettings
         seed=settings.seed,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
+        cacheNodeIds=True,
     )
     return _tree_table(spark, classifier.fit(rows), train.names)
 
@@ -131,8 +133,9 @@ def top_features(features: DataFrame, measure: str, count: int) -> DataFrame:
 
 
 def _training_partitions(spark: SparkSession, n_rows: int) -> int:
-    """Every partition shuffles a histogram per open node, so small inputs are not spread over all cores."""
-    return max(2, min(spark.sparkContext.defaultParallelism, n_rows // 8_000), n_rows // 500_000)
+    """Every partition shuffles a histogram per open node, so there are no more of them than cores or memory need."""
+    for_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION)
+    return max(2, for_cores, n_rows // _MAX_ROWS_PER_PARTITION)
 
 
 def _tree_table(spark: SparkSession, model: RandomForestClassificationModel, names: tuple[str, ...]) -> DataFrame:

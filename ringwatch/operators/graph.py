@@ -63,12 +63,8 @@ class TransactionGraph:
 
         ``component_id`` is the smallest transactionid in the component.
         """
-        cells = materialize(self._with_component(self._neighborhoods()))
-        components = cells.groupBy("component").agg(
-            F.min("first_id").alias("component_id"), F.sum("cell_size").alias("component_size")
-        )
-        sized = join_summary(cells, components, ["component"], "component_size")
-        payments = self._per_payment(sized.select("groups", "degree", "n_triangles", "component_id", "component_size"))
+        cells = self._with_component(self._neighborhoods())
+        payments = self._per_payment(cells.select("groups", "degree", "n_triangles", "component_id", "component_size"))
         return payments.fillna({"degree": 0, "n_triangles": 0, "component_size": 1}).withColumns(
             {
                 "component_id": F.coalesce("component_id", "transactionid"),
@@ -91,12 +87,10 @@ class TransactionGraph:
 
     def fraud_rings(self, min_frauds: int = 2) -> DataFrame:
         """One row per component of linked payments that holds at least ``min_frauds`` known frauds."""
-        members = self._per_payment(self._with_component(self._cells).select("groups", "component"), "inner")
+        members = self._per_payment(self._with_component(self._cells).select("groups", "component_id"), "inner")
         return (
-            members.groupBy("component")
+            members.groupBy(F.col("component_id").alias("ring_id"), "time_bucket")
             .agg(
-                F.min("transactionid").alias("ring_id"),
-                F.min("time_bucket").alias("time_bucket"),
                 F.count("*").alias("n_transactions"),
                 fraud_count().alias("n_fraud"),
                 (fraud_count() / F.count("*")).alias("fraud_share"),
@@ -105,24 +99,20 @@ class TransactionGraph:
                 fraud_amount().alias("fraud_amount"),
             )
             .where(F.col("n_fraud") >= min_frauds)
-            .drop("component")
         )
 
     def component_profiles(self) -> DataFrame:
         """Per payment, its component's smallest id, size, span in days and number of frauds."""
-        members = materialize(
-            self._per_payment(self._with_component(self._cells).select("groups", "component")).selectExpr(
-                "transactionid", "transaction_day", "isfraud", "coalesce(component, transactionid) as component"
-            )
-        )
-        profiles = members.groupBy("component").agg(
-            F.min("transactionid").alias("first_transactionid"),
+        labelled = self._per_payment(self._with_component(self._cells).select("groups", "component_id"))
+        first = "coalesce(component_id, transactionid) as first_transactionid"
+        members = materialize(labelled.selectExpr("transactionid", first, "transaction_day", "isfraud"))
+        profiles = members.groupBy("first_transactionid").agg(
             F.count("*").alias("component_size"),
             (F.max("transaction_day") - F.min("transaction_day")).alias("span_days"),
             fraud_count().alias("n_fraud"),
         )
-        payments = members.select("transactionid", "component")
-        return join_summary(payments, profiles, ["component"], "component_size").drop("component")
+        profiled = join_summary(members, profiles, ["first_transactionid"], "component_size")
+        return profiled.select("transactionid", *profiles.columns)
 
     @cached_property
     def _placements(self) -> DataFrame:
@@ -151,10 +141,10 @@ class TransactionGraph:
 
     def _with_component(self, cells: DataFrame) -> DataFrame:
         """Label the cells. Components are found among groups, which cells with several groups connect."""
-        anchor = "array_min(groups)"
-        bridges = self._placements.selectExpr("time_bucket as scope", f"{anchor} as a", "explode(groups) as b")
-        labelled = cells.withColumn("vertex", F.expr(anchor)).join(connected_components(bridges), "vertex", "left")
-        return labelled.withColumn("component", F.coalesce("component", "vertex")).drop("vertex")
+        links = self._cells.selectExpr("*", "posexplode(array_distinct(array_compact(groups))) as (place, b)").selectExpr(
+            "time_bucket as scope", "array_min(groups) as a", "b", "if(place = 0, cell_size, 0) as size", "first_id as label"
+        )
+        return cells.withColumn("vertex", F.array_min("groups")).join(connected_components(links), "vertex")
 
     def _neighborhoods(self) -> DataFrame:
         """The cells with ``degree``, ``n_triangles`` and ``double_degree``, the neighbours linked repeatedly.

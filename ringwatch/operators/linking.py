@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringwatch.functions.measures import fraud_count, pair_count
@@ -78,14 +78,14 @@ def decisive_members(keys: DataFrame, entities: Sequence[str], max_group_size: i
     A hub links nothing, so its further members cannot affect any link. Spark discards them before the shuffle,
     which keeps the busiest card from piling up in one task.
     """
-    place = F.row_number().over(Window.partitionBy(*GROUP_KEY).orderBy("transactionid"))
+    place = F.row_number().over(_group_window().orderBy("transactionid"))
     members = memberships(keys, entities, "transactionid").withColumn("place", place)
     return members.where(F.col("place") <= max_group_size + 1).drop("place")
 
 
 def linking_members(keys: DataFrame, entities: Sequence[str], max_group_size: int) -> DataFrame:
     """The members of all groups that link, with ``group_size`` and the smallest member's id as ``group_id``."""
-    group = Window.partitionBy(*GROUP_KEY)
+    group = _group_window()
     return (
         decisive_members(keys, entities, max_group_size)
         .withColumns({"group_size": F.count("*").over(group), "group_id": F.min("transactionid").over(group)})
@@ -110,3 +110,8 @@ def hub_groups(keys: DataFrame, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
         .where(F.col("group_size") > rules.max_group_size)
         .withColumn("n_pairs_skipped", pair_count("group_size"))
     )
+
+
+def _group_window() -> WindowSpec:
+    # Spark sorts by a short prefix of the first key, so the most telling one goes first.
+    return Window.partitionBy("entity_value", "time_bucket", "entity")

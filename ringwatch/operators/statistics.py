@@ -1,104 +1,159 @@
-"""Statistics of hundreds of numeric columns at once, one result row per column."""
+"""Statistics of hundreds of numeric features at once. Results have one entry per feature."""
 
-from collections.abc import Sequence
+import math
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ringwatch.execution import materialize
-from ringwatch.functions.wide import double_array, text_array
+from ringwatch.execution import materialize, small_table
+from ringwatch.functions.wide import constants_sql, text_array
+from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.keyed import union_all
-from ringwatch.operators.ordering import with_running
-from ringwatch.schema import quoted
 
-_MEDIAN_SKETCH_ACCURACY = 2_000
-# Each sketch buffers tens of thousands of values, so a task keeps only this many at a time.
-_SKETCHES_PER_SCAN = 50
+# The first histogram has this many buckets per unit of log(1 + |value|): under 3 million for all doubles.
+_LOG_BUCKETS = 2_048
+_LINEAR_BUCKETS = 2**20
+_SKETCH_ACCURACY = 2_000
+# Spark falls back to sorting when a task holds more than 128 sketches.
+_SKETCHES_PER_SCAN = 120
+
+
+@dataclass(frozen=True)
+class Median:
+    n_filled: int
+    n_missing: int
+    median: float
+
+
+@dataclass(frozen=True)
+class Moments:
+    mean: float
+    scale: float
+
+
+class Profile:
+    """Exact statistics of the features that have any value in ``table``, which is read once into value counts."""
+
+    def __init__(self, table: FeatureTable):
+        self._names = table.numeric
+        self._counts = materialize(table.cells().groupBy("slot", "value").agg(F.count("*").alias("n")))
+
+    @cached_property
+    def medians(self) -> dict[str, Median]:
+        """The middle value, or the mean of the two middle ones.
+
+        Nothing is sorted but histograms of bounded size. Each pass finds the bucket that holds the middle, and the
+        next looks closer at it, until a single value is left. Two passes usually suffice.
+        """
+        found, counts = {}, self._counts
+        bucket = f"signum(value) * floor(log1p(abs(value)) * {_LOG_BUCKETS})"
+        while True:
+            unsettled = {}
+            for row in _middle_buckets(counts, bucket):
+                if row.n_buckets == 2 or row.low == row.high:
+                    middle = row.low if row.low == row.high else row.low / 2 + row.high / 2
+                    found[self._names[row.slot]] = Median(row.n_filled, row.n_missing, middle)
+                else:
+                    unsettled[row.slot] = row
+            if not unsettled:
+                return found
+            low, high = (_by_slot({slot: row[end] for slot, row in unsettled.items()}) for end in ("low", "high"))
+            counts = self._counts.selectExpr("*", f"{low} as start", f"{high} as end").where("start is not null")
+            bucket = f"""case when value < start then -1
+                              when value > end then {_LINEAR_BUCKETS + 1}
+                              else floor((value - start) / (end - start) * {_LINEAR_BUCKETS}) end"""
+
+    @cached_property
+    def moments(self) -> dict[str, Moments]:
+        """Mean and population standard deviation (1 if that is 0) once the median fills the feature's gaps.
+
+        Sums are taken around the median: gaps then add nothing, and large values do not cancel.
+        """
+        centers = {self._names.index(name): found.median for name, found in self.medians.items()}
+        gaps = self._counts.selectExpr("slot", "n", f"value - {_by_slot(centers)} as gap")
+        sums = gaps.groupBy("slot").agg(F.expr("sum(n * gap) / sum(n)"), F.expr("sum(n * gap * gap) / sum(n)"))
+        return {
+            self._names[slot]: Moments(centers[slot] + offset, math.sqrt(max(square - offset * offset, 0)) or 1.0)
+            for slot, offset, square in sums.collect()
+            if slot in centers
+        }
+
+
+def approximate_medians(table: FeatureTable) -> DataFrame:
+    """Per feature with any value: ``n_filled`` and an ``approx_median`` within 0.05% of the middle rank.
 
+    Only fixed-size sketches are shuffled, however many distinct values the features have.
+    """
+    scans = [
+        table.rows.selectExpr(f"posexplode(slice(numbers, {start + 1}, {_SKETCHES_PER_SCAN})) as (place, value)")
+        .where("value is not null")
+        .groupBy(F.expr(f"{start} + place as slot"))
+        .agg(F.count("*").alias("n_filled"), F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("approx_median"))
+        for start in range(0, len(table.numeric), _SKETCHES_PER_SCAN)
+    ]
+    return union_all(*scans).select(text_array(table.numeric)[F.col("slot")].alias("feature"), "n_filled", "approx_median")
 
-def exact_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature with any value: ``n_filled``, ``n_missing``, the exact ``median``, and the ``mean`` and ``scale``
-    that the feature has once the median fills its gaps. ``scale`` is the population standard deviation, or 1.
 
-    The rows are read once and reduced to counts per value. The median is where their running total passes the
-    middle, so no feature's values ever meet in one task.
-    """
-    counts = materialize(_unpivot(rows, features).groupBy("slot", "value").agg(F.count("*").alias("n")))
-    sizes = counts.groupBy("slot").agg(
-        F.expr("sum(if(value is null, 0, n)) as n_filled"), F.expr("sum(if(value is null, n, 0)) as n_missing")
+def filled_counts(table: FeatureTable) -> dict[str, int]:
+    """The number of non-null values of each numeric and categorical feature."""
+    marks = "".join(f" || array(if({name} is null, null, 1d))" for name in table.categorical)
+    cells = table.rows.selectExpr(f"posexplode(numbers{marks}) as (slot, value)")
+    counts = dict(cells.groupBy("slot").agg(F.count("value")).collect())
+    return {name: counts.get(slot, 0) for slot, name in enumerate((*table.numeric, *table.categorical))}
+
+
+def drift(table: FeatureTable) -> DataFrame:
+    """Per feature, null share and mean in the splits 'train' and 'test', and the ``shift`` of the mean between
+    them in training standard deviations."""
+    cells = table.where("split in ('train', 'test')").cells("split = 'train' as trains")
+    counts = materialize(cells.groupBy("trains", "slot", "value").agg(F.count("*").alias("n")))
+    measures = (
+        "sum(if(value is null, n, 0)) / sum(n) as null_share",
+        "sum(n * value) / sum(if(value is null, null, n)) as mean",
+        "min(value) < max(value) as varies",
     )
-    values = counts.where("value is not null")
-    medians = (
-        with_running(values, ["slot"], ["value"], sums={"through": "n"})
-        .join(F.broadcast(sizes), "slot")
-        .where("through > (n_filled - 1) div 2 and through - n <= n_filled div 2")
-        .groupBy("slot", "n_filled", "n_missing")
-        .agg(F.avg("value").alias("median"))
-    )
-    # Moments are taken around the median: gaps then add nothing, and large values do not cancel.
-    return (
-        values.join(F.broadcast(medians), "slot")
-        .groupBy(*medians.columns)
-        .agg(
-            F.expr("sum(n * (value - median)) / (n_filled + n_missing) as offset"),
-            F.expr("sum(n * (value - median) * (value - median)) / (n_filled + n_missing) as square"),
-        )
-        .select(
-            text_array(features)[F.col("slot")].alias("feature"),
-            "n_filled",
-            "n_missing",
-            "median",
-            F.expr("median + offset as mean"),
-            F.expr("if(square > offset * offset, sqrt(square - offset * offset), 1.0) as scale"),
-        )
+    summaries = counts.groupBy("trains", "slot").agg(*map(F.expr, measures)).collect()
+    train, test = ({row.slot: row for row in summaries if row.trains == trains} for trains in (True, False))
+    means = _by_slot({slot: row.mean for slot, row in train.items() if row.varies})
+    gaps = counts.where("trains and value is not null").selectExpr("slot", "n", f"value - {means} as gap")
+    spreads = dict(gaps.groupBy("slot").agg(F.expr("sqrt(sum(n * gap * gap) / sum(n))")).collect())
+
+    rows, blank = [], Row(null_share=None, mean=None)
+    for slot, feature in enumerate(table.numeric):
+        before, after = train.get(slot, blank), test.get(slot, blank)
+        shift = (after.mean - before.mean) / spreads[slot] if spreads.get(slot) and after.mean is not None else None
+        rows.append((feature, before.null_share, after.null_share, before.mean, after.mean, shift))
+    return small_table(
+        table.rows.sparkSession,
+        rows,
+        "feature string, train_null_share double, test_null_share double, train_mean double, test_mean double,"
+        " shift double",
     )
 
 
-def approximate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature with any value: ``n_filled`` and an ``approx_median`` within 0.05% of the middle rank.
+def _by_slot(values: dict[int, float]) -> str:
+    """SQL that looks up the column ``slot`` in ``values``."""
+    return f"get({constants_sql([values.get(slot) for slot in range(max(values, default=0) + 1)], 'double')}, slot)"
+
 
-    Only fixed-size sketches are shuffled. ``rows`` should be columnar, as it is read in groups of columns.
+def _middle_buckets(counts: DataFrame, bucket: str) -> list[Row]:
+    """Per feature, the bucket that holds its middle, from ``low`` to ``high``. ``bucket`` must keep the values' order.
+
+    If the middle falls between two buckets, ``low`` and ``high`` are the two values beside it.
     """
-    scans = []
-    for start in range(0, len(features), _SKETCHES_PER_SCAN):
-        sketches = [
-            f"struct({slot} as slot, count({quoted(name)}) as n_filled, "
-            f"percentile_approx(double({quoted(name)}), 0.5, {_MEDIAN_SKETCH_ACCURACY}) as approx_median)"
-            for slot, name in enumerate(features[start : start + _SKETCHES_PER_SCAN], start)
-        ]
-        scans.append(rows.selectExpr(f"array({', '.join(sketches)}) as sketches").selectExpr("inline(sketches)"))
-    feature = text_array(features)[F.col("slot")].alias("feature")
-    return union_all(*scans).where("n_filled > 0").select(feature, "n_filled", "approx_median")
-
-
-def filled_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """The number of non-null values in each column."""
-    flags = ", ".join(f"{quoted(column)} is not null" for column in columns)
-    counts = dict(rows.selectExpr(f"posexplode(array({flags}))").where("col").groupBy("pos").count().collect())
-    return {column: counts.get(slot, 0) for slot, column in enumerate(columns)}
-
-
-def drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, null share and mean in the splits 'train' and 'test', and the ``shift`` of the mean between
-    them in training standard deviations."""
-    train, test = "if(split = 'train', value, null)", "if(split = 'test', value, null)"
-    compared = (
-        _unpivot(rows.where("split in ('train', 'test')"), features, "split")
-        .groupBy("slot")
-        .agg(
-            F.expr("avg(if(split = 'train', int(value is null), null)) as train_null_share"),
-            F.expr("avg(if(split = 'test', int(value is null), null)) as test_null_share"),
-            F.expr(f"avg({train}) as train_mean"),
-            F.expr(f"avg({test}) as test_mean"),
-            F.expr(f"if(min({train}) < max({train}), stddev_pop({train}), null) as spread"),
+    return (
+        counts.groupBy("slot", F.expr(f"{bucket} as bucket"))
+        .agg(F.expr("sum(n) as n"), F.expr("min(value) as low"), F.expr("max(value) as high"))
+        .selectExpr(
+            "*",
+            "sum(n) over (partition by slot order by bucket nulls last) as through",
+            "sum(if(bucket is null, 0, n)) over (partition by slot) as n_filled",
+            "sum(if(bucket is null, n, 0)) over (partition by slot) as n_missing",
         )
+        .where("bucket is not null and through > (n_filled - 1) div 2 and through - n <= n_filled div 2")
+        .groupBy("slot", "n_filled", "n_missing")
+        .agg(F.expr("count(*) as n_buckets"), F.expr("max(low) as low"), F.expr("min(high) as high"))
+        .collect()
     )
-    names = rows.sparkSession.range(1).select(F.posexplode(text_array(features)).alias("slot", "feature"))
-    shift = F.expr("try_divide(test_mean - train_mean, spread)")
-    return names.join(compared, "slot", "left").withColumn("shift", shift).drop("slot", "spread")
-
-
-def _unpivot(rows: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
-    """One row per cell: the feature's ``slot`` in ``features`` and its ``value``."""
-    vectors = rows.select(*carried, double_array([f"double({quoted(name)})" for name in features]).alias("cells"))
-    return vectors.select(*carried, F.posexplode("cells").alias("slot", "value"))

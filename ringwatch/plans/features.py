@@ -1,5 +1,7 @@
 """Splits, feature statistics and the prepared inputs of the models."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.execution import concurrently, small_table
@@ -9,7 +11,6 @@ from ringwatch.operators import categories, features, splits, statistics
 from ringwatch.operators.features import FOREST_STYLE, NETWORK_STYLE, ClassBalance
 from ringwatch.operators.splits import TRAIN_TEST, TRAIN_VAL_TEST
 from ringwatch.plans.inputs import Inputs
-from ringwatch.schema import CATEGORICAL_FEATURES
 from ringwatch.sources import catalog
 from ringwatch.sources.warehouse import Warehouse
 
@@ -29,40 +30,38 @@ def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate features in model order, and which of them have training values."""
-    return features.feature_catalog(Inputs(spark, data_dir).feature_table().where("split = 'train'"))
+    return features.feature_catalog(Inputs(spark, data_dir).feature_table().part("train"))
 
 
 def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact training median of every numeric feature, which fills the forest's missing values."""
-    train = Inputs(spark, data_dir).feature_table().where("split = 'train'")
-    profile = statistics.exact_profile(train, features.numeric_candidates(train))
-    return profile.select("feature", "n_filled", "n_missing", "median")
+    train = Inputs(spark, data_dir).feature_table().part("train")
+    rows = [(feature, *astuple(found)) for feature, found in statistics.Profile(train).medians.items()]
+    return small_table(spark, rows, "feature string, n_filled bigint, n_missing bigint, median double")
 
 
 def train_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training medians from fixed-size sketches."""
-    train = Inputs(spark, data_dir).feature_table().where("split = 'train'")
-    return statistics.approximate_medians(train, features.numeric_candidates(train))
+    return statistics.approximate_medians(Inputs(spark, data_dir).feature_table().part("train"))
 
 
 def train_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value, mean and scale by which the graph network's numeric inputs are standardized."""
-    train = Inputs(spark, data_dir).feature_table(TRAIN_VAL_TEST).where("split = 'train'")
-    profile = statistics.exact_profile(train, features.numeric_candidates(train))
-    return profile.select("feature", "median", "mean", "scale")
+    profile = statistics.Profile(Inputs(spark, data_dir).feature_table(TRAIN_VAL_TEST).part("train"))
+    rows = [(feature, profile.medians[feature].median, *astuple(found)) for feature, found in profile.moments.items()]
+    return small_table(spark, rows, "feature string, median double, mean double, scale double")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each numeric feature shifts from the training period to the test period."""
-    payments = Inputs(spark, data_dir).feature_table()
-    return statistics.drift(payments, features.numeric_candidates(payments))
+    return statistics.drift(Inputs(spark, data_dir).feature_table())
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's code for every category, -1 for those that appear only after training."""
     inputs = Inputs(spark, data_dir)
-    payments = inputs.wide(only=()).withColumn("split", splits.split_column(inputs.transactions, TRAIN_TEST))
-    return categories.category_usage(payments, CATEGORICAL_FEATURES, FOREST_STYLE.null_token)
+    payments = inputs.candidates(only=()).with_split(splits.split_column(inputs.transactions, TRAIN_TEST))
+    return categories.category_usage(payments.rows, payments.categorical, FOREST_STYLE.null_token)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +100,6 @@ def sage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     (_, matrix), _ = concurrently(
         spark,
         lambda: features.prepare(payments, NETWORK_STYLE),
-        lambda: report_featureless_nodes(inputs.graph.nodes(), payments),
+        lambda: report_featureless_nodes(inputs.graph.nodes(), payments.rows),
     )
     return matrix.keeping(*_MATRIX_CONTEXT).rows

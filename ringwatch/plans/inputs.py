@@ -10,6 +10,7 @@ from ringwatch import schema
 from ringwatch.execution import concurrently
 from ringwatch.models.forest import Forest
 from ringwatch.operators import cleaning, features, linking, splits
+from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.features import FOREST_STYLE, Matrix
 from ringwatch.operators.forest import load_forest
 from ringwatch.operators.graph import TransactionGraph
@@ -60,38 +61,30 @@ class Inputs:
     def graph(self) -> TransactionGraph:
         return TransactionGraph(self.keys())
 
-    @cached_property
-    def graph_features(self) -> DataFrame:
-        return self.graph.with_features().select("transactionid", *schema.GRAPH_FEATURES)
-
     @cached_property
     def forest(self) -> Forest:
         """The deployed forest."""
         return load_forest(self.table("saved_forest"))
 
-    def raw_with(self, only: Collection[str] | None) -> DataFrame:
-        """The payment feed with its core columns and ``only`` those features; None for all."""
-        if only is None:
-            return self.raw_transactions
-        wanted = {*schema.CORE_TRANSACTION, *only}
-        return self.raw_transactions.selectExpr(*(schema.quoted(c) for c in self.raw_transactions.columns if c in wanted))
-
-    def wide(self, only: Collection[str] | None = None) -> DataFrame:
-        return cleaning.widen(cleaning.clean_transactions(self.raw_with(only)), self.wide_identity)
-
-    def feature_table(
-        self, parts: Mapping[str, Fraction] = splits.TRAIN_TEST, only: Collection[str] | None = None
-    ) -> DataFrame:
-        """The unprepared model inputs of all payments, split into ``parts``."""
-        transactions = self.transactions
-        graph_features, split, wide = concurrently(
+    def candidates(self, only: Collection[str] | None = None) -> FeatureTable:
+        """The cleaned payments with all of their own and their devices' features, or ``only`` some."""
+        payments = FeatureTable.pack(self.raw_transactions, only).transform(cleaning.clean_transactions)
+        return payments.with_identity(FeatureTable.pack(self.wide_identity, only))
+
+    def feature_table(self, parts: Mapping[str, Fraction] = splits.TRAIN_TEST, for_forest: bool = False) -> FeatureTable:
+        """The stored candidates with graph features, split into ``parts``.
+
+        With ``for_forest``, features that the deployed forest never splits on are not even read.
+        """
+        transactions, _ = concurrently(self.spark, lambda: self.transactions, lambda: self.identity)
+        graph_features, split, candidates = concurrently(
             self.spark,
-            lambda: self.graph_features,
+            lambda: self.graph.with_features(),
             lambda: splits.split_column(transactions, parts),
-            lambda: self.wide(only),
+            lambda: self.candidates(self.forest.features if for_forest else None),
         )
-        return features.feature_table(wide, graph_features, split, only)
+        return candidates.with_graph_features(graph_features).with_split(split).stored()
 
     def forest_inputs(self) -> Matrix:
-        """All payments prepared for the deployed forest. Features that it never splits on are not even read."""
-        return features.prepare(self.feature_table(only=self.forest.features), FOREST_STYLE)[1]
+        """All payments, prepared for the deployed forest."""
+        return features.prepare(self.feature_table(for_forest=True), FOREST_STYLE)[1]

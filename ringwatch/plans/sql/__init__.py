@@ -16,16 +16,17 @@ def names() -> set[str]:
     return {path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql")}
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for ``name``, with all that it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in _with_dependencies(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _with_dependencies(name: str) -> dict[str, str]:
+def steps(name: str) -> dict[str, str]:
+    """The SQL of ``name`` and of all results that it uses, each after those that it reads."""
     text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
-    steps: dict[str, str] = {}
+    earlier: dict[str, str] = {}
     for line in _USES.findall(text):
         for used in line.split(", "):
-            steps |= _with_dependencies(used)
-    return steps | {name: text}
+            earlier |= steps(used)
+    return earlier | {name: text}
+
+
+def statement(name: str) -> str:
+    """One self-contained statement for ``name``, with its steps as common table expressions."""
+    expressions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
+    return f"WITH {expressions}\nSELECT * FROM {name}"

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringwatch import schema
 from ringwatch.execution import concurrently, materialize_columnar
-from ringwatch.operators import features
-from ringwatch.operators.features import FOREST_STYLE
+from ringwatch.operators.features import FOREST_STYLE, Preparation
 from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog
 from ringwatch.sources.streams import replay
@@ -45,15 +45,16 @@ def stream_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving payment that the deployed forest flags."""
     inputs = Inputs(spark, data_dir)
-    needed = inputs.forest.features
-    payments, identity, stream = concurrently(
-        spark,
-        lambda: inputs.feature_table(only=needed),
-        lambda: materialize_columnar(features.model_columns(inputs.wide_identity, needed)),
-        lambda: replay(inputs.raw_with(needed)),
+    needed = {*schema.CORE_TRANSACTION, *schema.CATEGORICAL_FEATURES, *inputs.forest.features}
+    feed, devices = (
+        rows.selectExpr(*(column for column in rows.columns if column in needed))
+        for rows in (inputs.raw_transactions, inputs.wide_identity)
     )
-    preparation, _ = features.prepare(payments, FOREST_STYLE)
-    job = alerts.AlertStream(Warehouse.scratch(spark), inputs.forest, preparation, identity, payments)
+    ledger, identity, stream = concurrently(
+        spark, lambda: inputs.feature_table(for_forest=True), lambda: materialize_columnar(devices), lambda: replay(feed)
+    )
+    preparation = Preparation.fit(ledger.part("train"), FOREST_STYLE)
+    job = alerts.AlertStream(Warehouse.scratch(spark), inputs.forest, preparation, identity, ledger.rows)
     job.drain(stream)
     return job.warehouse.read(alerts.ALERTS)
 

@@ -28,6 +28,8 @@ LEDGER_COLUMNS = (*CORE_TRANSACTION, "transaction_day")
 CODE_COLUMNS = ("card2", "card3", "card5", "addr1", "addr2")
 EMAIL_COLUMNS = ("p_emaildomain", "r_emaildomain")
 DEVICE_COLUMNS = ("devicetype", "deviceinfo")
+# Added to a device column whose name a payment column has too.
+IDENTITY_SUFFIX = "_id"
 
 # Counts, day gaps, match flags and vendor features of a payment.
 TRANSACTION_FEATURES = {

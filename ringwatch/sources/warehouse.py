@@ -83,6 +83,10 @@ class Warehouse:
         """The folders, relative to the root, that hold the table's current files; oldest first."""
         return list(self._entry(table)["folders"])
 
+    def locations(self) -> dict[str, list[str]]:
+        """The full paths of every table's current folders. No reader needs any other data folder."""
+        return {name: list(map(self.files.uri, entry["folders"])) for name, entry in self._state["tables"].items()}
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, optionally those of some partitions only."""
         folders = self.folders(table)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from ringwatch.functions.measures import predicted_fraud
 from ringwatch.models.forest import Forest
-from ringwatch.operators import cleaning, features
+from ringwatch.operators import cleaning
+from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.features import Preparation
 from ringwatch.operators.forest import score
 from ringwatch.sources.warehouse import Table, Warehouse
@@ -34,10 +35,10 @@ class AlertStream(StreamJob):
         self._graph_features = graph_features
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
-        key = ["transactionid"]
-        needed = features.model_columns(cleaning.clean_transactions(batch), self._preparation.names)
-        payments = self.unseen(ALERTS, needed, key)
-        wide = cleaning.widen(payments, matching(self._identity, payments, key))
-        inputs = features.with_graph_features(wide, matching(self._graph_features, payments, key))
+        key, needed = ["transactionid"], self._preparation.names
+        cleaned = FeatureTable.pack(batch, needed).transform(cleaning.clean_transactions)
+        payments = cleaned.transform(lambda rows: self.unseen(ALERTS, rows, key))
+        identity = FeatureTable.pack(matching(self._identity, payments.rows, key), needed)
+        inputs = payments.with_identity(identity).with_graph_features(matching(self._graph_features, payments.rows, key))
         matrix = self._preparation.apply(inputs).keeping("transactionid", "card1", "transactionamt")
         return {ALERTS: score(matrix, self._forest).where(predicted_fraud() == 1)}

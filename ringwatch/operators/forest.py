@@ -105,7 +105,7 @@ def train_forest(train: Matrix, balance: ClassBalance, settings: ForestSettings
         weightCol="weight",
         cacheNodeIds=True,
     )
-    return _tree_table(spark, classifier.fit(rows), train.names)
+    return tree_table(spark, classifier.fit(rows), train.names)
 
 
 def importances(trees: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def _training_partitions(spark: SparkSession, n_rows: int) -> int:
     return max(2, for_cores, n_rows // _MAX_ROWS_PER_PARTITION)
 
 
-def _tree_table(spark: SparkSession, model: RandomForestClassificationModel, names: tuple[str, ...]) -> DataFrame:
+def tree_table(spark: SparkSession, model: RandomForestClassificationModel, names: tuple[str, ...]) -> DataFrame:
     """Spark ML exposes a model's nodes only in its saved form, as one Parquet row per node."""
     folder = scratch_folder(spark, "forest")
     model.write().save(folder)

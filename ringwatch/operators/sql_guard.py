@@ -1,7 +1,8 @@
 """Running untrusted SQL read-only on a fixed set of tables.
 
 A statement must pass three independent checks before any of it runs: the lexical verdict, an inspection of the
-plan that Spark's own parser makes of it, and analysis in a private session that knows only the given tables.
+plan that Spark's own parser makes of it, and an inspection of what that plan resolves to. Parsing and resolving
+happen in a private session, so the caller's views, functions and settings are out of reach.
 """
 
 import re
@@ -21,6 +22,7 @@ ROW_LIMIT = 100
 _SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.operatorPipeSyntaxEnabled": "false",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
 }
@@ -32,11 +34,14 @@ _QUERY_NODES = frozenset(
     UnresolvedInlineTable UnresolvedRelation UnresolvedSubqueryColumnAliases UnresolvedWith
     WithWindowDefinition""".split()
 )
+_SUBQUERIES = frozenset("Exists FunctionTableSubqueryArgumentExpression LateralSubquery ListQuery ScalarSubquery".split())
 # Built-in functions that call into the host or tell about it.
 _HOST_FUNCTIONS = frozenset(
     """java_method reflect try_reflect input_file_name input_file_block_start input_file_block_length
     current_user session_user user version""".split()
 )
+# The leaves of an analyzed plan that hold nothing but what the statement itself defines.
+_LITERAL_LEAVES = frozenset("CTERelationRef LocalRelation OneRowRelation ResolvedInlineTable UnionLoopRef".split())
 # Nodes of an analyzed plan that can stand between the top of a query and its aggregation.
 _OUTER_NODES = frozenset("Distinct Filter GlobalLimit LocalLimit Offset Project Sort Window WithCTE".split())
 
@@ -65,49 +70,66 @@ class SqlGuard:
         if reason != sql_text.OK:
             raise RefusedStatementError(reason)
         statement = _as_judged(text)
-        try:
-            parsed = self._session._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-        except PySparkException as error:
-            raise RefusedStatementError("syntax", first_line(error)) from error
-        self._check_plan(parsed, self._tables)
+        self._check_parsed(self._parse(statement), self._tables)
         try:
             result = self._session.sql(statement)
         except PySparkException as error:
             raise RefusedStatementError("invalid", first_line(error)) from error
-        if not _aggregates(result._jdf.queryExecution().analyzed()):
-            result = result.limit(self._row_limit)
-        return _move(result, self._caller)
+        analyzed = result._jdf.queryExecution().analyzed()
+        self._check_analyzed(analyzed)
+        return _move(result if _aggregates(analyzed) else result.limit(self._row_limit), self._caller)
+
+    def _parse(self, statement: str):
+        # The parser takes its settings from the session that is active in the calling thread.
+        sessions = self._session._jvm.org.apache.spark.sql.SparkSession
+        sessions.setActiveSession(self._session._jsparkSession)
+        try:
+            return self._session._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        except PySparkException as error:
+            raise RefusedStatementError("syntax", first_line(error)) from error
+        finally:
+            sessions.setActiveSession(self._caller._jsparkSession)
 
-    def _check_plan(self, node, visible: frozenset[str]) -> None:
+    def _check_parsed(self, node, visible: frozenset[str]) -> None:
         """Check a node of the parsed plan and all below it. ``visible`` are the table names in scope."""
         kind = node.nodeName()
         if kind not in _QUERY_NODES:
             raise RefusedStatementError("not_a_query", kind)
-        if kind == "UnresolvedRelation" and node.tableName().lower() not in visible:
-            raise RefusedStatementError("other_table", node.tableName())
-        for expression in _items(node.expressions()):
-            self._check_expression(expression)
-
+        if kind == "UnresolvedRelation":
+            *qualifiers, table = _items(node.multipartIdentifier())
+            if qualifiers or table.lower() not in visible:
+                raise RefusedStatementError("other_table", node.tableName())
         if kind == "UnresolvedWith":
             for definition in _items(node.cteRelations()):
                 extended = visible | {definition._1().lower()}
-                self._check_plan(definition._2(), extended if node.allowRecursion() else visible)
+                self._check_parsed(definition._2(), extended if node.allowRecursion() else visible)
                 visible = extended
-        for part in (*_items(node.children()), *_items(node.subqueries())):
-            self._check_plan(part, visible)
-
-    def _check_expression(self, root) -> None:
-        pending = [root]
-        while pending:
-            expression = pending.pop()
-            kind = expression.nodeName()
-            if kind == "ExpressionWithUnresolvedIdentifier":
+
+        expressions = node.windowDefinitions().values().toList() if kind == "WithWindowDefinition" else node.expressions()
+        for name, expression in _descendants(expressions):
+            if name == "ExpressionWithUnresolvedIdentifier":
                 raise RefusedStatementError("function", "a computed name")
-            if kind == "UnresolvedFunction":
-                name = expression.nameParts().mkString(".").lower()
-                if name not in self._functions:
-                    raise RefusedStatementError("function", name)
-            pending.extend(_items(expression.children()))
+            if name == "UnresolvedFunction" and expression.nameParts().mkString(".").lower() not in self._functions:
+                raise RefusedStatementError("function", expression.nameParts().mkString("."))
+            if name in _SUBQUERIES:
+                self._check_parsed(expression.plan(), visible)
+        for child in _items(node.children()):
+            self._check_parsed(child, visible)
+
+    def _check_analyzed(self, node) -> None:
+        """Check that all data comes from the guard's views, and that no host function is left in any disguise."""
+        kind, children = node.nodeName(), list(_items(node.children()))
+        if kind == "View" and node.isTempView() and node.desc().identifier().unquotedString().lower() in self._tables:
+            return
+        if kind == "View" or not (children or kind in _LITERAL_LEAVES):
+            raise RefusedStatementError("other_table", kind)
+        for name, expression in _descendants(node.expressions()):
+            if expression.prettyName().lower() in _HOST_FUNCTIONS:
+                raise RefusedStatementError("function", expression.prettyName())
+            if name in _SUBQUERIES:
+                self._check_analyzed(expression.plan())
+        for child in children:
+            self._check_analyzed(child)
 
 
 def first_line(error: Exception) -> str:
@@ -140,5 +162,14 @@ def _move(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(view)
 
 
+def _descendants(expressions) -> Iterator[tuple[str, object]]:
+    """Every node, with its name, in a sequence of expression trees."""
+    pending = list(_items(expressions))
+    while pending:
+        expression = pending.pop()
+        yield expression.nodeName(), expression
+        pending.extend(_items(expression.children()))
+
+
 def _items(sequence) -> Iterator:
     return (sequence.apply(index) for index in range(sequence.size()))

@@ -154,6 +154,21 @@ def shapley_values(trees: Sequence[Mapping], values: Mapping[str, float]) -> dic
     }
 
 
+def sparse_ridge(inputs: np.ndarray, target: np.ndarray, weights: np.ndarray, count: int) -> dict[int, float]:
+    """Forward selection, then a ridge fit, both by the normal equations with an explicit intercept."""
+
+    def fit(columns: list[int], penalty: float) -> tuple[float, np.ndarray]:
+        design = np.column_stack([np.ones(len(target)), inputs[:, columns]])
+        gram = design.T * weights @ design + np.diag([0.0] + [penalty] * len(columns))
+        solution = np.linalg.solve(gram, design.T * weights @ target)
+        return weights @ (design @ solution - target) ** 2, solution[1:]
+
+    chosen = []
+    for _ in range(count):
+        chosen.append(min(set(range(inputs.shape[1])) - set(chosen), key=lambda column: fit([*chosen, column], 0)[0]))
+    return dict(zip(chosen, fit(chosen, 1)[1], strict=True))
+
+
 def ranking_metrics(labels: Sequence[int], scores: Sequence[float]) -> dict:
     """ROC AUC over all pairs, and average precision over all frauds."""
     labels, scores = np.array(labels), np.round(scores, 9)

@@ -38,7 +38,7 @@ def parse_double(field: Column) -> Column:
     """The decimal number in a field; null for other text and on overflow."""
     number = field.try_cast("double")
     is_finite = field.rlike(_SHORT_DECIMAL) | (field.rlike(_DECIMAL) & (F.abs(number) < float("inf")))
-    return F.when(is_finite, number)
+    return F.when((field != "") & is_finite, number)
 
 
 def parse_bigint(field: Column) -> Column:

@@ -9,9 +9,10 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def from_lists(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An ``array<double>`` column as a matrix with one row per list."""
-    return whole(column).flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+def from_lists(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An ``array<double>`` column as a matrix with one row per list, and NaN for null."""
+    values = whole(column).flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

@@ -68,6 +68,7 @@ def _cells(result: DataFrame) -> DataFrame:
     cells = []
     for number, (name, field) in enumerate(zip(names, result.schema, strict=True), 1):
         number_value, text_value = (name, "null") if isinstance(field.dataType, NumericType) else ("null", name)
-        cells.append(f"struct({number} column_no, double({number_value}) number_value, string({text_value}) text_value)")
+        values = f"double({number_value}) as number_value, string({text_value}) as text_value"
+        cells.append(f"struct({number} as column_no, {values})")
     rows = result.toDF(*names).selectExpr(f"array({', '.join(cells)}) as cells")
     return number_rows(rows, "row_no", start=1).select("row_no", F.inline("cells"))

@@ -2,17 +2,17 @@
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from ringwatch.execution import small_table
-from ringwatch.functions.wide import text_array
 from ringwatch.functions.measures import comparable_score, is_graph_feature
-from ringwatch.functions.randomness import SEED, lot
+from ringwatch.functions.randomness import SEED, uniform
+from ringwatch.functions.wide import text_array
 from ringwatch.models.forest import Forest
-from ringwatch.operators.features import Matrix
-from ringwatch.operators.forest import IMPORTANCE_DECIMALS, map_vectors, score, top_features
+from ringwatch.operators.forest import IMPORTANCE_DECIMALS, score, top_features
+from ringwatch.operators.matrix import VECTOR, Matrix
 
 log = logging.getLogger(__name__)
 
@@ -20,18 +20,15 @@ SAMPLE_SIZE = 2_000
 REPORTED_FEATURES = 30
 N_CASES = 3
 N_REASONS = 5
-
-
-def with_contributions(matrix: Matrix, forest: Forest, keep_features: bool = False) -> DataFrame:
-    """The matrix's rows with ``contributions``, their Shapley values in the order of ``forest.features``."""
-    aligned = matrix.aligned(forest.features)
-    return map_vectors(aligned, forest.shapley_values, "contributions", ArrayType(DoubleType()), keep_features)
+_SAMPLE_TASKS = 8
 
 
 def shapley_values(matrix: Matrix, forest: Forest) -> DataFrame:
     """One row per payment and feature. With ``base_value``, a payment's contributions add up to its score."""
     return (
-        with_contributions(matrix.keeping("transactionid"), forest)
+        matrix.keeping("transactionid")
+        .aligned(forest.features)
+        .map(forest.shapley_values, "contributions", VECTOR)
         .select("transactionid", F.posexplode("contributions").alias("slot", "contribution"))
         .select(
             "transactionid",
@@ -51,17 +48,23 @@ def global_importance(matrix: Matrix, forest: Forest, count: int | None = None)
 
 
 def sample_payments(payments: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """A repeatable uniform sample of exactly ``size`` payments, or all if there are no more."""
-    return payments.orderBy(lot(seed, "transactionid"), "transactionid").limit(size)
+    """A repeatable uniform sample of exactly ``size`` payments, or all if there are no more.
+
+    The sample is the payments with the lowest draws. Only draws below a bound take part in the sort; the bound lets
+    ``2 * size + 200`` pass on average, so the chance that fewer than ``size`` do is below 1e-40.
+    """
+    draw = uniform(seed, "transactionid")
+    contenders = payments.where(draw * payments.count() <= 2 * size + 200)
+    return contenders.orderBy(draw, "transactionid").limit(size)
 
 
 def importance_report(test: Matrix, forest: Forest, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """The :data:`REPORTED_FEATURES` most important features, estimated on a sample of ``test``."""
-    inputs = test.keeping("transactionid").aligned(forest.features)
-    sample = sample_payments(inputs.rows, sample_size)
-    n_tasks = min(sample.sparkSession.sparkContext.defaultParallelism, 16)
-    ranked = global_importance(Matrix(sample.repartition(n_tasks, "transactionid"), inputs.names), forest, REPORTED_FEATURES)
-    return ranked.selectExpr("importance_rank", "feature", "bround(mean_abs_shap, 6) as mean_abs_shap", "is_graph_feature")
+    sample = sample_payments(test.keeping("transactionid").rows, sample_size)
+    spread = test.over(sample.repartition(_SAMPLE_TASKS, "transactionid"))
+    ranked = global_importance(spread, forest, REPORTED_FEATURES)
+    rounded = F.bround("mean_abs_shap", 6).alias("mean_abs_shap")
+    return ranked.select("importance_rank", "feature", rounded, "is_graph_feature")
 
 
 def pick_cases(test: Matrix, forest: Forest, count: int = N_CASES) -> Matrix:
@@ -69,30 +72,37 @@ def pick_cases(test: Matrix, forest: Forest, count: int = N_CASES) -> Matrix:
 
     Only if there is no fraud at all, the highest-scored payments stand in.
     """
-    scored = score(test.keeping("transactionid", "isfraud"), forest, keep_features=True)
+    scored = score(test.keeping("transactionid", "isfraud"), forest, keep_cells=True)
     best = scored.orderBy(F.desc("isfraud"), comparable_score().desc(), "transactionid").take(count)
     frauds = [case for case in best if case.isfraud == 1]
     if not frauds:
         log.warning("The test rows hold no fraud; the highest-scored payments are picked instead.")
     cases = [(*case, rank) for rank, case in enumerate(frauds or best, 1)]
     columns = scored.withColumn("case_rank", F.lit(0)).schema
-    return Matrix(small_table(scored.sparkSession, cases, columns), forest.features)
+    return test.over(small_table(scored.sparkSession, cases, columns))
 
 
 def strongest_contributions(matrix: Matrix, forest: Forest, count: int = N_REASONS) -> DataFrame:
     """Per payment, its ``count`` largest contributions of either sign, with the values that the forest saw."""
-    # The forest's features are sorted by name, so ordering ties by slot orders them by name.
-    strength = f"rint(abs(contribution) * 1e{IMPORTANCE_DECIMALS})"
-    order = f"sort_array(transform(contributions, (contribution, slot) -> struct(-{strength} as weakness, slot)))"
+    count = min(count, len(forest.features))
+
+    def strongest(values: np.ndarray) -> np.ndarray:
+        contributions = forest.shapley_values(values)
+        # The forest's features are sorted by name, so a stable sort orders ties by name.
+        slots = np.argsort(-np.abs(contributions).round(IMPORTANCE_DECIMALS), axis=1, kind="stable")[:, :count]
+        return np.hstack([slots, *(np.take_along_axis(part, slots, axis=1) for part in (values, contributions))])
+
     return (
-        with_contributions(matrix.keeping("transactionid"), forest, keep_features=True)
-        .selectExpr("*", f"posexplode(slice({order}, 1, {count}).slot) as (place, slot)")
+        matrix.keeping("transactionid")
+        .aligned(forest.features)
+        .map(strongest, "found", VECTOR)
+        .selectExpr("*", f"posexplode(slice(found, 1, {count})) as (place, slot)")
         .select(
             "transactionid",
-            (F.col("place") + 1).alias("driver_rank"),
-            text_array(forest.features)[F.col("slot")].alias("feature"),
-            F.expr("features[slot] as feature_value"),
-            F.expr("contributions[slot] as contribution"),
+            F.expr("place + 1 as driver_rank"),
+            text_array(forest.features)[F.col("slot").cast("int")].alias("feature"),
+            F.expr(f"found[{count} + place] as feature_value"),
+            F.expr(f"found[{2 * count} + place] as contribution"),
         )
         .withColumn("is_graph_feature", is_graph_feature())
     )

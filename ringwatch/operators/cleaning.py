@@ -70,9 +70,8 @@ def clean_identity(raw: DataFrame) -> DataFrame:
 
 def conflicting_identity(raw: DataFrame, extremes: DataFrame) -> DataFrame:
     """The raw rows that :func:`clean_identity` leaves out, with the reason."""
-    conflicts = extremes.where("lowest != highest").select("transactionid", "n_rows")
-    rows = join_summary(raw, conflicts, ["transactionid"], "n_rows")
-    return rows.drop("n_rows").withColumn("reason", F.lit("conflict"))
+    verdicts = extremes.selectExpr("transactionid", "n_rows", "if(lowest != highest, 'conflict', null) as reason")
+    return join_summary(raw, verdicts, ["transactionid"], "n_rows").where("reason is not null").drop("n_rows")
 
 
 def widen(transactions: DataFrame, identity: DataFrame) -> DataFrame:

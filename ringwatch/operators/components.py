@@ -15,6 +15,7 @@ from ringwatch.execution import materialize
 from ringwatch.functions.randomness import lot
 
 MAX_LINKS_PER_TASK = 500_000
+_LABEL_COLUMNS = "vertex bigint, component_id bigint, component_size bigint"
 
 
 def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
@@ -30,9 +31,10 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
         passes.append((parents, finished.toDF("vertex", "component_id", "component_size")))
         links = materialize(_contract(links, parents))
 
-    labels = links.groupBy("scope").applyInArrow(_label_scope, "vertex bigint, component_id bigint, component_size bigint")
+    labels = links.groupBy("scope").applyInArrow(_label_scope, _LABEL_COLUMNS)
     for parents, finished in reversed(passes):
-        labels = parents.join(labels.withColumnRenamed("vertex", "parent"), "parent").drop("parent").unionByName(finished)
+        inherited = parents.join(labels.withColumnRenamed("vertex", "parent"), "parent").drop("parent")
+        labels = inherited.unionByName(finished)
     return labels
 
 

@@ -3,6 +3,7 @@
 Every line is parsed on its own against its file's header, so a file of any size spreads over many tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from ringwatch import schema
 from ringwatch.execution import MAX_BROADCAST_BYTES, materialize
 from ringwatch.functions import csv_fields
-from ringwatch.functions.wide import computed_once, text_array
 from ringwatch.functions.measures import total
+from ringwatch.functions.wide import computed_once, constants_sql, text_array
 from ringwatch.operators import cleaning
 from ringwatch.operators.keyed import first_per_key, union_all
 
@@ -21,6 +22,8 @@ VERSION_COLUMNS = ("delivered_at", "file_name", "line_no")
 STATUSES = ("skipped", "bad_shape", "bad_value", "accepted")
 
 _LINES_PER_SLICE = 1_000
+_PARSERS = {"bigint": csv_fields.parse_bigint, "double": csv_fields.parse_double, "string": csv_fields.null_if_missing}
+_PARSED_AS = {"int": "bigint", "bigint": "bigint", "double": "double", "string": "string"}
 
 
 @dataclass(frozen=True)
@@ -48,31 +51,30 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The status is ``header`` for line 1, else the first of :data:`STATUSES` that applies.
     """
     columns = feed.core | feed.features
-    located = _with_layout(lines.where(F.col("feed") == feed.name), list(columns))
-    split = located.withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-    cells = F.transform("places", lambda place: csv_fields.null_if_missing(F.get("fields", place)))
-    aligned = split.select("*", computed_once(cells).alias("cells"))
-    values = [
-        _core_value(F.col("cells")[index], name, kind).alias(name)
-        for index, (name, kind) in enumerate(feed.core.items())
-    ]
-    typed = aligned.select("*", F.inline(F.array(F.struct(*values))))
-    judged = typed.withColumns({"shape_problem": _shape_problem(), "value_problem": _value_problem(feed)})
-    if feed.features:
-        numbers = F.transform("cells", lambda cell: csv_fields.parse_double(cell))
-        judged = judged.select("*", computed_once(numbers).alias("numbers"))
-    features = [
-        f"{'numbers' if kind == 'double' else 'cells'}[{index}] as {name}"
-        for index, (name, kind) in enumerate(columns.items())
-        if name in feed.features
-    ]
+    names = list(columns)
+    located = _with_layout(lines.where(F.col("feed") == feed.name), names)
+    split = located.withColumn("fields", computed_once(csv_fields.split_fields(F.col("line_text"))))
+
+    # Each type is parsed by one loop over its columns, which keeps the plan small however wide the feed is.
+    by_type = {kind: [name for name in names if _PARSED_AS[columns[name]] == kind] for kind in _PARSERS}
+    arrays = [_parse_columns(by_type[kind], names, parse).alias(f"{kind}s") for kind, parse in _PARSERS.items()]
+    arrays.append(_parse_columns(list(feed.core), names, csv_fields.null_if_missing).alias("core_texts"))
+    values = {
+        name: f"try_cast(parsed.{kind}s[{index}] as {columns[name]})"
+        for kind, group in by_type.items()
+        for index, name in enumerate(group)
+    }
+    problem = F.struct(_shape_problem().alias("shape"), _value_problem(feed, values).alias("value"))
+    parsed = split.withColumn("parsed", computed_once(F.struct(*arrays)))
+    judged = parsed.withColumn("problem", computed_once(problem))
     status = """case when line_no = 1 then 'header'
                      when line_text = '' or line_text = header then 'skipped'
-                     when shape_problem is not null then 'bad_shape'
-                     when value_problem is not null then 'bad_value'
+                     when problem.shape is not null then 'bad_shape'
+                     when problem.value is not null then 'bad_value'
                      else 'accepted' end as status"""
-    reason = "coalesce(shape_problem, value_problem) as reason"
-    return judged.selectExpr(*VERSION_COLUMNS, "feed", "line_text", status, reason, *feed.core, *features)
+    reason = "coalesce(problem.shape, problem.value) as reason"
+    typed = [f"{values[name]} as {name}" for name in names]
+    return judged.selectExpr(*VERSION_COLUMNS, "feed", "line_text", status, reason, *typed)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -134,12 +136,9 @@ def _with_layout(lines: DataFrame, columns: list[str]) -> DataFrame:
     return sliced.join(per_slice.hint("merge"), ["file_name", "slice"], "left").drop("slice")
 
 
-def _core_value(cell: Column, name: str, kind: str) -> Column:
-    if kind == "string":
-        return cell
-    if kind == "double":
-        return csv_fields.parse_double(cell)
-    return csv_fields.parse_bigint(cell).try_cast(kind)
+def _parse_columns(wanted: list[str], names: list[str], parse: Callable[[Column], Column]) -> Column:
+    indexes = F.expr(constants_sql([names.index(name) for name in wanted], "int"))
+    return F.transform(indexes, lambda index: parse(F.get("fields", F.col("places")[index])))
 
 
 def _shape_problem() -> Column:
@@ -149,13 +148,13 @@ def _shape_problem() -> Column:
              when size(fields) != width then concat(size(fields), ' fields instead of ', width) end""")
 
 
-def _value_problem(feed: Feed) -> Column:
+def _value_problem(feed: Feed, values: dict[str, str]) -> Column:
     rules = [
-        f"when cells[{index}] is not null and {name} is null then '{name} is no valid {kind}'"
+        f"when parsed.core_texts[{index}] is not null and {values[name]} is null then '{name} is no valid {kind}'"
         for index, (name, kind) in enumerate(feed.core.items())
         if kind != "string"
     ]
-    rules.append("when transactionid is null then 'transactionid is missing'")
+    rules.append(f"when {values['transactionid']} is null then 'transactionid is missing'")
     if "isfraud" in feed.core:
-        rules.append("when isfraud not in (0, 1) then 'isfraud is neither 0 nor 1'")
+        rules.append(f"when {values['isfraud']} not in (0, 1) then 'isfraud is neither 0 nor 1'")
     return F.expr(f"case {' '.join(rules)} end")

@@ -1,6 +1,6 @@
 """The candidate features of payments, before anything is fitted on them."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,9 @@ from ringwatch.functions.wide import double_array_sql
 from ringwatch.schema import quoted
 
 # Ids, the label and times. A component's id is an arbitrary label, not a magnitude.
-NON_FEATURES = frozenset({"transactionid", "isfraud", "transactiondt", "transaction_day", "time_bucket", "component_id"})
+NON_FEATURES = frozenset(
+    {"transactionid", "isfraud", "transactiondt", "transaction_day", "time_bucket", "component_id"}
+)
 # Columns that stay, unprepared, beside the features, so that reports need no join back to the ledger.
 CONTEXT_COLUMNS = (
     "transactionid",
@@ -87,19 +89,25 @@ class FeatureTable:
         known = graph_features.selectExpr("transactionid", *schema.GRAPH_FEATURES, "true as in_graph")
         defaults = {"in_graph": False, **dict.fromkeys(schema.GRAPH_FEATURES, 0)}
         joined = self.rows.join(known, "transactionid", "left").fillna(defaults)
-        numbers = F.expr(f"concat(numbers, {double_array_sql(schema.GRAPH_FEATURES)})")
-        return FeatureTable(joined.withColumn("numbers", numbers), (*self.numeric, *schema.GRAPH_FEATURES))
+        return FeatureTable(joined, self.numeric).also(schema.GRAPH_FEATURES)
+
+    def also(self, columns: Sequence[str]) -> "FeatureTable":
+        """Take further numeric columns as features."""
+        numbers = F.expr(f"numbers || {double_array_sql(columns)}")
+        return FeatureTable(self.rows.withColumn("numbers", numbers), (*self.numeric, *columns))
 
     def context(self) -> list[str]:
         return [column for column in CONTEXT_COLUMNS if column in self.rows.columns]
 
     def stored(self) -> "FeatureTable":
         """Compute the table once. Fitting and preparing then read it without any further shuffle of wide rows."""
-        return FeatureTable(materialize(self.rows.selectExpr(*self.context(), *self.categorical, "numbers")), self.numeric)
+        needed = self.rows.selectExpr(*self.context(), *self.categorical, "numbers")
+        return FeatureTable(materialize(needed), self.numeric)
 
     def cells(self, *carried: str) -> DataFrame:
         """One row per payment and numeric feature: the feature's ``slot`` in ``numeric``, and its ``value``."""
-        return self.rows.selectExpr(*carried, "numbers").selectExpr("* except (numbers)", "posexplode(numbers) (slot, value)")
+        narrow = self.rows.selectExpr(*carried, "numbers")
+        return narrow.selectExpr("* except (numbers)", "posexplode(numbers) as (slot, value)")
 
 
 def in_model_order(numeric: Iterable[str]) -> list[str]:

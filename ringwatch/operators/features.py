@@ -5,23 +5,21 @@ Everything that is fitted (the choice of features, medians, scales and codes) is
 
 import logging
 import math
-from collections.abc import Collection, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.execution import collect_bounded, concurrently, small_table
-from ringwatch.functions.wide import computed_once, constants_sql, double_array_sql
+from ringwatch.functions.wide import double_array_sql
 from ringwatch.operators import statistics
 from ringwatch.operators.categories import CategoryCodes
 from ringwatch.operators.feature_table import FeatureTable, in_model_order
+from ringwatch.operators.matrix import NO_SLOT, Entry, Matrix
 from ringwatch.schema import GRAPH_FEATURES
 
 log = logging.getLogger(__name__)
 
 MAX_FEATURES = 20_000
-_ABSENT = -1
 
 
 @dataclass(frozen=True)
@@ -36,51 +34,11 @@ FOREST_STYLE = Style(null_token="nan", standardized=False)
 NETWORK_STYLE = Style(null_token="missing", standardized=True)
 
 
-@dataclass(frozen=True)
-class NumericInput:
-    """A numeric feature, prepared as ``(coalesce(value, median) - center) / scale``."""
-
-    name: str
-    median: float
-    center: float = 0.0
-    scale: float = 1.0
-
-
-@dataclass(frozen=True)
-class Matrix:
-    """Prepared payments: ``rows`` has context columns and ``features``, whose entries are named by ``names``."""
-
-    rows: DataFrame
-    names: tuple[str, ...]
-
-    def where(self, condition: Column | str) -> "Matrix":
-        return Matrix(self.rows.where(condition), self.names)
-
-    def part(self, split: str) -> "Matrix":
-        return self.where(F.col("split") == split)
-
-    def keeping(self, *context: str) -> "Matrix":
-        """The matrix with only the given context columns."""
-        return Matrix(self.rows.select(*context, "features"), self.names)
-
-    def value(self, name: str) -> Column:
-        """The prepared value of one feature; null if the matrix lacks it."""
-        return F.col("features")[self.names.index(name)] if name in self.names else F.lit(None).cast("double")
-
-    def aligned(self, names: Sequence[str]) -> "Matrix":
-        """The vectors in the order that a model expects. A feature that the matrix lacks is 0."""
-        if tuple(names) == self.names:
-            return self
-        picked = F.expr(f"transform({_slots_sql(names, self.names)}, slot -> coalesce(get(features, slot), 0d))")
-        rows = self.rows.withColumn("features", computed_once(F.col("features")))
-        return Matrix(rows.withColumn("features", picked), tuple(names))
-
-
 @dataclass(frozen=True)
 class Preparation:
     """The fitted recipe that turns payments into a :class:`Matrix`: numbers first, then category codes."""
 
-    numeric: tuple[NumericInput, ...]
+    numeric: tuple[Entry, ...]
     categorical: tuple[str, ...]
     codes: CategoryCodes
 
@@ -98,7 +56,8 @@ class Preparation:
     def from_tables(cls, inputs: DataFrame, codes: DataFrame, style: Style) -> "Preparation":
         """Restore a recipe from its :meth:`inputs_table` and its table of codes."""
         rows = sorted(collect_bounded(inputs, MAX_FEATURES, "model inputs"), key=lambda row: row.position)
-        numeric = [NumericInput(row.feature, row.median, row.center, row.scale) for row in rows if row.kind == "numeric"]
+        numbers = [row for row in rows if row.kind == "numeric"]
+        numeric = [Entry(row.feature, NO_SLOT, row.median, row.center, row.scale) for row in numbers]
         categorical = [row.feature for row in rows if row.kind == "categorical"]
         return cls(tuple(numeric), tuple(categorical), CategoryCodes(codes, style.null_token))
 
@@ -107,27 +66,20 @@ class Preparation:
         return (*(feature.name for feature in self.numeric), *self.categorical)
 
     def inputs_table(self, spark: SparkSession) -> DataFrame:
-        rows = [("numeric", *astuple(feature)) for feature in self.numeric]
+        rows = [("numeric", entry.name, entry.fill, entry.center, entry.scale) for entry in self.numeric]
         rows += [("categorical", name, None, None, None) for name in self.categorical]
         columns = "position int, kind string, feature string, median double, center double, scale double"
         return small_table(spark, [(position, *row) for position, row in enumerate(rows)], columns)
 
-    def without(self, numeric: Collection[str]) -> "Preparation":
-        return replace(self, numeric=tuple(feature for feature in self.numeric if feature.name not in numeric))
-
     def apply(self, payments: FeatureTable) -> Matrix:
         """Prepare any payments. A numeric feature that their table lacks counts as missing."""
-
-        def fitted(field: str) -> str:
-            return constants_sql([getattr(feature, field) for feature in self.numeric], "double") + "[place]"
-
-        value = f"coalesce(get(numbers, slot), {fitted('median')})"
-        if any((feature.center, feature.scale) != (0, 1) for feature in self.numeric):
-            value = f"({value} - {fitted('center')}) / {fitted('scale')}"
-        slots = _slots_sql([feature.name for feature in self.numeric], payments.numeric)
-        vector = f"transform({slots}, (slot, place) -> {value}) || {double_array_sql(self.categorical)}"
-        coded = self.codes.encode(payments.rows, self.categorical).withColumn("numbers", computed_once(F.col("numbers")))
-        return Matrix(coded.selectExpr(*payments.context(), f"{vector} as features"), self.names)
+        slots = {name: slot for slot, name in enumerate((*payments.numeric, *self.categorical))}
+        entries = (*self.numeric, *map(Entry, self.categorical))
+        coded = self.codes.encode(payments.rows, self.categorical)
+        return Matrix(
+            coded.selectExpr(*payments.context(), f"numbers || {double_array_sql(self.categorical)} as cells"),
+            tuple(replace(entry, slot=slots.get(entry.name, NO_SLOT)) for entry in entries),
+        )
 
 
 @dataclass(frozen=True)
@@ -186,17 +138,13 @@ def feature_catalog(train: FeatureTable) -> DataFrame:
     )
 
 
-def _fit_numeric(train: FeatureTable, style: Style) -> tuple[NumericInput, ...]:
+def _fit_numeric(train: FeatureTable, style: Style) -> tuple[Entry, ...]:
     profile = statistics.Profile(train)
     if empty := [name for name in train.numeric if name not in profile.medians]:
         log.info("Dropping features without a training value: %s", ", ".join(empty))
-    return tuple(
-        NumericInput(name, profile.medians[name].median, *(astuple(profile.moments[name]) if style.standardized else ()))
-        for name in in_model_order(train.numeric)
-        if name in profile.medians
-    )
-
-
-def _slots_sql(wanted: Sequence[str], available: Sequence[str]) -> str:
-    slots = {name: slot for slot, name in enumerate(available)}
-    return constants_sql([slots.get(name, _ABSENT) for name in wanted], "int")
+    names = in_model_order(name for name in train.numeric if name in profile.medians)
+    kept = [Entry(name, fill=profile.medians[name].median) for name in names]
+    if style.standardized:
+        moments = profile.moments
+        kept = [replace(entry, center=moments[entry.name].mean, scale=moments[entry.name].scale) for entry in kept]
+    return tuple(kept)

@@ -4,26 +4,23 @@ A forest is stored as a table with one row per tree, in the layout of ``saved_fo
 deployed forests therefore share all code for scoring and explaining.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from ringwatch import schema
 from ringwatch.errors import InvalidDataError, MissingInputError
-from ringwatch.execution import scratch_folder, small_table
-from ringwatch.functions import vectors
-from ringwatch.functions.wide import text_array
+from ringwatch.execution import materialize, scratch_folder, small_table
 from ringwatch.functions.measures import is_graph_feature, total
 from ringwatch.functions.randomness import SEED
+from ringwatch.functions.wide import text_array
 from ringwatch.models.forest import LEAF, Forest
-from ringwatch.operators.features import ClassBalance, Matrix
+from ringwatch.operators.features import ClassBalance
+from ringwatch.operators.matrix import Matrix
 from ringwatch.operators.ordering import top_ranked
 
 # A forest is sent to every executor. This bound is about 200 MB, or 500 full trees of depth 12.
@@ -53,25 +50,9 @@ def load_forest(trees: DataFrame) -> Forest:
     return Forest.from_arrow(trees.toArrow())
 
 
-def score(matrix: Matrix, forest: Forest, keep_features: bool = False) -> DataFrame:
-    """The matrix's rows with ``fraud_probability``. Kept ``features`` are in the order of ``forest.features``."""
-    return map_vectors(matrix.aligned(forest.features), forest.predict, "fraud_probability", DoubleType(), keep_features)
-
-
-def map_vectors(
-    matrix: Matrix, kernel: Callable[[np.ndarray], np.ndarray], name: str, kind: DataType, keep_features: bool
-) -> DataFrame:
-    """Add the column ``name``, which ``kernel`` computes from each Arrow batch of feature vectors."""
-    kept = [field for field in matrix.rows.schema if keep_features or field.name != "features"]
-    kept_names, width = [field.name for field in kept], len(matrix.names)
-    to_arrow = vectors.to_lists if isinstance(kind, ArrayType) else pa.array
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            result = kernel(vectors.from_lists(batch["features"], width))
-            yield batch.select(kept_names).append_column(name, to_arrow(result))
-
-    return matrix.rows.mapInArrow(apply, StructType([*kept, StructField(name, kind)]))
+def score(matrix: Matrix, forest: Forest, keep_cells: bool = False) -> DataFrame:
+    """The matrix's context columns with ``fraud_probability``."""
+    return matrix.aligned(forest.features).map(forest.predict, "fraud_probability", DoubleType(), keep_cells)
 
 
 def train_forest(train: Matrix, balance: ClassBalance, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -87,15 +68,12 @@ def train_forest(train: Matrix, balance: ClassBalance, settings: ForestSettings
 
     legit_weight, fraud_weight = balance.balanced_weights
     # Bootstrap samples follow partitions and row order, so both are fixed to make the forest repeatable.
-    rows = (
-        train.rows.select("transactionid", "isfraud", "features")
-        .repartition(_training_partitions(spark, balance.n_rows), "transactionid")
-        .sortWithinPartitions("transactionid")
-        .select(
-            F.col("isfraud").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            F.when(F.col("isfraud") == 1, fraud_weight).otherwise(legit_weight).alias("weight"),
-            array_to_vector("features").alias("features"),
-        )
+    spread = train.keeping("transactionid", "isfraud").rows.repartition(_partitions(spark, balance), "transactionid")
+    prepared = materialize(train.over(spread.sortWithinPartitions("transactionid")).with_vectors())
+    rows = prepared.select(
+        F.col("isfraud").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+        F.when(F.col("isfraud") == 1, fraud_weight).otherwise(legit_weight).alias("weight"),
+        array_to_vector("features").alias("features"),
     )
     classifier = RandomForestClassifier(
         numTrees=settings.n_trees,
@@ -132,10 +110,10 @@ def top_features(features: DataFrame, measure: str, count: int) -> DataFrame:
     return top_ranked(features, order, count, "importance_rank").withColumn("is_graph_feature", is_graph_feature())
 
 
-def _training_partitions(spark: SparkSession, n_rows: int) -> int:
+def _partitions(spark: SparkSession, balance: ClassBalance) -> int:
     """Every partition shuffles a histogram per open node, so there are no more of them than cores or memory need."""
-    for_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION)
-    return max(2, for_cores, n_rows // _MAX_ROWS_PER_PARTITION)
+    for_cores = min(spark.sparkContext.defaultParallelism, balance.n_rows // _MIN_ROWS_PER_PARTITION)
+    return max(2, for_cores, balance.n_rows // _MAX_ROWS_PER_PARTITION)
 
 
 def tree_table(spark: SparkSession, model: RandomForestClassificationModel, names: tuple[str, ...]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.execution import materialize
-from ringwatch.functions.wide import text_array
 from ringwatch.functions.measures import fraud_amount, fraud_count, pair_count, total
+from ringwatch.functions.wide import text_array
 from ringwatch.operators import linking
 from ringwatch.operators.components import connected_components
 from ringwatch.operators.keyed import join_summary, side_by_side
@@ -58,14 +58,20 @@ class TransactionGraph:
         """``keys`` with each payment's number of distinct neighbours."""
         return self._per_payment(self._neighborhoods().select("groups", "degree")).fillna({"degree": 0})
 
-    def with_features(self) -> DataFrame:
-        """``keys`` with ``degree``, ``n_triangles``, ``clustering_coeff``, ``component_id`` and ``component_size``.
+    @cached_property
+    def linked_features(self) -> DataFrame:
+        """Degree, triangles and component of the payments that have any link."""
+        cells = self._with_component(self._neighborhoods())
+        return self._linked(cells.select("groups", "degree", "n_triangles", "component_id", "component_size"))
 
-        ``component_id`` is the smallest transactionid in the component.
+    def with_features(self, payments: DataFrame | None = None) -> DataFrame:
+        """Add ``degree``, ``n_triangles``, ``clustering_coeff``, ``component_id`` and ``component_size``.
+
+        They are added to ``keys``, or to another table of the same ``payments``. ``component_id`` is the smallest
+        transactionid in the component.
         """
-        cells = self._with_component(self._neighborhoods())
-        payments = self._per_payment(cells.select("groups", "degree", "n_triangles", "component_id", "component_size"))
-        return payments.fillna({"degree": 0, "n_triangles": 0, "component_size": 1}).withColumns(
+        joined = (self.keys if payments is None else payments).join(self.linked_features, "transactionid", "left")
+        return joined.fillna({"degree": 0, "n_triangles": 0, "component_size": 1}).withColumns(
             {
                 "component_id": F.coalesce("component_id", "transactionid"),
                 "clustering_coeff": F.coalesce(F.try_divide("n_triangles", pair_count("degree")), F.lit(0.0)),
@@ -135,14 +141,21 @@ class TransactionGraph:
             F.count("*").alias("cell_size"), F.min("transactionid").alias("first_id")
         )
 
+    def _linked(self, per_cell: DataFrame) -> DataFrame:
+        return self._placements.select("transactionid", "groups").join(per_cell, "groups").drop("groups")
+
     def _per_payment(self, per_cell: DataFrame, how: str = "left") -> DataFrame:
-        linked = self._placements.select("transactionid", "groups").join(per_cell, "groups").drop("groups")
-        return self.keys.join(linked, "transactionid", how)
+        return self.keys.join(self._linked(per_cell), "transactionid", how)
 
     def _with_component(self, cells: DataFrame) -> DataFrame:
         """Label the cells. Components are found among groups, which cells with several groups connect."""
-        links = self._cells.selectExpr("*", "posexplode(array_distinct(array_compact(groups))) as (place, b)").selectExpr(
-            "time_bucket as scope", "array_min(groups) as a", "b", "if(place = 0, cell_size, 0) as size", "first_id as label"
+        ends = self._cells.selectExpr("*", "posexplode(array_distinct(array_compact(groups))) as (place, b)")
+        links = ends.selectExpr(
+            "time_bucket as scope",
+            "array_min(groups) as a",
+            "b",
+            "if(place = 0, cell_size, 0) as size",
+            "first_id as label",
         )
         return cells.withColumn("vertex", F.array_min("groups")).join(connected_components(links), "vertex")
 

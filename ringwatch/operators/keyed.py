@@ -25,11 +25,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner-join ``rows`` with a summary that has one row per key and the key's row count in ``size``.
 
-    The :data:`HOT_KEYS` largest keys are joined by broadcast and never shuffled. Each remaining key then holds
-    at most ``1 / HOT_KEYS`` of the rows. Both inputs are read twice, so they should be stored.
+    Keys that hold more than ``1 / HOT_KEYS`` of the rows, of which there are fewer than :data:`HOT_KEYS`, are joined
+    by broadcast and never shuffled. Both inputs are read repeatedly, so they should be stored.
     """
     keys = list(keys)
-    hot = F.broadcast(summary.orderBy(F.desc(size), *keys).limit(HOT_KEYS))
+    hot = F.broadcast(summary.where(F.col(size) > summary.agg(F.sum(size) / HOT_KEYS).scalar()))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(summary, keys))
 
 

@@ -14,10 +14,12 @@ from ringwatch.functions.periods import time_bucket
 from ringwatch.operators.keyed import union_all
 from ringwatch.operators.ordering import with_running
 
+# With nine decimals, each of these ranges of the interval from 0 to 1 holds at most 100,000 distinct scores.
+_SCORE_RANGES = 10_000
 _SCORE_QUANTILES = 2_000
 
 
-def ranking_metrics(scored: DataFrame, groups: Sequence[str] = (), score: Column | None = None) -> DataFrame:
+def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_fraud``, exact ``roc_auc`` and ``pr_auc`` of the labelled rows, per group.
 
     ``roc_auc`` is the chance that a fraud outscores a legitimate payment, ties counting half. ``pr_auc`` is average
@@ -25,10 +27,12 @@ def ranking_metrics(scored: DataFrame, groups: Sequence[str] = (), score: Column
     """
     levels = (
         scored.where("isfraud is not null")
-        .groupBy(*groups, (comparable_score() if score is None else score).alias("score"))
+        .groupBy(*groups, comparable_score().alias("score"))
         .agg(fraud_count().alias("fraud"), F.expr("count_if(isfraud = 0) as legit"))
     )
-    ranked = with_running(levels, groups, [F.desc("score")], sums={"fraud_above": "fraud", "legit_above": "legit"})
+    above = {"fraud_above": "fraud", "legit_above": "legit"}
+    ranges = -F.floor(F.col("score") * _SCORE_RANGES)
+    ranked = with_running(levels, groups, [F.desc("score")], sums=above, ranges=ranges)
     sums = ranked.groupBy(*groups).agg(
         total("fraud").alias("n_fraud"),
         total("legit").alias("n_legit"),
@@ -58,7 +62,7 @@ def approximate_ranking_metrics(scored: DataFrame, group: str, values: Sequence[
     edges = {edge for _, found in scores.where("isfraud = 1").groupBy(group).agg(quantiles).collect() for edge in found}
     splits = sorted({-math.inf, 0.0, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)})
     binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin").transform(scores)
-    return ranking_metrics(binned, [group], F.col("bin"))
+    return ranking_metrics(binned.withColumn("fraud_probability", F.col("bin") / len(splits)), [group])
 
 
 def weekly_quality(scored: DataFrame) -> DataFrame:

@@ -4,16 +4,20 @@ Rows are cut into ranges of the sort order. Each range is processed on its own,
 from a table of per-range totals, whose size is bounded by the number of shuffle partitions.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ringwatch.execution import materialize
+from ringwatch.functions.wide import constants_sql
 from ringwatch.operators.keyed import union_all
 
-FOLD_CHUNK_SIZE = 8_192
+FOLD_CHUNK_SIZE = 100_000
 # monotonically_increasing_id() holds the partition above this bit and the row's place in it below.
 _PLACE_BITS = 33
 
@@ -29,7 +33,7 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     partition = f"shiftright(_place, {_PLACE_BITS})"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[int({partition})]"
+    offset = f"{constants_sql(list(offsets), 'bigint')}[{partition}]"
     return placed.withColumn(name, F.expr(f"{offset} + _place % {2**_PLACE_BITS}")).drop("_place")
 
 
@@ -39,20 +43,21 @@ def with_running(
     order: Sequence[Column | str],
     sums: Mapping[str, Column | str] | None = None,
     maxima: Mapping[str, Column | str] | None = None,
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Add running sums and maxima, up to and including each row, within ``groups`` by ``order``.
 
-    ``sums`` and ``maxima`` map new column names to their inputs. Summed inputs must not be null.
+    ``sums`` and ``maxima`` map new column names to their inputs. Summed inputs must not be null. Ranges are found by
+    sampling unless ``ranges`` numbers them: it must rise with ``order``, and bound both their number and their size.
     """
     measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*groups) if groups else F.lit(0)}
-        )
-    )
+    ranged = rows.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    if ranges is None:
+        ranged = materialize(ranged.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    else:
+        ranged = ranged.withColumn("_range", ranges)
 
-    # Only the first group of a range can continue from an earlier range: at most one row per range remains.
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_group", "_range")
@@ -67,28 +72,31 @@ def with_running(
         )
         .where("_earlier > 0")
     )
+    if ranges is None:
+        # Only the first group of a partition can continue from an earlier one: at most one row each remains.
+        carried = F.broadcast(carried)
 
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
         combine(aggregate(value).over(so_far), F.col("_carried")[name]).alias(name)
         for name, value, aggregate, combine in measures
     ]
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").select(*rows.columns, *running)
+    return ranged.join(carried, ["_group", "_range"], "left").select(*rows.columns, *running)
 
 
 def fold_in_order(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    initial: Column,
-    step: Callable[[Column, Column], Column],
+    step: Callable[[dict | None, dict], dict],
+    state_type: str,
     chunk_size: int = FOLD_CHUNK_SIZE,
 ) -> DataFrame:
     """Run a state machine over each key's rows, and return ``key`` and the state's fields after every row.
 
-    ``step(state, row)`` maps two structs to a struct of the type of ``initial``. This is for rules that no running
-    aggregate can express. A key's rows are folded ``chunk_size`` at a time, each chunk starting from the state that
-    the one before left, so a long key takes more passes but no more memory.
+    This is for rules that no running aggregate can express. ``step(state, row)`` returns the next state, a struct
+    of ``state_type``; a key starts from None. Its rows are folded ``chunk_size`` at a time, each chunk starting
+    from the state that the one before left, so a long key takes more passes but no more memory.
     """
     ranked = with_running(rows, [key], order, sums={"_rank": F.lit(1)})
     chunks = materialize(
@@ -96,18 +104,22 @@ def fold_in_order(
             F.sort_array(F.collect_list(F.struct("_rank", *rows.drop(key).columns))).alias("_rows")
         )
     )
-
-    def fold(chunk: DataFrame) -> DataFrame:
-        states = F.aggregate(
-            "_rows", F.array("_state"), lambda seen, row: F.array_append(seen, step(F.element_at(seen, -1), row))
-        )
-        return chunk.select(key, F.slice(states, 2, chunk_size).alias("_states"))
-
-    passes = [fold(chunks.where("_chunk = 0").withColumn("_state", initial))]
+    result = StructType([rows.schema[key], StructField("_states", DataType.fromDDL(f"array<{state_type}>"))])
+    layout = to_arrow_schema(result)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folded = [
+                chunk | {"_states": list(accumulate([chunk.get("_state"), *chunk["_rows"]], step))[1:]}
+                for chunk in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(folded, layout)
+
+    passes = [chunks.where("_chunk = 0").mapInArrow(fold, result)]
     for index in range(chunks.agg(F.max("_chunk")).first()[0] or 0):
         passes[-1] = materialize(passes[-1])
         left_off = passes[-1].select(key, F.element_at("_states", -1).alias("_state"))
-        passes.append(fold(chunks.where(F.col("_chunk") == index + 1).join(left_off, key)))
+        passes.append(chunks.where(F.col("_chunk") == index + 1).join(left_off, key).mapInArrow(fold, result))
     return union_all(*passes).select(key, F.inline("_states"))
 
 

@@ -50,10 +50,12 @@ def large_recent_frauds(transactions: DataFrame, amount: float = LARGE_AMOUNT, d
 
 def fraud_card_history(transactions: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """Every payment of a card that had a fraud in the ledger's last ``days``, with the number of those frauds."""
-    frauds = transactions.where(_is_recent_fraud(transactions, days) & F.isnotnull("card1"))
-    cards = materialize(frauds.groupBy("card1").agg(F.count("*").alias("n_recent_frauds")))
+    recent_frauds = F.count_if(_is_recent_fraud(transactions, days)).alias("n_recent_frauds")
+    carded = transactions.where("card1 is not null")
+    cards = materialize(carded.groupBy("card1").agg(F.count("*").alias("n_payments"), recent_frauds))
     shown = ("transactionid", "card1", "addr1", "p_emaildomain", "transaction_day", "transactionamt", "isfraud")
-    return join_summary(transactions, cards, ["card1"], "n_recent_frauds").select(*shown, "n_recent_frauds")
+    history = join_summary(carded, cards, ["card1"], "n_payments").where("n_recent_frauds > 0")
+    return history.select(*shown, "n_recent_frauds")
 
 
 def _is_recent_fraud(transactions: DataFrame, days: int) -> Column:

@@ -34,7 +34,9 @@ _QUERY_NODES = frozenset(
     UnresolvedInlineTable UnresolvedRelation UnresolvedSubqueryColumnAliases UnresolvedWith
     WithWindowDefinition""".split()
 )
-_SUBQUERIES = frozenset("Exists FunctionTableSubqueryArgumentExpression LateralSubquery ListQuery ScalarSubquery".split())
+_SUBQUERIES = frozenset(
+    "Exists FunctionTableSubqueryArgumentExpression LateralSubquery ListQuery ScalarSubquery".split()
+)
 # Built-in functions that call into the host or tell about it.
 _HOST_FUNCTIONS = frozenset(
     """java_method reflect try_reflect input_file_name input_file_block_start input_file_block_length
@@ -105,7 +107,9 @@ class SqlGuard:
                 self._check_parsed(definition._2(), extended if node.allowRecursion() else visible)
                 visible = extended
 
-        expressions = node.windowDefinitions().values().toList() if kind == "WithWindowDefinition" else node.expressions()
+        # Named windows are the one place where a node does not list its expressions.
+        is_windows = kind == "WithWindowDefinition"
+        expressions = node.windowDefinitions().values().toList() if is_windows else node.expressions()
         for name, expression in _descendants(expressions):
             if name == "ExpressionWithUnresolvedIdentifier":
                 raise RefusedStatementError("function", "a computed name")

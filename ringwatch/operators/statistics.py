@@ -93,7 +93,8 @@ def approximate_medians(table: FeatureTable) -> DataFrame:
         .agg(F.count("*").alias("n_filled"), F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("approx_median"))
         for start in range(0, len(table.numeric), _SKETCHES_PER_SCAN)
     ]
-    return union_all(*scans).select(text_array(table.numeric)[F.col("slot")].alias("feature"), "n_filled", "approx_median")
+    feature = text_array(table.numeric)[F.col("slot")].alias("feature")
+    return union_all(*scans).select(feature, "n_filled", "approx_median")
 
 
 def filled_counts(table: FeatureTable) -> dict[str, int]:

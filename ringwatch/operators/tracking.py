@@ -81,7 +81,8 @@ def epoch_table(points: DataFrame, metrics: Sequence[str] = EPOCH_METRICS) -> Da
 
 def best_checkpoints(points: DataFrame) -> DataFrame:
     """Per run with a validation score, the earliest epoch with the best one, and that epoch's other metrics."""
-    best = F.expr("min(if(val_pr_auc is null, null, struct(-val_pr_auc as rank, epoch, val_pr_auc, val_auc, train_loss)))")
+    epoch = F.expr("struct(-val_pr_auc as rank, epoch, val_pr_auc, val_auc, train_loss)")
+    best = F.min(F.when(F.isnotnull("val_pr_auc"), epoch))
     return (
         epoch_table(points)
         .groupBy("run_id")
@@ -133,22 +134,15 @@ def replay_early_stopping(points: DataFrame, patience: int = optimization.STOP_P
 
 def replay_plateau_schedule(points: DataFrame, rate: float = optimization.INITIAL_RATE) -> DataFrame:
     """Per run and validated epoch, the rate that :class:`optimization.PlateauSchedule` would have set."""
-    state_type = "struct<epoch: bigint, improved: boolean, replayed_lr: double, best: double, stalled: int>"
+    schedule_type = "struct<rate: double, best_score: double, stalled: int>"
+    state_type = f"struct<epoch: bigint, improved: boolean, schedule: {schedule_type}>"
 
-    def step(state: Column, point: Column) -> Column:
-        score = point.val_pr_auc
-        improves = score.isNotNull() & (state.best.isNull() | (score > state.best * optimization.PLATEAU_GAIN))
-        stalled = (state.stalled + 1) % optimization.PLATEAU_EPOCHS
-        lowered = state.replayed_lr * optimization.RATE_FACTOR
-        lowers = (stalled == 0) & (state.replayed_lr - lowered > optimization.MIN_RATE_STEP)
-        next_rate = F.when(lowers, lowered).otherwise(state.replayed_lr)
-        improved = F.struct(point.epoch, F.lit(True), state.replayed_lr, score, F.lit(0))
-        unimproved = F.struct(point.epoch, F.lit(False), next_rate, state.best, stalled)
-        return F.when(improves, improved.cast(state_type)).otherwise(unimproved.cast(state_type))
+    def step(state: dict | None, point: dict) -> dict:
+        schedule = optimization.PlateauSchedule(**state["schedule"]) if state else optimization.PlateauSchedule(rate)
+        return {"epoch": point["epoch"], "improved": schedule.observe(point["val_pr_auc"]), "schedule": vars(schedule)}
 
-    initial = F.struct(F.lit(None), F.lit(None), F.lit(rate), F.lit(None), F.lit(0)).cast(state_type)
-    states = fold_in_order(epoch_table(points, ["val_pr_auc"]), "run_id", ["epoch"], initial, step)
-    return states.select("run_id", "epoch", "improved", "replayed_lr")
+    states = fold_in_order(epoch_table(points, ["val_pr_auc"]), "run_id", ["epoch"], step, state_type)
+    return states.selectExpr("run_id", "epoch", "improved", "schedule.rate as replayed_lr")
 
 
 def runs_against_baseline(runs: DataFrame, points: DataFrame) -> DataFrame:
@@ -162,7 +156,8 @@ def runs_against_baseline(runs: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy("experiment", "start_time")
         .agg(F.min(F.struct("start_time", "run_id", *TEST_METRICS)).alias("offered"))
     )
-    networks = evaluated.where(F.col("stage") == NETWORK_STAGE).select("experiment", "start_time", "run_id", *TEST_METRICS)
+    columns = ("experiment", "start_time", "run_id", *TEST_METRICS)
+    networks = evaluated.where(F.col("stage") == NETWORK_STAGE).select(*columns)
     # Baseline rows have no run_id, which sorts them ahead of the network runs of the same instant.
     timeline = with_running(
         union_all(baselines, networks), ["experiment"], ["start_time", "run_id"], maxima={"baseline": "offered"}

@@ -88,7 +88,7 @@ def forest_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation, matrix = features.prepare(Inputs(spark, data_dir).feature_table(), FOREST_STYLE)
     warehouse = Warehouse.scratch(spark)
     with warehouse.draft() as draft:
-        rows = matrix.keeping(*_MATRIX_CONTEXT).rows
+        rows = matrix.keeping(*_MATRIX_CONTEXT).with_vectors()
         draft.replace_all({catalog.FOREST_MATRIX: rows, **recipe_tables(draft, preparation)})
     return warehouse.read(catalog.FOREST_MATRIX)
 
@@ -102,4 +102,4 @@ def sage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: features.prepare(payments, NETWORK_STYLE),
         lambda: report_featureless_nodes(inputs.graph.nodes(), payments.rows),
     )
-    return matrix.keeping(*_MATRIX_CONTEXT).rows
+    return matrix.keeping(*_MATRIX_CONTEXT).with_vectors()

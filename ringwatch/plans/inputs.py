@@ -11,10 +11,11 @@ from ringwatch.execution import concurrently
 from ringwatch.models.forest import Forest
 from ringwatch.operators import cleaning, features, linking, splits
 from ringwatch.operators.feature_table import FeatureTable
-from ringwatch.operators.features import FOREST_STYLE, Matrix
+from ringwatch.operators.features import FOREST_STYLE
 from ringwatch.operators.forest import load_forest
 from ringwatch.operators.graph import TransactionGraph
 from ringwatch.operators.linking import DEFAULT_RULES, LinkRules
+from ringwatch.operators.matrix import Matrix
 from ringwatch.sources.tables import read_table
 
 
@@ -71,19 +72,21 @@ class Inputs:
         payments = FeatureTable.pack(self.raw_transactions, only).transform(cleaning.clean_transactions)
         return payments.with_identity(FeatureTable.pack(self.wide_identity, only))
 
-    def feature_table(self, parts: Mapping[str, Fraction] = splits.TRAIN_TEST, for_forest: bool = False) -> FeatureTable:
+    def feature_table(
+        self, parts: Mapping[str, Fraction] = splits.TRAIN_TEST, for_forest: bool = False
+    ) -> FeatureTable:
         """The stored candidates with graph features, split into ``parts``.
 
         With ``for_forest``, features that the deployed forest never splits on are not even read.
         """
-        transactions, _ = concurrently(self.spark, lambda: self.transactions, lambda: self.identity)
-        graph_features, split, candidates = concurrently(
+        concurrently(self.spark, lambda: self.transactions, lambda: self.identity)
+        _, split, candidates = concurrently(
             self.spark,
-            lambda: self.graph.with_features(),
-            lambda: splits.split_column(transactions, parts),
+            lambda: self.graph.linked_features,
+            lambda: splits.split_column(self.transactions, parts),
             lambda: self.candidates(self.forest.features if for_forest else None),
         )
-        return candidates.with_graph_features(graph_features).with_split(split).stored()
+        return candidates.transform(self.graph.with_features).also(schema.GRAPH_FEATURES).with_split(split).stored()
 
     def forest_inputs(self) -> Matrix:
         """All payments, prepared for the deployed forest."""

@@ -22,7 +22,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_identity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linking keys from the payment stream and the device stream."""
     inputs, job = Inputs(spark, data_dir), ledger.LinkKeyStream(Warehouse.scratch(spark))
-    job.drain(job.interleave(*concurrently(spark, lambda: replay(inputs.raw_core), lambda: replay(inputs.raw_identity))))
+    payments, devices = concurrently(spark, lambda: replay(inputs.raw_core), lambda: replay(inputs.raw_identity))
+    job.drain(job.interleave(payments, devices))
     return job.warehouse.read(ledger.LINK_KEYS)
 
 
@@ -36,7 +37,9 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the transaction graph, grown from the payment stream."""
     inputs = Inputs(spark, data_dir)
-    identity, stream = concurrently(spark, lambda: materialize_columnar(inputs.identity), lambda: replay(inputs.raw_core))
+    identity, stream = concurrently(
+        spark, lambda: materialize_columnar(inputs.identity), lambda: replay(inputs.raw_core)
+    )
     job = graph.EdgeStream(Warehouse.scratch(spark), identity)
     job.drain(stream)
     return job.edges()
@@ -51,7 +54,9 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         for rows in (inputs.raw_transactions, inputs.wide_identity)
     )
     ledger, identity, stream = concurrently(
-        spark, lambda: inputs.feature_table(for_forest=True), lambda: materialize_columnar(devices), lambda: replay(feed)
+        spark, lambda: inputs.feature_table(
+            for_forest=True
+        ), lambda: materialize_columnar(devices), lambda: replay(feed)
     )
     preparation = Preparation.fit(ledger.part("train"), FOREST_STYLE)
     job = alerts.AlertStream(Warehouse.scratch(spark), inputs.forest, preparation, identity, ledger.rows)

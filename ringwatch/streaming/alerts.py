@@ -39,6 +39,7 @@ class AlertStream(StreamJob):
         cleaned = FeatureTable.pack(batch, needed).transform(cleaning.clean_transactions)
         payments = cleaned.transform(lambda rows: self.unseen(ALERTS, rows, key))
         identity = FeatureTable.pack(matching(self._identity, payments.rows, key), needed)
-        inputs = payments.with_identity(identity).with_graph_features(matching(self._graph_features, payments.rows, key))
+        graph_features = matching(self._graph_features, payments.rows, key)
+        inputs = payments.with_identity(identity).with_graph_features(graph_features)
         matrix = self._preparation.apply(inputs).keeping("transactionid", "card1", "transactionamt")
         return {ALERTS: score(matrix, self._forest).where(predicted_fraud() == 1)}

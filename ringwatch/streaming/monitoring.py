@@ -50,7 +50,9 @@ class GuardStream(StreamJob):
         newcomers = self.unseen(ACTIVE_ANALYSTS, appearances, appearances.columns)
 
         increments = materialize(
-            _add_up(fresh.selectExpr(*_DAY_KEY, "1L as n_requests"), newcomers.selectExpr(*_DAY_KEY, "1L as n_analysts"))
+            _add_up(
+                fresh.selectExpr(*_DAY_KEY, "1L as n_requests"), newcomers.selectExpr(*_DAY_KEY, "1L as n_analysts")
+            )
         )
         return {
             JUDGED_REQUESTS: fresh.select("request_id", "request_date"),
@@ -61,4 +63,5 @@ class GuardStream(StreamJob):
 
 
 def _add_up(*counts: DataFrame) -> DataFrame:
-    return union_all(*counts).groupBy(*_DAY_KEY).agg(*(total(name).alias(name) for name in ("n_requests", "n_analysts")))
+    totals = [total(name).alias(name) for name in ("n_requests", "n_analysts")]
+    return union_all(*counts).groupBy(*_DAY_KEY).agg(*totals)

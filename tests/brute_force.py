@@ -51,7 +51,9 @@ def judge_lines(lines: Iterable[Mapping], feed: Feed) -> list[dict]:
     """Every data line of a feed with its ``status`` and, if accepted, its ``record``."""
     lines = [line for line in lines if line["feed"] == feed.name]
     headers = {line["file_name"]: line["line_text"] for line in lines if line["line_no"] == 1}
-    return [line | _judge(line["line_text"], headers.get(line["file_name"]), feed) for line in lines if line["line_no"] != 1]
+    return [
+        line | _judge(line["line_text"], headers.get(line["file_name"]), feed) for line in lines if line["line_no"] != 1
+    ]
 
 
 def _judge(text: str, header: str | None, feed: Feed) -> dict:
@@ -70,7 +72,9 @@ def _judge(text: str, header: str | None, feed: Feed) -> dict:
 
 def latest_records(lines: Iterable[Mapping], feed: Feed) -> dict[int, dict]:
     """The cleaned record of the last accepted line of each id."""
-    judged = sorted(judge_lines(lines, feed), key=lambda line: (line["delivered_at"], line["file_name"], line["line_no"]))
+    judged = sorted(
+        judge_lines(lines, feed), key=lambda line: (line["delivered_at"], line["file_name"], line["line_no"])
+    )
     records = {line["record"]["transactionid"]: line["record"] for line in judged if line["status"] == "accepted"}
     for record in records.values():
         for name in {"devicetype", "deviceinfo", "p_emaildomain", "r_emaildomain"} & set(record):
@@ -130,7 +134,9 @@ def tree_worth(tree: Mapping, values: Mapping[str, float], known=None, node: int
     if left == -1:
         return fraud[node] / (legit[node] + fraud[node])
     if known is None or feature in known:
-        return tree_worth(tree, values, known, left if values.get(feature, 0) <= tree["split_threshold"][node] else right)
+        return tree_worth(
+            tree, values, known, left if values.get(feature, 0) <= tree["split_threshold"][node] else right
+        )
     both = sum((legit[child] + fraud[child]) * tree_worth(tree, values, known, child) for child in (left, right))
     return both / (legit[node] + fraud[node])
 

@@ -32,12 +32,17 @@ def lines(data_dir):
 
 
 def judged(lines) -> list[dict]:
-    return [line for feed in (CORE_TRANSACTION_FEED, CORE_IDENTITY_FEED) for line in brute_force.judge_lines(lines, feed)]
+    return [
+        line for feed in (CORE_TRANSACTION_FEED, CORE_IDENTITY_FEED) for line in brute_force.judge_lines(lines, feed)
+    ]
 
 
 def test_fields_of_random_lines(spark):
     draw = random.Random(2)
-    texts = {"".join(draw.choices(['"', '""', ",", ",", "a", "\\", " ", "é", "\r"], k=draw.randrange(9))) for _ in range(4_000)}
+    texts = {
+        "".join(draw.choices(['"', '""', ",", ",", "a", "\\", " ", "é", "\r"], k=draw.randrange(9)))
+        for _ in range(4_000)
+    }
     texts |= {'"' + 'x""' * 20_000 + '",' * 2, '"a",' * 20_000}
     split = small_table(spark, zip(texts), "text string").select("text", csv_fields.split_fields(F.col("text")))
     assert dict(split.collect()) == {text: brute_force.split_line(text) for text in texts}
@@ -48,13 +53,17 @@ def test_numbers_of_random_fields(spark, kind, parse):
     draw = random.Random(3)
     texts = {"".join(draw.choices("00112.eE+-", k=draw.randrange(1, 8))) for _ in range(8_000)}
     texts |= {str(2**63 - 1), f"{2**63 - 1}.0", str(2**63), str(-(2**63)), "9007199254740993", "9.007199254740993e15"}
-    texts |= {"1." + "0" * 60 + "1", "0" * 60 + "7", "1" + "0" * 400, "1e-400", "1e999", "0e99999999999", "1e99999999999"}
+    texts |= {
+        "1." + "0" * 60 + "1", "0" * 60 + "7", "1" + "0" * 400, "1e-400", "1e999", "0e99999999999", "1e99999999999"
+    }
     texts |= {" 1", "1 ", "1\n", "1d", "0x10", "1_0", "inf", "Infinity", "١٢", "1,5"}
     parsed = small_table(spark, zip(texts), "text string").repartition(2).select("text", parse(F.col("text")))
     assert dict(parsed.collect()) == {text: brute_force.read_value(text, kind) for text in texts}
 
 
-@pytest.mark.parametrize("name, feed", [("csv_transactions", CORE_TRANSACTION_FEED), ("csv_identity", CORE_IDENTITY_FEED)])
+@pytest.mark.parametrize(
+    "name, feed", [("csv_transactions", CORE_TRANSACTION_FEED), ("csv_identity", CORE_IDENTITY_FEED)]
+)
 def test_accepted_lines(results, data_dir, lines, name, feed):
     accepted = [line | line["record"] for line in brute_force.judge_lines(lines, feed) if line["status"] == "accepted"]
     assert_same_rows(results(name, data_dir), pick(accepted, "file_name", "line_no", *feed.core))
@@ -62,7 +71,9 @@ def test_accepted_lines(results, data_dir, lines, name, feed):
 
 def test_rejected_lines_have_a_reason(results, data_dir, lines):
     rejected, columns = results("csv_rejected_lines", data_dir), ("file_name", "line_no", "status", "line_text")
-    assert_same_rows(pick(rejected, *columns), pick((line for line in judged(lines) if "bad" in line["status"]), *columns))
+    assert_same_rows(
+        pick(rejected, *columns), pick((line for line in judged(lines) if "bad" in line["status"]), *columns)
+    )
     assert rejected and all(line["reason"] for line in rejected)
 
 

@@ -8,10 +8,10 @@ import pytest
 from ringwatch.execution import small_table
 from ringwatch.models.forest import Forest
 from ringwatch.operators import attribution, surrogate
-from ringwatch.operators.features import Matrix
+from ringwatch.operators.matrix import Matrix
 from ringwatch.schema import CATEGORICAL_FEATURES, GRAPH_FEATURES
 from tests import brute_force, builders
-from tests.support import assert_same_rows, by_key, expected, expected_inputs, pick
+from tests.support import assert_same_rows, expected, expected_inputs, pick
 
 QUERIES = (
     "shapley_values",
@@ -66,8 +66,14 @@ def five_strongest(trees: list[dict], values: dict[str, float]) -> list[tuple[st
 
 def test_contributions_add_up_to_the_score(result, odd_dir, inputs, trees):
     cases = per_case(result("shapley_values"), "feature")
-    scores = {row["transactionid"]: row["fraud_probability"] for row in expected("scored_payments", odd_dir) if row["split"] == "test"}
-    totals = {number: rows[0]["base_value"] + sum(row["contribution"] for row in rows) for number, rows in cases.items()}
+    scores = {
+        row["transactionid"]: row["fraud_probability"]
+        for row in expected("scored_payments", odd_dir)
+        if row["split"] == "test"
+    }
+    totals = {
+        number: rows[0]["base_value"] + sum(row["contribution"] for row in rows) for number, rows in cases.items()
+    }
     assert totals == pytest.approx(scores, abs=1e-12)
     for number in sorted(cases)[:10]:
         found = {row["feature"]: row["contribution"] for row in cases[number]}
@@ -91,12 +97,16 @@ def test_global_importance_and_its_report(result):
     ]
     assert_same_rows(result("shapley_global"), wanted)
     rounded = [row | {"mean_abs_shap": round(row["mean_abs_shap"], 6)} for row in wanted]
-    assert_same_rows(result("shapley_report"), pick(rounded, "importance_rank", "feature", "mean_abs_shap", "is_graph_feature"))
+    assert_same_rows(
+        result("shapley_report"), pick(rounded, "importance_rank", "feature", "mean_abs_shap", "is_graph_feature")
+    )
 
 
 def test_every_alert_has_its_five_strongest_reasons(result, odd_dir, inputs, trees):
     cases = per_case(result("alert_reasons"), "driver_rank")
-    assert cases.keys() == {row["transactionid"] for row in expected("forest_scores", odd_dir) if row["predicted_fraud"]}
+    assert cases.keys() == {
+        row["transactionid"] for row in expected("forest_scores", odd_dir) if row["predicted_fraud"]
+    }
     assert len(cases) > 10
     for number in sorted(cases)[::10]:
         wanted = five_strongest(trees, inputs[number])
@@ -105,14 +115,18 @@ def test_every_alert_has_its_five_strongest_reasons(result, odd_dir, inputs, tre
 
 
 def test_a_small_test_set_is_sampled_whole(result, odd_dir):
-    test = sorted((row for row in expected("scored_payments", odd_dir) if row["split"] == "test"), key=lambda row: row["position"])
+    test = sorted(
+        (row for row in expected("scored_payments", odd_dir) if row["split"] == "test"), key=lambda row: row["position"]
+    )
     numbered = [row | {"row_id": place, "draw_no": place + 1} for place, row in enumerate(test)]
     assert_same_rows(result("explain_sample"), pick(numbered, "draw_no", "transactionid", "row_id", "isfraud"))
 
 
 def test_the_sample_is_uniform_and_repeatable(spark):
     payments = spark.range(7_100_000_000, 7_100_050_000).toDF("transactionid")
-    first, second = ({row[0] for row in attribution.sample_payments(rows).collect()} for rows in (payments, payments.repartition(5)))
+    first, second = (
+        {row[0] for row in attribution.sample_payments(rows).collect()} for rows in (payments, payments.repartition(5))
+    )
     assert first == second and len(first) == 2_000
     assert all(140 < count < 260 for count in Counter(number // 5_000 for number in first).values())
 
@@ -120,7 +134,7 @@ def test_the_sample_is_uniform_and_repeatable(spark):
 @pytest.mark.parametrize("labels, picked", [([0, 0, 0, 0], [0, 1, 2]), ([0, 0, 1, 0], [2])])
 def test_legitimate_payments_stand_in_only_without_any_fraud(spark, trees, caplog, labels, picked):
     rows = [(number, label, []) for number, label in enumerate(labels)]
-    test = Matrix(small_table(spark, rows, "transactionid bigint, isfraud int, features array<double>"), ())
+    test = Matrix.of_vectors(small_table(spark, rows, "transactionid bigint, isfraud int, features array<double>"), ())
     cases = attribution.pick_cases(test, Forest.from_arrow(builders.arrow_table("saved_forest", trees)))
     assert [row.transactionid for row in cases.rows.collect()] == picked
     assert ("no fraud" in caplog.text) == (1 not in labels)
@@ -142,7 +156,9 @@ def test_samples_follow_the_training_distribution(result, odd_dir, inputs, trees
 
         distance = np.where(is_code, values != values[0], ((values - values[0]) / spread) ** 2).sum(axis=1)
         assert [row["weight"] for row in samples] == pytest.approx(np.exp(-distance / (1.125 * len(varied))), rel=1e-9)
-        scores = [brute_force.forest_worth(trees, inputs[number] | dict(zip(varied, row, strict=True))) for row in values]
+        scores = [
+            brute_force.forest_worth(trees, inputs[number] | dict(zip(varied, row, strict=True))) for row in values
+        ]
         assert [row["fraud_probability"] for row in samples] == pytest.approx(scores)
 
 
@@ -151,7 +167,9 @@ def test_surrogates_are_the_ridge_fit_of_their_samples(result, varied, train):
     spread = np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), 1)
     found = per_case(result("surrogate_weights"), "driver_rank")
     for number, samples in per_case(result("surrogate_samples"), "sample_no").items():
-        values, scores, weights = (np.array([row[name] for row in samples]) for name in ("feature_values", "fraud_probability", "weight"))
+        values, scores, weights = (
+            np.array([row[name] for row in samples]) for name in ("feature_values", "fraud_probability", "weight")
+        )
         design = np.where(is_code, values == values[0], (values - train.mean(axis=0)) / spread)
         wanted = brute_force.sparse_ridge(design, scores, weights, 5)
         assert [(row["feature"], pytest.approx(row["coefficient"], abs=1e-9)) for row in found[number]] == [

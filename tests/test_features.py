@@ -22,11 +22,15 @@ TIMES = {
 }
 
 
-@pytest.mark.parametrize("n_rows, times", [(0, "spread"), (1, "spread"), (7, "tied"), *((30_010, kind) for kind in TIMES)])
+@pytest.mark.parametrize(
+    "n_rows, times", [(0, "spread"), (1, "spread"), (7, "tied"), *((30_010, kind) for kind in TIMES)]
+)
 def test_splits_cut_at_exact_positions(scattered, n_rows, times):
     draw = random.Random(n_rows)
     labelled = [(number, TIMES[times](draw), number % 2) for number in draw.sample(range(10**6), n_rows)]
-    payments = small_table(scattered, [*labelled, (-1, 0, None)], "transactionid bigint, transactiondt bigint, isfraud int")
+    payments = small_table(
+        scattered, [*labelled, (-1, 0, None)], "transactionid bigint, transactiondt bigint, isfraud int"
+    )
     parts = {"train": Fraction(7, 10), "val": Fraction(8, 10)}
     assigned = payments.select("transactionid", splits.split_column(payments, parts).alias("split"))
 
@@ -67,7 +71,9 @@ def test_approximate_medians_are_close_in_rank(spark):
     for name, row in found.items():
         values = table[name].drop_null().to_numpy()
         assert row["n_filled"] == len(values)
-        assert max(np.sum(values < row["approx_median"]), np.sum(values > row["approx_median"])) <= 0.501 * len(values) + 1
+        assert max(
+            np.sum(values < row["approx_median"]), np.sum(values > row["approx_median"])
+        ) <= 0.501 * len(values) + 1
 
 
 @pytest.fixture
@@ -81,15 +87,16 @@ def payments(scattered) -> FeatureTable:
 def test_only_training_rows_shape_the_recipe(payments):
     preparation, matrix = features.prepare(payments, FOREST_STYLE)
     assert preparation.names == matrix.names == ("c1", "productcd")
-    vectors = dict(matrix.rows.select("transactionid", "features").collect())
+    vectors = dict(matrix.with_vectors().select("transactionid", "features").collect())
     assert vectors == {1: [1, 1], 2: [5, 2], 3: [3, 0], 4: [3, -1], 5: [9, 2]}
-    assert matrix.aligned(["productcd", "unknown", "c1"]).part("test").rows.first().features == [-1, 0, 3]
+    assert matrix.aligned(["productcd", "unknown", "c1"]).part("test").with_vectors().first().features == [-1, 0, 3]
 
 
 def test_a_saved_recipe_prepares_the_same_vectors(payments):
     preparation, matrix = features.prepare(payments, NETWORK_STYLE)
     saved = preparation.inputs_table(payments.rows.sparkSession), preparation.codes.table
-    assert_same_rows(Preparation.from_tables(*saved, NETWORK_STYLE).apply(payments).rows, matrix.rows, tolerance=0)
+    restored = Preparation.from_tables(*saved, NETWORK_STYLE).apply(payments)
+    assert_same_rows(restored.with_vectors(), matrix.with_vectors(), tolerance=0)
 
 
 def test_a_large_vocabulary_is_joined_with_the_same_codes(scattered):

@@ -15,8 +15,9 @@ from ringwatch.models.forest import Forest
 from ringwatch.operators import features, forest
 from ringwatch.operators.deliveries import IDENTITY_FEED, TRANSACTION_FEED
 from ringwatch.operators.feature_table import FeatureTable
-from ringwatch.operators.features import FOREST_STYLE, Matrix
+from ringwatch.operators.features import FOREST_STYLE
 from ringwatch.operators.forest import ForestSettings
+from ringwatch.operators.matrix import Matrix
 from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog
 from tests import brute_force, builders
@@ -39,7 +40,9 @@ def made_up_case(depths: list[int], n_rows: int) -> tuple[list[dict], Forest, np
     draw = random.Random(len(depths))
     trees = [builders.random_tree(number, draw, depth) for number, depth in enumerate(depths)]
     model = Forest.from_arrow(pa.Table.from_pylist(trees))
-    rows = [[draw.choice(builders.SPLITS[name]) + draw.choice([0, 0.1]) for name in model.features] for _ in range(n_rows)]
+    rows = [
+        [draw.choice(builders.SPLITS[name]) + draw.choice([0, 0.1]) for name in model.features] for _ in range(n_rows)
+    ]
     return trees, model, np.array(rows).reshape(n_rows, len(model.features))
 
 
@@ -88,7 +91,12 @@ def test_deliveries_are_scored_with_the_ledgers_recipe(request, results, tables)
         values |= {name: codes.get((name, known.get(name, "nan")), -1) for name in schema.CATEGORICAL_FEATURES}
         score = brute_force.forest_worth(trees, values)
         wanted.append(
-            {"transactionid": number, "in_graph": number in linked, "fraud_probability": score, "predicted_fraud": int(score >= 0.5)}
+            {
+                "transactionid": number,
+                "in_graph": number in linked,
+                "fraud_probability": score,
+                "predicted_fraud": int(score >= 0.5),
+            }
         )
     assert_same_rows(results("delivery_scores", data_dir), wanted)
 
@@ -98,13 +106,15 @@ def test_approximate_metrics_of_both_splits(results, small_dir):
     found = by_key(results("forest_metrics_approx", small_dir), "split")
     assert found.keys() == {"train", "test"}
     for split, row in found.items():
-        labels, scores = zip(*((p["isfraud"], p["fraud_probability"]) for p in scored if p["split"] == split), strict=True)
+        labels, scores = zip(
+            *((p["isfraud"], p["fraud_probability"]) for p in scored if p["split"] == split), strict=True
+        )
         assert row == pytest.approx({"split": split} | brute_force.ranking_metrics(labels, scores), abs=0.002)
 
 
 def test_a_trained_forest_scores_as_spark_ml_does(spark, payments):
     train = features.prepare(payments, FOREST_STYLE)[1].part("train").keeping("transactionid", "isfraud")
-    vectors = train.rows.withColumn("features", array_to_vector("features"))
+    vectors = train.with_vectors().withColumn("features", array_to_vector("features"))
     fitted = RandomForestClassifier(labelCol="isfraud", numTrees=5, maxDepth=6, seed=1).fit(vectors)
     model = forest.load_forest(forest.tree_table(spark, fitted, train.names))
     by_spark_ml = fitted.transform(vectors).withColumn("fraud_probability", vector_to_array("probability")[1])
@@ -120,10 +130,12 @@ def test_the_ablation_logs_both_runs_and_saves_the_second(warehouse, payments):
 
     logged = runs.final_metrics(warehouse).select("run_name", "stage", "metric", "final_value").collect()
     assert set(logged) == {
-        (name, "3-baseline", metric, row[metric]) for name, row in comparison.items() for metric in ("test_auc", "test_pr_auc")
+        (name, "3-baseline", metric, row[metric]) for name, row in comparison.items() for metric in (
+            "test_auc", "test_pr_auc"
+        )
     }
     model, preparation = baseline.load_saved_forest(warehouse)
-    rescored = forest.score(Matrix(warehouse.read(catalog.TEST_MATRIX), preparation.names), model).toArrow()
+    rescored = forest.score(Matrix.of_vectors(warehouse.read(catalog.TEST_MATRIX), preparation.names), model).toArrow()
     measured = brute_force.ranking_metrics(rescored["isfraud"].to_numpy(), rescored["fraud_probability"].to_numpy())
     assert (measured["n_rows"], measured["roc_auc"]) == pytest.approx((linked["n_test"], linked["test_auc"]))
 
@@ -153,7 +165,9 @@ def test_backtest_folds_grow_and_look_ahead(payments):
 
 def test_the_production_forest_finds_held_out_fraud(results, small_dir):
     scored = by_key(results("forest_train_scores", small_dir), "transactionid")
-    assert scored.keys() == {row["transactionid"] for row in expected("scored_payments", small_dir) if row["split"] != "train"}
+    assert scored.keys() == {
+        row["transactionid"] for row in expected("scored_payments", small_dir) if row["split"] != "train"
+    }
     test = [(row["isfraud"], row["fraud_probability"]) for row in scored.values() if row["isfraud"] is not None]
     quality = brute_force.ranking_metrics(*zip(*test, strict=True))
     assert quality["roc_auc"] >= 0.75 and quality["pr_auc"] >= 3 * quality["n_fraud"] / quality["n_rows"]

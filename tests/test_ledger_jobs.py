@@ -24,7 +24,10 @@ def feeds(spark):
     payments = [(1, 10, 1.0, 0.5), (1, 10, 1.0, 0.5), (2, -1, None, None), (3, 10, 1.5, None)]
     devices = [(1, None, 0.7), (2, "a", 0.1), (2, "a", 0.2)]
     return (
-        conform(small_table(spark, payments, "TransactionID int, TransactionDT int, card2 double, risk double"), "raw_transactions"),
+        conform(
+            small_table(spark, payments, "TransactionID int, TransactionDT int, card2 double, risk double"),
+            "raw_transactions",
+        ),
         conform(small_table(spark, devices, "TransactionID bigint, DeviceInfo string, risk double"), "raw_identity"),
     )
 
@@ -41,7 +44,9 @@ def core(warehouse, odd_dir) -> Inputs:
 def merged_ledger(data_dir: str) -> tuple[dict, dict, dict]:
     """By id: the payments before the merge, the delivered payments, and the devices after it."""
     lines = duckdb_rows("FROM landing_lines", data_dir)
-    before, devices = (by_key(expected(name, data_dir), "transactionid") for name in ("clean_transactions", "clean_identity"))
+    before, devices = (
+        by_key(expected(name, data_dir), "transactionid") for name in ("clean_transactions", "clean_identity")
+    )
     delivered = brute_force.latest_records(lines, CORE_TRANSACTION_FEED)
     return before, delivered, devices | brute_force.latest_records(lines, CORE_IDENTITY_FEED)
 
@@ -57,7 +62,9 @@ def merged_neighbors(data_dir: str, rules: LinkRules) -> dict:
 def test_ingest_publishes_tables_and_quarantine(warehouse, feeds):
     ingest.ingest_feeds(warehouse, *feeds)
     wide = warehouse.read(catalog.TRANSACTIONS_FULL)
-    assert sorted(wide.select("transactionid", "isfraud", "transaction_day", "risk", "risk_id", "deviceinfo").collect()) == [
+    assert sorted(
+        wide.select("transactionid", "isfraud", "transaction_day", "risk", "risk_id", "deviceinfo").collect()
+    ) == [
         (1, None, 0, 0.5, 0.7, "unknown"),
         (2, None, -1, None, None, None),
     ]
@@ -100,7 +107,9 @@ def test_merge_and_refresh_equal_a_fresh_start(request, results, tables):
 
     merged = [row | {"outcome": outcome(number)} for number, row in (before | delivered).items()]
     assert_same_rows(results("ledger_upsert", data_dir), merged)
-    assert_same_rows(results("graph_refresh", data_dir), brute_force.graph_features(merged_neighbors(data_dir, DEFAULT_RULES)))
+    assert_same_rows(
+        results("graph_refresh", data_dir), brute_force.graph_features(merged_neighbors(data_dir, DEFAULT_RULES))
+    )
 
 
 def test_files_merge_in_any_order_and_any_number_of_times(warehouse, core, odd_dir):
@@ -133,7 +142,9 @@ def test_refresh_rewrites_only_touched_buckets_under_the_stored_rules(warehouse,
         graph.refresh_graph(warehouse)
 
     neighbors = merged_neighbors(odd_dir, rules)
-    assert_same_rows(warehouse.read(catalog.GRAPH_FEATURES).select(*FEATURE_COLUMNS), brute_force.graph_features(neighbors))
+    assert_same_rows(
+        warehouse.read(catalog.GRAPH_FEATURES).select(*FEATURE_COLUMNS), brute_force.graph_features(neighbors)
+    )
     edges = sorted((edge["src"], edge["dst"]) for edge in rows_of(warehouse.read(catalog.GRAPH_EDGES)))
     assert edges == sorted((one, other) for one in neighbors for other in neighbors[one] if one < other)
     assert by_key(warehouse.read(catalog.GRAPH_NODES), "id").keys() == neighbors.keys()

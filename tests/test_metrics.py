@@ -14,14 +14,18 @@ COLUMNS = "part string, isfraud int, fraud_probability double"
 def exact(rows: list[tuple]) -> list[dict]:
     labelled = [row for row in rows if row[1] is not None]
     return [
-        {"part": part} | brute_force.ranking_metrics(*zip(*(row[1:] for row in labelled if row[0] == part), strict=True))
+        {"part": part} | brute_force.ranking_metrics(
+            *zip(*(row[1:] for row in labelled if row[0] == part), strict=True)
+        )
         for part in {row[0] for row in labelled}
     ]
 
 
 def test_ranking_metrics_with_ties_and_single_classes(scattered):
     draw = random.Random(8)
-    rows = [("tied", draw.choice([0, 0, 1, None]), draw.randrange(12) / 11 + draw.choice([0, 1e-13])) for _ in range(500)]
+    rows = [
+        ("tied", draw.choice([0, 0, 1, None]), draw.randrange(12) / 11 + draw.choice([0, 1e-13])) for _ in range(500)
+    ]
     rows += [("distinct", label, draw.betavariate(1 + label, 2)) for label in draw.choices([0, 0, 0, 1], k=900)]
     rows += [("no fraud", 0, 0.3), ("only fraud", 1, 0.3), ("all equal", 0, 0.5), ("all equal", 1, 0.5)]
     assert_same_rows(metrics.ranking_metrics(small_table(scattered, rows, COLUMNS), ["part"]), exact(rows))
@@ -32,14 +36,18 @@ def test_approximate_metrics_hold_however_scores_are_spread(spark):
     labels = draw.choices([0, 1], k=12_000)
     rows = [("narrow", label, 0.5 + draw.gauss(label, 1) * 1e-6) for label in labels]
     rows += [("tied", label, draw.randrange(4 + label) / 4) for label in labels[:300]]
-    found = by_key(metrics.approximate_ranking_metrics(small_table(spark, rows, COLUMNS), "part", ["narrow", "tied"]), "part")
+    found = by_key(
+        metrics.approximate_ranking_metrics(small_table(spark, rows, COLUMNS), "part", ["narrow", "tied"]), "part"
+    )
     for wanted in exact(rows):
         assert found[wanted["part"]] == pytest.approx(wanted, abs=0.002)
 
 
 def test_a_score_on_a_threshold_is_flagged(spark):
     scores = [score for pct in range(101) for score in (pct / 100, max(0.0, math.nextafter(pct / 100, -1)))]
-    scored = small_table(spark, [(1, score, 1.0) for score in scores], "isfraud int, fraud_probability double, transactionamt double")
+    scored = small_table(
+        spark, [(1, score, 1.0) for score in scores], "isfraud int, fraud_probability double, transactionamt double"
+    )
     caught = dict(metrics.threshold_sweep(scored).select("threshold_pct", "true_positives").collect())
     assert caught == {pct: sum(score >= pct / 100 for score in scores) for pct in range(101)}
 

@@ -14,7 +14,7 @@ class InvalidDataError(RingwatchError, ValueError):
 
 
 class ConcurrentWriteError(RingwatchError):
-    """Another job committed to the warehouse while this one was writing."""
+    """Another job changed a table while this one was writing it."""
 
 
 class RefusedStatementError(RingwatchError):

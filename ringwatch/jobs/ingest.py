@@ -42,6 +42,16 @@ def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     _publish_ledger(warehouse, transactions.drop(*versions), identity.drop(*versions), records)
 
 
+def publish_core(warehouse: Warehouse, transactions: DataFrame, identity: DataFrame) -> None:
+    """Replace just the two core tables, which is all that the graph and analysts' queries need."""
+    with warehouse.draft() as draft:
+        concurrently(
+            warehouse.spark,
+            lambda: replace_transactions(draft, transactions),
+            lambda: _replace_identity(draft, identity),
+        )
+
+
 def replace_transactions(draft: Draft, transactions: DataFrame, weeks: set[int] | None = None) -> DataFrame:
     """Write the core transaction table, or some weeks of it, and check the key in what was written."""
     written = draft.replace(catalog.TRANSACTIONS, transactions.select(*schema.LEDGER_COLUMNS), weeks)
@@ -49,7 +59,7 @@ def replace_transactions(draft: Draft, transactions: DataFrame, weeks: set[int]
     return written
 
 
-def replace_identity(draft: Draft, identity: DataFrame) -> DataFrame:
+def _replace_identity(draft: Draft, identity: DataFrame) -> DataFrame:
     """Write the core device table and check the key in what was written."""
     written = draft.replace(catalog.IDENTITY, identity.select(*schema.CORE_IDENTITY))
     require_unique(written, "transactionid", catalog.IDENTITY.name)
@@ -81,7 +91,7 @@ def _publish_ledger(
         payments, devices, _ = concurrently(
             warehouse.spark,
             write_payments,
-            lambda: replace_identity(draft, identity),
+            lambda: _replace_identity(draft, identity),
             lambda: draft.replace_all(records),
         )
         counts = cleaning.with_fraud_rate(cleaning.ledger_counts(payments, devices)).first().asDict()

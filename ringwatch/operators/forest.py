@@ -83,7 +83,7 @@ def train_forest(train: Matrix, balance: ClassBalance, settings: ForestSettings
         weightCol="weight",
         cacheNodeIds=True,
     )
-    return tree_table(spark, classifier.fit(rows), train.names)
+    return materialize(tree_table(spark, classifier.fit(rows), train.names))
 
 
 def importances(trees: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts
 
 
+def sql_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged requests are allowed, and how many are blocked for each reason."""
+    return audit.reason_counts(audit.audit_requests(read_table(spark, data_dir, "sql_requests")))
+
+
 def sql_grammar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged request, the verdict after a full parse, with the statement type or the parse error."""
     return audit.audit_grammar(read_table(spark, data_dir, "sql_requests"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringwatch.execution import concurrently
 from ringwatch.jobs import graph as graph_job
 from ringwatch.jobs import ingest, merge
 from ringwatch.operators import diagnosis, graph, linking
@@ -62,22 +61,18 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the node, edge and feature tables; the written features."""
+    """Publish the core tables, and from them the node, edge and feature tables; the written features."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    graph_job.build_graph(warehouse, inputs.transactions, inputs.identity)
+    ingest.publish_core(warehouse, inputs.transactions, inputs.identity)
+    graph_job.build_graph(warehouse)
     return warehouse.read(catalog.GRAPH_FEATURES).select(*FEATURE_COLUMNS)
 
 
 def graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph features, merge the deliveries and redo the weeks that they touch; the stored features."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    with warehouse.draft() as draft:
-        core = concurrently(
-            spark,
-            lambda: ingest.replace_transactions(draft, inputs.transactions),
-            lambda: ingest.replace_identity(draft, inputs.identity),
-        )
-    graph_job.build_graph(warehouse, *core, tables=[catalog.GRAPH_FEATURES])
+    ingest.publish_core(warehouse, inputs.transactions, inputs.identity)
+    graph_job.build_graph(warehouse, tables=[catalog.GRAPH_FEATURES])
     merge.merge_deliveries(warehouse, inputs.table("landing_lines"))
     graph_job.refresh_graph(warehouse)
     return warehouse.read(catalog.GRAPH_FEATURES).select(*FEATURE_COLUMNS)

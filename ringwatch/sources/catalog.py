@@ -23,6 +23,7 @@ GRAPH_FEATURES = Table("graph_features", "graph", period="time_bucket")
 FOREST = Table("forest", "baseline")
 FOREST_INPUTS = Table("forest_inputs", "baseline")
 FOREST_CODES = Table("forest_codes", "baseline")
+FOREST_COMPARISON = Table("forest_comparison", "baseline")
 FOREST_MATRIX = Table("forest_matrix", "baseline")
 TRAIN_MATRIX = Table("train_matrix", "baseline")
 TEST_MATRIX = Table("test_matrix", "baseline")

@@ -1,5 +1,7 @@
 """Small-file access through the Hadoop file system of the session, so any URI that Spark can read works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,17 +35,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a new file; fails if ``path`` exists."""
-        stream = self._hadoop.create(self._path(path), False)
+    def create_if_absent(self, path: str, text: str) -> bool:
+        """Make a file appear complete or not at all. Returns False if ``path`` is taken."""
+        pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
+        stream = self._hadoop.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def rename_if_free(self, source: str, target: str) -> bool:
-        """Give ``source`` the name ``target`` unless that name is taken."""
-        return not self.exists(target) and self._hadoop.rename(self._path(source), self._path(target))
+        if not self.exists(path) and self._hadoop.rename(pending, self._path(path)):
+            return True
+        if not self.exists(path):
+            raise OSError(f"{self.uri(path)} could not be created.")
+        return False
 
     def _path(self, path: str):
         return self._path_class(self.uri(path))

@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder. The change becomes visible when a numbered JSON file in
 ``_commits`` lists that folder, so a job that stops half-way leaves the last committed state readable, and
-nothing is ever overwritten or deleted. One job at a time may write to a warehouse.
+nothing is ever overwritten or deleted. Jobs may run side by side as long as they write different tables.
 """
 
 import copy
@@ -25,7 +25,6 @@ from ringwatch.sources.filesystem import FileSystem
 # Periods wrap around after this many partitions, which bounds every list of partitions.
 PARTITION_SLOTS = 1024
 _NO_PERIOD = -1
-_COMMITS = "_commits"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -56,16 +55,13 @@ class Table:
 
 
 class Warehouse:
-    """The tables below ``root`` as of the last commit before opening, plus this object's own commits."""
+    """The tables below ``root`` as they were when this object was made or last committed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.files = FileSystem(spark, root)
-        commits = [name for name in self.files.names(_COMMITS) if name.endswith(".json")]
-        self._state = {"version": 0, "tables": {}, "finished": {}}
-        if commits:
-            self._state = json.loads(self.files.read_text(f"{_COMMITS}/{commits[-1]}"))
+        self._state = self._latest_state()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -114,12 +110,36 @@ class Warehouse:
         """Collect changes, and commit them together if the block ends without an error."""
         state = copy.deepcopy(self._state) | {"version": self._state["version"] + 1}
         yield Draft(self, state)
-        pending = f"{_COMMITS}/{uuid.uuid4().hex}.pending"
-        self.files.write_text(pending, json.dumps(state))
-        if not self.files.rename_if_free(pending, f"{_COMMITS}/{state['version']:012d}.json"):
-            raise ConcurrentWriteError(f"Another job has written to {self.root}; nothing was committed.")
+        while not self.files.create_if_absent(_commit_file(state["version"]), json.dumps(state)):
+            state = self._on_top_of_latest(state)
         self._state = state
 
+    def _latest_state(self) -> dict:
+        """Commits are numbered without gaps, so the last one is found in few steps without listing them all."""
+        version, step = 0, 1
+        while step:
+            if self.files.exists(_commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version == 0:
+            return {"version": 0, "tables": {}, "finished": {}}
+        return json.loads(self.files.read_text(_commit_file(version)))
+
+    def _on_top_of_latest(self, state: dict) -> dict:
+        """Carry a draft's changes over to what other jobs have committed since it began."""
+        base, self._state = self._state, self._latest_state()
+        merged = copy.deepcopy(self._state) | {"version": self._state["version"] + 1}
+        for section in ("tables", "finished"):
+            for name in base[section].keys() | state[section].keys():
+                if state[section].get(name) == base[section].get(name):
+                    continue
+                if merged[section].pop(name, None) != base[section].get(name):
+                    raise ConcurrentWriteError(f"Another job has changed {name} in {self.root}; nothing was committed.")
+                if name in state[section]:
+                    merged[section][name] = state[section][name]
+        return merged
+
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise MissingInputError(f"{self.root} has no table {table.name}; run '{table.made_by}' first.")
@@ -174,7 +194,7 @@ class Draft:
 
     def finish(self, job: str, **details) -> None:
         """Record that this commit completes ``job``."""
-        self._state["finished"][job] = {"version": self.version, **details}
+        self._state["finished"][job] = json.loads(json.dumps({"version": self.version, **details}))
 
     def _folders(self, table: Table) -> list[str]:
         return self._state["tables"].get(table.name, {}).get("folders", [])
@@ -198,6 +218,10 @@ class Draft:
         return [f"{folder}/{name}" for name in files.names(folder) if name.startswith("part=")]
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 def slot_of(period: int | None) -> int:
     """The partition that holds a period."""
     return _NO_PERIOD if period is None else period % PARTITION_SLOTS

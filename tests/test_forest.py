@@ -122,7 +122,8 @@ def test_a_trained_forest_scores_as_spark_ml_does(spark, payments):
 
 
 def test_the_ablation_logs_both_runs_and_saves_the_second(warehouse, payments):
-    comparison = by_key(baseline.run_ablation(warehouse, payments, SMALL_FOREST), "run_name")
+    baseline.run_ablation(warehouse, payments, SMALL_FOREST)
+    comparison = by_key(warehouse.read(catalog.FOREST_COMPARISON), "run_name")
     plain, linked = comparison["rf_no_graph_features"], comparison["rf_with_graph_features"]
     assert linked["n_features"] - plain["n_features"] == 3
     assert (plain["auc_delta"], linked["auc_delta"]) == (0, linked["test_auc"] - plain["test_auc"])

@@ -35,9 +35,7 @@ def feeds(spark):
 @pytest.fixture
 def core(warehouse, odd_dir) -> Inputs:
     inputs = Inputs(warehouse.spark, odd_dir)
-    with warehouse.draft() as draft:
-        ingest.replace_transactions(draft, inputs.transactions)
-        ingest.replace_identity(draft, inputs.identity)
+    ingest.publish_core(warehouse, inputs.transactions, inputs.identity)
     return inputs
 
 
@@ -134,7 +132,7 @@ def test_a_stopped_merge_leaves_the_ledger_as_it_was(warehouse, core, odd_dir, m
 
 def test_refresh_rewrites_only_touched_buckets_under_the_stored_rules(warehouse, core, odd_dir):
     rules = LinkRules(window_days=10, max_group_size=20)
-    graph.build_graph(warehouse, core.transactions, core.identity, rules)
+    graph.build_graph(warehouse, rules)
     before = set(warehouse.folders(catalog.GRAPH_FEATURES))
     merge.merge_deliveries(warehouse, core.table("landing_lines"))
     for _ in range(2):
@@ -149,3 +147,10 @@ def test_refresh_rewrites_only_touched_buckets_under_the_stored_rules(warehouse,
     assert edges == sorted((one, other) for one in neighbors for other in neighbors[one] if one < other)
     assert by_key(warehouse.read(catalog.GRAPH_NODES), "id").keys() == neighbors.keys()
     assert set() < before & set(warehouse.folders(catalog.GRAPH_FEATURES)) < before
+
+
+def test_refresh_after_a_new_ingest_rebuilds_the_graph(warehouse, core, feeds):
+    graph.build_graph(warehouse, tables=[catalog.GRAPH_NODES])
+    ingest.ingest_feeds(warehouse, *feeds)
+    graph.refresh_graph(warehouse)
+    assert by_key(warehouse.read(catalog.GRAPH_NODES), "id").keys() == {1, 2}

@@ -5,13 +5,15 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
 from ringwatch.errors import RingwatchError
+from ringwatch.execution import small_table
 from ringwatch.jobs import graph, ingest, merge, saved_queries
 from ringwatch.jobs.workflow import STAGES, Workflow
-from ringwatch.operators import diagnosis, linking
+from ringwatch.operators import diagnosis, linking, translation
 from ringwatch.operators.linking import CANDIDATE_ENTITIES, DEFAULT_RULES, LinkRules
 from ringwatch.operators.sql_guard import SqlGuard
 from ringwatch.plans.registry import all_queries
@@ -73,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     diagnose = _add_link_options(command("diagnose", _diagnose, "show each entity's fraud signal; builds no graph"))
     diagnose.set_defaults(entities=CANDIDATE_ENTITIES)
     command("sql", _sql, "answer one read-only query on the core tables").add_argument("statement")
+    ask = command("ask", _ask, "translate a question into SQL and answer it through the guard", reads_input=True)
+    ask.add_argument("question")
+    ask.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="translates what the log cannot")
     command("saved-queries", _saved_queries, "run the harmless saved queries and refuse the rest", reads_input=True)
     command("tables", _tables, "list the current folders of every table as JSON")
 
@@ -144,6 +149,16 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _guard(Warehouse(spark, options.warehouse)).query(options.statement).show(_SHOWN_ROWS, truncate=False)
 
 
+def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
+    templates = translation.learn_templates(read_table(spark, options.data_dir, "sql_requests"))
+    request = small_table(spark, [(0, options.question)], "request_id bigint, question string")
+    statement = translation.translate(request, templates, options.model).first().sql_text
+    if statement is None:
+        raise RingwatchError("No logged question is worded like this one, and no model has translated it.")
+    print(statement)
+    _guard(Warehouse(spark, options.warehouse)).query(statement).show(_SHOWN_ROWS, truncate=False)
+
+
 def _saved_queries(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     saved_queries.run_saved_queries(warehouse, _guard(warehouse), read_table(spark, options.data_dir, "saved_queries"))

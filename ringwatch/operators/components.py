@@ -3,7 +3,7 @@
 In each pass every vertex merges into the vertex with the smallest hash among itself and its neighbours. That
 shrinks any graph by a constant factor, however long its paths are (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). Passes stop once every scope is small enough for one task to finish it.
-Component totals are added up along the way, so no step groups or joins by a component, however large it is.
+Component totals are added up along the way, so no step gathers a component, however large it is.
 """
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.execution import materialize
 from ringwatch.functions.randomness import lot
+from ringwatch.operators.keyed import join_summary
 
 MAX_LINKS_PER_TASK = 500_000
 _LABEL_COLUMNS = "vertex bigint, component_id bigint, component_size bigint"
@@ -27,14 +28,13 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
     passes = []
     while not links.groupBy("scope").count().where(F.col("count") > max_links_per_task).isEmpty():
         parents = materialize(_choose_parents(links, seed=len(passes)))
-        finished = _totals(links.join(parents.toDF("a", "parent"), "a", "left_anti"), "a")
+        finished = _totals(links.where("a = b").join(parents.selectExpr("vertex as a"), "a", "left_anti"), "a")
         passes.append((parents, finished.toDF("vertex", "component_id", "component_size")))
         links = materialize(_contract(links, parents))
 
     labels = links.groupBy("scope").applyInArrow(_label_scope, _LABEL_COLUMNS)
     for parents, finished in reversed(passes):
-        inherited = parents.join(labels.withColumnRenamed("vertex", "parent"), "parent").drop("parent")
-        labels = inherited.unionByName(finished)
+        labels = _inherit(labels, parents).unionByName(finished)
     return labels
 
 
@@ -43,18 +43,27 @@ def _totals(links: DataFrame, *keys: str) -> DataFrame:
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    """``(vertex, parent)`` for every vertex that still has a neighbour."""
+    """``(vertex, parent, n_links)`` for every vertex that still has a neighbour."""
     winner = F.least(*(F.struct(lot(seed, end).alias("lot"), F.col(end).alias("parent")) for end in "ab"))
     offers = links.where("a != b").select(F.explode(F.array("a", "b")).alias("vertex"), winner.alias("offer"))
-    return offers.groupBy("vertex").agg(F.min("offer")["parent"].alias("parent"))
+    return offers.groupBy("vertex").agg(F.min("offer")["parent"].alias("parent"), F.count("*").alias("n_links"))
 
 
 def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
     for end in "ab":
-        links = links.join(parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
+        joined = join_summary(links, parents.withColumnRenamed("vertex", end), [end], "n_links")
+        links = joined.drop(end, "n_links").withColumnRenamed("parent", end)
     return _totals(links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}), "scope", "a", "b")
 
 
+def _inherit(labels: DataFrame, parents: DataFrame) -> DataFrame:
+    """Undo one pass: every vertex gets the label of the vertex that it was merged into."""
+    families = materialize(
+        parents.groupBy("parent").count().join(labels.withColumnRenamed("vertex", "parent"), "parent")
+    )
+    return join_summary(parents, families, ["parent"], "count").select(*labels.columns)
+
+
 def _label_scope(links: pa.Table) -> pa.Table:
     """Components of a bounded list of links: hook each root to its smallest neighbouring root, then flatten."""
     vertices, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)

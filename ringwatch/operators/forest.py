@@ -99,8 +99,8 @@ def importances(trees: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(F.expr("sum(if(tree_gain > 0, gain / tree_gain, 0)) as share"))
     )
-    # Each counted tree hands out shares that add up to 1. The window holds one row per feature.
-    n_trees = F.rint(F.sum("share").over(Window.partitionBy()))
+    # Each counted tree hands out shares that add up to 1.
+    n_trees = shares.agg(F.rint(F.sum("share"))).scalar()
     return shares.select("feature", F.coalesce(F.try_divide("share", n_trees), F.lit(0.0)).alias("importance"))
 
 

@@ -8,7 +8,7 @@ counted per cell from group sizes; pairs of payments are listed only when the ed
 from functools import cached_property
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringwatch.execution import materialize
@@ -54,6 +54,24 @@ class TransactionGraph:
             "one.time_bucket",
         )
 
+    def neighbor_lists(self) -> DataFrame:
+        """Per linked payment, its ``neighbors`` in ascending order, its ``anchor`` (the smallest id in its first
+        group), and the distinct ``anchors`` among itself and its neighbours."""
+        group = Window.partitionBy("group_id", "slot")
+        return (
+            self._placements.selectExpr(
+                "transactionid", "array_compact(groups)[0] as anchor", "posexplode(groups) as (slot, group_id)"
+            )
+            .where("group_id is not null")
+            .withColumn("ids", F.collect_list("transactionid").over(group))
+            .withColumn("anchors", F.collect_set("anchor").over(group))
+            .groupBy("transactionid", "anchor")
+            .agg(
+                F.expr("sort_array(array_except(flatten(collect_list(ids)), array(transactionid))) as neighbors"),
+                F.expr("array_distinct(flatten(collect_list(anchors))) as anchors"),
+            )
+        )
+
     def with_degree(self) -> DataFrame:
         """``keys`` with each payment's number of distinct neighbours."""
         return self._per_payment(self._neighborhoods().select("groups", "degree")).fillna({"degree": 0})
@@ -125,7 +143,7 @@ class TransactionGraph:
         """Per linked payment, ids and sizes of its groups: one slot per entity, null where it has none."""
         members = linking.linking_members(self.keys, self.entities, self.rules.max_group_size)
 
-        def per_entity(column: str):
+        def per_entity(column: str) -> Column:
             slots = [F.max(F.when(F.col("entity") == entity, F.col(column))) for entity in self.entities]
             return F.array(*slots).cast("array<bigint>")
 

@@ -85,7 +85,7 @@ def weekly_quality(scored: DataFrame) -> DataFrame:
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:
     """The confusion counts, precision, recall and caught fraud money at every whole percent as threshold."""
-    # Multiplying by 100 may round across a whole number, so the nearest percent is checked by the real comparison.
+    # Multiplying by 100 is inexact next to a whole number, so the nearest percent is checked by the real comparison.
     nearest = "rint(fraud_probability * 100)"
     levels = scored.groupBy(F.expr(f"int({nearest}) - int(fraud_probability < {nearest} / 100) as reached")).agg(
         fraud_count().alias("fraud"), F.expr("count_if(isfraud = 0) as legit"), fraud_amount().alias("amount")

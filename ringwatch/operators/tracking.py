@@ -13,6 +13,7 @@ from ringwatch.models import optimization
 from ringwatch.operators.keyed import union_all
 from ringwatch.operators.ordering import fold_in_order, with_position, with_running
 
+# The names under which runs are logged, and by which the dashboard finds them.
 EXPERIMENT = "fraud-detection"
 BASELINE_STAGE, NETWORK_STAGE = "3-baseline", "4-gnn"
 PLAIN_FOREST_RUN, GRAPH_FOREST_RUN = "rf_no_graph_features", "rf_with_graph_features"

@@ -39,7 +39,7 @@ def learn_templates(requests: DataFrame) -> DataFrame:
         .where("size(array_except(arguments, tokens)) = 0")
         .selectExpr("request_id", "wording", f"{template} as template")
     )
-    votes = examples.groupBy("wording", "template").agg(F.count("*").alias("support"))
+    votes = examples.groupBy("wording", "template").agg(F.count_distinct("request_id").alias("support"))
     return first_per_key(votes, ["wording"], [F.desc("support"), "template"])
 
 

@@ -49,9 +49,9 @@ def sql_grammar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged question translated by the templates that the log teaches, with the guard's verdict."""
-    requests = read_table(spark, data_dir, "sql_requests").select("request_id", "question", "sql_text")
-    requests = materialize(first_per_key(requests, ["request_id"]))
-    return translation.translate(requests, translation.learn_templates(requests))
+    requests = read_table(spark, data_dir, "sql_requests")
+    asked = materialize(first_per_key(requests.select("request_id", "question"), ["request_id"]))
+    return translation.translate(asked, translation.learn_templates(requests))
 
 
 def recent_risky_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Column names and SQL types of the input tables."""
 
+# The core columns describe who paid what and when; linking, lookups and analysts need no others.
 CORE_TRANSACTION = {
     "transactionid": "bigint",
     "isfraud": "int",
@@ -43,6 +44,7 @@ IDENTITY_FEATURES = {
     f"id_{number:02d}": "string" if number in _TEXT_SESSION_FEATURES else "double" for number in range(1, 39)
 }
 
+# The features that come from the graph, and the text columns that models read as category codes.
 GRAPH_FEATURES = ("degree", "clustering_coeff", "component_size")
 CATEGORICAL_FEATURES = ("productcd", "card4", "card6", "devicetype", "p_emaildomain", "r_emaildomain")
 

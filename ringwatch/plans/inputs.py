@@ -77,14 +77,15 @@ class Inputs:
     ) -> FeatureTable:
         """The stored candidates with graph features, split into ``parts``.
 
-        With ``for_forest``, features that the deployed forest never splits on are not even read.
+        With ``for_forest``, only the features that the deployed forest splits on are read, and the amount, which
+        reports show with its gaps filled.
         """
         concurrently(self.spark, lambda: self.transactions, lambda: self.identity)
         _, split, candidates = concurrently(
             self.spark,
             lambda: self.graph.linked_features,
             lambda: splits.split_column(self.transactions, parts),
-            lambda: self.candidates(self.forest.features if for_forest else None),
+            lambda: self.candidates((*self.forest.features, "transactionamt") if for_forest else None),
         )
         return candidates.transform(self.graph.with_features).also(schema.GRAPH_FEATURES).with_split(split).stored()
 

@@ -12,8 +12,8 @@ from ringwatch.functions.wide import constants_sql, text_array
 from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.keyed import union_all
 
-# The first histogram has this many buckets per unit of log(1 + |value|): under 3 million for all doubles.
-_LOG_BUCKETS = 2_048
+# The first histogram has this many buckets per unit of log(1 + |value|): 1.4 million from 0 to a billion.
+_LOG_BUCKETS = 2**16
 _LINEAR_BUCKETS = 2**20
 _SKETCH_ACCURACY = 2_000
 # Spark falls back to sorting when a task holds more than 128 sketches.
@@ -45,7 +45,7 @@ class Profile:
         """The middle value, or the mean of the two middle ones.
 
         Nothing is sorted but histograms of bounded size. Each pass finds the bucket that holds the middle, and the
-        next looks closer at it, until a single value is left. Two passes usually suffice.
+        next looks closer at it, until a single value is left. One or two passes usually suffice.
         """
         found, counts = {}, self._counts
         bucket = f"signum(value) * floor(log1p(abs(value)) * {_LOG_BUCKETS})"

@@ -80,12 +80,21 @@ class Inputs:
         With ``for_forest``, only the features that the deployed forest splits on are read, and the amount, which
         reports show with its gaps filled.
         """
+
+        def gather() -> FeatureTable:
+            table = self.candidates((*self.forest.features, "transactionamt") if for_forest else None)
+            # A feed with too few splits to occupy the cores is read while the graph is being built. A larger one
+            # waits for the graph, so that a single shuffle serves all of its joins.
+            is_small = self.raw_core.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
+            return table.stored() if is_small else table
+
+        # The three branches share both feeds, so these are opened first.
         concurrently(self.spark, lambda: self.transactions, lambda: self.identity)
         _, split, candidates = concurrently(
             self.spark,
             lambda: self.graph.linked_features,
             lambda: splits.split_column(self.transactions, parts),
-            lambda: self.candidates((*self.forest.features, "transactionamt") if for_forest else None),
+            gather,
         )
         return candidates.transform(self.graph.with_features).also(schema.GRAPH_FEATURES).with_split(split).stored()
 

@@ -54,9 +54,10 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         for rows in (inputs.raw_transactions, inputs.wide_identity)
     )
     ledger, identity, stream = concurrently(
-        spark, lambda: inputs.feature_table(
-            for_forest=True
-        ), lambda: materialize_columnar(devices), lambda: replay(feed)
+        spark,
+        lambda: inputs.feature_table(for_forest=True),
+        lambda: materialize_columnar(devices),
+        lambda: replay(feed),
     )
     preparation = Preparation.fit(ledger.part("train"), FOREST_STYLE)
     job = alerts.AlertStream(Warehouse.scratch(spark), inputs.forest, preparation, identity, ledger.rows)

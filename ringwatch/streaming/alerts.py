@@ -9,7 +9,7 @@ from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.features import Preparation
 from ringwatch.operators.forest import score
 from ringwatch.sources.warehouse import Table, Warehouse
-from ringwatch.streaming.base import StreamJob, matching
+from ringwatch.streaming.base import StreamJob, key_filter
 
 ALERTS = Table("alerts", "stream alerts", lookups=("transactionid",))
 
@@ -38,8 +38,8 @@ class AlertStream(StreamJob):
         key, needed = ["transactionid"], self._preparation.names
         cleaned = FeatureTable.pack(batch, needed).transform(cleaning.clean_transactions)
         payments = cleaned.transform(lambda rows: self.unseen(ALERTS, rows, key))
-        identity = FeatureTable.pack(matching(self._identity, payments.rows, key), needed)
-        graph_features = matching(self._graph_features, payments.rows, key)
-        inputs = payments.with_identity(identity).with_graph_features(graph_features)
+        keep_matches = key_filter(payments.rows, key)
+        identity = FeatureTable.pack(keep_matches(self._identity), needed)
+        inputs = payments.with_identity(identity).with_graph_features(keep_matches(self._graph_features))
         matrix = self._preparation.apply(inputs).keeping("transactionid", "card1", "transactionamt")
         return {ALERTS: score(matrix, self._forest).where(predicted_fraud() == 1)}

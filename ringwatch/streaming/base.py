@@ -7,19 +7,17 @@ nothing new, which makes every job exactly-once, even if its stream checkpoint i
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringwatch.execution import MAX_BROADCAST_BYTES, materialize
+from ringwatch.execution import MAX_BROADCAST_BYTES, concurrently, materialize
 from ringwatch.functions.measures import total
-from ringwatch.sources.warehouse import Table, Warehouse, partition_of
+from ringwatch.sources.compaction import compact
+from ringwatch.sources.warehouse import Table, Warehouse
 
-MAX_FOLDERS_PER_PARTITION = 24
 _BYTES_PER_KEY = 32
 
 
@@ -53,15 +51,18 @@ class StreamJob(ABC):
         changes = self.changes(batch)
         with self.warehouse.draft() as draft:
             draft.append_all(changes)
-        for table in changes:
-            self._compact(table)
+        compact(self.warehouse, changes)
 
     def stored_matches(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The stored rows with the keys of ``rows``, which must be materialized and shaped like the table."""
         if not self.warehouse.has(table):
             return rows.limit(0)
-        partitions = table.partitions_of(rows) if table.period else None
-        return matching(self.warehouse.read(table, partitions), rows, keys or table.key)
+        partitions, keep_matches = concurrently(
+            rows.sparkSession,
+            lambda: table.partitions_of(rows) if table.period else None,
+            lambda: key_filter(rows, keys or table.key),
+        )
+        return keep_matches(self.warehouse.read(table, partitions))
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows, materialized, whose ``keys`` are not yet in ``table``."""
@@ -70,35 +71,16 @@ class StreamJob(ABC):
             return rows
         return materialize(rows.join(self.stored_matches(table, rows, keys), list(keys), "left_anti"))
 
-    def _compact(self, table: Table) -> None:
-        """Merge the small folders of crowded partitions, so that lookups do not slow down batch by batch."""
-        by_partition = defaultdict(list)
-        for folder in self.warehouse.folders(table):
-            by_partition[partition_of(folder)].append(folder)
-        crowded = [folders for folders in by_partition.values() if len(folders) > MAX_FOLDERS_PER_PARTITION]
-        merged = [folder for folders in crowded for folder in self._worth_merging(folders)]
-        if merged:
-            with self.warehouse.draft() as draft:
-                draft.replace_folders(table, self.warehouse.read_folders(table, merged), merged)
-
-    def _worth_merging(self, folders: list[str]) -> list[str]:
-        """The newest folders, back to the oldest that is no larger than all newer ones together.
-
-        A row is thus rewritten only when its folder about doubles in size.
-        """
-        sizes = [self.warehouse.files.size(folder) for folder in reversed(folders)]
-        counts = [count for count, through in enumerate(accumulate(sizes), 1) if 2 * sizes[count - 1] <= through]
-        return folders[-max(counts, default=2) :]
-
 
-def matching(stored: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose ``keys`` occur in a batch.
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose ``keys`` occur in ``batch``.
 
     The batch's range of the first key is pushed into the scan. If the batch's keys are few enough to broadcast,
     the table is not shuffled either.
     """
-    wanted = probe.select(*keys)
+    wanted = batch.select(*keys)
     size = total(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY * len(keys))
     lowest, highest, n_bytes = wanted.agg(F.min(keys[0]), F.max(keys[0]), size).first()
-    nearby = stored.where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-    return nearby.join(F.broadcast(wanted) if n_bytes <= MAX_BROADCAST_BYTES else wanted, list(keys), "left_semi")
+    in_range = F.col(keys[0]).between(F.lit(lowest), F.lit(highest))
+    wanted = F.broadcast(wanted) if n_bytes <= MAX_BROADCAST_BYTES else wanted
+    return lambda stored: stored.where(in_range).join(wanted, list(keys), "left_semi")

@@ -8,7 +8,7 @@ from ringwatch.operators import cleaning, linking
 from ringwatch.operators.keyed import union_all
 from ringwatch.operators.linking import DEFAULT_RULES, GROUP_KEY, LinkRules
 from ringwatch.sources.warehouse import Table, Warehouse
-from ringwatch.streaming.base import StreamJob, matching
+from ringwatch.streaming.base import StreamJob, key_filter
 
 LINKED_PAYMENTS = Table("linked_payments", "stream edges", period="time_bucket")
 # A group's members are stored while it is within the size limit. A hub's list is cut off one past the limit.
@@ -32,7 +32,8 @@ class EdgeStream(StreamJob):
         limit = self._rules.max_group_size
         payments = cleaning.clean_transactions(batch).withColumn("time_bucket", self._rules.time_bucket())
         fresh = self.unseen(LINKED_PAYMENTS, payments, ["transactionid"])
-        keys = linking.with_link_keys(fresh, matching(self._identity, fresh, ["transactionid"]), self._rules)
+        identity = self._identity.transform(key_filter(fresh, ["transactionid"]))
+        keys = linking.with_link_keys(fresh, identity, self._rules)
         joining = linking.decisive_members(keys, linking.present_entities(keys, self._rules.entities), limit)
         arrivals = materialize(joining.groupBy(*GROUP_KEY).agg(F.collect_list("transactionid").alias("members")))
 

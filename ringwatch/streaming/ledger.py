@@ -7,11 +7,12 @@ from ringwatch import schema
 from ringwatch.execution import concurrently, materialize
 from ringwatch.functions.measures import fraud_count, total
 from ringwatch.operators import cleaning, linking
+from ringwatch.operators.deliveries import TRANSACTION_FEED
 from ringwatch.operators.keyed import union_all
 from ringwatch.operators.linking import DEFAULT_RULES
 from ringwatch.sources import catalog
 from ringwatch.sources.warehouse import Table
-from ringwatch.streaming.base import StreamJob
+from ringwatch.streaming.base import StreamJob, key_filter
 
 PAYMENT_KEY = ("transactionid",)
 
@@ -33,6 +34,11 @@ class LedgerStream(StreamJob):
             lambda: self.unseen(catalog.TRANSACTIONS, clean, PAYMENT_KEY),
             lambda: self.unseen(catalog.QUARANTINED_TRANSACTIONS, cleaning.fractional_transactions(batch), PAYMENT_KEY),
         )
+        if self.warehouse.has(catalog.APPLIED_LINES):
+            # A delivered correction may have moved a payment out of the week in which its copies look for it.
+            delivered = self.warehouse.read(catalog.APPLIED_LINES).where(F.col("feed") == TRANSACTION_FEED.name)
+            corrected = delivered.transform(key_filter(accepted, PAYMENT_KEY))
+            accepted = accepted.join(corrected, "transactionid", "left_anti")
         changes = {catalog.TRANSACTIONS: accepted, catalog.QUARANTINED_TRANSACTIONS: rejected}
         if self.warehouse.finished("graph"):
             changes[catalog.STALE_DAYS] = accepted.select("transaction_day").distinct()

@@ -48,10 +48,11 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def scattered(spark) -> SparkSession:
-    """A session that treats small tables like large ones: no merged partitions and no automatic broadcasts."""
+    """A session that treats small tables like large ones: many splits, no merged partitions, no broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     return session
 
 

@@ -71,9 +71,8 @@ def test_approximate_medians_are_close_in_rank(spark):
     for name, row in found.items():
         values = table[name].drop_null().to_numpy()
         assert row["n_filled"] == len(values)
-        assert max(
-            np.sum(values < row["approx_median"]), np.sum(values > row["approx_median"])
-        ) <= 0.501 * len(values) + 1
+        n_below, n_above = np.sum(values < row["approx_median"]), np.sum(values > row["approx_median"])
+        assert max(n_below, n_above) <= 0.501 * len(values) + 1
 
 
 @pytest.fixture

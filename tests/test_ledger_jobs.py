@@ -60,9 +60,8 @@ def merged_neighbors(data_dir: str, rules: LinkRules) -> dict:
 def test_ingest_publishes_tables_and_quarantine(warehouse, feeds):
     ingest.ingest_feeds(warehouse, *feeds)
     wide = warehouse.read(catalog.TRANSACTIONS_FULL)
-    assert sorted(
-        wide.select("transactionid", "isfraud", "transaction_day", "risk", "risk_id", "deviceinfo").collect()
-    ) == [
+    shown = wide.select("transactionid", "isfraud", "transaction_day", "risk", "risk_id", "deviceinfo")
+    assert sorted(shown.collect()) == [
         (1, None, 0, 0.5, 0.7, "unknown"),
         (2, None, -1, None, None, None),
     ]

@@ -10,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,11 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan of files has too few splits to occupy the cluster."""
+    return scan.select(F.lit(0)).rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def collect_if_small(rows: DataFrame, bound: int) -> list[Row] | None:
     """All rows if there are at most ``bound`` of them, else None."""
     head = rows.take(bound + 1)

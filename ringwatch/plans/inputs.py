@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch import schema
-from ringwatch.execution import concurrently
+from ringwatch.execution import concurrently, leaves_cores_idle
 from ringwatch.models.forest import Forest
 from ringwatch.operators import cleaning, features, linking, splits
 from ringwatch.operators.feature_table import FeatureTable
@@ -83,10 +83,9 @@ class Inputs:
 
         def gather() -> FeatureTable:
             table = self.candidates((*self.forest.features, "transactionamt") if for_forest else None)
-            # A feed with too few splits to occupy the cores is read while the graph is being built. A larger one
-            # waits for the graph, so that a single shuffle serves all of its joins.
-            is_small = self.raw_core.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
-            return table.stored() if is_small else table
+            # A small feed is read while the graph is being built. A large one waits for the graph, so that a single
+            # shuffle serves all of its joins.
+            return table.stored() if leaves_cores_idle(self.raw_core) else table
 
         # The three branches share both feeds, so these are opened first.
         concurrently(self.spark, lambda: self.transactions, lambda: self.identity)

@@ -11,8 +11,7 @@ _SMALL_TREE_NODES = 256
 
 # The three ways a row can stand to a feature's conditions after a split on it: it had already failed one, it
 # fails this one, or it passes all. Whether it passed before, and whether it passes now:
-_PASSED_BEFORE = np.array([[0.0], [1.0], [1.0]])
-_PASSES_NOW = np.array([[0.0], [0.0], [1.0]])
+_PASSING = np.array([[0.0, 1.0, 1.0], [0.0, 0.0, 1.0]]).reshape(2, 1, 1, 3)
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,31 +59,46 @@ class Tree:
         "Multilinear extensions of games", 1972). The integrand is a polynomial of degree below the depth, so
         Gauss-Legendre quadrature is exact, and one walk through the tree yields all values.
         """
-        points, weights = np.polynomial.legendre.leggauss(max(1, (self.depth + 1) // 2))
-        known, weights = (points + 1) / 2, weights / 2
-        untested = (np.ones(columns.shape[1], bool), 1.0)
+        growth, credit = self._edge_tables()
+        children, everyone = self.children.tolist(), np.ones(columns.shape[1], bool)
 
-        def worth(node: int, chance: np.ndarray, tested: dict) -> np.ndarray:
-            if self.children[node, 0] == LEAF:
+        def worth(node: int, chance: np.ndarray, passing: dict[int, np.ndarray]) -> np.ndarray:
+            if children[node][0] == LEAF:
                 return chance * self.fraud_share[node]
             feature = self.feature[node]
-            passed, cover = tested.get(feature, untested)
-            factor = cover * (1 - known) + _PASSED_BEFORE * known
-            effect = (_PASSED_BEFORE - cover) / factor
-            goes_left = columns[feature] <= self.threshold[node]
+            passed = passing.get(feature, everyone)
+            passes_left = passed & (columns[feature] <= self.threshold[node])
             subtrees = []
-            for child, follows in zip(self.children[node], (goes_left, ~goes_left), strict=True):
-                passes, new_cover = passed & follows, cover * self.weight[child] / self.weight[node]
-                new_factor = new_cover * (1 - known) + _PASSES_NOW * known
+            for child, passes in zip(children[node], (passes_left, passed ^ passes_left), strict=True):
                 standing = np.add(passed, passes, dtype=np.intp)
-                reached = chance * (new_factor / factor).take(standing, axis=0)
-                subtrees.append(worth(child, reached, tested | {feature: (passes, new_cover)}))
-                # Crediting only the change in effect makes repeated splits on a feature count as one player.
-                credit = weights * ((_PASSES_NOW - new_cover) / new_factor - effect)
-                totals[feature] += np.einsum("rq,rq->r", subtrees[-1], credit.take(standing, axis=0))
+                reached = chance * growth[child].take(standing, axis=1)
+                subtrees.append(worth(child, reached, passing | {feature: passes}))
+                totals[feature] += np.einsum("qr,qr->r", subtrees[-1], credit[child].take(standing, axis=1))
             return subtrees[0] + subtrees[1]
 
-        worth(0, np.ones((columns.shape[1], len(known))), {})
+        worth(0, np.ones((growth.shape[1], columns.shape[1])), {})
+
+    def _edge_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """By node, quadrature point and standing: the factor by which entering the node changes a row's chance, and
+        the share of the node's worth that is credited to the feature that its parent splits on."""
+        # The share of training weight that the path's splits on that feature let through, before and after.
+        covers = np.ones((2, len(self.weight), 1, 1))
+        pending = [(0, {})]
+        while pending:
+            node, by_feature = pending.pop()
+            before = by_feature.get(self.feature[node], 1.0)
+            for child in self.children[node].tolist():
+                if child != LEAF:
+                    after = before * self.weight[child] / self.weight[node]
+                    covers[:, child, 0, 0] = before, after
+                    pending.append((child, by_feature | {self.feature[node]: after}))
+
+        points, weights = np.polynomial.legendre.leggauss(max(1, (self.depth + 1) // 2))
+        known = (points[:, None] + 1) / 2
+        factors = covers * (1 - known) + _PASSING * known
+        effects = (_PASSING - covers) / factors
+        # Crediting only the change in effect makes repeated splits on a feature count as one player.
+        return factors[1] / factors[0], weights[:, None] / 2 * (effects[1] - effects[0])
 
 
 @dataclass(frozen=True, eq=False)

@@ -25,6 +25,7 @@ from ringwatch.sources.filesystem import FileSystem
 # Periods wrap around after this many partitions, which bounds every list of partitions.
 PARTITION_SLOTS = 1024
 _NO_PERIOD = -1
+_PIECES_PER_PERIOD = 8
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -206,8 +207,9 @@ class Draft:
         files, folder = self._warehouse.files, self._new_folder(table)
         partition_by = ["part"] if table.period else []
         if table.period:
-            # Rebalancing merges small periods into one task and splits large ones over several.
-            rows = rows.withColumn("part", table.partition()).hint("rebalance", "part")
+            # The salt spreads every period; rebalancing then merges small pieces and splits large ones further.
+            spread = {"part": table.partition(), "_salt": F.expr(f"pmod(xxhash64(*), {_PIECES_PER_PERIOD})")}
+            rows = rows.withColumns(spread).hint("rebalance", *spread).drop("_salt")
         if table.lookups:
             rows = rows.sortWithinPartitions(*partition_by, *table.lookups)
         options = {f"parquet.bloom.filter.enabled#{column}": True for column in table.lookups}

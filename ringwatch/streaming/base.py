@@ -6,6 +6,7 @@ writes only what is new or changed, and commits all its tables at once. A batch
 nothing new, which makes every job exactly-once, even if its stream checkpoint is lost.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,8 @@ from ringwatch.functions.measures import total
 from ringwatch.sources.compaction import compact
 from ringwatch.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 _BYTES_PER_KEY = 32
 
 
@@ -51,6 +54,7 @@ class StreamJob(ABC):
         changes = self.changes(batch)
         with self.warehouse.draft() as draft:
             draft.append_all(changes)
+        log.info("The stream %s has committed a batch to %s.", self.name, ", ".join(table.name for table in changes))
         compact(self.warehouse, changes)
 
     def stored_matches(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -51,11 +51,43 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for wide tables whose readers need only some columns."""
-    folder = scratch_folder(rows.sparkSession, "table")
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """A new folder below the shared one, for tables that are needed only inside a ``with`` block.
+
+    The folder is removed at the end of the block, so a result must be stored elsewhere before that.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "work")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        own = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a Parquet table, which outlives any executor."""
+        return _stored(rows, self.new_path())
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan of files has too few splits to occupy the cluster."""
     return scan.select(F.lit(0)).rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

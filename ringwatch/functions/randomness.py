@@ -5,6 +5,7 @@ Unlike ``rand()``, they do not depend on partitioning, row order or task retries
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,13 @@ def standard_normal(seed: int, *keys: Column | str) -> Column:
     """A draw with mean 0 and standard deviation 1, by the Box-Muller transform."""
     radius = F.sqrt(-2.0 * F.log(uniform(seed, F.lit("radius"), *keys)))
     return radius * F.cos(2.0 * math.pi * uniform(seed, F.lit("angle"), *keys))
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """Unsigned lottery numbers for 64-bit keys, for use inside tasks. Different keys get different numbers."""
+    # The constants of the SplitMix64 generator.
+    mixed = keys.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))

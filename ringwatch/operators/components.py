@@ -1,82 +1,133 @@
-"""Exact connected components by randomized contraction.
+"""Exact connected components by contraction within hash buckets.
 
-In each pass every vertex merges into the vertex with the smallest hash among itself and its neighbours. That
-shrinks any graph by a constant factor, however long its paths are (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). Passes stop once every scope is small enough for one task to finish it.
-Component totals are added up along the way, so no step gathers a component, however large it is.
+The graph is held as *clusters*: sets of vertices known to be connected, each named after one member. A pass deals
+the memberships into buckets by vertex. Each bucket joins the clusters that meet in it, and their names are the
+vertices of the next pass. Names are drawn by lot, which shrinks any graph by a constant factor per pass, however
+long its paths are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+A vertex gets at most one row from each bucket of the pass before, and totals are added up along the way, so neither
+a hub nor a large component is ever gathered in one task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.execution import materialize
-from ringwatch.functions.randomness import lot
-from ringwatch.operators.keyed import join_summary
+from ringwatch.functions.randomness import lot, scramble
 
-MAX_LINKS_PER_TASK = 500_000
-_LABEL_COLUMNS = "vertex bigint, component_id bigint, component_size bigint"
+MAX_ROWS_PER_TASK = 500_000
+MIN_BUCKETS = 8
+# The member that names a cluster also carries its number of members and its size.
+_MEMBER_COLUMNS = "vertex bigint, cluster bigint, n_members bigint, size bigint, label bigint"
 
 
-def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """Label the vertices of ``links(scope, a, b, size, label)``, in which no vertex occurs in two scopes.
+def connected_components(links: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Label the vertices of ``links(a, b, size, label)``. A row connects ``a`` and ``b``, which may be equal.
 
-    A row connects ``a`` and ``b``, which may be equal. Returns ``(vertex, component_id, component_size)``: the
-    smallest ``label`` and the sum of ``size`` over all rows of the vertex's component.
+    Returns ``(vertex, component_id, component_size)``: the smallest ``label`` and the sum of ``size`` over all rows of
+    the vertex's component. In every pass a bucket holds about ``max_rows_per_task`` rows, or an eighth of the graph
+    if that is less.
     """
+    members = materialize(links.select("a", "b", "size", "label").mapInArrow(_cluster_batches, _MEMBER_COLUMNS))
+    n_rows = members.count()
+    bucket_rows = min(max_rows_per_task, -(-n_rows // MIN_BUCKETS))
     passes = []
-    while not links.groupBy("scope").count().where(F.col("count") > max_links_per_task).isEmpty():
-        parents = materialize(_choose_parents(links, seed=len(passes)))
-        finished = _totals(links.where("a = b").join(parents.selectExpr("vertex as a"), "a", "left_anti"), "a")
-        passes.append((parents, finished.toDF("vertex", "component_id", "component_size")))
-        links = materialize(_contract(links, parents))
-
-    labels = links.groupBy("scope").applyInArrow(_label_scope, _LABEL_COLUMNS)
-    for parents, finished in reversed(passes):
-        labels = _inherit(labels, parents).unionByName(finished)
+    while n_rows:
+        passes.append(materialize(_contract(members, -(-n_rows // bucket_rows), seed=len(passes) + 1)))
+        members = passes[-1].where("state = 'open'")
+        n_rows = members.count()
+
+    labels = _labels(passes.pop() if passes else members)
+    for contracted in reversed(passes):
+        # Labels reach the vertices by way of their buckets, which splits up a cluster that many buckets share.
+        heads = contracted.where("state = 'open' and vertex = cluster").select("bucket", "vertex", "cluster")
+        merged = contracted.where("state = 'merged'").select("bucket", "vertex", "cluster")
+        inherited = merged.join(heads.join(labels, "vertex").drop("vertex"), ["bucket", "cluster"])
+        labels = _labels(contracted.where("state = 'finished'")).unionByName(inherited.drop("bucket", "cluster"))
     return labels
 
 
-def _totals(links: DataFrame, *keys: str) -> DataFrame:
-    return links.groupBy(*keys).agg(F.min("label").alias("label"), F.sum("size").alias("size"))
-
-
-def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    """``(vertex, parent, n_links)`` for every vertex that still has a neighbour."""
-    winner = F.least(*(F.struct(lot(seed, end).alias("lot"), F.col(end).alias("parent")) for end in "ab"))
-    offers = links.where("a != b").select(F.explode(F.array("a", "b")).alias("vertex"), winner.alias("offer"))
-    return offers.groupBy("vertex").agg(F.min("offer")["parent"].alias("parent"), F.count("*").alias("n_links"))
-
-
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
-    for end in "ab":
-        joined = join_summary(links, parents.withColumnRenamed("vertex", end), [end], "n_links")
-        links = joined.drop(end, "n_links").withColumnRenamed("parent", end)
-    return _totals(links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}), "scope", "a", "b")
-
-
-def _inherit(labels: DataFrame, parents: DataFrame) -> DataFrame:
-    """Undo one pass: every vertex gets the label of the vertex that it was merged into."""
-    families = materialize(
-        parents.groupBy("parent").count().join(labels.withColumnRenamed("vertex", "parent"), "parent")
-    )
-    return join_summary(parents, families, ["parent"], "count").select(*labels.columns)
+def component_ids(pairs: DataFrame) -> DataFrame:
+    """``(vertex, component_id)`` for the ends of ``pairs(a, b)``; the id is the smallest vertex within reach."""
+    links = pairs.selectExpr("a", "b", "0L as size", "least(a, b) as label")
+    return connected_components(links).drop("component_size")
 
 
-def _label_scope(links: pa.Table) -> pa.Table:
-    """Components of a bounded list of links: hook each root to its smallest neighbouring root, then flatten."""
-    vertices, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    root, open_links = np.arange(len(vertices)), ends.reshape(2, -1)
-    while open_links.size:
-        np.minimum.at(root, open_links.max(axis=0), open_links.min(axis=0))
+def local_roots(n_vertices: int, links: np.ndarray) -> np.ndarray:
+    """Inside a task, the smallest vertex that each one reaches by the two rows of ends in ``links``."""
+    root = np.arange(n_vertices)
+    while links.size:
+        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(root, grandparent := root[root]):
             root = grandparent
-        open_links = root[open_links]
-        open_links = open_links[:, open_links[0] != open_links[1]]
-
-    owners = root[ends[: len(links)]]
-    labels, sizes = np.full(len(root), np.iinfo(np.int64).max), np.zeros(len(root), np.int64)
-    np.minimum.at(labels, owners, links["label"].to_numpy())
-    np.add.at(sizes, owners, links["size"].to_numpy())
-    return pa.table({"vertex": vertices, "component_id": labels[root], "component_size": sizes[root]})
+        links = root[links]
+        links = links[:, links[0] != links[1]]
+    return root
+
+
+def _labels(finished: DataFrame) -> DataFrame:
+    return finished.selectExpr("vertex", "label as component_id", "size as component_size")
+
+
+class _LocalGraph:
+    """The components of a bounded table whose columns ``one`` and ``other`` are connected, with their totals."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, one: str, other: str):
+        self.ids, ends = np.unique(np.concatenate([rows[one].to_numpy(), rows[other].to_numpy()]), return_inverse=True)
+        self.ends = ends.reshape(2, -1)
+        self.root = local_roots(len(self.ids), self.ends)
+        self._label = np.full(len(self.ids), np.iinfo(np.int64).max)
+        self._size, self._head, self._n_members = np.zeros((3, len(self.ids)), np.int64)
+        np.minimum.at(self._label, self.root[self.ends[0]], rows["label"].to_numpy())
+        np.add.at(self._size, self.root[self.ends[0]], rows["size"].to_numpy())
+
+    def form_clusters(self, members: np.ndarray, seed: int) -> pa.Table:
+        """Make one cluster of each component's ``members``, and name it after the one with the lowest lot."""
+        by_lot = members[np.argsort(scramble(scramble(self.ids[members]) + np.uint64(seed)))]
+        roots, first, counts = np.unique(self.root[by_lot], return_index=True, return_counts=True)
+        self._head[roots], self._n_members[roots] = by_lot[first], counts
+        return self.rows(members, with_totals=members == self._head[self.root[members]])
+
+    def rows(self, vertices: np.ndarray, with_totals: np.ndarray | bool = True) -> pa.Table:
+        root = self.root[vertices]
+        return pa.table(
+            {
+                "vertex": self.ids[vertices],
+                "cluster": self.ids[self._head[root]],
+                "n_members": self._n_members[root] * with_totals,
+                "size": self._size[root] * with_totals,
+                "label": self._label[root],
+            }
+        )
+
+
+def _cluster_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in batches:
+        graph = _LocalGraph(links, "a", "b")
+        yield from graph.form_clusters(np.arange(len(graph.ids)), seed=0).to_batches()
+
+
+def _contract(members: DataFrame, n_buckets: int, seed: int) -> DataFrame:
+    """One pass. Each vertex ends up ``finished`` or ``merged`` into a new cluster, whose members are ``open``."""
+
+    def contract_bucket(rows: pa.Table) -> pa.Table:
+        graph = _LocalGraph(rows, "vertex", "cluster")
+        vertices, clusters = map(np.unique, graph.ends)
+        incomplete = np.flatnonzero(np.bincount(graph.ends[1], rows["n_members"].to_numpy() - 1))
+        goes_on = np.isin(graph.root, graph.root[incomplete])
+        outcome = {
+            "open": graph.form_clusters(clusters[goes_on[clusters]], seed),
+            "merged": graph.rows(vertices[goes_on[vertices]]),
+            "finished": graph.rows(vertices[~goes_on[vertices]]),
+        }
+        result = pa.concat_tables(
+            part.append_column("state", pa.repeat(state, len(part))) for state, part in outcome.items()
+        )
+        return result.append_column("bucket", pa.repeat(rows["bucket"][0], len(result)))
+
+    buckets = members.withColumn("bucket", F.pmod(lot(seed, "vertex"), F.lit(n_buckets))).groupBy("bucket")
+    return buckets.applyInArrow(contract_bucket, f"{_MEMBER_COLUMNS}, state string, bucket bigint")

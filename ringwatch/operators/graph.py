@@ -169,11 +169,7 @@ class TransactionGraph:
         """Label the cells. Components are found among groups, which cells with several groups connect."""
         ends = self._cells.selectExpr("*", "posexplode(array_distinct(array_compact(groups))) as (place, b)")
         links = ends.selectExpr(
-            "time_bucket as scope",
-            "array_min(groups) as a",
-            "b",
-            "if(place = 0, cell_size, 0) as size",
-            "first_id as label",
+            "array_min(groups) as a", "b", "if(place = 0, cell_size, 0) as size", "first_id as label"
         )
         return cells.withColumn("vertex", F.array_min("groups")).join(connected_components(links), "vertex")
 

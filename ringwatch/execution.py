@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ringwatch.errors import InvalidDataError, RingwatchError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_PARALLEL_ACTIONS = 8
 # A table that grows with the data is broadcast only after it has been measured to be at most this large.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -75,8 +76,17 @@ class Scratch:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into a Parquet table, which outlives any executor."""
-        return _stored(rows, self.new_path())
+        """Compute ``rows`` once into a Parquet table, which outlives any executor.
+
+        Spark is told to release the shuffles behind it at once, not whenever it next collects garbage.
+        """
+        settings = self._spark.conf
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, True)
+        try:
+            return _stored(rows, self.new_path())
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

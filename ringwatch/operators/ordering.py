@@ -29,12 +29,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
 
 def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Number the rows without gaps in the order that they already have."""
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    partition = f"shiftright(_place, {_PLACE_BITS})"
+    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition = f"shiftright({name}, {_PLACE_BITS})"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = f"{constants_sql(list(offsets), 'bigint')}[{partition}]"
-    return placed.withColumn(name, F.expr(f"{offset} + _place % {2**_PLACE_BITS}")).drop("_place")
+    return placed.withColumn(name, F.expr(f"{offset} + {name} % {2**_PLACE_BITS}"))
 
 
 def with_running(

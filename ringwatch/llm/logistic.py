@@ -5,7 +5,7 @@ has its own learning rate, and the L1 penalty keeps most weights at exactly zero
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ class FtrlSettings:
         alpha, beta: A feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``.
         l1, l2: The penalties, for each pass over the examples.
         n_passes: Passes over the examples, in batches of ``batch_size``.
-        min_examples: Features that fewer examples have are not tracked.
+        min_examples: Features that fewer examples have, of label 1 if ``non_negative``, are not tracked.
         non_negative: Features only count as evidence for label 1, so that no padding can talk a score down.
         max_entries: The features of all examples together; further examples are left out of the sample.
     """
@@ -81,7 +81,7 @@ def fit_ftrl(examples: pa.Table, settings: FtrlSettings) -> SparseLogistic:
     """Mini-batch FTRL-proximal in the order of ``lot``. Without examples, every probability is 0.5."""
     labels = examples["label"].to_numpy()
     rows = [row.values.to_numpy() for row in examples["features"]]
-    tracked = _frequent(rows, settings.min_examples)
+    tracked = _frequent(list(compress(rows, labels)) if settings.non_negative else rows, settings.min_examples)
     order = np.argsort(examples["lot"].to_numpy())
     bounds = [*range(0, len(rows), settings.batch_size), len(rows)]
     batches = [_Batch([rows[i] for i in order[a:b]], labels[order[a:b]], tracked) for a, b in pairwise(bounds)]

@@ -22,9 +22,11 @@ from ringwatch.llm.examples import labelled_sample
 from ringwatch.llm.logistic import FtrlSettings, SparseLogistic, train_logistic
 
 MAX_EXAMPLES = 10_000
-DEFAULT_SETTINGS = FtrlSettings(non_negative=True)
+DEFAULT_SETTINGS = FtrlSettings(alpha=3.0, l1=0.6, non_negative=True)
 # Two words form a feature if at most this many lie between them. All skips of a pair share one feature.
 MAX_SKIP = 2
+# A single word also counts in its stemmed forms, cut to these lengths, so that its inflections share their evidence.
+STEM_LENGTHS = (4, 6)
 
 
 def train_toxicity_model(
@@ -57,13 +59,18 @@ def score_toxicity(docs: DataFrame, model: SparseLogistic) -> DataFrame:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 32-bit hash of every word, pair of neighbours and skip-gram."""
+    """The text and the 32-bit hash of every word, stem, pair of neighbours and skip-gram."""
     blanks = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
     unpunctuated = np.frombuffer(joined_bytes(texts).tobytes().translate(blanks), np.uint8)
     words = split_words(cut_into_binary(unpunctuated, offsets_of(pc.binary_length(texts).to_numpy())).view(pa.string()))
-    hashes, following = replace(words, vocabulary=pc.utf8_lower(words.vocabulary)).hashes(), words.n_following()
+    words = replace(words, vocabulary=pc.utf8_lower(words.vocabulary))
+    hashes, following = words.hashes(), words.n_following()
 
     owners, features = [words.owners], [hashes.astype(np.int32)]
+    for length in STEM_LENGTHS:
+        stems = replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, length))
+        owners.append(words.owners)
+        features.append(stems.hashes().astype(np.int32))
     for skip in range(MAX_SKIP + 1):
         starts = np.flatnonzero(following > skip)
         owners.append(words.owners[starts])

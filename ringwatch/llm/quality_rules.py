@@ -36,6 +36,8 @@ class Rule:
         return F.when(F.expr(self.rejects), -1).when(F.expr(self.accepts), 1).otherwise(0)
 
 
+# A few words said over and over are no evidence of prose, however ordinary they are.
+_FLUENT = "stats.n_stutters < 0.3 * stats.n_words"
 DEFAULT_RULES = (
     Rule("symbols", "stats.n_symbols > 0.25 * stats.n_words"),
     Rule("letters", "stats.n_letters < 0.75 * stats.word_chars"),
@@ -48,16 +50,20 @@ DEFAULT_RULES = (
     Rule("vocabulary", "stats.n_reused_words > 0.95 * stats.n_words and stats.n_words < 5000"),
     Rule("repeated_pairs", "stats.n_paired_words > 0.8 * stats.n_words and stats.n_words < 5000"),
     Rule("repeated_lines", "stats.n_dup_lines > 0.4 * stats.n_lines"),
-    Rule("plain_words", "stats.n_plain_words < 0.6 * stats.n_words", "stats.n_plain_words > 0.7 * stats.n_words"),
+    Rule(
+        "plain_words",
+        "stats.n_plain_words < 0.6 * stats.n_words",
+        f"stats.n_plain_words > 0.7 * stats.n_words and {_FLUENT}",
+    ),
     Rule(
         "stop_words",
         "stats.n_stop_words < 0.01 * stats.n_words and stats.n_words >= 50",
-        "stats.n_stop_words > 0.08 * stats.n_words",
+        f"stats.n_stop_words > 0.08 * stats.n_words and {_FLUENT}",
     ),
     Rule(
         "sentences",
         "stats.n_sentence_lines = 0 and stats.n_lines >= 10",
-        "stats.n_sentence_lines > 0.5 * stats.n_lines and stats.n_stutters < 0.3 * stats.n_words",
+        f"stats.n_sentence_lines > 0.5 * stats.n_lines and {_FLUENT}",
     ),
 )
 

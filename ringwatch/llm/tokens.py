@@ -1,7 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +17,13 @@ from ringwatch.errors import MissingInputError
 from ringwatch.llm.batches import cut_into_binary, joined_bytes, offsets_of, segment_sums, split_words, text_slices
 
 ID_TYPE = np.dtype("<u4")
-MAX_KNOWN_WORDS = 650_000
-MAX_KNOWN_WORD_BYTES = 32
+MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_BYTES = 32
 _WORDS_PER_CALL = 500
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SEPARATOR = "^"
-_PROBE = " One  two,\tthree's\r\n\n4 - é\x0bΣ \u0301x\x0c^ "
+# The letters of ASCII and Latin-1.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f" One  two,\tthree's\r\n\n4 - é\x0bΣ \u0301x\x0c{_LETTERS}{string.punctuation} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -69,51 +72,67 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length:
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space and so treats words one by one, remembers their ids."""
+    """A tokenizer with two short cuts, which are taken only if they reproduce its ids on a probe.
+
+    One that drops white space treats words one by one, so their ids can be remembered. And a word of plain letters
+    can go straight to its model, past the regular expressions that take most of the time.
+    """
 
     def __init__(self, definition: str):
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._ids(_SEPARATOR)
-        word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._by_word = len(self._separator) == 1 and np.array_equal(self._ids(_PROBE), word_by_word)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._by_word = False
+        if word_end := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._model = Tokenizer(tokenizer.model)
+            self._known: dict[bytes, bytes] = {b"": b""}
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            self._ends_word = np.array([token.endswith(word_end) for token in tokens])
+            self._as_the_model_reads = {
+                ord(letter): "".join(tokenizer.encode(letter, add_special_tokens=False).tokens).removesuffix(word_end)
+                for letter in _LETTERS
+            }
+            self._by_word = [self._encode_by_word(pa.array([_PROBE]))[0].tobytes()] == self._spell([_PROBE.encode()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's number of them."""
-        if not self._by_word:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return _unpacked(pa.array(self._spell(texts.cast(pa.binary()).to_pylist()), pa.large_binary()))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        spelled = self._spell(words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)).take(words.codes)
-        counts = segment_sums(pc.binary_length(spelled).to_numpy() // ID_TYPE.itemsize, words.counts)
-        return joined_bytes(spelled).view(ID_TYPE), counts
-
-    def _spell(self, words: np.ndarray) -> pa.Array:
-        """Each word's ids as bytes. Common words turn up early, so the first ones are those worth remembering."""
-        spelled = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(spelled) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = words[places].tolist()
-            has_room = len(self._known) < MAX_KNOWN_WORDS
-            for place, word, ids in zip(places, new, self._spell_anew(new), strict=True):
-                spelled[place] = ids
-                if has_room and len(word) <= MAX_KNOWN_WORD_BYTES:
-                    self._known[word] = ids
-        return pa.array(spelled, pa.large_binary())
-
-    def _spell_anew(self, words: list[bytes]) -> list[bytes]:
-        """One call encodes all words, with separators between them, unless a word holds a separator itself."""
-        ids = self._ids(f" {_SEPARATOR} ".encode().join([*words, b""]).decode())
-        ends = (np.flatnonzero(ids == self._separator[0]) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word.decode()).tobytes() for word in words]
-        raw, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends[:-1])]
-        return [raw[start:end] for start, end in zip(starts, ends, strict=True)]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        is_plain = pc.match_substring_regex(words.vocabulary, f"^[{_LETTERS}]+[[:punct:]]*$")
+        letters = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, string.punctuation)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words.vocabulary, _LETTERS), words.vocabulary)
+        parts = self._recall(letters, self._spell_letters), self._recall(rests, self._spell)
+        spelled = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        ids, counts = _unpacked(spelled.take(words.codes))
+        return ids, segment_sums(counts, words.counts)
+
+    def _recall(self, parts: pa.Array, spell: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """Each part's ids as bytes. Common parts turn up early, so the first ones are those worth remembering."""
+        encoded = parts.cast(pa.binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        new = distinct[np.asarray(known.is_null())].tolist()
+        spelled = [ids for i in range(0, len(new), _WORDS_PER_CALL) for ids in spell(new[i : i + _WORDS_PER_CALL])]
+        if len(self._known) < MAX_KNOWN_WORDS:
+            self._known.update(entry for entry in zip(new, spelled, strict=True) if len(entry[0]) <= MAX_KNOWN_BYTES)
+        return pc.replace_with_mask(known, known.is_null(), pa.array(spelled, known.type)).take(encoded.indices)
+
+    def _spell(self, texts: list[bytes]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _spell_letters(self, words: list[bytes]) -> list[bytes]:
+        prepared = b" ".join(words).decode().translate(self._as_the_model_reads).split(" ")
+        ids = np.array(self._model.encode_batch_fast([prepared], is_pretokenized=True)[0].ids, ID_TYPE)
+        raw, ends = ids.tobytes(), (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
+        return [raw[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _unpacked(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return joined_bytes(spelled).view(ID_TYPE), pc.binary_length(spelled).to_numpy() // ID_TYPE.itemsize

@@ -4,20 +4,18 @@ Rows are cut into ranges of the sort order. Each range is processed on its own,
 from a table of per-range totals, whose size is bounded by the number of shuffle partitions.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
 
 from ringwatch.execution import materialize
 from ringwatch.functions.wide import constants_sql
 from ringwatch.operators.keyed import union_all
 
 FOLD_CHUNK_SIZE = 100_000
+_RUN_LENGTH = 256
 # monotonically_increasing_id() holds the partition above this bit and the row's place in it below.
 _PLACE_BITS = 33
 
@@ -88,15 +86,15 @@ def fold_in_order(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    step: Callable[[dict | None, dict], dict],
-    state_type: str,
+    start: Column,
+    step: Callable[[Column, Column], Column],
     chunk_size: int = FOLD_CHUNK_SIZE,
 ) -> DataFrame:
     """Run a state machine over each key's rows, and return ``key`` and the state's fields after every row.
 
-    This is for rules that no running aggregate can express. ``step(state, row)`` returns the next state, a struct
-    of ``state_type``; a key starts from None. Its rows are folded ``chunk_size`` at a time, each chunk starting
-    from the state that the one before left, so a long key takes more passes but no more memory.
+    This is for rules that no running aggregate can express. A key begins with the struct ``start``, and
+    ``step(state, row)`` gives the next one. Its rows are folded ``chunk_size`` at a time, each chunk going on from
+    the state that the one before left, so a long key takes more passes but no more memory.
     """
     ranked = with_running(rows, [key], order, sums={"_rank": F.lit(1)})
     chunks = materialize(
@@ -104,23 +102,13 @@ def fold_in_order(
             F.sort_array(F.collect_list(F.struct("_rank", *rows.drop(key).columns))).alias("_rows")
         )
     )
-    result = StructType([rows.schema[key], StructField("_states", DataType.fromDDL(f"array<{state_type}>"))])
-    layout = to_arrow_schema(result)
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            folded = [
-                chunk | {"_states": list(accumulate([chunk.get("_state"), *chunk["_rows"]], step))[1:]}
-                for chunk in batch.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(folded, layout)
-
-    passes = [chunks.where("_chunk = 0").mapInArrow(fold, result)]
+    states = _states_after(F.col("_rows"), F.col("_state"), step).alias("_states")
+    passes = [chunks.where("_chunk = 0").withColumn("_state", start).select(key, states)]
     for index in range(chunks.agg(F.max("_chunk")).first()[0] or 0):
         passes[-1] = materialize(passes[-1])
         left_off = passes[-1].select(key, F.element_at("_states", -1).alias("_state"))
-        passes.append(chunks.where(F.col("_chunk") == index + 1).join(left_off, key).mapInArrow(fold, result))
-    return union_all(*passes).select(key, F.inline("_states"))
+        passes.append(chunks.where(F.col("_chunk") == index + 1).join(left_off, key).select(key, states))
+    return union_all(*passes).select(key, F.inline_outer("_states"))
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
@@ -130,3 +118,17 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, name:
 
 def _add(within_range: Column, carried: Column) -> Column:
     return within_range + F.coalesce(carried, F.lit(0))
+
+
+def _states_after(rows: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each of ``rows``. Appending copies an array, so states are first gathered in short runs."""
+
+    def add_state(states: Column, row: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), row)))
+
+    def add_run(runs: Column, first: Column) -> Column:
+        run = F.aggregate(F.slice(rows, first, _RUN_LENGTH), F.slice(F.element_at(runs, -1), -1, 1), add_state)
+        return F.concat(runs, F.array(F.slice(run, 2, _RUN_LENGTH)))
+
+    runs = F.aggregate(F.sequence(F.lit(1), F.size(rows), F.lit(_RUN_LENGTH)), F.array(F.array(start)), add_run)
+    return F.slice(F.flatten(runs), 2, F.size(rows))

@@ -135,15 +135,20 @@ def replay_early_stopping(points: DataFrame, patience: int = optimization.STOP_P
 
 def replay_plateau_schedule(points: DataFrame, rate: float = optimization.INITIAL_RATE) -> DataFrame:
     """Per run and validated epoch, the rate that :class:`optimization.PlateauSchedule` would have set."""
-    schedule_type = "struct<rate: double, best_score: double, stalled: int>"
-    state_type = f"struct<epoch: bigint, improved: boolean, schedule: {schedule_type}>"
-
-    def step(state: dict | None, point: dict) -> dict:
-        schedule = optimization.PlateauSchedule(**state["schedule"]) if state else optimization.PlateauSchedule(rate)
-        return {"epoch": point["epoch"], "improved": schedule.observe(point["val_pr_auc"]), "schedule": vars(schedule)}
-
-    states = fold_in_order(epoch_table(points, ["val_pr_auc"]), "run_id", ["epoch"], step, state_type)
-    return states.selectExpr("run_id", "epoch", "improved", "schedule.rate as replayed_lr")
+    state_type = "struct<epoch: bigint, improved: boolean, best: double, stalled: int, rate: double>"
+
+    def step(state: Column, point: Column) -> Column:
+        score = point.val_pr_auc
+        improved = score.isNotNull() & (state.best.isNull() | (score > state.best * optimization.PLATEAU_GAIN))
+        stalled = F.when(improved, 0).otherwise((state.stalled + 1) % optimization.PLATEAU_EPOCHS)
+        can_fall = state.rate * (1 - optimization.RATE_FACTOR) > optimization.MIN_RATE_STEP
+        factor = F.when(~improved & (stalled == 0) & can_fall, optimization.RATE_FACTOR).otherwise(1.0)
+        best = F.when(improved, score).otherwise(state.best)
+        return F.struct(point.epoch, improved, best, stalled, state.rate * factor).cast(state_type)
+
+    start = F.struct(*map(F.lit, (None, None, None, 0, rate))).cast(state_type)
+    states = fold_in_order(epoch_table(points, ["val_pr_auc"]), "run_id", ["epoch"], start, step)
+    return states.selectExpr("run_id", "epoch", "improved", "rate as replayed_lr")
 
 
 def runs_against_baseline(runs: DataFrame, points: DataFrame) -> DataFrame:

@@ -52,12 +52,14 @@ def test_running_sum_without_groups(table):
     assert [row.total for row in running.orderBy("place").collect()] == list(accumulate(row[2] for row in ROWS))
 
 
-def test_a_fold_carries_its_state_from_chunk_to_chunk(table):
+@pytest.mark.parametrize("chunk_size", [64, 1_000])
+def test_a_fold_carries_its_state_from_chunk_to_chunk(table, monkeypatch, chunk_size):
     def step(state, row):
-        return {"place": row["place"], "digest": ((state["digest"] if state else 7) * 31 + row["value"]) % 1009}
+        return F.struct(row.place.alias("place"), F.pmod(state.digest * 31 + row.value, 1009).alias("digest"))
 
-    kind = "struct<place: bigint, digest: bigint>"
-    folded = ordering.fold_in_order(table.where("key is not null"), "key", ["place"], step, kind, chunk_size=64)
+    monkeypatch.setattr(ordering, "_RUN_LENGTH", 10)
+    start = F.expr("struct(0L as place, 7L as digest)")
+    folded = ordering.fold_in_order(table.where("key is not null"), "key", ["place"], start, step, chunk_size)
     wanted = {}
     for rows in by_group():
         digest = 7

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.execution import materialize
+from ringwatch.execution import materialize_columnar
 from ringwatch.operators.keyed import join_summary
 
 RECENT_DAYS = 30
@@ -51,11 +51,10 @@ def large_recent_frauds(transactions: DataFrame, amount: float = LARGE_AMOUNT, d
 def fraud_card_history(transactions: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """Every payment of a card that had a fraud in the ledger's last ``days``, with the number of those frauds."""
     recent_frauds = F.count_if(_is_recent_fraud(transactions, days)).alias("n_recent_frauds")
-    carded = transactions.where("card1 is not null")
-    cards = materialize(carded.groupBy("card1").agg(F.count("*").alias("n_payments"), recent_frauds))
+    cards = transactions.groupBy("card1").agg(F.count("*").alias("n_payments"), recent_frauds)
+    cards = materialize_columnar(cards.where("card1 is not null and n_recent_frauds > 0"))
     shown = ("transactionid", "card1", "addr1", "p_emaildomain", "transaction_day", "transactionamt", "isfraud")
-    history = join_summary(carded, cards, ["card1"], "n_payments").where("n_recent_frauds > 0")
-    return history.select(*shown, "n_recent_frauds")
+    return join_summary(transactions, cards, ["card1"], "n_payments").select(*shown, "n_recent_frauds")
 
 
 def _is_recent_fraud(transactions: DataFrame, days: int) -> Column:

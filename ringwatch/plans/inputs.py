@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch import schema
-from ringwatch.execution import concurrently, leaves_cores_idle
+from ringwatch.execution import concurrently
 from ringwatch.models.forest import Forest
 from ringwatch.operators import cleaning, features, linking, splits
 from ringwatch.operators.feature_table import FeatureTable
@@ -80,20 +80,13 @@ class Inputs:
         With ``for_forest``, only the features that the deployed forest splits on are read, and the amount, which
         reports show with its gaps filled.
         """
-
-        def gather() -> FeatureTable:
-            table = self.candidates((*self.forest.features, "transactionamt") if for_forest else None)
-            # A small feed is read while the graph is being built. A large one waits for the graph, so that a single
-            # shuffle serves all of its joins.
-            return table.stored() if leaves_cores_idle(self.raw_core) else table
-
-        # The three branches share both feeds, so these are opened first.
+        # The branches share both feeds, so these are opened first.
         concurrently(self.spark, lambda: self.transactions, lambda: self.identity)
         _, split, candidates = concurrently(
             self.spark,
             lambda: self.graph.linked_features,
             lambda: splits.split_column(self.transactions, parts),
-            gather,
+            lambda: self.candidates((*self.forest.features, "transactionamt") if for_forest else None),
         )
         return candidates.transform(self.graph.with_features).also(schema.GRAPH_FEATURES).with_split(split).stored()
 

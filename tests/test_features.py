@@ -2,6 +2,7 @@
 
 import random
 import statistics as plain
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -12,7 +13,7 @@ from ringwatch.operators import features, splits, statistics
 from ringwatch.operators.categories import CategoryCodes
 from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.features import FOREST_STYLE, NETWORK_STYLE, ClassBalance, Preparation
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, expected, rows_of
 
 TIMES = {
     "spread": lambda draw: draw.randrange(-(10**6), 10**6),
@@ -75,6 +76,19 @@ def test_approximate_medians_are_close_in_rank(spark):
         assert max(n_below, n_above) <= 0.501 * len(values) + 1
 
 
+def test_every_features_approximate_median_is_close_in_rank(results, tiny_dir):
+    train = {row["transactionid"] for row in expected("split_train_test", tiny_dir) if row["split"] == "train"}
+    columns = defaultdict(list)
+    for cell in expected("numeric_cells", tiny_dir):
+        if cell["transactionid"] in train and cell["value"] is not None:
+            columns[cell["feature"]].append(cell["value"])
+    found = by_key(results("train_medians_approx", tiny_dir), "feature")
+    assert found.keys() == columns.keys() and len(found) > 360
+    for name, values in columns.items():
+        gaps = np.array(values) - found[name]["approx_median"]
+        assert found[name]["n_filled"] == len(values) and max(sum(gaps < 0), sum(gaps > 0)) <= 0.501 * len(values) + 1
+
+
 @pytest.fixture
 def payments(scattered) -> FeatureTable:
     rows = [(1, "train", 1.0, None, "b"), (2, "train", 5.0, None, None), (3, "train", None, None, "B")]

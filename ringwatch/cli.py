@@ -7,12 +7,13 @@ import sys
 from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.errors import RingwatchError
 from ringwatch.execution import small_table
+from ringwatch.functions.phrases import FILLER_WORDS
 from ringwatch.jobs import graph, ingest, merge, saved_queries
-from ringwatch.jobs.workflow import STAGES, Workflow
+from ringwatch.jobs.workflow import ALL_STAGES, Workflow
 from ringwatch.operators import diagnosis, linking, translation
 from ringwatch.operators.linking import CANDIDATE_ENTITIES, DEFAULT_RULES, LinkRules
 from ringwatch.operators.sql_guard import SqlGuard
@@ -26,16 +27,7 @@ from ringwatch.streaming import launch
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-_STAGE_HELP = {
-    "ingest": "clean the raw feeds and publish the ledger",
-    "graph": "link the ledger into a graph and derive its features",
-    "baseline": "train and compare forests without and with graph features",
-    "network": "train the graph network",
-    "runs": "load past training runs into the run store",
-    "explain": "explain the saved forest",
-    "export": "write the dashboard's CSV reports",
-}
-_SHOWN_ROWS = 100
+_SHOWN_ROWS, _SHOWN_WIDTH = 100, 80
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -59,25 +51,32 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Handler, summary: str, reads_input: bool = False, stores: bool = True):
         added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(handler=handler, data_dir=None, **vars(DEFAULT_RULES))
+        added.set_defaults(handler=handler, data_dir=None, report_dir=None, model=None, **vars(DEFAULT_RULES))
         if reads_input:
             added.add_argument("--data-dir", required=True, help="folder of the input tables or files")
         if stores:
             added.add_argument("--warehouse", required=True, help="folder of the published tables")
         return added
 
-    _add_link_options(command("run", _run, "run all stages, resuming after the finished ones", reads_input=True))
-    stages = {stage: command(stage, _run, _STAGE_HELP[stage], reads_input=not STAGES[stage]) for stage in STAGES}
+    run = _add_link_options(command("run", _run, "run all stages, resuming after the finished ones", reads_input=True))
+    stages = {name: command(name, _run, stage.summary, bool(stage.reads)) for name, stage in ALL_STAGES.items()}
     _add_link_options(stages["graph"])
+    deliver = command("deliver", _deliver, "merge delivered CSV files and update graph, scores and reports", True)
+    for exporting in (run, stages["export"], deliver):
+        exporting.add_argument("--report-dir", help="folder of the CSV reports; by default 'reports' in the warehouse")
     command("ingest-files", _ingest_files, "publish the ledger from delivered CSV files", reads_input=True)
     command("merge", _merge, "merge delivered CSV files into the ledger and refresh the graph", reads_input=True)
     command("refresh", _refresh, "bring the graph up to date with merged or streamed payments")
     diagnose = _add_link_options(command("diagnose", _diagnose, "show each entity's fraud signal; builds no graph"))
     diagnose.set_defaults(entities=CANDIDATE_ENTITIES)
-    command("sql", _sql, "answer one read-only query on the core tables").add_argument("statement")
-    ask = command("ask", _ask, "translate a question into SQL and answer it through the guard", reads_input=True)
+    sql = command("sql", _sql, "answer one read-only query on the core tables")
+    sql.add_argument("statement")
+    ask = command("ask", _ask, "translate a question into SQL and answer it through the guard")
     ask.add_argument("question")
-    ask.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="translates what the log cannot")
+    ask.add_argument("--data-dir", help="folder with checked questions to learn further wordings from")
+    questions = command("questions", _questions, "translate and answer all waiting questions", reads_input=True)
+    for asking in (ask, questions):
+        asking.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="translates other questions")
     command("saved-queries", _saved_queries, "run the harmless saved queries and refuse the rest", reads_input=True)
     command("tables", _tables, "list the current folders of every table as JSON")
 
@@ -89,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "compute one of the ready-made queries", reads_input=True, stores=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="new folder to write the result to as Parquet; by default it is shown")
+    for answering in (sql, ask, query):
+        answering.add_argument("--output", help="new folder for the whole result as Parquet; else its start is shown")
     return parser
 
 
@@ -116,8 +116,9 @@ def _guard(warehouse: Warehouse) -> SqlGuard:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    workflow = Workflow(Warehouse(spark, options.warehouse), options.data_dir, _rules(options))
-    if options.command in STAGES:
+    warehouse = Warehouse(spark, options.warehouse)
+    workflow = Workflow(warehouse, options.data_dir, _rules(options), report_dir=options.report_dir)
+    if options.command in ALL_STAGES:
         workflow.run_stage(options.command)
     else:
         workflow.run()
@@ -135,6 +136,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         graph.refresh_graph(warehouse)
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    workflow = Workflow(warehouse, link_rules=graph.stored_rules(warehouse), report_dir=options.report_dir)
+    workflow.deliver(read_deliveries(spark, options.data_dir, required_feeds=()))
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     graph.refresh_graph(Warehouse(spark, options.warehouse))
 
@@ -146,17 +153,30 @@ def _diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _guard(Warehouse(spark, options.warehouse)).query(options.statement).show(_SHOWN_ROWS, truncate=False)
+    _hand_over(_guard(Warehouse(spark, options.warehouse)).query(options.statement), options)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    templates = translation.learn_templates(read_table(spark, options.data_dir, "sql_requests"))
-    request = small_table(spark, [(0, options.question)], "request_id bigint, question string")
-    statement = translation.translate(request, templates, options.model).first().sql_text
+    guard = _guard(Warehouse(spark, options.warehouse))
+    question = small_table(spark, [(options.question,)], "question string")
+    statement = _translate(question, guard, options).first().sql_text
     if statement is None:
-        raise RingwatchError("No logged question is worded like this one, and no model has translated it.")
+        raise RingwatchError("The question is no total, breakdown, ranking or listing of payments that is understood.")
     print(statement)
-    _guard(Warehouse(spark, options.warehouse)).query(statement).show(_SHOWN_ROWS, truncate=False)
+    _hand_over(guard.query(statement), options)
+
+
+def _questions(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    guard, waiting = _guard(warehouse), read_table(spark, options.data_dir, "analyst_questions")
+    saved_queries.answer_questions(warehouse, guard, _translate(waiting, guard, options))
+
+
+def _translate(questions: DataFrame, guard: SqlGuard, options: argparse.Namespace) -> DataFrame:
+    fillers = FILLER_WORDS
+    if options.data_dir:
+        fillers = translation.learn_fillers(read_table(questions.sparkSession, options.data_dir, "checked_questions"))
+    return translation.translate(questions, guard, fillers, options.model)
 
 
 def _saved_queries(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,8 +194,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data_dir)
+    _hand_over(all_queries()[options.name](spark, options.data_dir), options)
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(_SHOWN_ROWS)
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)

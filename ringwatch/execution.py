@@ -2,9 +2,12 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import islice
 from typing import Any, Self
 
 import pyarrow as pa
@@ -117,6 +120,13 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+def in_batches(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The rows in lists of ``size``, for work that only the session can do. One partition is fetched at a time."""
+    remaining = rows.toLocalIterator()
+    while batch := list(islice(remaining, size)):
+        yield batch
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few literal rows, held in the plan so that using it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -129,3 +139,23 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread starts within the block once ``seconds`` have passed."""
+    context, tag, done = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+    def watch() -> None:
+        pause = seconds
+        while not done.wait(pause):
+            context.cancelJobsWithTag(tag)
+            pause = 1
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        done.set()
+        context.removeJobTag(tag)

@@ -25,6 +25,16 @@ def bare_code(text: Column) -> Column:
     return F.regexp_replace(text, rf"""{COMMENT}|(?=(['"]))(?:{QUOTED})""", " $1")
 
 
+def shape(text: Column) -> Column:
+    """The text without comments and with stand-ins for its values. Its grammar is that of the text."""
+    typed = r"(?i)(\b(?:date|timestamp|interval|escape)\s*+'[^';]*+')"
+    emptied = F.regexp_replace(text, rf"""{typed}|{COMMENT}|(?=(['"]))(?:(?:'[^']*+')++|(?:"[^"]*+")++)""", " $1$2$2 ")
+    number_outside_dates = r"\b[0-9]++\b(?!(?:[-:. ][0-9]++){0,6}')"
+    numbered = F.regexp_replace(F.regexp_replace(emptied, number_outside_dates, "1"), r"\s++", " ")
+    shortened = F.regexp_replace(numbered, r"\( ?(1|'')(?: ?, ?\1)++ ?\)", "($1, $1)")
+    return F.trim(F.regexp_replace(shortened, r"""(['"])\1""", "$1x$1"))
+
+
 def is_closed(text: Column) -> Column:
     """Whether every quote and block comment ends."""
     return text.rlike(_CLOSED)

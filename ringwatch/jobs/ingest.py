@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ringwatch import schema
 from ringwatch.execution import concurrently, materialize
-from ringwatch.operators import cleaning, deliveries
-from ringwatch.operators.keyed import require_unique, union_all
+from ringwatch.operators import cleaning, corrections, deliveries
+from ringwatch.operators.deliveries import IDENTITY_FEED, TRANSACTION_FEED
+from ringwatch.operators.keyed import require_unique
 from ringwatch.sources import catalog
 from ringwatch.sources.warehouse import Draft, Table, Warehouse
 
@@ -16,30 +17,39 @@ log = logging.getLogger(__name__)
 
 
 def ingest_feeds(warehouse: Warehouse, raw_transactions: DataFrame, raw_identity: DataFrame) -> None:
-    """Replace the ledger by the cleaned contents of the raw payment and device feeds."""
-    extremes = materialize(cleaning.identity_extremes(raw_identity))
+    """Replace the ledger by the cleaned raw payment and device feeds, with all deliveries merged so far on top."""
+    extremes, transactions = concurrently(
+        warehouse.spark,
+        lambda: materialize(cleaning.identity_extremes(raw_identity)),
+        lambda: cleaning.clean_wide_transactions(raw_transactions),
+    )
     quarantine = {
         catalog.QUARANTINED_TRANSACTIONS: cleaning.fractional_transactions(raw_transactions),
         catalog.QUARANTINED_IDENTITY: cleaning.conflicting_identity(raw_identity, extremes),
     }
-    transactions = cleaning.clean_transactions(raw_transactions)
-    _publish_ledger(warehouse, transactions, cleaning.agreed_identity(extremes), quarantine)
+
+    def corrected(records: DataFrame, feed: deliveries.Feed) -> DataFrame:
+        if not warehouse.has(delivered := catalog.DELIVERED[feed.name]):
+            return records
+        return corrections.overlay(records, corrections.fold_lines(warehouse.read(delivered), feed), feed)
+
+    identity = corrected(cleaning.agreed_identity(extremes), IDENTITY_FEED)
+    _publish_ledger(warehouse, corrected(transactions, TRANSACTION_FEED), identity, quarantine)
 
 
 def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the ledger by the latest delivered version of every payment and device record."""
+    """Start the ledger anew from the latest version of every payment and device record in ``lines`` alone."""
     payments, devices = concurrently(
         warehouse.spark,
-        lambda: materialize(deliveries.parse_lines(lines, deliveries.TRANSACTION_FEED)),
-        lambda: materialize(deliveries.parse_lines(lines, deliveries.IDENTITY_FEED)),
+        lambda: materialize(deliveries.parse_lines(lines, TRANSACTION_FEED, list(TRANSACTION_FEED.features))),
+        lambda: materialize(deliveries.parse_lines(lines, IDENTITY_FEED, list(IDENTITY_FEED.features))),
     )
+    records = {catalog.QUARANTINED_LINES: deliveries.rejected_lines(payments, devices)}
+    for feed, parsed in ((TRANSACTION_FEED, payments), (IDENTITY_FEED, devices)):
+        records[catalog.DELIVERED[feed.name]] = corrections.decisive_lines(corrections.with_layout(parsed, feed))
+    extras = (*deliveries.VERSION_COLUMNS, "texts")
     transactions, identity = deliveries.latest_transactions(payments), deliveries.latest_identity(devices)
-    records = {
-        catalog.QUARANTINED_LINES: deliveries.rejected_lines(payments, devices),
-        catalog.APPLIED_LINES: applied_lines(transactions, identity),
-    }
-    versions = deliveries.VERSION_COLUMNS
-    _publish_ledger(warehouse, transactions.drop(*versions), identity.drop(*versions), records)
+    _publish_ledger(warehouse, transactions.drop(*extras), identity.drop(*extras), records)
 
 
 def publish_core(warehouse: Warehouse, transactions: DataFrame, identity: DataFrame) -> None:
@@ -66,23 +76,11 @@ def _replace_identity(draft: Draft, identity: DataFrame) -> DataFrame:
     return written
 
 
-def applied_lines(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """Which line each record came from, so that a later merge can tell newer lines from older ones."""
-    feeds = {deliveries.TRANSACTION_FEED.name: transactions, deliveries.IDENTITY_FEED.name: identity}
-    return union_all(
-        *(
-            records.select(F.lit(feed).alias("feed"), "transactionid", *deliveries.VERSION_COLUMNS)
-            for feed, records in feeds.items()
-        )
-    )
-
-
 def _publish_ledger(
     warehouse: Warehouse, transactions: DataFrame, identity: DataFrame, records: dict[Table, DataFrame]
 ) -> None:
-    """Commit the three ledger tables together with ``records`` of how they came about."""
+    """Commit the core and the wide tables together with ``records`` of how they came about."""
     with warehouse.draft() as draft:
-        draft.withdraw(catalog.APPLIED_LINES)
 
         def write_payments() -> DataFrame:
             wide = draft.replace(catalog.TRANSACTIONS_FULL, cleaning.widen(transactions, identity))
@@ -92,7 +90,7 @@ def _publish_ledger(
             warehouse.spark,
             write_payments,
             lambda: _replace_identity(draft, identity),
-            lambda: draft.replace_all(records),
+            lambda: draft.replace_all({catalog.IDENTITY_FULL: identity, **records}),
         )
         counts = cleaning.with_fraud_rate(cleaning.ledger_counts(payments, devices)).first().asDict()
         draft.finish("ingest", **counts)

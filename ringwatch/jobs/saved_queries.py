@@ -1,74 +1,105 @@
-"""Check analysts' stored SQL, run what is harmless, and record why the rest is refused."""
+"""Check analysts' stored SQL and translated questions, run what is harmless, and record why the rest is refused."""
 
 import logging
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ringwatch.errors import RefusedStatementError
-from ringwatch.execution import collect_bounded, concurrently, small_table
+from ringwatch.execution import concurrently, in_batches, materialize, small_table, time_limit
 from ringwatch.operators.keyed import union_all
 from ringwatch.operators.ordering import number_rows
-from ringwatch.operators.sql_guard import SqlGuard, first_line
+from ringwatch.operators.sql_audit import first_line
+from ringwatch.operators.sql_guard import SqlGuard
 from ringwatch.sources import catalog
 from ringwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_SAVED_QUERIES = 10_000
-_CELL_COLUMNS = "query_id bigint, row_no bigint, column_no int, status string, number_value double, text_value string"
+STATEMENTS_PER_BATCH = 200
+MAX_SECONDS = 3_600
+_CELL_COLUMNS = "id bigint, row_no bigint, column_no int, number_value double, text_value string"
+_OUTCOME_COLUMNS = "id bigint, n_rows bigint, refusal string, detail string"
 
 
-def run_saved_queries(warehouse: Warehouse, guard: SqlGuard, saved_queries: DataFrame) -> None:
-    """Replace the table of result cells and the table of refusals.
+def run_saved_queries(
+    warehouse: Warehouse, guard: SqlGuard, saved_queries: DataFrame, max_seconds: float = MAX_SECONDS
+) -> None:
+    """Replace the table of result cells and the table of refusals. A statement fails after ``max_seconds``.
 
     A refused statement or an empty result has one row of cells, with row and column number 0.
     """
-    spark = warehouse.spark
-    statements = dict(collect_bounded(saved_queries.select("query_id", "sql_text"), MAX_SAVED_QUERIES, "saved queries"))
-    outcomes = concurrently(spark, *(partial(_attempt, guard, text) for text in statements.values()))
-
-    results, placeholders, refusals = [], [], []
-    for query_id, outcome in zip(statements, outcomes, strict=True):
-        if isinstance(outcome, RefusedStatementError):
-            log.info("Query %d is refused: %s", query_id, outcome)
-            refusals.append((query_id, outcome.reason, outcome.detail))
-            placeholders.append((query_id, 0, 0, "refused", None, None))
-        elif outcome is None:
-            placeholders.append((query_id, 0, 0, "ok", None, None))
-        else:
-            results.append(outcome.selectExpr(f"bigint({query_id}) as query_id", "'ok' as status", "*"))
+    cells, outcomes = _run_all(guard, saved_queries.select("query_id", "sql_text"), max_seconds)
+    statuses = outcomes.selectExpr("id", "if(refusal is null, 'ok', 'refused') as status", "n_rows")
+    refusals = outcomes.where("refusal is not null").selectExpr("id as query_id", "refusal as reason", "detail")
+    results = _results(cells, statuses, "query_id")
+    with warehouse.draft() as draft:
+        draft.replace_all({catalog.QUERY_RESULTS: results, catalog.QUERY_REFUSALS: refusals})
+        draft.finish("saved-queries")
+
+
+def answer_questions(
+    warehouse: Warehouse, guard: SqlGuard, translated: DataFrame, max_seconds: float = MAX_SECONDS
+) -> None:
+    """Run the result of :func:`translation.translate` for questions that have a ``question_id``.
+
+    Replaces the table of answers, which is laid out like that of the saved queries, and the log of every question
+    with its SQL, its number of rows or the reason why it has none.
+    """
+    translated = materialize(translated.withColumnRenamed("question_id", "id"))
+    cells, outcomes = _run_all(guard, translated.where("status = 'ok'").select("id", "sql_text"), max_seconds)
+    logged = translated.join(outcomes, "id", "left").withColumns(
+        {"status": F.expr("if(refusal is null, status, 'failed')"), "reason": F.coalesce("refusal", "reason")}
+    )
     with warehouse.draft() as draft:
         draft.replace_all(
             {
-                catalog.QUERY_RESULTS: union_all(small_table(spark, placeholders, _CELL_COLUMNS), *results),
-                catalog.QUERY_REFUSALS: small_table(spark, refusals, "query_id bigint, reason string, detail string"),
+                catalog.ANSWERS: _results(cells, logged, "question_id"),
+                catalog.QUESTION_LOG: logged.drop("refusal").withColumnRenamed("id", "question_id"),
             }
         )
-        draft.finish("saved-queries")
+        draft.finish("questions")
+
+
+def _run_all(guard: SqlGuard, statements: DataFrame, max_seconds: float) -> tuple[DataFrame, DataFrame]:
+    """The cells and the outcomes of any number of pairs of id and text, which are run batch by batch."""
+    spark = statements.sparkSession
+    cells, outcomes = [small_table(spark, [], _CELL_COLUMNS)], [small_table(spark, [], _OUTCOME_COLUMNS)]
+    for batch in in_batches(statements, STATEMENTS_PER_BATCH):
+        attempts = concurrently(spark, *(partial(_attempt, guard, *statement, max_seconds) for statement in batch))
+        cells.append(materialize(union_all(cells[0], *(found for found, _ in attempts if found is not None))))
+        outcomes.append(small_table(spark, [outcome for _, outcome in attempts], _OUTCOME_COLUMNS))
+    return union_all(*cells), union_all(*outcomes)
 
 
-def _attempt(guard: SqlGuard, text: str | None) -> DataFrame | RefusedStatementError | None:
-    """Run one statement to its end, so that a failure stays its own: its cells, None for no rows, or a refusal."""
+def _attempt(guard: SqlGuard, number: int, text: str | None, max_seconds: float) -> tuple[DataFrame | None, tuple]:
+    """Run one statement to its end. Whatever goes wrong with untrusted text stays that statement's own failure."""
     try:
-        cells = _cells(guard.query(text))
-        return None if cells.isEmpty() else cells
-    except RefusedStatementError as refusal:
-        return refusal
-    except (PySparkException, Py4JJavaError) as error:
-        return RefusedStatementError("failed", first_line(error))
+        result = guard.query(text)
+        with time_limit(result.sparkSession, max_seconds):
+            rows = number_rows(_as_cells(result), "row_no", start=1)
+        return rows.selectExpr(f"{number}L as id", "row_no", "inline(cells)"), (number, rows.count(), None, None)
+    except RefusedStatementError as error:
+        refusal = error
+    except Exception as error:
+        refusal = RefusedStatementError("failed", first_line(error))
+    log.info("Statement %d is refused: %s", number, refusal)
+    return None, (number, None, refusal.reason, refusal.detail)
 
 
-def _cells(result: DataFrame) -> DataFrame:
+def _as_cells(result: DataFrame) -> DataFrame:
     names = [f"column_{number}" for number in range(1, len(result.columns) + 1)]
     cells = []
     for number, (name, field) in enumerate(zip(names, result.schema, strict=True), 1):
         number_value, text_value = (name, "null") if isinstance(field.dataType, NumericType) else ("null", name)
         values = f"double({number_value}) as number_value, string({text_value}) as text_value"
         cells.append(f"struct({number} as column_no, {values})")
-    rows = result.toDF(*names).selectExpr(f"array({', '.join(cells)}) as cells")
-    return number_rows(rows, "row_no", start=1).select("row_no", F.inline("cells"))
+    return result.toDF(*names).selectExpr(f"array({', '.join(cells)}) as cells")
+
+
+def _results(cells: DataFrame, statuses: DataFrame, key: str) -> DataFrame:
+    """The cells of all results, and one empty cell for each statement that has none."""
+    blanks = statuses.where("coalesce(n_rows, 0) = 0").selectExpr("id", "0L as row_no", "0 as column_no", "status")
+    return union_all(blanks, cells.withColumn("status", F.lit("ok"))).withColumnRenamed("id", key)

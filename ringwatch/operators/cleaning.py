@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch import schema
+from ringwatch.execution import materialize_columnar
 from ringwatch.functions.measures import fraud_count
 from ringwatch.functions.periods import transaction_day
 from ringwatch.operators.keyed import first_per_key, join_summary
@@ -20,7 +21,9 @@ def has_fractional_code() -> Column:
 
 def normalize_transactions(payments: DataFrame) -> DataFrame:
     """Integer codes, filled and lower-cased email domains, and the day number. Other columns pass through."""
-    codes = {code: F.expr(f"try_cast({code} as bigint)") for code in schema.CODE_COLUMNS}
+    # A code beyond 64 bits becomes null. The cast alone would turn 2^63 into the number below it.
+    doubles = [name for name, kind in payments.dtypes if name in schema.CODE_COLUMNS and kind != "bigint"]
+    codes = {code: F.expr(f"try_cast(nullif({code}, {float(2**63)}) as bigint)") for code in doubles}
     emails = {email: F.expr(f"lower(coalesce({email}, '{UNKNOWN}'))") for email in schema.EMAIL_COLUMNS}
     return payments.withColumns({**codes, **emails, "transaction_day": transaction_day()})
 
@@ -35,6 +38,14 @@ def clean_transactions(raw: DataFrame, filtered_on: Sequence[str] = ()) -> DataF
     return normalize_transactions(payments)
 
 
+def clean_wide_transactions(raw: DataFrame) -> DataFrame:
+    """:func:`clean_transactions` for hundreds of columns: only the rows of the few repeated ids are ever sorted."""
+    payments = raw.where(~has_fractional_code())
+    repeated = materialize_columnar(raw.groupBy("transactionid").count().where("count > 1").drop("count"))
+    copies = first_per_key(payments.join(repeated, "transactionid", "left_semi"), ["transactionid"])
+    return normalize_transactions(payments.join(repeated, "transactionid", "left_anti").unionByName(copies))
+
+
 def fractional_transactions(raw: DataFrame) -> DataFrame:
     """The core columns of the payments that :func:`clean_transactions` leaves out, with the reason."""
     rejected = raw.select(*schema.CORE_TRANSACTION).where(has_fractional_code())
@@ -42,15 +53,22 @@ def fractional_transactions(raw: DataFrame) -> DataFrame:
 
 
 def identity_extremes(raw: DataFrame) -> DataFrame:
-    """Per id, its number of rows and the lowest and highest of them.
+    """Per id, one of its rows, their number, and the ``lowest`` and ``highest`` of their digests.
 
-    The two are equal exactly if all rows of the id are, and they can be found before the shuffle, so an id with
-    very many rows costs no more than any other.
+    The two are equal if all rows of the id are. All this is found before the shuffle, so an id with very many rows
+    costs no more than any other, and only the columns that are asked for travel.
     """
-    fields = ", ".join(schema.quoted(column) for column in raw.columns if column != "transactionid")
-    records = raw.selectExpr("transactionid", f"struct({fields}) as record")
-    return records.groupBy("transactionid").agg(
-        F.min("record").alias("lowest"), F.max("record").alias("highest"), F.count("*").alias("n_rows")
+    fields = [schema.quoted(column) for column in raw.columns if column != "transactionid"]
+    digest = F.expr(f"xxhash64({', '.join(f'{field} is null, {field}' for field in fields)})")
+    return (
+        raw.withColumn("digest", digest)
+        .groupBy("transactionid")
+        .agg(
+            *[F.expr(f"first({field}) as {field}") for field in fields],
+            F.min("digest").alias("lowest"),
+            F.max("digest").alias("highest"),
+            F.count("*").alias("n_rows"),
+        )
     )
 
 
@@ -60,7 +78,7 @@ def normalize_identity(records: DataFrame) -> DataFrame:
 
 def agreed_identity(extremes: DataFrame) -> DataFrame:
     """The normalized device record of each id in :func:`identity_extremes` whose rows all agree."""
-    return normalize_identity(extremes.where("lowest = highest").select("transactionid", "lowest.*"))
+    return normalize_identity(extremes.where("lowest = highest").drop("lowest", "highest", "n_rows"))
 
 
 def clean_identity(raw: DataFrame) -> DataFrame:
@@ -81,6 +99,11 @@ def widen(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     return transactions.join(renamed, "transactionid", "left")
 
 
+def narrow(wide: DataFrame, identity: DataFrame) -> DataFrame:
+    """Undo :func:`widen`: drop the last columns of ``wide``, which came from a table like ``identity``."""
+    return wide.drop(*wide.columns[1 - len(identity.columns) :])
+
+
 def wide_overview(wide: DataFrame) -> DataFrame:
     """The core columns of the wide table, and in ``n_wide_filled`` how many feature columns a row fills."""
     features = [name for name in wide.columns if name in schema.TRANSACTION_FEATURES | schema.IDENTITY_FEATURES]

@@ -3,7 +3,7 @@
 Every line is parsed on its own against its file's header, so a file of any size spreads over many tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,14 +45,16 @@ CORE_TRANSACTION_FEED = TRANSACTION_FEED.with_features(())
 CORE_IDENTITY_FEED = IDENTITY_FEED.with_features(())
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: Feed, verbatim: Sequence[str] = ()) -> DataFrame:
     """Every line of the feed with its typed columns, a ``status`` and, if it is rejected, a ``reason``.
 
-    The status is ``header`` for line 1, else the first of :data:`STATUSES` that applies.
+    The status is ``header`` for line 1, else the first of :data:`STATUSES` that applies. The fields of the
+    ``verbatim`` columns, if any are named, come along as the array ``texts``, with null where the file lacks one.
     """
     columns = feed.core | feed.features
     names = list(columns)
-    located = _with_layout(lines.where(F.col("feed") == feed.name), names)
+    sought = list(dict.fromkeys([*names, *verbatim]))
+    located = _with_layout(lines.where(F.col("feed") == feed.name), sought)
     split = located.withColumn("fields", computed_once(csv_fields.split_fields(F.col("line_text"))))
 
     # Each type is parsed by one loop over its columns, which keeps the plan small however wide the feed is.
@@ -74,6 +76,9 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
                      else 'accepted' end as status"""
     reason = "coalesce(problem.shape, problem.value) as reason"
     typed = [f"{values[name]} as {name}" for name in names]
+    if verbatim:
+        judged = judged.withColumn("texts", _parse_columns(list(verbatim), sought, lambda field: field))
+        typed.append("texts")
     return judged.selectExpr(*VERSION_COLUMNS, "feed", "line_text", status, reason, *typed)
 
 

@@ -32,9 +32,15 @@ _MIN_ROWS_PER_PARTITION, _MAX_ROWS_PER_PARTITION = 750, 250_000
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The same settings and rows give the same forest on any cluster.
+
+    The rows are split into ``n_partitions``, or into fewer or more if those would be very small or very large.
+    """
+
     n_trees: int = 200
     max_depth: int = 12
     seed: int = SEED
+    n_partitions: int = 8
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -68,7 +74,7 @@ def train_forest(train: Matrix, balance: ClassBalance, settings: ForestSettings
 
     legit_weight, fraud_weight = balance.balanced_weights
     # Bootstrap samples follow partitions and row order, so both are fixed to make the forest repeatable.
-    spread = train.keeping("transactionid", "isfraud").rows.repartition(_partitions(spark, balance), "transactionid")
+    spread = train.keeping("transactionid", "isfraud").rows.repartition(_partitions(balance, settings), "transactionid")
     prepared = materialize(train.over(spread.sortWithinPartitions("transactionid")).with_vectors())
     rows = prepared.select(
         F.col("isfraud").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
@@ -110,10 +116,10 @@ def top_features(features: DataFrame, measure: str, count: int) -> DataFrame:
     return top_ranked(features, order, count, "importance_rank").withColumn("is_graph_feature", is_graph_feature())
 
 
-def _partitions(spark: SparkSession, balance: ClassBalance) -> int:
-    """Every partition shuffles a histogram per open node, so there are no more of them than cores or memory need."""
-    for_cores = min(spark.sparkContext.defaultParallelism, balance.n_rows // _MIN_ROWS_PER_PARTITION)
-    return max(2, for_cores, balance.n_rows // _MAX_ROWS_PER_PARTITION)
+def _partitions(balance: ClassBalance, settings: ForestSettings) -> int:
+    """Every partition shuffles a histogram per open node, so there are no more than are asked for or memory needs."""
+    wanted = min(settings.n_partitions, balance.n_rows // _MIN_ROWS_PER_PARTITION)
+    return max(2, wanted, balance.n_rows // _MAX_ROWS_PER_PARTITION)
 
 
 def tree_table(spark: SparkSession, model: RandomForestClassificationModel, names: tuple[str, ...]) -> DataFrame:

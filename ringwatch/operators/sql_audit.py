@@ -1,15 +1,54 @@
 """Judging tables of untrusted SQL texts in bulk. The texts are data; none of them is run."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch import schema
-from ringwatch.errors import RingwatchError
+from ringwatch.errors import RefusedStatementError
+from ringwatch.execution import concurrently, in_batches, materialize, small_table
 from ringwatch.functions import sql_text
-from ringwatch.operators.keyed import first_per_key
+from ringwatch.operators.keyed import first_per_key, join_summary, union_all
+
+SHAPES_PER_BATCH = 5_000
+# The settings under which Spark reads standard SQL and nothing but the text itself.
+_SESSION_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.operatorPipeSyntaxEnabled": "false",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
+
+
+class SqlReader:
+    """Spark's own parser in a private ``session``, where the caller's views, functions and settings are unknown."""
+
+    def __init__(self, caller: SparkSession):
+        self._caller = caller
+        self.session = caller.newSession()
+        for setting, value in _SESSION_SETTINGS.items():
+            self.session.conf.set(setting, value)
+
+    def parse(self, statement: str):
+        """The unresolved plan of one statement, or :class:`RefusedStatementError`."""
+        # The parser takes its settings from the session that is active in the calling thread.
+        sessions = self.session._jvm.org.apache.spark.sql.SparkSession
+        sessions.setActiveSession(self.session._jsparkSession)
+        try:
+            return self.session._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        except (PySparkException, Py4JJavaError) as error:
+            raise RefusedStatementError("syntax", first_line(error)) from error
+        finally:
+            sessions.setActiveSession(self._caller._jsparkSession)
+
+
+def first_line(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0]
 
 
 def with_verdict(statements: DataFrame) -> DataFrame:
@@ -29,47 +68,48 @@ def reason_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("allowed", "reason").agg(F.count("*").alias("n_requests"))
 
 
-def audit_grammar(requests: DataFrame) -> DataFrame:
-    """The verdict on each request after a full parse, with its ``statement_type`` and ``n_statements``.
+def judge_by_shape(statements: DataFrame, judge: Callable[[str], tuple], columns: str) -> DataFrame:
+    """Replace the column ``shape`` by the ``columns`` that ``judge`` returns for it; null counts as empty.
 
-    The type is that of the first statement that is no query, if there is one. A text that parses as one query
-    must still pass the lexical rules. Spark's parser is not available inside tasks, so this needs the optional
-    package ``duckdb`` on the executors, whose PostgreSQL grammar is used to parse and for nothing else.
+    Spark's parser and analyzer do not exist inside tasks. But a log repeats few shapes with ever new values, so Spark
+    reduces it to its distinct shapes, the session judges those batch by batch, and Spark joins the verdicts back.
     """
-    screened = with_verdict(requests).selectExpr("request_id", "reason as lexical_reason", "sql_text")
-    results = {"statement_type": "string", "n_statements": "int", "parse_error": "string"}
-    parsed = screened.mapInArrow(_parse_batches, schema.ddl(dict(screened.drop("sql_text").dtypes) | results))
-    reason = """case when parse_error is not null then 'parse_error'
-                     when n_statements = 0 then 'empty'
-                     when n_statements > 1 then 'multiple'
-                     when statement_type != 'SELECT' then 'not_select'
-                     else lexical_reason end"""
-    judged = parsed.selectExpr("request_id", f"{reason} = '{sql_text.OK}' as allowed", f"{reason} as reason", *results)
-    return first_per_key(judged, ["request_id"])
+    spark, statements = statements.sparkSession, materialize(statements.fillna({"shape": ""}))
+    layout = f"shape string, n_alike bigint, {columns}"
+    verdicts = [small_table(spark, [], layout)]
+    for batch in in_batches(statements.groupBy("shape").count(), SHAPES_PER_BATCH):
+        found = concurrently(spark, *(partial(judge, row.shape) for row in batch))
+        rows = [(*row, *verdict) for row, verdict in zip(batch, found, strict=True)]
+        verdicts.append(materialize(small_table(spark, rows, layout)))
+    return join_summary(statements, union_all(*verdicts), ["shape"], "n_alike").drop("shape", "n_alike")
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    try:
-        import duckdb
-    except ImportError as error:
-        raise RingwatchError("The grammar audit needs the package duckdb on the executors.") from error
+def audit_grammar(requests: DataFrame) -> DataFrame:
+    """The verdict on each request by Spark's grammar, with its ``statement_type`` and ``n_statements``.
+
+    The type is the first keyword of the first statement that is no query, if there is one. A text that parses as one
+    query must still pass the lexical rules.
+    """
+    reader = SqlReader(requests.sparkSession)
 
-    def parse(parser, text: str) -> tuple[str | None, int | None, str | None]:
-        if "\0" in text:
-            return None, None, "the text holds a NUL character"
+    def parse(shape: str) -> tuple[str | None, int | None, str | None]:
+        statements = [statement for statement in shape.split(";") if statement.strip()]
         try:
-            kinds = [statement.type.name for statement in parser.extract_statements(text)]
-        except duckdb.Error as error:
-            return None, None, str(error).partition("\n")[0]
+            for statement in statements:
+                reader.parse(statement.replace("\\", "\\\\"))
+        except RefusedStatementError as refusal:
+            return None, None, refusal.detail
+        keywords = (re.search(r"\w+", statement).group().upper() for statement in statements)
+        kinds = ["SELECT" if keyword == "WITH" else keyword for keyword in keywords]
         return min(kinds, key=lambda kind: kind == "SELECT", default=None), len(kinds), None
 
-    outcome = pa.struct({"statement_type": pa.string(), "n_statements": pa.int32(), "parse_error": pa.string()})
-    sealed = {"enable_external_access": False, "autoload_known_extensions": False, "threads": 1}
-    with duckdb.connect(config=sealed) as parser:
-        for batch in batches:
-            texts = batch["sql_text"].fill_null("").dictionary_encode()
-            outcomes = pa.array([parse(parser, text) for text in texts.dictionary.to_pylist()], outcome)
-            result = batch.drop_columns("sql_text")
-            for field, column in zip(outcome, outcomes.take(texts.indices).flatten(), strict=True):
-                result = result.append_column(field, column)
-            yield result
+    shape = sql_text.shape(F.col("sql_text")).alias("shape")
+    shaped = first_per_key(with_verdict(requests).select("request_id", "reason", shape), ["request_id"])
+    parsed = judge_by_shape(shaped, parse, "statement_type string, n_statements int, parse_error string")
+    reason = """case when parse_error is not null then 'parse_error'
+                     when n_statements = 0 then 'empty'
+                     when n_statements > 1 then 'multiple'
+                     when statement_type != 'SELECT' then 'not_select'
+                     else reason end"""
+    allowed = f"{reason} = '{sql_text.OK}' as allowed"
+    return parsed.selectExpr("request_id", allowed, f"{reason} as reason", "* except (request_id, reason)")

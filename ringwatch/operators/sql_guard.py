@@ -9,24 +9,17 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.errors import RefusedStatementError
 from ringwatch.execution import small_table
 from ringwatch.functions import sql_text
-from ringwatch.operators.sql_audit import with_verdict
+from ringwatch.operators.sql_audit import SqlReader, first_line, with_verdict
 
 ROW_LIMIT = 100
 
-_SESSION_SETTINGS = {
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
-    "spark.sql.operatorPipeSyntaxEnabled": "false",
-    "spark.sql.runSQLOnFiles": "false",
-    "spark.sql.variable.substitute": "false",
-}
-
 # The nodes of a parsed plan that only read and compute. Any other node refuses the statement.
 _QUERY_NODES = frozenset(
     """Aggregate Distinct Except Filter Generate GlobalLimit Intersect Join LateralJoin LocalLimit LocalRelation
@@ -46,6 +39,7 @@ _HOST_FUNCTIONS = frozenset(
 _LITERAL_LEAVES = frozenset("CTERelationRef LocalRelation OneRowRelation ResolvedInlineTable UnionLoopRef".split())
 # Nodes of an analyzed plan that can stand between the top of a query and its aggregation.
 _OUTER_NODES = frozenset("Distinct Filter GlobalLimit LocalLimit Offset Project Sort Window WithCTE".split())
+_SET_OPERATIONS = frozenset("Except Intersect Union".split())
 
 
 class SqlGuard:
@@ -55,9 +49,8 @@ class SqlGuard:
         self._caller = next(iter(tables.values())).sparkSession
         self._row_limit = row_limit
         self._tables = frozenset(name.lower() for name in tables)
-        self._session = self._caller.newSession()
-        for setting, value in _SESSION_SETTINGS.items():
-            self._session.conf.set(setting, value)
+        self._reader = SqlReader(self._caller)
+        self._session = self._reader.session
         for name, rows in tables.items():
             _move(rows, self._session).createTempView(name)
         built_in = self._session.sql("show system functions").collect()
@@ -66,34 +59,29 @@ class SqlGuard:
     def query(self, text: str | None) -> DataFrame:
         """The statement's result, not yet computed, or :class:`RefusedStatementError`.
 
-        Unless the outermost query groups or aggregates, only the first ``row_limit`` rows are kept.
+        Unless the outermost query groups or aggregates, only the first ``row_limit`` rows are kept. A set operation
+        counts as aggregating if all of its branches do.
         """
         reason = with_verdict(small_table(self._caller, [(text,)], "sql_text string")).first().reason
         if reason != sql_text.OK:
             raise RefusedStatementError(reason)
         statement = _as_judged(text)
-        self._check_parsed(self._parse(statement), self._tables)
+        self._check_parsed(self._reader.parse(statement))
         try:
             result = self._session.sql(statement)
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             raise RefusedStatementError("invalid", first_line(error)) from error
         analyzed = result._jdf.queryExecution().analyzed()
         self._check_analyzed(analyzed)
         return _move(result if _aggregates(analyzed) else result.limit(self._row_limit), self._caller)
 
-    def _parse(self, statement: str):
-        # The parser takes its settings from the session that is active in the calling thread.
-        sessions = self._session._jvm.org.apache.spark.sql.SparkSession
-        sessions.setActiveSession(self._session._jsparkSession)
-        try:
-            return self._session._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-        except PySparkException as error:
-            raise RefusedStatementError("syntax", first_line(error)) from error
-        finally:
-            sessions.setActiveSession(self._caller._jsparkSession)
-
-    def _check_parsed(self, node, visible: frozenset[str]) -> None:
-        """Check a node of the parsed plan and all below it. ``visible`` are the table names in scope."""
+    def _check_parsed(self, plan) -> None:
+        pending = [(plan, self._tables)]
+        while pending:
+            pending += self._check_parsed_node(*pending.pop())
+
+    def _check_parsed_node(self, node, visible: frozenset[str]) -> Iterator[tuple[object, frozenset[str]]]:
+        """Check a node to which the tables in ``visible`` are known, and yield the plans below it with theirs."""
         kind = node.nodeName()
         if kind not in _QUERY_NODES:
             raise RefusedStatementError("not_a_query", kind)
@@ -104,7 +92,7 @@ class SqlGuard:
         if kind == "UnresolvedWith":
             for definition in _items(node.cteRelations()):
                 extended = visible | {definition._1().lower()}
-                self._check_parsed(definition._2(), extended if node.allowRecursion() else visible)
+                yield definition._2(), extended if node.allowRecursion() else visible
                 visible = extended
 
         # Named windows are the one place where a node does not list its expressions.
@@ -116,28 +104,29 @@ class SqlGuard:
             if name == "UnresolvedFunction" and expression.nameParts().mkString(".").lower() not in self._functions:
                 raise RefusedStatementError("function", expression.nameParts().mkString("."))
             if name in _SUBQUERIES:
-                self._check_parsed(expression.plan(), visible)
+                yield expression.plan(), visible
         for child in _items(node.children()):
-            self._check_parsed(child, visible)
+            yield child, visible
 
-    def _check_analyzed(self, node) -> None:
+    def _check_analyzed(self, plan) -> None:
         """Check that all data comes from the guard's views, and that no host function is left in any disguise."""
-        kind, children = node.nodeName(), list(_items(node.children()))
-        if kind == "View" and node.isTempView() and node.desc().identifier().unquotedString().lower() in self._tables:
-            return
-        if kind == "View" or not (children or kind in _LITERAL_LEAVES):
-            raise RefusedStatementError("other_table", kind)
-        for name, expression in _descendants(node.expressions()):
-            if expression.prettyName().lower() in _HOST_FUNCTIONS:
-                raise RefusedStatementError("function", expression.prettyName())
-            if name in _SUBQUERIES:
-                self._check_analyzed(expression.plan())
-        for child in children:
-            self._check_analyzed(child)
-
-
-def first_line(error: Exception) -> str:
-    return str(error).strip().partition("\n")[0]
+        pending = [plan]
+        while pending:
+            node = pending.pop()
+            kind, children = node.nodeName(), list(_items(node.children()))
+            if kind == "View" and self._is_own(node):
+                continue
+            if kind == "View" or not (children or kind in _LITERAL_LEAVES):
+                raise RefusedStatementError("other_table", kind)
+            for name, expression in _descendants(node.expressions()):
+                if expression.prettyName().lower() in _HOST_FUNCTIONS:
+                    raise RefusedStatementError("function", expression.prettyName())
+                if name in _SUBQUERIES:
+                    pending.append(expression.plan())
+            pending += children
+
+    def _is_own(self, view) -> bool:
+        return view.isTempView() and view.desc().identifier().unquotedString().lower() in self._tables
 
 
 def _as_judged(text: str) -> str:
@@ -151,9 +140,16 @@ def _as_judged(text: str) -> str:
 
 
 def _aggregates(plan) -> bool:
-    while plan.nodeName() in _OUTER_NODES:
-        plan = plan.children().last()
-    return plan.nodeName() == "Aggregate"
+    pending = [plan]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() in _OUTER_NODES:
+            pending.append(node.children().last())
+        elif node.nodeName() in _SET_OPERATIONS:
+            pending += _items(node.children())
+        elif node.nodeName() != "Aggregate":
+            return False
+    return True
 
 
 def _move(rows: DataFrame, session: SparkSession) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Translating analysts' questions into SQL in bulk.
+"""Translating analysts' questions into SQL over the core tables, in bulk.
 
-Most questions repeat an earlier one with other numbers. The log itself therefore serves as a translation memory:
-questions are reduced to their wording, and the answer most often allowed for a wording becomes its template.
-Only wordings without a template need a language model, which the caller may plug in.
+A question is cut into the phrases of :mod:`ringwatch.functions.phrases`. If they add up to a total, a breakdown, a
+ranking or a listing, and every other word is known to be harmless, the SQL follows. Anything else is declined rather
+than guessed at, unless the caller plugs in a language model.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,62 +11,104 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.execution import materialize
-from ringwatch.operators.keyed import first_per_key, join_summary, union_all
-from ringwatch.operators.sql_audit import with_verdict
+from ringwatch.errors import RefusedStatementError
+from ringwatch.execution import collect_bounded, materialize
+from ringwatch.functions import sql_text
+from ringwatch.functions.phrases import FILLER_WORDS, PHRASES, UNKNOWN, phrases_of, plain_wording
+from ringwatch.functions.wide import computed_once, text_array
+from ringwatch.operators.keyed import join_summary, union_all
+from ringwatch.operators.sql_audit import judge_by_shape
+from ringwatch.operators.sql_guard import ROW_LIMIT, SqlGuard
 
 # Takes a batch of questions and returns one SQL text, or None, for each. It is called on the executors.
 LanguageModel = Callable[[list[str]], Sequence[str | None]]
 
-# A value in a question: a number, or a dotted name such as an email domain. Neither can hold a quote.
-_VALUE = r"(?U)(?<![\w.-])(?:[\w-]++(?:\.[\w-]++)++|[0-9]++(?!\w))"
-_CODE_FENCE = r"(?i)\A\s*```(?:sql)?|```\s*\z"
-
-
-def learn_templates(requests: DataFrame) -> DataFrame:
-    """Per ``wording``, the ``template`` that most allowed answers follow, and their number as ``support``.
-
-    A template is a list of tokens, each either ``text`` or the ``slot`` of a value in the question. Answers that
-    ignore one of the question's values teach nothing.
+MAX_FILLER_WORDS = 100_000
+LISTED_COLUMNS = "transactionid, transaction_day, transactionamt, productcd, card1, p_emaildomain"
+_ROLES = (*dict.fromkeys(phrase.role for phrase in PHRASES), UNKNOWN)
+# The kind of a question, by how many phrases it has of each role that shapes the result.
+_KIND = """case concat(size(measure), size(breakdown), size(ranked), size(top), size(`order`), size(number))
+    when '100000' then 'total'
+    when '110000' then 'breakdown'
+    when '001101' then 'ranking'
+    else if(size(measure || breakdown || ranked) = 0 and size(`order` || list) > 0 and size(number) <= 1
+            and size(top) <= size(`order`) and size(`order`) <= 1, 'listing', null) end"""
+_SOURCE = """concat(
+    ' FROM transactions',
+    if(exists(conditions, each -> startswith(each, 'device')), ' JOIN identity USING (transactionid)', ''),
+    if(size(conditions) > 0, ' WHERE ', ''), array_join(conditions, ' AND '))"""
+_STATEMENT = f"""case kind
+    when 'total' then concat('SELECT ', measure[0], source)
+    when 'breakdown' then concat(
+        'SELECT ', breakdown[0], ', ', measure[0], source, ' GROUP BY ', breakdown[0], ' ORDER BY ', breakdown[0])
+    when 'ranking' then concat(
+        'SELECT ', ranked[0], ', COUNT(*) AS payments', source, ' GROUP BY ', ranked[0],
+        ' ORDER BY payments DESC, ', ranked[0], ' LIMIT ', number[0])
+    when 'listing' then concat(
+        'SELECT {LISTED_COLUMNS}', source, ' ORDER BY ', coalesce(get(`order`, 0), 'transactiondt'),
+        ' DESC NULLS LAST, transactionid DESC LIMIT ', least(int(get(number, 0)), {ROW_LIMIT})) end"""
+
+
+def learn_fillers(checked: DataFrame) -> list[str]:
+    """The words that may be ignored: the built-in ones, and those that ``checked(question, checked_sql)`` teaches.
+
+    A word is harmless if ignoring it gives the checked SQL in every example that would otherwise be translated.
     """
-    answers = with_verdict(requests.withColumn("sql_text", F.regexp_replace("sql_text", _CODE_FENCE, "")))
-    tokens = F.regexp_extract_all(F.expr(r"btrim(sql_text, ' \t\r\n')"), F.lit(rf"{_VALUE}|\w++|\W++"), 0)
-    template = """transform(tokens, token -> struct(
-        if(array_contains(arguments, token), null, token) as text, int(array_position(arguments, token)) as slot))"""
-    examples = (
-        _with_wording(answers.where("allowed and question is not null"))
-        .withColumn("tokens", tokens)
-        .where("size(array_except(arguments, tokens)) = 0")
-        .selectExpr("request_id", "wording", f"{template} as template")
-    )
-    votes = examples.groupBy("wording", "template").agg(F.count_distinct("request_id").alias("support"))
-    return first_per_key(votes, ["wording"], [F.desc("support"), "template"])
+    drafts = _with_draft(checked).where("sql_text is not null")
+    # A product's letter is put in capitals by the statement itself.
+    stated = F.lower(F.regexp_replace("sql_text", r"UPPER\(('.')\)", "$1"))
+    trials = drafts.select(F.explode("ignored").alias("word"), (stated == F.lower("checked_sql")).alias("is_right"))
+    harmless = trials.groupBy("word").agg(F.every("is_right").alias("is_right")).where("is_right")
+    return sorted({*FILLER_WORDS, *(row.word for row in collect_bounded(harmless, MAX_FILLER_WORDS, "filler words"))})
 
 
-def translate(requests: DataFrame, templates: DataFrame, model: LanguageModel | None = None) -> DataFrame:
-    """Per request, its ``sql_text``, the ``source`` of that (template, model or none) and the guard's verdict.
+def translate(
+    questions: DataFrame, guard: SqlGuard, fillers: Sequence[str] = FILLER_WORDS, model: LanguageModel | None = None
+) -> DataFrame:
+    """Add ``sql_text``, its ``source`` (phrases or model), ``status`` and ``reason`` for the column ``question``.
 
-    Each distinct question is translated and judged once.
+    The status is 'ok' only for SQL that passes all of the guard's checks, 'blocked' for other SQL, and 'declined'
+    without any. Each distinct question is translated once, and no statement is run.
     """
-    asked = requests.selectExpr("request_id", "question", "coalesce(question, '') as text")
-    questions = materialize(_with_wording(asked.groupBy(F.col("text").alias("question")).count()))
-    wordings = questions.groupBy("wording").agg(F.count("*").alias("n")).join(templates, "wording", "left")
-    filled = "array_join(transform(template, token -> coalesce(token.text, get(arguments, token.slot - 1))), '')"
-    answers = join_summary(questions, materialize(wordings), ["wording"], "n").selectExpr(
-        "question", "count", f"{filled} as sql_text", "'template' as source"
+    asked = questions.withColumn("text", F.coalesce("question", F.lit("")))
+    understood = F.size(F.array_except("ignored", text_array(fillers))) == 0
+    answers = _with_draft(asked.groupBy(F.col("text").alias("question")).count()).select(
+        "question", "count", F.when(understood, F.col("sql_text")).alias("sql_text")
     )
+    # The values in a statement made from phrases cannot change the guard's verdict.
+    answers = materialize(answers).withColumns({"source": F.lit("phrases"), "shape": sql_text.shape(F.col("sql_text"))})
     if model is not None:
-        is_open = F.expr("sql_text is null and question != ''")
+        is_open = F.expr("sql_text is null and trim(question) != ''")
         answers = union_all(answers.where(~is_open), _ask(model, answers.where(is_open)))
-    judged = with_verdict(answers).withColumn("source", F.expr("if(sql_text is null, 'none', source)"))
-    answered = join_summary(asked, materialize(judged.withColumnRenamed("question", "text")), ["text"], "count")
-    return answered.select("request_id", "question", "sql_text", "source", "allowed", "reason")
-
 
-def _with_wording(questions: DataFrame) -> DataFrame:
-    masked = F.regexp_replace(F.regexp_replace("question", _VALUE, "0"), r"(?U)[\s?!.,]++", " ")
-    return questions.withColumns(
-        {"wording": F.lower(F.trim(masked)), "arguments": F.regexp_extract_all("question", F.lit(_VALUE), 0)}
+    def judge(statement: str) -> tuple[str]:
+        try:
+            guard.query(statement)
+        except RefusedStatementError as refusal:
+            return (refusal.reason,)
+        return (sql_text.OK,)
+
+    judged = judge_by_shape(answers, judge, "reason string").selectExpr(
+        "question as text",
+        "count",
+        "sql_text",
+        "if(sql_text is null, null, source) as source",
+        f"case when sql_text is null then 'declined' when reason = '{sql_text.OK}' then 'ok' else 'blocked' end status",
+        "if(sql_text is null, 'not_understood', reason) as reason",
+    )
+    return join_summary(asked, materialize(judged), ["text"], "count").drop("text", "count")
+
+
+def _with_draft(questions: DataFrame) -> DataFrame:
+    """Add the words that are ``ignored``, and the ``sql_text`` of the others if they make a question."""
+    by_role = {role: F.expr(f"filter(phrases, phrase -> phrase.role = '{role}').sql") for role in _ROLES}
+    return (
+        questions.withColumn("phrases", computed_once(phrases_of(plain_wording(F.col("question")))))
+        .withColumns(by_role)
+        .withColumn("conditions", F.expr("condition || transform(breakdown || ranked, name -> name || ' IS NOT NULL')"))
+        .withColumns({"kind": F.expr(_KIND), "source": F.expr(_SOURCE)})
+        .withColumn("sql_text", computed_once(F.expr(_STATEMENT)))
+        .select(*questions.columns, F.col(UNKNOWN).alias("ignored"), "sql_text")
     )
 
 
@@ -76,4 +118,4 @@ def _ask(model: LanguageModel, questions: DataFrame) -> DataFrame:
             yield batch.append_column("sql_text", pa.array(model(batch["question"].to_pylist()), pa.string()))
 
     answers = questions.select("question", "count").mapInArrow(answer, "question string, count bigint, sql_text string")
-    return answers.withColumn("source", F.lit("model"))
+    return answers.withColumns({"source": F.lit("model"), "shape": F.col("sql_text")})

@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringwatch.execution import concurrently, materialize, materialize_columnar
-from ringwatch.jobs.saved_queries import run_saved_queries
+from ringwatch import schema
+from ringwatch.execution import concurrently, materialize, materialize_columnar, small_table
+from ringwatch.jobs.saved_queries import answer_questions, run_saved_queries
 from ringwatch.operators import cleaning, questions, translation
 from ringwatch.operators import sql_audit as audit
 from ringwatch.operators.keyed import first_per_key
@@ -21,14 +23,20 @@ log = logging.getLogger(__name__)
 def guarded_queries_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the harmless saved queries on the core tables and refuse the rest; one row per result cell."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    transactions, identity = concurrently(
-        spark, lambda: materialize_columnar(inputs.transactions), lambda: materialize_columnar(inputs.identity)
-    )
-    guard = SqlGuard({"transactions": transactions, "identity": identity})
-    run_saved_queries(warehouse, guard, inputs.table("saved_queries"))
+    run_saved_queries(warehouse, _guard_of(inputs), inputs.table("saved_queries"))
     return warehouse.read(catalog.QUERY_RESULTS)
 
 
+def questions_answered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate the waiting questions, guard the SQL and run it on the core tables; one row per cell of an answer."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    guard, fillers = concurrently(
+        spark, lambda: _guard_of(inputs), lambda: translation.learn_fillers(inputs.table("checked_questions"))
+    )
+    answer_questions(warehouse, guard, translation.translate(inputs.table("analyst_questions"), guard, fillers))
+    return warehouse.read(catalog.ANSWERS)
+
+
 def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged request, whether its text is a single read-only query, and if not, why."""
     verdicts = materialize(audit.audit_requests(read_table(spark, data_dir, "sql_requests")))
@@ -48,10 +56,11 @@ def sql_grammar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged question translated by the templates that the log teaches, with the guard's verdict."""
-    requests = read_table(spark, data_dir, "sql_requests")
-    asked = materialize(first_per_key(requests.select("request_id", "question"), ["request_id"]))
-    return translation.translate(asked, translation.learn_templates(requests))
+    """Every logged question with SQL that parses and resolves against the core tables, or why it has none."""
+    asked = first_per_key(read_table(spark, data_dir, "sql_requests").select("request_id", "question"), ["request_id"])
+    layouts = {"transactions": schema.LEDGER_COLUMNS, "identity": schema.CORE_IDENTITY}
+    guard = SqlGuard({name: small_table(spark, [], schema.ddl(columns)) for name, columns in layouts.items()})
+    return translation.translate(materialize(asked), guard).withColumn("allowed", F.col("status") == "ok")
 
 
 def recent_risky_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +92,13 @@ def fraud_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return SqlGuard({"transactions": inputs.transactions, "identity": inputs.identity}).query(questions.FRAUD_BY_DEVICE)
 
 
+def _guard_of(inputs: Inputs) -> SqlGuard:
+    transactions, identity = concurrently(
+        inputs.spark, lambda: materialize_columnar(inputs.transactions), lambda: materialize_columnar(inputs.identity)
+    )
+    return SqlGuard({"transactions": transactions, "identity": identity})
+
+
 def _ask_about_frauds(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     transactions = cleaning.clean_transactions(Inputs(spark, data_dir).raw_core, filtered_on=["isfraud"])
     return SqlGuard({"transactions": transactions}).query(statement)

@@ -23,7 +23,7 @@ CORE_TRANSACTION = {
 CORE_IDENTITY = {"transactionid": "bigint", "devicetype": "string", "deviceinfo": "string"}
 
 # The columns of the cleaned core transaction table.
-LEDGER_COLUMNS = (*CORE_TRANSACTION, "transaction_day")
+LEDGER_COLUMNS = CORE_TRANSACTION | {"transaction_day": "bigint"}
 
 # Integer codes that the raw feed delivers as doubles.
 CODE_COLUMNS = ("card2", "card3", "card5", "addr1", "addr2")
@@ -99,6 +99,8 @@ INPUT_TABLES = {
         "sql_text": "string",
     },
     "saved_queries": {"query_id": "bigint", "title": "string", "sql_text": "string"},
+    "analyst_questions": {"question_id": "bigint", "question": "string"},
+    "checked_questions": {"example_id": "bigint", "question": "string", "checked_sql": "string"},
 }
 
 

@@ -7,13 +7,18 @@ WEEK = f"floor(transaction_day / {DAYS_PER_WEEK})"
 
 TRANSACTIONS = Table("transactions", "ingest", period=WEEK, lookups=("card1", "addr1", "p_emaildomain"))
 IDENTITY = Table("identity", "ingest", key=("transactionid",), lookups=("transactionid",))
-TRANSACTIONS_FULL = Table("transactions_full", "ingest")
+TRANSACTIONS_FULL = Table("transactions_full", "ingest", key=("transactionid",))
+IDENTITY_FULL = Table("identity_full", "ingest", key=("transactionid",))
 QUARANTINED_TRANSACTIONS = Table("quarantined_transactions", "ingest")
 QUARANTINED_IDENTITY = Table("quarantined_identity", "ingest")
 QUARANTINED_LINES = Table("quarantined_lines", "ingest-files", key=("file_name", "line_no", "delivered_at"))
 
-# The delivered line that each merged record came from, and the days whose graph is behind the ledger.
-APPLIED_LINES = Table("applied_lines", "merge", key=("feed", "transactionid"))
+# Per feed, the latest delivered line of each id and set of columns. They outlast a new ingest of the raw feeds.
+DELIVERED = {
+    feed: Table(f"delivered_{feed}_lines", "merge", key=("transactionid", "layout"))
+    for feed in ("transaction", "identity")
+}
+# The days whose graph is behind the ledger.
 STALE_DAYS = Table("stale_days", "merge")
 
 GRAPH_NODES = Table("graph_nodes", "graph", period="time_bucket")
@@ -27,10 +32,13 @@ FOREST_COMPARISON = Table("forest_comparison", "baseline")
 FOREST_MATRIX = Table("forest_matrix", "baseline")
 TRAIN_MATRIX = Table("train_matrix", "baseline")
 TEST_MATRIX = Table("test_matrix", "baseline")
+FRAUD_SCORES = Table("fraud_scores", "scores")
+PROMOTION = Table("promotion", "promote")
 
 NETWORK = Table("network", "network")
 NETWORK_INPUTS = Table("network_inputs", "network")
 NETWORK_CODES = Table("network_codes", "network")
+NETWORK_CHECKPOINT = Table("network_checkpoint", "network")
 NETWORK_SCORES = Table("network_scores", "network")
 
 RUNS = Table("runs", "runs", key=("run_id",))
@@ -41,11 +49,7 @@ FEATURE_IMPORTANCE = Table("feature_importance", "explain")
 EXPLAINED_CASES = Table("explained_cases", "explain")
 CASE_EXPLANATIONS = Table("case_explanations", "explain")
 
-TRANSACTIONS_SCORED = Table("transactions_scored", "export")
-MODEL_COMPARISON = Table("model_comparison", "export")
-SHAP_GLOBAL = Table("shap_global", "export")
-GNN_TRAINING = Table("gnn_training", "export")
-REPORTS = (TRANSACTIONS_SCORED, MODEL_COMPARISON, SHAP_GLOBAL, GNN_TRAINING)
-
 QUERY_RESULTS = Table("query_results", "saved-queries")
 QUERY_REFUSALS = Table("query_refusals", "saved-queries")
+ANSWERS = Table("answers", "questions")
+QUESTION_LOG = Table("question_log", "questions")

@@ -49,5 +49,11 @@ class FileSystem:
             raise OSError(f"{self.uri(path)} could not be created.")
         return False
 
+    def move(self, path: str, target: str) -> None:
+        """Give ``path`` a new name, which must be free."""
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(path), self._path(target)):
+            raise OSError(f"{self.uri(path)} could not be moved to {self.uri(target)}.")
+
     def _path(self, path: str):
         return self._path_class(self.uri(path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringwatch import schema
 from ringwatch.errors import InvalidDataError, MissingInputError
+from ringwatch.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ _CONVERTIBLE = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, conformed to its declared schema."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    path = _table_path(data_dir, name)
     try:
         rows = spark.read.parquet(path)
     except AnalysisException as error:
@@ -35,6 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(rows, name)
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A number that changes with the path, size or time of any of the table's files. No file is opened."""
+    if not FileSystem(spark, data_dir).exists(f"{name}.parquet"):
+        raise MissingInputError(f"The input table {name} was not found at {_table_path(data_dir, name)}.")
+    files = spark.read.load(_table_path(data_dir, name), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Lower-case the column names, and check presence and types of the columns declared for table ``name``."""
     lowered = [column.lower() for column in rows.columns]
@@ -54,3 +63,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
         elif found[column] != declared:
             raise InvalidDataError(f"{name}.{column} has type {found[column]} instead of {declared}.")
     return rows.withColumns(repairs) if repairs else rows
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"

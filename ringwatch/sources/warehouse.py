@@ -26,7 +26,6 @@ from ringwatch.sources.filesystem import FileSystem
 PARTITION_SLOTS = 1024
 _NO_PERIOD = -1
 _PIECES_PER_PERIOD = 8
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class Table:
         name: The table's name and folder.
         made_by: The job that writes it, for error messages.
         key: If given, an appended row supersedes earlier rows with the same key.
-        period: SQL for the day or week number that the table is partitioned by.
+        period: SQL for the number of the week, or of the bucket of keys, that the table is partitioned by.
         lookups: Columns that files are sorted by and carry Bloom filters for.
     """
 
@@ -62,6 +61,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.files = FileSystem(spark, root)
+        self.bases: dict[str, dict] = {}
         self._state = self._latest_state()
 
     @classmethod
@@ -84,27 +84,37 @@ class Warehouse:
         """The full paths of every table's current folders. No reader needs any other data folder."""
         return {name: list(map(self.files.uri, entry["folders"])) for name, entry in self._state["tables"].items()}
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's current rows, optionally those of some partitions only."""
+    def read(
+        self, table: Table, partitions: Collection[int] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's current rows, optionally only those of some partitions or ``matching`` some key values."""
         folders = self.folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if partition_of(folder) in partitions]
-        return self.read_folders(table, folders)
+        return self.read_folders(table, folders, matching=matching)
 
-    def read_folders(self, table: Table, folders: list[str], schema: StructType | None = None) -> DataFrame:
+    def read_folders(
+        self, table: Table, folders: list[str], schema: StructType | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The rows in some of a table's folders; of a keyed table, the latest row per key."""
         schema = schema or StructType.fromJson(self._entry(table)["schema"])
         if not folders:
             return small_table(self.spark, [], schema).drop("_version")
         rows = self.spark.read.schema(schema).parquet(*map(self.files.uri, folders))
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if table.key and len({partition_of(folder) for folder in folders}) < len(folders):
             rows = first_per_key(rows, table.key, [F.desc("_version")])
         return rows.drop("_version") if table.key else rows
 
-    def read_report(self, table: Table) -> DataFrame:
-        """A CSV report as text columns, named by the header that was written."""
-        folders = [self.files.uri(folder) for folder in self.folders(table)]
-        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(folders)
+    @contextmanager
+    def based_on(self, job: str, basis: dict) -> Iterator[None]:
+        """If ``job`` finishes within this block, record ``basis`` in the same commit."""
+        self.bases[job] = {"basis": basis}
+        try:
+            yield
+        finally:
+            del self.bases[job]
 
     @contextmanager
     def draft(self) -> Iterator["Draft"]:
@@ -183,11 +193,10 @@ class Draft:
         self._state["tables"][table.name] = {"folders": kept + written, "schema": rows.schema.jsonValue()}
         return self._warehouse.read_folders(table, written, rows.schema)
 
-    def replace_report(self, table: Table, rows: DataFrame) -> None:
-        """Replace a CSV report. Its part files, taken by name, keep the order of ``rows``."""
-        folder = self._new_folder(table)
-        rows.write.options(**_CSV_OPTIONS).csv(self._warehouse.files.uri(folder))
-        self._state["tables"][table.name] = {"folders": [folder]}
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a table that this draft has written to, as they will be once it is committed."""
+        schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
+        return self._warehouse.read_folders(table, self._folders(table), schema)
 
     def withdraw(self, table: Table) -> None:
         """Stop listing the table. Its files stay."""
@@ -195,7 +204,8 @@ class Draft:
 
     def finish(self, job: str, **details) -> None:
         """Record that this commit completes ``job``."""
-        self._state["finished"][job] = json.loads(json.dumps({"version": self.version, **details}))
+        record = {"version": self.version, **details, **self._warehouse.bases.get(job, {})}
+        self._state["finished"][job] = json.loads(json.dumps(record))
 
     def _folders(self, table: Table) -> list[str]:
         return self._state["tables"].get(table.name, {}).get("folders", [])

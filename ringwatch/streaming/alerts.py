@@ -8,10 +8,13 @@ from ringwatch.operators import cleaning
 from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.features import Preparation
 from ringwatch.operators.forest import score
+from ringwatch.schema import GRAPH_FEATURES
 from ringwatch.sources.warehouse import Table, Warehouse
-from ringwatch.streaming.base import StreamJob, key_filter
+from ringwatch.streaming.base import PAYMENT_BUCKET, StreamJob
 
-ALERTS = Table("alerts", "stream alerts", lookups=("transactionid",))
+ALERTS = Table("alerts", "stream alerts", period=PAYMENT_BUCKET, lookups=("transactionid",))
+DEVICE_LOOKUP = Table("alert_devices", "stream alerts", period=PAYMENT_BUCKET, lookups=("transactionid",))
+GRAPH_LOOKUP = Table("alert_graph_features", "stream alerts", period=PAYMENT_BUCKET, lookups=("transactionid",))
 
 
 class AlertStream(StreamJob):
@@ -27,19 +30,20 @@ class AlertStream(StreamJob):
         identity: DataFrame,
         graph_features: DataFrame,
     ):
-        """``identity`` (cleaned, with its feature columns) and ``graph_features`` are stored lookup tables."""
+        """Stores what the forest needs of the cleaned ``identity`` and of ``graph_features``, in buckets of ids."""
         super().__init__(warehouse)
         self._forest = forest
         self._preparation = preparation
-        self._identity = identity
-        self._graph_features = graph_features
+        needed = [name for name in identity.columns if name in ("transactionid", *preparation.names)]
+        linked = graph_features.select("transactionid", *GRAPH_FEATURES)
+        with warehouse.draft() as draft:
+            draft.replace_all({DEVICE_LOOKUP: identity.select(*needed), GRAPH_LOOKUP: linked})
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
         key, needed = ["transactionid"], self._preparation.names
         cleaned = FeatureTable.pack(batch, needed).transform(cleaning.clean_transactions)
         payments = cleaned.transform(lambda rows: self.unseen(ALERTS, rows, key))
-        keep_matches = key_filter(payments.rows, key)
-        identity = FeatureTable.pack(keep_matches(self._identity), needed)
-        inputs = payments.with_identity(identity).with_graph_features(keep_matches(self._graph_features))
+        identity, linked = (self.stored_matches(table, payments.rows, key) for table in (DEVICE_LOOKUP, GRAPH_LOOKUP))
+        inputs = payments.with_identity(FeatureTable.pack(identity, needed)).with_graph_features(linked)
         matrix = self._preparation.apply(inputs).keeping("transactionid", "card1", "transactionamt")
         return {ALERTS: score(matrix, self._forest).where(predicted_fraud() == 1)}

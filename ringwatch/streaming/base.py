@@ -21,6 +21,9 @@ from ringwatch.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# State is partitioned into buckets of keys. Payment ids roughly follow time, so a batch touches few ranges of them.
+PAYMENT_BUCKET = "floor(transactionid / 65536)"
+RUN_BUCKET = "pmod(xxhash64(run_id), 16)"
 _BYTES_PER_KEY = 32
 
 
@@ -58,7 +61,7 @@ class StreamJob(ABC):
         compact(self.warehouse, changes)
 
     def stored_matches(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The stored rows with the keys of ``rows``, which must be materialized and shaped like the table."""
+        """The stored rows with the keys of ``rows``, which must be stored. Only their partitions are read."""
         if not self.warehouse.has(table):
             return rows.limit(0)
         partitions, keep_matches = concurrently(

@@ -12,18 +12,18 @@ from ringwatch.operators.keyed import union_all
 from ringwatch.operators.linking import DEFAULT_RULES
 from ringwatch.sources import catalog
 from ringwatch.sources.warehouse import Table
-from ringwatch.streaming.base import StreamJob, key_filter
+from ringwatch.streaming.base import PAYMENT_BUCKET, StreamJob, key_filter
 
 PAYMENT_KEY = ("transactionid",)
 
-JOIN_STATE = Table("join_state", "stream link-keys", key=PAYMENT_KEY, lookups=PAYMENT_KEY)
+JOIN_STATE = Table("join_state", "stream link-keys", key=PAYMENT_KEY, period=PAYMENT_BUCKET, lookups=PAYMENT_KEY)
 LINK_KEYS = Table("link_keys", "stream link-keys", key=PAYMENT_KEY)
 COUNTED_PAYMENTS = Table("counted_payments", "stream card-bursts", period="time_bucket")
 CARD_WEEKS = Table("card_weeks", "stream card-bursts", key=("card1", "time_bucket"), period="time_bucket")
 
 
 class LedgerStream(StreamJob):
-    """Adds each payment to the core transaction table once, and quarantines those with fractional codes."""
+    """Adds each payment once to the core table, and to the wide one if there is one; quarantines fractional codes."""
 
     name = "ledger"
 
@@ -34,22 +34,30 @@ class LedgerStream(StreamJob):
             lambda: self.unseen(catalog.TRANSACTIONS, clean, PAYMENT_KEY),
             lambda: self.unseen(catalog.QUARANTINED_TRANSACTIONS, cleaning.fractional_transactions(batch), PAYMENT_KEY),
         )
-        if self.warehouse.has(catalog.APPLIED_LINES):
+        if self.warehouse.has(delivered := catalog.DELIVERED[TRANSACTION_FEED.name]):
             # A delivered correction may have moved a payment out of the week in which its copies look for it.
-            delivered = self.warehouse.read(catalog.APPLIED_LINES).where(F.col("feed") == TRANSACTION_FEED.name)
-            corrected = delivered.transform(key_filter(accepted, PAYMENT_KEY))
-            accepted = accepted.join(corrected, "transactionid", "left_anti")
+            corrected = self.stored_matches(delivered, accepted, PAYMENT_KEY)
+            accepted = materialize(accepted.join(corrected, "transactionid", "left_anti"))
         changes = {catalog.TRANSACTIONS: accepted, catalog.QUARANTINED_TRANSACTIONS: rejected}
+        if self.warehouse.has(catalog.TRANSACTIONS_FULL):
+            changes[catalog.TRANSACTIONS_FULL] = self._widened(batch, accepted)
         if self.warehouse.finished("graph"):
             changes[catalog.STALE_DAYS] = accepted.select("transaction_day").distinct()
         return changes
 
+    def _widened(self, batch: DataFrame, accepted: DataFrame) -> DataFrame:
+        """The ``accepted`` payments with the columns of the stored wide table."""
+        identity = self.stored_matches(catalog.IDENTITY_FULL, accepted)
+        layout = cleaning.narrow(self.warehouse.read(catalog.TRANSACTIONS_FULL), identity).limit(0)
+        payments = cleaning.clean_transactions(batch).join(accepted, "transactionid", "left_semi")
+        return cleaning.widen(union_all(layout, payments).select(*map(schema.quoted, layout.columns)), identity)
+
 
 class LinkKeyStream(StreamJob):
     """Joins payments with device records, whichever comes first and however far apart.
 
-    The state of an id is its payment and the lowest and highest of its device rows. Merging these is the same in
-    any order, and a differing device row shows as a gap between the two, which takes the device key back.
+    The state of an id is its payment, its device, and the lowest and highest digest of its device rows. Merging these
+    is the same in any order, and a differing device row shows as a gap between the two, which takes the key back.
     """
 
     name = "link-keys"
@@ -63,12 +71,13 @@ class LinkKeyStream(StreamJob):
         payments = cleaning.clean_transactions(batch.where("payment is not null").select("payment.*")).select(
             "transactionid", F.struct("card1", DEFAULT_RULES.time_bucket().alias("time_bucket")).alias("payment")
         )
-        devices = cleaning.identity_extremes(batch.where("device is not null").select("device.*")).drop("n_rows")
-        arrived = materialize(union_all(payments, devices))
+        devices = cleaning.identity_extremes(batch.where("device is not null").select("device.*"))
+        arrived = materialize(union_all(payments, devices.select(*schema.CORE_IDENTITY, "lowest", "highest")))
+        greatest = [F.max(column).alias(column) for column in ("payment", *schema.DEVICE_COLUMNS, "highest")]
         state = materialize(
             union_all(arrived, self.stored_matches(JOIN_STATE, arrived))
             .groupBy("transactionid")
-            .agg(F.max("payment").alias("payment"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+            .agg(F.min("lowest").alias("lowest"), *greatest)
         )
         keys = (
             state.where("payment is not null")

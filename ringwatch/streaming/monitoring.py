@@ -7,11 +7,11 @@ from ringwatch import schema
 from ringwatch.execution import materialize
 from ringwatch.functions.measures import total
 from ringwatch.operators import sql_audit, tracking
-from ringwatch.operators.keyed import first_per_key, union_all
+from ringwatch.operators.keyed import union_all
 from ringwatch.sources.warehouse import Table
-from ringwatch.streaming.base import StreamJob
+from ringwatch.streaming.base import RUN_BUCKET, StreamJob
 
-SEEN_POINTS = Table("seen_points", "stream runs", lookups=("run_id",))
+SEEN_POINTS = Table("seen_points", "stream runs", period=RUN_BUCKET)
 RUN_PROGRESS = Table("run_progress", "stream runs", key=("run_id",))
 
 _DAY_KEY = ("request_date", "reason")
@@ -32,9 +32,10 @@ class RunMonitorStream(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
         columns = list(schema.INPUT_TABLES["run_metrics"])
-        fresh = self.unseen(SEEN_POINTS, batch.select(*columns).distinct(), columns)
-        earlier = self.stored_matches(SEEN_POINTS, first_per_key(fresh, ["run_id"]), ["run_id"])
-        return {SEEN_POINTS: fresh, RUN_PROGRESS: tracking.run_progress(union_all(fresh, earlier))}
+        arrived = materialize(batch.select(*columns).withColumn("is_new", F.lit(True)))
+        earlier = self.stored_matches(SEEN_POINTS, arrived, ["run_id"]).withColumn("is_new", F.lit(False))
+        points = materialize(union_all(arrived, earlier).groupBy(*columns).agg(F.every("is_new").alias("is_new")))
+        return {SEEN_POINTS: points.where("is_new").drop("is_new"), RUN_PROGRESS: tracking.run_progress(points)}
 
 
 class GuardStream(StreamJob):

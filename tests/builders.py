@@ -131,6 +131,8 @@ def odd_tables() -> dict[str, list[dict]]:
         "run_metrics": points,
         "sql_requests": _odd_requests(draw),
         "saved_queries": [{"query_id": 1, "sql_text": "SELECT COUNT(*) FROM transactions"}, {"query_id": 2}],
+        "analyst_questions": [{"question_id": 1, "question": "How many frauds?"}, {"question_id": 2}],
+        "checked_questions": [{"example_id": 1, "question": "Hello", "checked_sql": ""}],
     }
 
 

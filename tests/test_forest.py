@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
@@ -15,13 +16,13 @@ from ringwatch.models.forest import Forest
 from ringwatch.operators import features, forest
 from ringwatch.operators.deliveries import IDENTITY_FEED, TRANSACTION_FEED
 from ringwatch.operators.feature_table import FeatureTable
-from ringwatch.operators.features import FOREST_STYLE
+from ringwatch.operators.features import FOREST_STYLE, ClassBalance
 from ringwatch.operators.forest import ForestSettings
 from ringwatch.operators.matrix import Matrix
 from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog
 from tests import brute_force, builders
-from tests.support import assert_same_rows, by_key, duckdb_rows, expected, rows_of
+from tests.support import assert_same_rows, by_key, duckdb_rows, expected
 
 SMALL_FOREST = ForestSettings(n_trees=12, max_depth=4)
 
@@ -150,15 +151,28 @@ def test_test_labels_never_reach_the_forest(payments, caplog):
     assert blinded.test_auc is None and "one class only" in caplog.text
 
 
+def test_the_forest_does_not_depend_on_the_cluster(payments, monkeypatch):
+    monkeypatch.setattr(forest, "_MIN_ROWS_PER_PARTITION", 10)
+    train, forests = features.prepare(payments, FOREST_STYLE)[1].part("train"), []
+    for n_cores in (2, 13):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        spread = train.over(train.rows.repartition(n_cores))
+        forests.append(by_key(forest.train_forest(spread, ClassBalance.of(train.rows), SMALL_FOREST), "tree_id"))
+    assert forests[0] == forests[1]
+
+
 def test_training_without_frauds_gives_no_metrics(payments):
     table = relabelled(payments, "if(split = 'train', 0, isfraud)")
     trial = baseline.try_forest(features.prepare(table, FOREST_STYLE)[1], SMALL_FOREST)
     assert (trial.test_auc, trial.test_pr_auc) == (None, None) and trial.n_test_fraud > 0
 
 
-def test_backtest_folds_grow_and_look_ahead(payments):
+def test_backtest_folds_grow_and_look_ahead(payments, results, odd_dir, small_dir):
+    results.start(["forest_ablation", "forest_train_scores"], small_dir)
     n_labelled = payments.rows.where("isfraud is not null").count()
-    for row in rows_of(baseline.backtest(payments, settings=SMALL_FOREST)):
+    folds = by_key(results("forest_backtest", odd_dir), "fold")
+    assert folds.keys() == {1, 2, 3}
+    for row in folds.values():
         n_train, n_through = ((row["fold"] + step) * n_labelled // 5 for step in (1, 2))
         assert (row["n_train"], row["n_test"]) == (n_train, n_through - n_train)
         assert row["test_auc"] > 0.75
@@ -172,3 +186,10 @@ def test_the_production_forest_finds_held_out_fraud(results, small_dir):
     test = [(row["isfraud"], row["fraud_probability"]) for row in scored.values() if row["isfraud"] is not None]
     quality = brute_force.ranking_metrics(*zip(*test, strict=True))
     assert quality["roc_auc"] >= 0.75 and quality["pr_auc"] >= 3 * quality["n_fraud"] / quality["n_rows"]
+
+
+def test_both_arms_of_the_ablation_find_held_out_fraud(results, small_dir):
+    splits = [row["split"] for row in expected("split_train_test", small_dir)]
+    arms = results("forest_ablation", small_dir)
+    assert [(arm["n_train"], arm["n_test"]) for arm in arms] == [(splits.count("train"), splits.count("test"))] * 2
+    assert all(arm["test_auc"] >= 0.75 and len(set(arm["top_features"])) == 8 for arm in arms)

@@ -75,8 +75,20 @@ def test_ingest_publishes_tables_and_quarantine(warehouse, feeds):
     assert (warehouse.finished("ingest")["n_transactions"], warehouse.finished("ingest")["fraud_rate"]) == (2, None)
 
 
+def test_a_code_beyond_64_bits_becomes_null(spark):
+    codes = {-(2.0**63): -(2**63), 2.0**63 - 1024: 2**63 - 1024, 2.0**63: None, -1e19: None}
+    raw = conform(small_table(spark, enumerate(codes), "transactionid bigint, card2 double"), "raw_transactions")
+    assert [row.card2 for row in sorted(cleaning.clean_transactions(raw).collect())] == list(codes.values())
+
+
+def test_device_rows_differ_if_a_value_moves_to_another_column(spark):
+    rows = [(1, 5.0, None), (1, None, 5.0), (2, 0.0, None), (2, -0.0, None)]
+    raw = conform(small_table(spark, rows, "transactionid bigint, id_01 double, id_02 double"), "raw_identity")
+    assert [row.transactionid for row in cleaning.clean_identity(raw).collect()] == [2]
+
+
 def test_a_repeated_id_publishes_nothing(warehouse, feeds, monkeypatch):
-    monkeypatch.setattr(cleaning, "clean_transactions", cleaning.normalize_transactions)
+    monkeypatch.setattr(cleaning, "clean_wide_transactions", cleaning.normalize_transactions)
     with pytest.raises(InvalidDataError, match="transactionid is not a key"):
         ingest.ingest_feeds(warehouse, *feeds)
     assert Warehouse(warehouse.spark, warehouse.root).locations() == {}
@@ -122,7 +134,7 @@ def test_a_stopped_merge_leaves_the_ledger_as_it_was(warehouse, core, odd_dir, m
     def stop(*_):
         raise OSError("made-up outage")
 
-    monkeypatch.setattr(merge, "applied_lines", stop)
+    monkeypatch.setattr(merge, "_update_wide", stop)
     with pytest.raises(OSError, match="outage"):
         merge.merge_deliveries(warehouse, core.table("landing_lines"))
     reopened = Warehouse(warehouse.spark, warehouse.root)

@@ -1,19 +1,31 @@
 """Vectorised text handling inside tasks: slices of bounded size, words as numbers, and hashes of word windows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringwatch.functions.randomness import scramble
+from ringwatch.functions.wide import computed_once
+
+TextFunction = Callable[[pa.Array], pa.Array]
 
 # Working arrays are some twenty times the size of the text, so a batch is worked off in slices of about this size.
 SLICE_BYTES = 2 * 1024 * 1024
 
 
+def with_text_result(docs: DataFrame, name: str, compute: TextFunction, result_type: str) -> DataFrame:
+    """Add the column ``name``, which ``compute`` makes from each batch of texts. No other column enters Python."""
+    # Spark fails to plan a Python function whose argument holds a lambda, as a text that was just rewritten may.
+    settled = docs.withColumn("text", computed_once(F.col("text")))
+    return settled.withColumn(name, F.arrow_udf(compute, result_type)(F.make_valid_utf8("text")))
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive rows of ``texts`` and their values, with null as empty. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

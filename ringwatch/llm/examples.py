@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.functions.randomness import SEED, lot
+from ringwatch.llm.batches import TextFunction, with_text_result
 from ringwatch.operators.keyed import first_per_key
 
 
@@ -12,7 +13,9 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, features: Column, max_examples: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, describe: TextFunction, feature_type: str, max_examples: int
+) -> DataFrame:
     """``(lot, label, features)`` of at most ``max_examples`` documents, drawn evenly from the labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of no document, are ignored; of
@@ -23,5 +26,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, features: Column, max_ex
     present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = present.withColumn("lot", lot(SEED, "doc_id")).orderBy("lot", "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    described = examples.select("lot", "label", features.alias("features"), F.xxhash64("text").alias("version"))
-    return first_per_key(described, ["lot"], ["version"]).drop("version")
+    described = with_text_result(examples, "features", describe, feature_type).withColumn("version", F.xxhash64("text"))
+    return first_per_key(described, ["lot"], ["version"]).select("lot", "label", "features")

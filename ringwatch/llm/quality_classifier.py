@@ -3,9 +3,9 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringwatch.functions.vectors import from_lists, to_lists
+from ringwatch.llm.batches import with_text_result
 from ringwatch.llm.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from ringwatch.llm.examples import labelled_sample
 from ringwatch.llm.statistics import measure
@@ -45,8 +45,7 @@ def train_quality_model(
     def describe(texts: pa.Array) -> pa.Array:
         return to_lists(_feature_matrix(texts))
 
-    features = F.arrow_udf(describe, "array<double>")(F.make_valid_utf8("text"))
-    examples = labelled_sample(docs, labels, features, max_examples).toArrow().sort_by("lot")
+    examples = labelled_sample(docs, labels, describe, "array<double>", max_examples).toArrow().sort_by("lot")
     matrix = from_lists(examples["features"]).reshape(len(examples), len(FEATURES))
     return fit_boosted_trees(matrix, examples["label"].to_numpy(), settings)
 
@@ -60,7 +59,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(_feature_matrix(texts)))
 
-    return docs.withColumn("score", F.arrow_udf(score, "double")(F.make_valid_utf8("text")))
+    return with_text_result(docs, "score", score, "double")
 
 
 def _feature_matrix(texts: pa.Array) -> np.ndarray:

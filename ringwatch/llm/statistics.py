@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ringwatch.llm.batches import Words, joined_bytes, segment_sums, split_words, text_slices
+from ringwatch.llm.batches import Words, joined_bytes, segment_sums, split_words, text_slices, with_text_result
 from ringwatch.llm.expressions import SYMBOLS
 
 # The commonest function words of English, German, French and Spanish.
@@ -56,8 +55,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     def describe(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(list(measure(texts).values()), list(STATISTICS))
 
-    fields = ", ".join(f"{name} bigint" for name in STATISTICS)
-    return docs.withColumn("stats", F.arrow_udf(describe, fields)(F.make_valid_utf8("text")))
+    return with_text_result(docs, "stats", describe, ", ".join(f"{name} bigint" for name in STATISTICS))
 
 
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:

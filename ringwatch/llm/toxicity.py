@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringwatch.llm.batches import (
     cut_into_binary,
@@ -17,6 +16,7 @@ from ringwatch.llm.batches import (
     run_starts,
     split_words,
     text_slices,
+    with_text_result,
 )
 from ringwatch.llm.examples import labelled_sample
 from ringwatch.llm.logistic import FtrlSettings, SparseLogistic, train_logistic
@@ -37,8 +37,7 @@ def train_toxicity_model(
     The sample has at most ``max_examples`` documents and ``settings.max_entries`` features, which also bounds the
     size of the model. With labels of one class only, every text leans to that class; with none, it scores 0.5.
     """
-    features = F.arrow_udf(_feature_lists, "array<int>")(F.make_valid_utf8("text"))
-    return train_logistic(labelled_sample(docs, labels, features, max_examples), settings)
+    return train_logistic(labelled_sample(docs, labels, _feature_lists, "array<int>", max_examples), settings)
 
 
 def score_toxicity(docs: DataFrame, model: SparseLogistic) -> DataFrame:
@@ -55,7 +54,7 @@ def score_toxicity(docs: DataFrame, model: SparseLogistic) -> DataFrame:
             scores[rows] = scorer.probability(*_features(part), len(part))
         return pa.array(scores)
 
-    return docs.withColumn("score", F.arrow_udf(score, "double")(F.make_valid_utf8("text")))
+    return with_text_result(docs, "score", score, "double")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

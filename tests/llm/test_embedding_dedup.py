@@ -30,7 +30,7 @@ def all_pairs(vectors):
     ids, close = np.array(list(vectors)), units @ units.T >= 0.9
     neighbors = {i: set(ids[row].tolist()) - {i} for i, row in zip(vectors, close, strict=True)}
     first = {i: min(members) for i, members in brute_force.components(neighbors).items()}
-    return [{"vec_id": i, "n_links": len(neighbors[i]), "component_id": first[i], "kept": first[i] == i} for i in vectors]
+    return [{"vec_id": i, "n_links": len(neighbors[i]), "component_id": j, "kept": i == j} for i, j in first.items()]
 
 
 def test_crowds_copies_chains_and_oversize_leaves_are_exact(scattered):
@@ -63,7 +63,8 @@ def test_a_forest_sized_for_a_billion_vectors_keeps_its_recall():
     originals = unit(draw.normal(size=(500, 64)))
     forest = fit_forest([originals], 10**9, cosine=0.9, recall=0.99, leaf_size=256, seed=1)
     assert forest.depth > 20 and (forest.crowds(originals) == NO_CROWD).all()
-    seats, other_seats = (set(zip(*forest.leaves(each), strict=True)) for each in (originals, turned(draw, originals, 0.9)))
+    partners = turned(draw, originals, 0.9)
+    seats, other_seats = (set(zip(*forest.leaves(each), strict=True)) for each in (originals, partners))
     assert len({row for row, _ in seats & other_seats}) >= 0.97 * 500
     assert len(seats) > 500 * forest.n_trees
 

@@ -37,7 +37,8 @@ def test_repeated_and_missing_ids_and_extra_columns(spark):
     rows = [(1, f"{NOTICE}\n{twice}")] * 2 + [(1, f"own\n{NOTICE}"), (2, f"{twice}\n{NOTICE}"), (None, NOTICE)]
     docs = documents(spark, [*rows, (3, f"{NOTICE}\n{NOTICE}")])
     cleaned = deduplicate_lines(with_clashes(docs, "n_lines", "places", "_places", "version"), n_batches=2)
-    assert texts_of(cleaned) == [(None, NOTICE), (1, twice), (1, twice), (1, "own"), (2, twice), (3, f"{NOTICE}\n{NOTICE}")]
+    shortened = [(1, twice), (1, twice), (1, "own"), (2, twice)]
+    assert texts_of(cleaned) == [(None, NOTICE), *shortened, (3, f"{NOTICE}\n{NOTICE}")]
     assert cleaned.select("places", "_places", "version", "`odd.name`").distinct().collect() == [("extra",) * 4]
     assert with_statistics(cleaned).where("stats.n_lines != n_lines - n_dropped").isEmpty()
 

@@ -39,7 +39,8 @@ def sequences_of(packed, limit):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(5)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(draw, 20_000), *(prose(draw, draw.randint(1, 40)) for _ in range(200))]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(draw, 20_000)]
+    texts += [prose(draw, draw.randint(1, 40)) for _ in range(200)]
     return [*enumerate(texts), (20, texts[20]), (None, "without an id")]
 
 
@@ -107,7 +108,8 @@ def test_an_empty_table(spark):
 def test_the_query_packs_all_documents_almost_without_waste(spark, small_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(small_dir, "documents")]
     wanted = [piece | {"ids_crc32": zlib.crc32(piece["ids"])} for piece in pieces_of(rows, queries.TOKENIZER, 4_096)]
-    packed, shown = rows_of(queries.sequence_packing(spark, small_dir)), ("doc_id", "piece", "start", "length", "ids_crc32")
+    packed = rows_of(queries.sequence_packing(spark, small_dir))
+    shown = ("doc_id", "piece", "start", "length", "ids_crc32")
     assert_same_rows(pick(packed, *shown), pick(wanted, *shown))
     sequences = sequences_of(packed, 4_096)
     assert len(sequences) <= sum(piece["length"] for piece in packed) // 4_096 + 2

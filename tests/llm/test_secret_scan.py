@@ -70,8 +70,8 @@ def test_random_keys_are_added_and_ordinary_tokens_are_not(spark):
     covered = [f"password={keys[-1]}", key(draw, "0123456789abcdef", 40)]
     tokens = [*keys, *ORDINARY_TOKENS * 20, *covered]
     scanned = by_key(scan_secrets(documents(spark, enumerate(f"é {token} x" for token in tokens))), "doc_id")
-    flagged = [{"kind": "random", "start": 2, "end": 2 + len(token)} in scanned[i]["secrets"] for i, token in enumerate(tokens)]
-    assert np.mean(flagged[: len(keys)]) > 0.97
+    spans = [{"kind": "random", "start": 2, "end": 2 + len(token)} for token in keys]
+    assert np.mean([span in scanned[i]["secrets"] for i, span in enumerate(spans)]) > 0.97
     assert not any(span["kind"] == "random" for i in range(len(keys), len(tokens)) for span in scanned[i]["secrets"])
 
 
@@ -83,7 +83,8 @@ def test_each_test_is_calibrated_on_random_keys(spark):
 
 
 def test_each_test_sees_its_own_flaw(spark):
-    ascending, zigzag, narrow = p_values(spark, ["".join(sorted("0123456789abcdef" * 4)), "08192a3b4c5d6e7f" * 4, "77aa" * 16])
+    tokens = ["".join(sorted("0123456789abcdef" * 4)), "08192a3b4c5d6e7f" * 4, "77aa" * 16]
+    ascending, zigzag, narrow = p_values(spark, tokens)
     assert ascending["symbols"] > 0.99 and ascending["serial"] < 1e-9
     assert zigzag["kinds"] > 0.99 and zigzag["runs"] < 1e-9
     assert narrow["runs"] > 0.5 and narrow["symbols"] < 1e-9

@@ -84,12 +84,13 @@ class Scratch:
         Spark is told to release the shuffles behind it at once, not whenever it next collects garbage.
         """
         settings = self._spark.conf
-        before = settings.get(_RELEASE_SHUFFLES)
+        was_off = settings.get(_RELEASE_SHUFFLES) == "false"
         settings.set(_RELEASE_SHUFFLES, True)
         try:
             return _stored(rows, self.new_path())
         finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+            if was_off:
+                settings.set(_RELEASE_SHUFFLES, False)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

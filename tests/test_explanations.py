@@ -206,7 +206,8 @@ def test_a_sample_of_many_test_rows_estimates_their_importance(spark, odd_tables
     model = Forest.from_arrow(builders.arrow_table("saved_forest", odd_tables["saved_forest"]))
     # The first feature drifts with the id, so the first rows would be no fair sample.
     cells = "array(id / 4000 - 1, double(id % 4), double(id % 200)) as features"
-    test = Matrix.of_vectors(spark.range(12_000).selectExpr("id as transactionid", cells), ["v1", "c1", "transactionamt"])
+    rows = spark.range(12_000).selectExpr("id as transactionid", cells)
+    test = Matrix.of_vectors(rows, ["v1", "c1", "transactionamt"])
     exact = dict(attribution.global_importance(test, model, 30).select("feature", "mean_abs_shap").collect())
     estimated = dict(attribution.importance_report(test, model).select("feature", "mean_abs_shap").collect())
     assert estimated == pytest.approx(exact, rel=0.1, abs=1e-4) and estimated != pytest.approx(exact, abs=1e-6)

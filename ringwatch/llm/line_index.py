@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ringwatch.errors import ConcurrentWriteError
 from ringwatch.execution import shuffle_partitions
-from ringwatch.operators.keyed import union_all
 from ringwatch.sources.filesystem import FileSystem
 
 RUNS_PER_LEVEL = 3
@@ -50,11 +49,10 @@ class LineIndex:
         """
         if batch in self._state["batches"]:
             return
-        own = lines.groupBy("line_hash").agg(
-            F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").cast("bigint").alias("keeper")
-        )
+        holders = lines.select("line_hash", F.col("doc_id").cast("bigint")).where("line_hash is not null").distinct()
+        own = holders.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         new = reduce(lambda left, run: left.join(run.hint("merge"), "line_hash", "left_anti"), self._runs(), own)
-        entries = _merge(own.withColumn("keeper", F.lit(None)), new.withColumn("n_docs", F.lit(0)))
+        entries = own.drop("keeper").join(new.drop("n_docs").hint("merge"), "line_hash", "left")
 
         levels, carried = [], [self._write(entries)]
         for level in self._state["levels"]:
@@ -98,5 +96,18 @@ class LineIndex:
 
 
 def _merge(*runs: DataFrame) -> DataFrame:
-    totals = F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")
-    return union_all(*runs).groupBy("line_hash").agg(*totals)
+    """One entry per hash, by merge joins.
+
+    Grouping a union would be wrong here: Spark 4.1 takes a union of bucketed scans to be bucketed still, but runs
+    their buckets apart.
+    """
+
+    def merge_two(left: DataFrame, right: DataFrame) -> DataFrame:
+        other = right.selectExpr("line_hash", "n_docs as other_docs", "keeper as other_keeper")
+        return left.join(other.hint("merge"), "line_hash", "full").selectExpr(
+            "line_hash",
+            "coalesce(n_docs, 0) + coalesce(other_docs, 0) as n_docs",
+            "coalesce(keeper, other_keeper) as keeper",
+        )
+
+    return reduce(merge_two, runs)

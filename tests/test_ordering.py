@@ -69,7 +69,9 @@ def test_a_fold_carries_its_state_from_chunk_to_chunk(table, monkeypatch, chunk_
     assert {row.place: row.digest for row in folded.collect()} == wanted
 
 
-def test_hot_and_other_keys_are_joined_alike(table, monkeypatch):
+@pytest.mark.parametrize("max_bytes", [3, 1_000])
+def test_hot_and_other_keys_are_joined_alike(table, monkeypatch, max_bytes):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", max_bytes)
     monkeypatch.setattr(keyed, "HOT_KEYS", 2)
     summary = table.where("key != 'b'").groupBy("key").count()
     joined = keyed.join_summary(table, summary, ["key"], "count")

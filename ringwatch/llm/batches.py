@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.functions.randomness import scramble
@@ -16,11 +16,22 @@ from ringwatch.functions.wide import computed_once
 TextFunction = Callable[[pa.Array], pa.Array]
 
 # Working arrays are some twenty times the size of the text, so a batch is worked off in slices of about this size.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over texts a few slices at a time, unless the session has a batch size of its own.
+
+    A task keeps several copies of its batch outside the JVM's heap, which is costly at Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
 
 
 def with_text_result(docs: DataFrame, name: str, compute: TextFunction, result_type: str) -> DataFrame:
     """Add the column ``name``, which ``compute`` makes from each batch of texts. No other column enters Python."""
+    prefer_small_batches(docs.sparkSession)
     # Spark fails to plan a Python function whose argument holds a lambda, as a text that was just rewritten may.
     settled = docs.withColumn("text", computed_once(F.col("text")))
     return settled.withColumn(name, F.arrow_udf(compute, result_type)(F.make_valid_utf8("text")))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.execution import collect_bounded, materialize_columnar
+from ringwatch.execution import collect_bounded
 from ringwatch.llm.logistic import sigmoid
 
 MIN_WORDS = 10
@@ -108,13 +108,12 @@ def judge_quality(
     Adds ``objections`` (the rules that voted against), ``quality_probability``, ``base_failed`` and ``kept``. A text
     fails the base check, and is never kept, if it has fewer than 10 words or over 20% of them lie in repeated 5-word
     windows; so null and empty texts fail. A tie at ``min_probability`` is kept. Ids play no part, and repeated rows
-    each vote and are each returned. ``measured`` is stored once, so drop the columns that are not needed.
+    each vote and are each returned. ``measured`` is read twice, so store it if its texts are not needed.
     """
-    stored = materialize_columnar(measured)
-    probability = fit_label_model(stored, rules).probability()
+    probability = fit_label_model(measured, rules).probability()
     stats = F.col("stats")
     base_failed = (stats.n_words < MIN_WORDS) | (100 * stats.n_repeat_words > MAX_REPEAT_PERCENT * stats.n_words)
-    return stored.withColumns(
+    return measured.withColumns(
         {
             "objections": F.array_compact(F.array(*[F.when(rule.vote() < 0, rule.name) for rule in rules])),
             "quality_probability": probability,

@@ -75,7 +75,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base counts, and whether the weighed votes of the quality rules keep it."""
-    judged = judge_quality(with_statistics(_documents(spark, data_dir)).select("doc_id", "stats"))
+    judged = judge_quality(materialize_columnar(with_statistics(_documents(spark, data_dir)).select("doc_id", "stats")))
     counts = [f"stats.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     objections = F.array_join("objections", ",").alias("objections")
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability", objections)

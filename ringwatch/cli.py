@@ -10,7 +10,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.errors import RingwatchError
-from ringwatch.execution import small_table
+from ringwatch.execution import small_table, time_limit
 from ringwatch.functions.phrases import FILLER_WORDS
 from ringwatch.jobs import graph, ingest, merge, saved_queries
 from ringwatch.jobs.workflow import ALL_STAGES, Workflow
@@ -90,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     for answering in (sql, ask, query):
         answering.add_argument("--output", help="new folder for the whole result as Parquet; else its start is shown")
+    for guarded in (sql, ask):
+        guarded.add_argument("--max-seconds", type=float, default=saved_queries.MAX_SECONDS, help="then give up")
     return parser
 
 
@@ -153,7 +155,8 @@ def _diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _hand_over(_guard(Warehouse(spark, options.warehouse)).query(options.statement), options)
+    with time_limit(spark, options.max_seconds):
+        _hand_over(_guard(Warehouse(spark, options.warehouse)).query(options.statement), options)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,7 +166,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     if statement is None:
         raise RingwatchError("The question is no total, breakdown, ranking or listing of payments that is understood.")
     print(statement)
-    _hand_over(guard.query(statement), options)
+    with time_limit(spark, options.max_seconds):
+        _hand_over(guard.query(statement), options)
 
 
 def _questions(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringwatch import schema
 from ringwatch.execution import concurrently, materialize
@@ -15,6 +14,9 @@ from ringwatch.sources.warehouse import Draft, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The basis of a ledger that was built from delivered files. Changes to the raw feeds do not concern it.
+FROM_FILES = {"inputs": "delivered files"}
+
 
 def ingest_feeds(warehouse: Warehouse, raw_transactions: DataFrame, raw_identity: DataFrame) -> None:
     """Replace the ledger by the cleaned raw payment and device feeds, with all deliveries merged so far on top."""
@@ -49,7 +51,8 @@ def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
         records[catalog.DELIVERED[feed.name]] = corrections.decisive_lines(corrections.with_layout(parsed, feed))
     extras = (*deliveries.VERSION_COLUMNS, "texts")
     transactions, identity = deliveries.latest_transactions(payments), deliveries.latest_identity(devices)
-    _publish_ledger(warehouse, transactions.drop(*extras), identity.drop(*extras), records)
+    with warehouse.based_on("ingest", FROM_FILES):
+        _publish_ledger(warehouse, transactions.drop(*extras), identity.drop(*extras), records)
 
 
 def publish_core(warehouse: Warehouse, transactions: DataFrame, identity: DataFrame) -> None:

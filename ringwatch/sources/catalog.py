@@ -7,8 +7,8 @@ WEEK = f"floor(transaction_day / {DAYS_PER_WEEK})"
 
 TRANSACTIONS = Table("transactions", "ingest", period=WEEK, lookups=("card1", "addr1", "p_emaildomain"))
 IDENTITY = Table("identity", "ingest", key=("transactionid",), lookups=("transactionid",))
-TRANSACTIONS_FULL = Table("transactions_full", "ingest", key=("transactionid",))
-IDENTITY_FULL = Table("identity_full", "ingest", key=("transactionid",))
+TRANSACTIONS_FULL = Table("transactions_full", "ingest", key=("transactionid",), rarely_changed=True)
+IDENTITY_FULL = Table("identity_full", "ingest", key=("transactionid",), rarely_changed=True)
 QUARANTINED_TRANSACTIONS = Table("quarantined_transactions", "ingest")
 QUARANTINED_IDENTITY = Table("quarantined_identity", "ingest")
 QUARANTINED_LINES = Table("quarantined_lines", "ingest-files", key=("file_name", "line_no", "delivered_at"))

@@ -38,6 +38,7 @@ class Table:
         key: If given, an appended row supersedes earlier rows with the same key.
         period: SQL for the number of the week, or of the bucket of keys, that the table is partitioned by.
         lookups: Columns that files are sorted by and carry Bloom filters for.
+        rarely_changed: Appends supersede few rows, so those of the oldest folder are read without being sorted.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     key: tuple[str, ...] = ()
     period: str | None = None
     lookups: tuple[str, ...] = ()
+    rarely_changed: bool = False
 
     def partition(self) -> Column:
         return F.expr(f"int(coalesce(pmod({self.period}, {PARTITION_SLOTS}), {_NO_PERIOD}))")
@@ -91,6 +93,9 @@ class Warehouse:
         folders = self.folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if partition_of(folder) in partitions]
+        if table.rarely_changed and len(folders) > 1:
+            oldest, newer = (self.read_folders(table, part, matching=matching) for part in (folders[:1], folders[1:]))
+            return newer.unionByName(oldest.join(newer, list(table.key), "left_anti"))
         return self.read_folders(table, folders, matching=matching)
 
     def read_folders(

@@ -1,8 +1,10 @@
 """Helpers shared by the tests: expected results from DuckDB, and comparison of rows."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -11,15 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ringwatch.plans import sql
-from ringwatch.schema import INPUT_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table in ``data_dir``."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        if (path := Path(data_dir, f"{table}.parquet")).exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -55,6 +55,12 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
 def by_key(rows: DataFrame | Iterable[dict], *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = rows_of(rows) if isinstance(rows, DataFrame) else list(rows)

@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from ringwatch.execution import materialize_columnar, small_table
 from tests.llm.corpus import ODD_TEXTS, edited, junk, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 NOTICE = "This notice is on a few of the pages."
@@ -54,6 +54,10 @@ def test_every_stage_takes_effect_and_spares_clean_documents(outputs, texts):
     assert Counter(piece["doc_id"] for piece in packed if piece["piece"] == 0) == ids[3]
 
 
+def test_statistics_are_computed_once_however_many_rules_read_them(spark, docs):
+    assert plan_of(corpus_pipeline.keep_good_quality(spark, docs, "")).count("describe(") == 1
+
+
 def test_run_applies_all_stages(spark, docs, outputs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), outputs[-1])

@@ -70,5 +70,5 @@ def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
 
 
-def test_the_query_equals_its_statement(spark, small_dir):
+def test_the_query_equals_its_statement(spark, small_dir, built_ins_only):
     assert_same_rows(queries.line_dedup(spark, small_dir), sql_rows(sql.LINE_DEDUP, documents=small_dir))

@@ -101,7 +101,7 @@ def test_an_empty_table(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
-def test_the_query_reports_every_base_span(spark, small_dir):
+def test_the_query_reports_every_base_span(spark, small_dir, built_ins_only):
     wanted, scanned = [], by_key(queries.secret_scan(spark, small_dir), "doc_id")
     for doc in table_rows(small_dir, "documents"):
         spans = [":".join(map(str, span)) for span in base_spans(doc["text"])]

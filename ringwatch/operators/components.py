@@ -9,6 +9,7 @@ A vertex gets at most one row from each bucket of the pass before, and totals ar
 a hub nor a large component is ever gathered in one task.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +30,15 @@ def connected_components(links: DataFrame, max_rows_per_task: int = MAX_ROWS_PER
     """Label the vertices of ``links(a, b, size, label)``. A row connects ``a`` and ``b``, which may be equal.
 
     Returns ``(vertex, component_id, component_size)``: the smallest ``label`` and the sum of ``size`` over all rows of
-    the vertex's component. In every pass a bucket holds about ``max_rows_per_task`` rows, or an eighth of the graph
-    if that is less.
+    the vertex's component. A bucket holds about ``max_rows_per_task`` rows at most, and however small the graph is,
+    only an eighth to a quarter of it.
     """
     members = materialize(links.select("a", "b", "size", "label").mapInArrow(_cluster_batches, _MEMBER_COLUMNS))
-    n_rows = members.count()
-    bucket_rows = min(max_rows_per_task, -(-n_rows // MIN_BUCKETS))
+    n_rows = n_at_first = members.count()
     passes = []
     while n_rows:
-        passes.append(materialize(_contract(members, -(-n_rows // bucket_rows), seed=len(passes) + 1)))
+        n_buckets = max(math.ceil(n_rows / max_rows_per_task), MIN_BUCKETS * n_rows // n_at_first)
+        passes.append(materialize(_contract(members, n_buckets, seed=len(passes) + 1)))
         members = passes[-1].where("state = 'open'")
         n_rows = members.count()
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch import schema
-from ringwatch.execution import materialize_columnar
 from ringwatch.functions.measures import fraud_count
 from ringwatch.functions.periods import transaction_day
 from ringwatch.operators.keyed import first_per_key, join_summary
@@ -38,14 +37,6 @@ def clean_transactions(raw: DataFrame, filtered_on: Sequence[str] = ()) -> DataF
     return normalize_transactions(payments)
 
 
-def clean_wide_transactions(raw: DataFrame) -> DataFrame:
-    """:func:`clean_transactions` for hundreds of columns: only the rows of the few repeated ids are ever sorted."""
-    payments = raw.where(~has_fractional_code())
-    repeated = materialize_columnar(raw.groupBy("transactionid").count().where("count > 1").drop("count"))
-    copies = first_per_key(payments.join(repeated, "transactionid", "left_semi"), ["transactionid"])
-    return normalize_transactions(payments.join(repeated, "transactionid", "left_anti").unionByName(copies))
-
-
 def fractional_transactions(raw: DataFrame) -> DataFrame:
     """The core columns of the payments that :func:`clean_transactions` leaves out, with the reason."""
     rejected = raw.select(*schema.CORE_TRANSACTION).where(has_fractional_code())

@@ -53,6 +53,12 @@ def packing_report(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def url_report(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether each page is allowed or blocked: by the rules, or else by a model of ``labelled(url, label)``."""
+    judged = url_filter.filter_urls(pages, url_filter.train_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, repeats counted."""
     size, quality = word_count(text_or_empty()).alias("size"), mixing.plainness(text_or_empty()).alias("quality")
@@ -117,14 +123,6 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked. The model learns from URLs labelled by the words in their hosts."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    model = url_filter.train_url_model(url_filter.label_by_host_words(pages))
-    judged = url_filter.filter_urls(pages, model, URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
-
-
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, at 85% Jaccard similarity of 4-word shingles."""
     return near_duplicate_classes(_documents(spark, data_dir), shingle_words=4, similarity=0.85)

@@ -1,6 +1,5 @@
 """URL filtering: explicit rules first, then logistic regression on hashed character n-grams of host and path."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +17,6 @@ from ringwatch.operators.keyed import union_all
 GRAM_LENGTHS = (3, 4, 5)
 MAX_EXAMPLES_PER_CLASS = 5_000
 DEFAULT_SETTINGS = FtrlSettings(alpha=0.2, l1=0.05, l2=0.5, n_passes=10, min_examples=1)
-# Words that mark gambling, pill, adult, spam and tracking sites when they stand alone in a host name.
-ABUSE_WORDS = "ads adult bet bets betting casino gambling pills poker porn spam tracker viagra xxx".split()
 _URL_PATTERN = "://([^/?#]*)([^?#]*)"
 
 
@@ -53,13 +50,6 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": ascii_lower(host), "path": path})
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """A first table of ``(url, label)`` for a crawl that nobody has labelled: 1 if the host has one of ``words``."""
-    pattern = f"(?<![a-z])({'|'.join(map(re.escape, words))})(?![a-z])"
-    parsed = with_host_and_path(pages.select("url"))
-    return parsed.select("url", F.col("host").rlike(pattern).cast("int").alias("label"))
-
-
 def train_url_model(
     labelled: DataFrame, max_per_class: int = MAX_EXAMPLES_PER_CLASS, settings: FtrlSettings = DEFAULT_SETTINGS
 ) -> SparseLogistic:

@@ -6,9 +6,9 @@ import pytest
 
 from ringwatch.execution import small_table
 from ringwatch.llm import queries, sql
-from ringwatch.llm.url_filter import UrlRule, filter_urls, label_by_host_words, train_url_model
+from ringwatch.llm.url_filter import UrlRule, filter_urls, train_url_model
 from tests.llm.corpus import sql_rows, with_clashes, word
-from tests.support import assert_same_rows, by_key, pick, rows_of
+from tests.support import assert_same_rows
 
 CASES = [
     (None, "", "", None, "allow"),
@@ -47,21 +47,7 @@ def test_rules_come_first_and_the_model_judges_unseen_addresses(spark):
     assert judged.first()["_grams"] == "extra"
 
 
-def test_only_whole_words_of_the_host_give_a_label(spark):
-    urls = {"http://ADS.example.com/": 1, "http://roads.example.com/ads": 0, "http://free-bets7.example": 1, None: 0}
-    assert dict(label_by_host_words(pages(spark, urls)).collect()) == urls
-
-
 def test_an_empty_table_and_a_bad_rule(spark):
-    nothing = pages(spark, [])
-    assert filter_urls(nothing, train_url_model(label_by_host_words(nothing))).collect() == []
+    assert queries.url_report(pages(spark, []), small_table(spark, [], "url string, label int")).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         UrlRule("maybe", "net")
-
-
-def test_the_query_follows_the_rules_and_blocks_abusive_hosts(spark, small_dir):
-    judged = rows_of(queries.url_verdicts(spark, small_dir))
-    assert_same_rows(pick(judged, "page_id", "host", "path", "rule"), sql_rows(sql.URL_RULE_MATCHES, pages=small_dir))
-    undecided = [row for row in by_key(judged, "page_id").values() if row["rule"] is None]
-    assert {row["verdict"] for row in undecided} == {"allow", "block"}
-    assert all("-" in row["host"] for row in undecided if row["verdict"] == "block")

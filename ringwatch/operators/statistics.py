@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from ringwatch.execution import materialize, small_table
 from ringwatch.functions.wide import constants_sql, text_array
 from ringwatch.operators.feature_table import FeatureTable
-from ringwatch.operators.keyed import union_all
 
 # The first histogram has this many buckets per unit of log(1 + |value|): 1.4 million from 0 to a billion.
 _LOG_BUCKETS = 2**16
 _LINEAR_BUCKETS = 2**20
 _SKETCH_ACCURACY = 2_000
-# Spark falls back to sorting when a task holds more than 128 sketches.
-_SKETCHES_PER_SCAN = 120
+# Spark falls back to sorting when a task holds sketches for more than 128 groups.
+_SKETCH_GROUPS = 120
 
 
 @dataclass(frozen=True)
@@ -84,17 +83,27 @@ class Profile:
 def approximate_medians(table: FeatureTable) -> DataFrame:
     """Per feature with any value: ``n_filled`` and an ``approx_median`` within 0.05% of the middle rank.
 
-    Only fixed-size sketches are shuffled, however many distinct values the features have.
+    The table is read once, and only fixed-size sketches are shuffled, however many distinct values the features have.
+    Features are dealt to a fixed number of groups, each of which keeps one sketch per feature.
     """
-    scans = [
-        table.rows.selectExpr(f"posexplode(slice(numbers, {start + 1}, {_SKETCHES_PER_SCAN})) as (place, value)")
-        .where("value is not null")
-        .groupBy(F.expr(f"{start} + place as slot"))
-        .agg(F.count("*").alias("n_filled"), F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("approx_median"))
-        for start in range(0, len(table.numeric), _SKETCHES_PER_SCAN)
+    starts = range(0, len(table.numeric), _SKETCH_GROUPS)
+    dealt = F.arrays_zip(*[F.slice("numbers", start + 1, _SKETCH_GROUPS).alias(f"from_{start}") for start in starts])
+    summaries = [
+        F.struct(
+            (F.col("place") + start).alias("slot"),
+            F.count(f"values.from_{start}").alias("n_filled"),
+            F.percentile_approx(f"values.from_{start}", 0.5, _SKETCH_ACCURACY).alias("approx_median"),
+        )
+        for start in starts
     ]
-    feature = text_array(table.numeric)[F.col("slot")].alias("feature")
-    return union_all(*scans).select(feature, "n_filled", "approx_median")
+    return (
+        table.rows.select(F.posexplode_outer(dealt).alias("place", "values"))
+        .groupBy("place")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .where("n_filled > 0")
+        .select(text_array(table.numeric)[F.col("slot")].alias("feature"), "n_filled", "approx_median")
+    )
 
 
 def filled_counts(table: FeatureTable) -> dict[str, int]:

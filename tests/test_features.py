@@ -76,6 +76,14 @@ def test_approximate_medians_are_close_in_rank(spark):
         assert max(n_below, n_above) <= 0.501 * len(values) + 1
 
 
+def test_approximate_medians_of_many_features_take_one_scan(spark):
+    names = tuple(f"f{slot}" for slot in range(250))
+    rows = spark.range(3).selectExpr("transform(sequence(0, 249), slot -> double(10 * slot + id)) as numbers")
+    medians = statistics.approximate_medians(FeatureTable(rows, names))
+    assert medians._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert set(medians.collect()) == {(name, 3, 10 * slot + 1) for slot, name in enumerate(names)}
+
+
 def test_every_features_approximate_median_is_close_in_rank(results, tiny_dir):
     train = {row["transactionid"] for row in expected("split_train_test", tiny_dir) if row["split"] == "train"}
     columns = defaultdict(list)

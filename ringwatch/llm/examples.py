@@ -1,8 +1,9 @@
-"""Choosing the labelled rows that classifiers learn from."""
+"""Choosing the bounded samples that models are fitted on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringwatch.execution import materialize
 from ringwatch.functions.randomness import SEED, lot
 from ringwatch.llm.batches import TextFunction, with_text_result
 from ringwatch.operators.keyed import first_per_key
@@ -13,6 +14,22 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def lowest_lots(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``lot``, and any that tie with the last. ``rows`` should be stored.
+
+    An ordered limit would send ``size`` rows from every partition to one task. Here the lots are counted by their 65
+    binary magnitudes, the last one is sought among about ``size`` of them, and the rows stay where they are.
+    """
+    magnitude = F.floor(F.log2(F.col("lot") + float(2**63) + 1))
+    n_missing = size
+    for reached, count in sorted(rows.groupBy(magnitude).count().collect()):
+        if count >= n_missing:
+            closing = rows.where(magnitude == reached).select("lot").orderBy("lot").take(n_missing)
+            return rows.where(F.col("lot") <= max((row.lot for row in closing), default=None))
+        n_missing -= count
+    return rows
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, describe: TextFunction, feature_type: str, max_examples: int
 ) -> DataFrame:
@@ -24,7 +41,7 @@ def labelled_sample(
     """
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = present.withColumn("lot", lot(SEED, "doc_id")).orderBy("lot", "doc_id").limit(max_examples)
+    drawn = lowest_lots(materialize(present.withColumn("lot", lot(SEED, "doc_id"))), max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     described = with_text_result(examples, "features", describe, feature_type).withColumn("version", F.xxhash64("text"))
     return first_per_key(described, ["lot"], ["version"]).select("lot", "label", "features")

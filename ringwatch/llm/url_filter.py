@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringwatch.execution import Scratch
 from ringwatch.functions.randomness import SEED, lot
 from ringwatch.functions.wide import computed_once
+from ringwatch.llm.examples import lowest_lots
 from ringwatch.llm.expressions import ascii_lower, let, spare_name
 from ringwatch.llm.logistic import FtrlSettings, SparseLogistic, train_logistic
 from ringwatch.operators.keyed import union_all
@@ -58,9 +60,10 @@ def train_url_model(
     Rows without a host, or with a label other than 0 and 1, are ignored.
     """
     parsed = with_host_and_path(labelled).where("host != ''").select("host", "path", "label").distinct()
-    drawn = parsed.withColumn("lot", lot(SEED, "host", "path", "label"))
-    sample = union_all(*(drawn.where(F.col("label") == label).orderBy("lot").limit(max_per_class) for label in (0, 1)))
-    return train_logistic(sample.select("lot", F.col("label").cast("int"), _features().alias("features")), settings)
+    with Scratch(labelled.sparkSession) as scratch:
+        drawn = scratch.table(parsed.withColumn("lot", lot(SEED, "host", "path", "label")))
+        sample = union_all(*(lowest_lots(drawn.where(F.col("label") == label), max_per_class) for label in (0, 1)))
+        return train_logistic(sample.select("lot", F.col("label").cast("int"), _features().alias("features")), settings)
 
 
 def filter_urls(

@@ -18,6 +18,7 @@ from ringwatch.execution import Scratch, materialize_columnar
 from ringwatch.functions.randomness import SEED, lot
 from ringwatch.functions.vectors import from_lists, whole
 from ringwatch.llm.batches import offsets_of
+from ringwatch.llm.examples import lowest_lots
 from ringwatch.llm.projection_forest import NO_CROWD, ProjectionForest, fit_forest
 from ringwatch.operators.components import component_ids, local_roots
 from ringwatch.operators.keyed import first_per_key, join_summary, union_all
@@ -57,7 +58,8 @@ def embedding_near_duplicates(
                 F.min("vec_id").alias("id"), F.count("*").alias("n_copies"), F.first("embedding").alias("embedding")
             )
         )
-        sample = whole(distinct.orderBy(lot(seed, "id")).limit(sample_size).select("embedding").toArrow()["embedding"])
+        drawn = lowest_lots(distinct.withColumn("lot", lot(seed, "id")), sample_size)
+        sample = whole(drawn.select("embedding").toArrow()["embedding"])
         samples = [_unit_rows(sample.take(rows)) for rows in _rows_by_length(sample)]
         forest = fit_forest(samples, distinct.count(), cosine, recall, leaf_size, seed)
 

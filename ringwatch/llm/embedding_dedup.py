@@ -1,5 +1,8 @@
 """Near-duplicate detection on embeddings: compare within the leaves of a random-projection forest, verify and unite.
 
+A vector sits in many leaves, so it first travels as a code of one byte per component. It follows in full only to the
+leaves where its code may link, and is verified there.
+
 Links are counted inside tasks, and only a spanning forest of them leaves a task. Equal vectors are collapsed first.
 A large crowd of near copies links without being compared, and a leaf that is too large is compared exactly, in tiles.
 """
@@ -17,7 +20,7 @@ from pyspark.sql.types import StructType
 from ringwatch.execution import Scratch, materialize_columnar
 from ringwatch.functions.randomness import SEED, lot
 from ringwatch.functions.vectors import from_lists, whole
-from ringwatch.llm.batches import offsets_of
+from ringwatch.llm.batches import cut_into_binary, joined_bytes, offsets_of
 from ringwatch.llm.examples import lowest_lots
 from ringwatch.llm.projection_forest import NO_CROWD, ProjectionForest, fit_forest
 from ringwatch.operators.components import component_ids, local_roots
@@ -28,6 +31,7 @@ RECALL = 0.999
 LEAF_SIZE = 256
 BLOCK_SIZE = 1_024
 SAMPLE_SIZE = 2_000
+_MAX_CODE = 127
 
 
 def embedding_near_duplicates(
@@ -64,7 +68,8 @@ def embedding_near_duplicates(
         forest = fit_forest(samples, distinct.count(), cosine, recall, leaf_size, seed)
 
         placed = scratch.table(_place(distinct.drop("fingerprint"), forest))
-        compared = _compare(_tiles(placed, block_size, scratch), cosine)
+        shortlist = scratch.table(_shortlist(_tiles(placed, block_size, scratch), placed, cosine))
+        compared = _compare(shortlist, placed, cosine)
         links = scratch.table(compared.unionByName(_crowd_links(placed)))
 
         facts = union_all(
@@ -84,6 +89,27 @@ def embedding_near_duplicates(
         return materialize_columnar(judged.withColumn("kept", F.expr("vec_id = component_id")))
 
 
+def byte_codes(vectors: np.ndarray) -> pa.Array:
+    """The direction of each row, rounded to one signed byte per component."""
+    codes = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * _MAX_CODE).astype(np.int8)
+    return cut_into_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+
+
+def cosine_ceilings(codes: pa.Array, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For the rows ``ones`` against the rows ``others``, a value that the cosine of the coded vectors cannot exceed.
+
+    Rounding moved each component by at most a half. That bounds the angle between a code and its vector, and a cosine
+    changes by no more than its angle does.
+    """
+    matrix = joined_bytes(codes).view(np.int8).reshape(len(codes), -1).astype(np.float64)
+    norms = np.linalg.norm(matrix, axis=1)
+    units, slack = matrix / norms[:, None], np.arcsin(np.minimum(np.sqrt(matrix.shape[1]) / 2 / norms, 1))
+    ceilings = units[ones] @ units[others].T
+    ceilings += slack[ones, None]
+    ceilings += slack[others]
+    return ceilings
+
+
 def _with_fingerprint(embeddings: DataFrame) -> DataFrame:
     """One row per id. Vectors that have a direction get a 128-bit ``fingerprint``."""
     named = embeddings.select(F.col("vec_id").cast("bigint"), "embedding").where("vec_id is not null")
@@ -105,7 +131,7 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _place(vectors: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """Add each vector's ``crowd`` and all its ``leaves``."""
+    """Add each vector's ``crowd``, all its ``leaves`` and its ``code``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,14 +139,15 @@ def _place(vectors: DataFrame, forest: ProjectionForest) -> DataFrame:
                 units = _unit_rows(alike["embedding"])
                 rows, leaves = forest.leaves(units)
                 lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows)).astype(np.int32), leaves)
-                yield alike.append_column("crowd", pa.array(forest.crowds(units))).append_column("leaves", lists)
+                seated = alike.append_column("crowd", pa.array(forest.crowds(units))).append_column("leaves", lists)
+                yield seated.append_column("code", byte_codes(units))
 
-    added = StructType.fromDDL("crowd bigint, leaves array<bigint>")
+    added = StructType.fromDDL("crowd bigint, leaves array<bigint>, code binary")
     return vectors.mapInArrow(place, StructType([*vectors.schema, *added]))
 
 
 def _tiles(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """Each vector once for every tile that it is in.
+    """The seats: each vector's id once for every tile that it is in.
 
     A leaf is cut into blocks, those of each crowd apart from the others. A tile is a pair of blocks, ``low`` and
     ``high``, which may be the same; there is none for two blocks of one crowd. An ordinary leaf is a single tile.
@@ -129,7 +156,7 @@ def _tiles(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
     n_blocks = F.map_from_entries(F.collect_list(F.struct("crowd", F.ceil(F.col("count") / block_size))))
     leaves = seats.groupBy("leaf", "crowd").count().groupBy("leaf")
     layouts = scratch.table(leaves.agg(n_blocks.alias("n_blocks"), F.sum("count").alias("n")))
-    pairings = (
+    return (
         join_summary(seats, layouts, ["leaf"], "n")
         .withColumn("block", F.expr("shiftleft(crowd, 32) + pmod(xxhash64(id), n_blocks[crowd])"))
         .select("id", "leaf", "crowd", "block", F.explode("n_blocks").alias("other_crowd", "n_others"))
@@ -138,15 +165,31 @@ def _tiles(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
         .withColumn("other", F.expr("shiftleft(other_crowd, 32) + other"))
         .selectExpr("id", "leaf", "block", "least(block, other) as low", "greatest(block, other) as high")
     )
-    return pairings.join(placed.drop("crowd").hint("merge"), "id")
 
 
-def _compare(tiles: DataFrame, cosine: float) -> DataFrame:
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of the tile's ``low`` block, and those of its ``high`` one."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")]
+
+
+def _shortlist(seats: DataFrame, placed: DataFrame, cosine: float) -> DataFrame:
+    """The ``seats`` whose code may link within its tile. No seat with a true link is lost."""
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        low, high = _sides(tile)
+        close = (cosine_ceilings(whole(tile["code"]), low, high) >= cosine) & (low[:, None] != high)
+        return tile.drop_columns("code").take(np.union1d(low[close.any(axis=1)], high[close.any(axis=0)]))
+
+    tiles = seats.join(placed.select("id", "code").hint("merge"), "id")
+    return tiles.groupBy("leaf", "low", "high").applyInArrow(shortlist, seats.schema)
+
+
+def _compare(seats: DataFrame, placed: DataFrame, cosine: float) -> DataFrame:
     """``(a, b, n_links)``: per tile and linked vector ``a``, its links there and a vector ``b`` that they lead to."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        units, blocks, copies = _unit_rows(tile["embedding"]), tile["block"].to_numpy(), tile["n_copies"].to_numpy()
-        low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+        units, copies = _unit_rows(tile["embedding"]), tile["n_copies"].to_numpy()
+        low, high = _sides(tile)
         close = units[low] @ units[high].T >= cosine
         ones, others = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
         pairs = _first_meetings(np.array([low[ones], high[others]]), whole(tile["leaves"]), tile["leaf"][0].as_py())
@@ -155,6 +198,7 @@ def _compare(tiles: DataFrame, cosine: float) -> DataFrame:
         ids, linked = tile["id"].to_numpy(), np.flatnonzero(n_links)
         return pa.table({"a": ids[linked], "b": ids[local_roots(len(tile), pairs)[linked]], "n_links": n_links[linked]})
 
+    tiles = seats.join(placed.drop("crowd", "code").hint("merge"), "id")
     return tiles.groupBy("leaf", "low", "high").applyInArrow(compare, "a bigint, b bigint, n_links bigint")
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from ringwatch.execution import small_table
 from ringwatch.llm import queries
-from ringwatch.llm.embedding_dedup import embedding_near_duplicates
+from ringwatch.llm.embedding_dedup import byte_codes, cosine_ceilings, embedding_near_duplicates
 from ringwatch.llm.projection_forest import NO_CROWD, fit_forest
 from tests import brute_force
 from tests.llm.corpus import table_rows, with_clashes
@@ -86,3 +86,15 @@ def test_an_empty_table_and_bad_settings(spark):
 def test_the_query_equals_all_pairs(spark, small_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in table_rows(small_dir, "embeddings")}
     assert_same_rows(queries.embedding_dedup(spark, small_dir), all_pairs(vectors))
+
+
+@pytest.mark.parametrize("length", [1, 2, 64, 70_000])
+def test_codes_never_understate_a_cosine(length):
+    draws = np.random.default_rng(length)
+    # One large component and many that all round to zero give the worst code there is.
+    spiked = np.full((2, length), 0.499)
+    spiked[0, 0] = spiked[1, -1] = 127
+    vectors = np.vstack([draws.normal(size=(30, length)), draws.standard_cauchy((30, length)), spiked, np.ones(length)])
+    units, rows = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(len(vectors))
+    excess = cosine_ceilings(byte_codes(units), rows, rows) - units @ units.T
+    assert excess.min() > 0 and excess[:30, :30].max() < 0.06

@@ -40,8 +40,7 @@ def with_text_result(docs: DataFrame, name: str, compute: TextFunction, result_t
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive rows of ``texts`` and their values, with null as empty. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    starts = run_starts((np.cumsum(sizes) - sizes) // SLICE_BYTES).tolist()
-    for rows in map(slice, starts, [*starts[1:], len(texts)]):
+    for rows in runs((np.cumsum(sizes) - sizes) // SLICE_BYTES):
         yield rows, texts[rows].fill_null("")
 
 
@@ -52,6 +51,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def runs(values: np.ndarray) -> list[slice]:
+    """The stretches of equal values."""
+    starts = run_starts(values).tolist()
+    return list(map(slice, starts, [*starts[1:], len(values)]))
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of a row of segments starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -12,8 +12,11 @@ from ringwatch.llm import mixing, url_filter
 from ringwatch.llm.embedding_dedup import embedding_near_duplicates
 from ringwatch.llm.examples import held_out
 from ringwatch.llm.expressions import text_or_empty, word_count
+from ringwatch.llm.filter_audit import audit_filters, text_failures
 from ringwatch.llm.jaccard_join import near_duplicate_classes
+from ringwatch.llm.lexical_search import rank_documents
 from ringwatch.llm.line_dedup import deduplicate_lines
+from ringwatch.llm.nearest_neighbours import nearest_neighbours
 from ringwatch.llm.packing import pack_pieces
 from ringwatch.llm.quality_classifier import score_quality, train_quality_model
 from ringwatch.llm.quality_rules import judge_quality
@@ -35,6 +38,9 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+AUDITED_FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "markup", "E": "copy"}
+# Every so-manyth vector serves as a query of the neighbour search.
+QUERY_SPACING = 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,6 +134,27 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, data_dir), shingle_words=4, similarity=0.85)
 
 
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item's ten best documents by BM25: the places where it may have leaked into the corpus."""
+    return rank_documents(read_corpus_table(spark, data_dir, "benchmark"), _documents(spark, data_dir))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of their 120 orders, good and toxic documents apart."""
+    marks = [F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic")]
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    judged = text_failures(_documents(spark, data_dir), "source").join(labels.hint("merge"), "doc_id", "left")
+    filters = {letter: F.col("fails")[name] for letter, name in AUDITED_FILTERS.items()}
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(judged, filters, F.col("source"), losses)
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the greatest inner product that are found."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -60,3 +60,64 @@ SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix))
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY ALL
 """
+
+RANKED_DOCUMENTS = r"""
+WITH terms AS MATERIALIZED (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
+),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+norms AS (SELECT doc_id, 100 - 75 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+),
+scores AS (
+    SELECT id AS item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM terms JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+FILTER_AUDIT = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS own, split(filter_order, '')[:step - 1] AS earlier
+    FROM orders, range(1, 6) numbers(step) WHERE length(filter_order) = 5
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS MATERIALIZED (
+    SELECT part, quality, toxic, [
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')] AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+),
+walked AS (SELECT *, list_contains(failed, own) AS fails, list_has_any(failed, earlier) AS gone FROM judged, steps),
+counted AS (
+    SELECT part, filter_order, step, count(*) FILTER (NOT gone AND NOT fails) AS kept,
+        count(*) FILTER (NOT gone AND fails) AS removed, count(*) FILTER (gone AND fails) AS redundant,
+        count(*) FILTER (array_to_string(failed, '') = own) AS unique_fails,
+        count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+        count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost, own AS "filter"
+    FROM walked GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, "filter"))::BIGINT AS shapley FROM counted
+"""

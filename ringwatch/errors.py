@@ -17,6 +17,10 @@ class ConcurrentWriteError(RingwatchError):
     """Another job changed a table while this one was writing it."""
 
 
+class TimeLimitError(RingwatchError, TimeoutError):
+    """Work was cancelled because it took longer than the caller allowed."""
+
+
 class RefusedStatementError(RingwatchError):
     """The SQL guard declined to run a statement."""
 

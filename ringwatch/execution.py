@@ -4,9 +4,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cached_property
 from itertools import islice
 from typing import Any, Self
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ringwatch.errors import InvalidDataError, RingwatchError
+from ringwatch.errors import InvalidDataError, RingwatchError, TimeLimitError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,7 +56,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for wide tables whose readers need only some columns."""
-    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class Scratch:
@@ -83,19 +86,31 @@ class Scratch:
 
         Spark is told to release the shuffles behind it at once, not whenever it next collects garbage.
         """
-        settings = self._spark.conf
-        was_off = settings.get(_RELEASE_SHUFFLES) == "false"
-        settings.set(_RELEASE_SHUFFLES, True)
-        try:
-            return _stored(rows, self.new_path())
-        finally:
-            if was_off:
-                settings.set(_RELEASE_SHUFFLES, False)
+        folder = self.new_path()
+        moved(rows, self._releasing_session).write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
 
+    @cached_property
+    def _releasing_session(self) -> SparkSession:
+        return private_session(self._spark, {_RELEASE_SHUFFLES: "true"})
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the caller's settings and these on top. Other threads that use the caller's notice nothing."""
+    session = spark.newSession()
+    for setting, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(setting, value)
+    return session
+
+
+def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same DataFrame in another session of the same application."""
+    view = f"ringwatch_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -143,13 +158,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 @contextmanager
-def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
-    """Cancel the Spark jobs that this thread starts within the block once ``seconds`` have passed."""
-    context, tag, done = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """After ``seconds``, cancel the jobs that this thread starts within the block and raise :class:`TimeLimitError`."""
+    context, tag, done, expired = spark.sparkContext, uuid.uuid4().hex, threading.Event(), threading.Event()
 
     def watch() -> None:
         pause = seconds
         while not done.wait(pause):
+            expired.set()
             context.cancelJobsWithTag(tag)
             pause = 1
 
@@ -157,6 +173,10 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     threading.Thread(target=watch, daemon=True).start()
     try:
         yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeLimitError(f"The work was cancelled after {seconds:g} seconds.") from error
+        raise
     finally:
         done.set()
         context.removeJobTag(tag)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ringwatch.errors import RefusedStatementError
+from ringwatch.errors import RefusedStatementError, TimeLimitError
 from ringwatch.execution import concurrently, in_batches, materialize, small_table, time_limit
 from ringwatch.operators.keyed import union_all
 from ringwatch.operators.ordering import number_rows
@@ -19,17 +19,17 @@ from ringwatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STATEMENTS_PER_BATCH = 200
-MAX_SECONDS = 3_600
 _CELL_COLUMNS = "id bigint, row_no bigint, column_no int, number_value double, text_value string"
 _OUTCOME_COLUMNS = "id bigint, n_rows bigint, refusal string, detail string"
 
 
 def run_saved_queries(
-    warehouse: Warehouse, guard: SqlGuard, saved_queries: DataFrame, max_seconds: float = MAX_SECONDS
+    warehouse: Warehouse, guard: SqlGuard, saved_queries: DataFrame, max_seconds: float | None = None
 ) -> None:
-    """Replace the table of result cells and the table of refusals. A statement fails after ``max_seconds``.
+    """Replace the table of result cells and the table of refusals.
 
-    A refused statement or an empty result has one row of cells, with row and column number 0.
+    A refused statement or an empty result has one row of cells, with row and column number 0. Statements run to their
+    end unless ``max_seconds`` is given; one that takes longer is then refused with the reason 'timeout'.
     """
     cells, outcomes = _run_all(guard, saved_queries.select("query_id", "sql_text"), max_seconds)
     statuses = outcomes.selectExpr("id", "if(refusal is null, 'ok', 'refused') as status", "n_rows")
@@ -41,7 +41,7 @@ def run_saved_queries(
 
 
 def answer_questions(
-    warehouse: Warehouse, guard: SqlGuard, translated: DataFrame, max_seconds: float = MAX_SECONDS
+    warehouse: Warehouse, guard: SqlGuard, translated: DataFrame, max_seconds: float | None = None
 ) -> None:
     """Run the result of :func:`translation.translate` for questions that have a ``question_id``.
 
@@ -63,7 +63,7 @@ def answer_questions(
         draft.finish("questions")
 
 
-def _run_all(guard: SqlGuard, statements: DataFrame, max_seconds: float) -> tuple[DataFrame, DataFrame]:
+def _run_all(guard: SqlGuard, statements: DataFrame, max_seconds: float | None) -> tuple[DataFrame, DataFrame]:
     """The cells and the outcomes of any number of pairs of id and text, which are run batch by batch."""
     spark = statements.sparkSession
     cells, outcomes = [small_table(spark, [], _CELL_COLUMNS)], [small_table(spark, [], _OUTCOME_COLUMNS)]
@@ -74,7 +74,9 @@ def _run_all(guard: SqlGuard, statements: DataFrame, max_seconds: float) -> tupl
     return union_all(*cells), union_all(*outcomes)
 
 
-def _attempt(guard: SqlGuard, number: int, text: str | None, max_seconds: float) -> tuple[DataFrame | None, tuple]:
+def _attempt(
+    guard: SqlGuard, number: int, text: str | None, max_seconds: float | None
+) -> tuple[DataFrame | None, tuple]:
     """Run one statement to its end. Whatever goes wrong with untrusted text stays that statement's own failure."""
     try:
         result = guard.query(text)
@@ -84,7 +86,7 @@ def _attempt(guard: SqlGuard, number: int, text: str | None, max_seconds: float)
     except RefusedStatementError as error:
         refusal = error
     except Exception as error:
-        refusal = RefusedStatementError("failed", first_line(error))
+        refusal = RefusedStatementError("timeout" if isinstance(error, TimeLimitError) else "failed", first_line(error))
     log.info("Statement %d is refused: %s", number, refusal)
     return None, (number, None, refusal.reason, refusal.detail)
 

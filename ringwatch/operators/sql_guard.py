@@ -2,20 +2,21 @@
 
 A statement must pass three independent checks before any of it runs: the lexical verdict, an inspection of the
 plan that Spark's own parser makes of it, and an inspection of what that plan resolves to. Parsing and resolving
-happen in a private session, so the caller's views, functions and settings are out of reach.
+happen in a private session, so the caller's views, functions and settings are out of reach. A statement that
+is harmless must then pass :mod:`admission` too, which looks at what it would cost.
 """
 
 import re
-import uuid
 from collections.abc import Iterator, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ringwatch.errors import RefusedStatementError
-from ringwatch.execution import small_table
+from ringwatch.execution import moved, small_table
 from ringwatch.functions import sql_text
+from ringwatch.operators.admission import DEFAULT_LIMITS, CostLimits, admit, items
 from ringwatch.operators.sql_audit import SqlReader, first_line, with_verdict
 
 ROW_LIMIT = 100
@@ -43,16 +44,19 @@ _SET_OPERATIONS = frozenset("Except Intersect Union".split())
 
 
 class SqlGuard:
-    """Answers read-only queries over ``tables`` and refuses everything else."""
+    """Answers read-only queries over ``tables`` and refuses everything else. Without ``limits``, cost is no reason."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], row_limit: int = ROW_LIMIT):
+    def __init__(
+        self, tables: Mapping[str, DataFrame], row_limit: int = ROW_LIMIT, limits: CostLimits | None = DEFAULT_LIMITS
+    ):
         self._caller = next(iter(tables.values())).sparkSession
         self._row_limit = row_limit
+        self._limits = limits
         self._tables = frozenset(name.lower() for name in tables)
         self._reader = SqlReader(self._caller)
         self._session = self._reader.session
         for name, rows in tables.items():
-            _move(rows, self._session).createTempView(name)
+            moved(rows, self._session).createTempView(name)
         built_in = self._session.sql("show system functions").collect()
         self._functions = {row.function for row in built_in} - _HOST_FUNCTIONS
 
@@ -73,7 +77,16 @@ class SqlGuard:
             raise RefusedStatementError("invalid", first_line(error)) from error
         analyzed = result._jdf.queryExecution().analyzed()
         self._check_analyzed(analyzed)
-        return _move(result if _aggregates(analyzed) else result.limit(self._row_limit), self._caller)
+        if self._limits is not None:
+            self._check_cost(result)
+        return moved(result if _aggregates(analyzed) else result.limit(self._row_limit), self._caller)
+
+    def _check_cost(self, result: DataFrame) -> None:
+        """Judge the statement as it was written. The row limit would hide a product, but not make it meaningful."""
+        try:
+            admit(result, self._limits)
+        except (PySparkException, Py4JJavaError) as error:
+            raise RefusedStatementError("invalid", first_line(error)) from error
 
     def _check_parsed(self, plan) -> None:
         pending = [(plan, self._tables)]
@@ -86,11 +99,11 @@ class SqlGuard:
         if kind not in _QUERY_NODES:
             raise RefusedStatementError("not_a_query", kind)
         if kind == "UnresolvedRelation":
-            *qualifiers, table = _items(node.multipartIdentifier())
+            *qualifiers, table = items(node.multipartIdentifier())
             if qualifiers or table.lower() not in visible:
                 raise RefusedStatementError("other_table", node.tableName())
         if kind == "UnresolvedWith":
-            for definition in _items(node.cteRelations()):
+            for definition in items(node.cteRelations()):
                 extended = visible | {definition._1().lower()}
                 yield definition._2(), extended if node.allowRecursion() else visible
                 visible = extended
@@ -105,7 +118,7 @@ class SqlGuard:
                 raise RefusedStatementError("function", expression.nameParts().mkString("."))
             if name in _SUBQUERIES:
                 yield expression.plan(), visible
-        for child in _items(node.children()):
+        for child in items(node.children()):
             yield child, visible
 
     def _check_analyzed(self, plan) -> None:
@@ -113,7 +126,7 @@ class SqlGuard:
         pending = [plan]
         while pending:
             node = pending.pop()
-            kind, children = node.nodeName(), list(_items(node.children()))
+            kind, children = node.nodeName(), list(items(node.children()))
             if kind == "View" and self._is_own(node):
                 continue
             if kind == "View" or not (children or kind in _LITERAL_LEAVES):
@@ -146,30 +159,16 @@ def _aggregates(plan) -> bool:
         if node.nodeName() in _OUTER_NODES:
             pending.append(node.children().last())
         elif node.nodeName() in _SET_OPERATIONS:
-            pending += _items(node.children())
+            pending += items(node.children())
         elif node.nodeName() != "Aggregate":
             return False
     return True
 
 
-def _move(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same DataFrame in another session of the same application."""
-    view = f"ringwatch_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
-
-
 def _descendants(expressions) -> Iterator[tuple[str, object]]:
     """Every node, with its name, in a sequence of expression trees."""
-    pending = list(_items(expressions))
+    pending = list(items(expressions))
     while pending:
         expression = pending.pop()
         yield expression.nodeName(), expression
-        pending.extend(_items(expression.children()))
-
-
-def _items(sequence) -> Iterator:
-    return (sequence.apply(index) for index in range(sequence.size()))
+        pending.extend(items(expression.children()))

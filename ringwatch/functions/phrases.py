@@ -21,9 +21,15 @@ GROUPS = {
     "card": "card1",
     "day": "transaction_day",
 }
-_UNITS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
+_UNITS = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
 _TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
-NUMBER_WORDS = {word: n for n, word in enumerate(_UNITS, 1)} | {word: 10 * n for n, word in enumerate(_TENS, 2)}
+_FROM_TWENTY = [f"{tens}-{unit}".rstrip("-") for tens in _TENS for unit in ("", *_UNITS)]
+NUMBER_WORDS = {word: n for n, word in enumerate([*_UNITS, *_TEENS, *_FROM_TWENTY, "one-hundred"], 1)}
+NUMBER_WORDS["a-hundred"] = 100
+_SPACED_NUMBER = rf"\b(?:({'|'.join(_TENS)})\s+({'|'.join(_UNITS)})|(one|a)\s+(hundred))\b"
+# The words after which a bare number can only be the number of rows that is asked for.
+BEFORE_ROW_COUNT = "the|me|which|top|recent|latest|newest|largest|biggest|common|list|show|give|name|find"
 
 
 @dataclass(frozen=True)
@@ -74,8 +80,9 @@ PHRASES = (
 def plain_wording(question: Column) -> Column:
     """The question in lower case, with single spaces, numbers as digits, and no punctuation at the ends of words."""
     joined = F.regexp_replace(F.lower(F.coalesce(question, F.lit(""))), "(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
-    words = F.regexp_extract_all(joined, F.lit(r"(?U)(?<!\S)\S*[^\s,.?!]"), 0)
-    digits = F.create_map(*[F.lit(str(part)) for entry in NUMBER_WORDS.items() for part in entry])
+    hyphenated = F.regexp_replace(joined, _SPACED_NUMBER, "$1$3-$2$4")
+    words = F.regexp_extract_all(hyphenated, F.lit(r"(?U)(?<!\S)\S*[^\s,.?!]"), 0)
+    digits = F.str_to_map(F.lit(",".join(f"{word}:{n}" for word, n in NUMBER_WORDS.items())))
     return F.array_join(F.transform(words, lambda word: F.coalesce(digits[word], word)), " ")
 
 

@@ -16,6 +16,11 @@ COMMENT = r"--[^\r\n]*+|/\*(?s:.*?)\*/"
 QUOTED = r"""'[^']*+'|"[^"]*+\""""
 
 _CLOSED = rf"""\A(?>[^'"/-]++|{COMMENT}|{QUOTED}|/(?!\*)|-)*+\z"""
+# Where a parser looks at a value itself: typed literals, sample sizes, type parameters, long or suffixed numbers.
+_CHECKED_VALUES = (
+    r"(?i)\b(?:date|time|timestamp|timestamp_[ln]tz|interval|escape|tablesample|buckets?|dec|decimal|numeric|char"
+    r"|character|varchar)\b|\b[rx]\s*+['/-]|[0-9]{10}|\b[0-9]++\.?[a-z]|`"
+)
 _FORBIDDEN = "(?i)" + "|".join(map(re.escape, FORBIDDEN_TEXT))
 _WRITING = rf"(?i)(?<!\w)(?:{'|'.join(WRITING_WORDS)})(?!\w)"
 
@@ -26,13 +31,18 @@ def bare_code(text: Column) -> Column:
 
 
 def shape(text: Column) -> Column:
-    """The text without comments and with stand-ins for its values. Its grammar is that of the text."""
-    typed = r"(?i)(\b(?:date|timestamp|interval|escape)\s*+'[^';]*+')"
-    emptied = F.regexp_replace(text, rf"""{typed}|{COMMENT}|(?=(['"]))(?:(?:'[^']*+')++|(?:"[^"]*+")++)""", " $1$2$2 ")
-    number_outside_dates = r"\b[0-9]++\b(?!(?:[-:. ][0-9]++){0,6}')"
-    numbered = F.regexp_replace(F.regexp_replace(emptied, number_outside_dates, "1"), r"\s++", " ")
+    """The text with stand-ins for its values, or as it is if they can matter to a parser. Both parse alike."""
+    emptied = F.regexp_replace(text, rf"""{COMMENT}|(?=(['"]))(?:(?:'[^']*+')++|(?:"[^"]*+")++)""", " $1$1 ")
+    numbered = F.regexp_replace(F.regexp_replace(emptied, r"\b[0-9]++\b", "1"), r"\s++", " ")
     shortened = F.regexp_replace(numbered, r"\( ?(1|'')(?: ?, ?\1)++ ?\)", "($1, $1)")
-    return F.trim(F.regexp_replace(shortened, r"""(['"])\1""", "$1x$1"))
+    general = F.trim(F.regexp_replace(shortened, r"""(['"])\1""", "$1x$1"))
+    return F.when(emptied.rlike(_CHECKED_VALUES), text).otherwise(general)
+
+
+def split_statements(text: str) -> list[str]:
+    """The statements in a text, without their comments."""
+    plain = re.sub(f"({QUOTED})|{COMMENT}", lambda match: match.group(1) or " ", text)
+    return [statement for statement in re.findall(f"(?:{QUOTED}|[^;])++", plain) if statement.strip()]
 
 
 def is_closed(text: Column) -> Column:

@@ -15,6 +15,15 @@ from ringwatch.functions import sql_text
 from ringwatch.operators.keyed import first_per_key, join_summary, union_all
 
 SHAPES_PER_BATCH = 5_000
+# The statements that may follow a WITH clause, by the node that Spark parses them into.
+_WRITING_NODES = {
+    "DeleteFromTable": "DELETE",
+    "InsertIntoDir": "INSERT",
+    "InsertIntoStatement": "INSERT",
+    "MergeIntoTable": "MERGE",
+    "OverwriteByExpression": "INSERT",
+    "UpdateTable": "UPDATE",
+}
 # The settings under which Spark reads standard SQL and nothing but the text itself.
 _SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -87,20 +96,23 @@ def judge_by_shape(statements: DataFrame, judge: Callable[[str], tuple], columns
 def audit_grammar(requests: DataFrame) -> DataFrame:
     """The verdict on each request by Spark's grammar, with its ``statement_type`` and ``n_statements``.
 
-    The type is the first keyword of the first statement that is no query, if there is one. A text that parses as one
-    query must still pass the lexical rules.
+    The type is that of the first statement that is no query, if there is one: its first keyword, or what the parser
+    finds behind a WITH clause. A text that parses as one query must still pass the lexical rules.
     """
     reader = SqlReader(requests.sparkSession)
 
+    def kind_of(statement: str) -> str:
+        plan = reader.parse(statement.replace("\\", "\\\\"))
+        keyword = re.search(r"\w+", statement).group().upper()
+        if keyword != "WITH":
+            return keyword
+        return _WRITING_NODES.get((plan.child() if plan.nodeName() == "UnresolvedWith" else plan).nodeName(), "SELECT")
+
     def parse(shape: str) -> tuple[str | None, int | None, str | None]:
-        statements = [statement for statement in shape.split(";") if statement.strip()]
         try:
-            for statement in statements:
-                reader.parse(statement.replace("\\", "\\\\"))
+            kinds = list(map(kind_of, sql_text.split_statements(shape)))
         except RefusedStatementError as refusal:
             return None, None, refusal.detail
-        keywords = (re.search(r"\w+", statement).group().upper() for statement in statements)
-        kinds = ["SELECT" if keyword == "WITH" else keyword for keyword in keywords]
         return min(kinds, key=lambda kind: kind == "SELECT", default=None), len(kinds), None
 
     shape = sql_text.shape(F.col("sql_text")).alias("shape")

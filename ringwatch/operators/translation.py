@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ringwatch.errors import RefusedStatementError
 from ringwatch.execution import collect_bounded, materialize
 from ringwatch.functions import sql_text
-from ringwatch.functions.phrases import FILLER_WORDS, PHRASES, UNKNOWN, phrases_of, plain_wording
+from ringwatch.functions.phrases import BEFORE_ROW_COUNT, FILLER_WORDS, PHRASES, UNKNOWN, phrases_of, plain_wording
 from ringwatch.functions.wide import computed_once, text_array
 from ringwatch.operators.keyed import join_summary, union_all
 from ringwatch.operators.sql_audit import judge_by_shape
@@ -33,6 +33,8 @@ _KIND = """case concat(size(measure), size(breakdown), size(ranked), size(top),
     when '001101' then 'ranking'
     else if(size(measure || breakdown || ranked) = 0 and size(`order` || list) > 0 and size(number) <= 1
             and size(top) <= size(`order`) and size(`order`) <= 1, 'listing', null) end"""
+# A bare number anywhere else, as in "frauds from 2019", is a condition that is not understood.
+_NUMBER_IS_COUNT = f"forall(number, n -> wording rlike concat('(^|(^| )({BEFORE_ROW_COUNT}) )', n, '( |$)'))"
 _SOURCE = """concat(
     ' FROM transactions',
     if(exists(conditions, each -> startswith(each, 'device')), ' JOIN identity USING (transactionid)', ''),
@@ -103,10 +105,11 @@ def _with_draft(questions: DataFrame) -> DataFrame:
     """Add the words that are ``ignored``, and the ``sql_text`` of the others if they make a question."""
     by_role = {role: F.expr(f"filter(phrases, phrase -> phrase.role = '{role}').sql") for role in _ROLES}
     return (
-        questions.withColumn("phrases", computed_once(phrases_of(plain_wording(F.col("question")))))
+        questions.withColumn("wording", computed_once(plain_wording(F.col("question"))))
+        .withColumn("phrases", computed_once(phrases_of(F.col("wording"))))
         .withColumns(by_role)
         .withColumn("conditions", F.expr("condition || transform(breakdown || ranked, name -> name || ' IS NOT NULL')"))
-        .withColumns({"kind": F.expr(_KIND), "source": F.expr(_SOURCE)})
+        .withColumns({"kind": F.when(F.expr(_NUMBER_IS_COUNT), F.expr(_KIND)), "source": F.expr(_SOURCE)})
         .withColumn("sql_text", computed_once(F.expr(_STATEMENT)))
         .select(*questions.columns, F.col(UNKNOWN).alias("ignored"), "sql_text")
     )

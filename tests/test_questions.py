@@ -22,6 +22,10 @@ UNANSWERABLE = [
     "Top 5 merchants among frauds",
     "Volume and fraud rate per product",
     "Top cards",
+    "Show the frauds from 2019",
+    "Show payments of 500",
+    "Top cards of 2019",
+    "List two hundred payments",
     "x" * 100_000,
 ]
 
@@ -65,6 +69,18 @@ def test_the_standard_questions_in_new_wordings(spark, results, tiny_dir, small_
     assert {(translated[text]["status"], translated[text]["sql_text"]) for text in UNANSWERABLE} == {("declined", None)}
 
 
+def test_numbers_in_words_reach_one_hundred(spark, guard):
+    numbers = {"sixteen": 16, "twenty-five": 25, "Sixty Seven": 67, "ninety": 90, "one hundred": 100, "a hundred": 100}
+    asked = questions(spark, [f"Show the {words} latest payments over {words} dollars" for words in numbers])
+    for row, number in zip(sorted(translation.translate(asked, guard).collect()), numbers.values(), strict=True):
+        assert f"transactionamt > {number} " in row.sql_text and row.sql_text.endswith(f"LIMIT {number}")
+
+
+def test_all_checked_questions_and_no_others_are_understood(spark, guard, tiny_dir):
+    translated = translation.translate(read_table(spark, tiny_dir, "checked_questions"), guard)
+    assert translated.where("(status = 'ok') != (checked_sql != '')").select("question").take(5) == []
+
+
 def test_checked_questions_get_their_checked_results(spark, guard, tiny_dir):
     connection = core_tables(tiny_dir)
     for row in rows_of(translation.translate(read_table(spark, tiny_dir, "checked_questions").limit(300), guard)):

@@ -1,6 +1,7 @@
 """Statistics of hundreds of numeric features at once. Results have one entry per feature."""
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ringwatch.execution import materialize, small_table
+from ringwatch.functions.randomness import SEED
 from ringwatch.functions.wide import constants_sql, text_array
 from ringwatch.operators.feature_table import FeatureTable
 
@@ -17,6 +19,9 @@ _LINEAR_BUCKETS = 2**20
 _SKETCH_ACCURACY = 2_000
 # Spark falls back to sorting when a task holds sketches for more than 128 groups.
 _SKETCH_GROUPS = 120
+_BRACKET_SHARE = 1 / 16
+# A bracket reaches from the middle of the sample by one of these shares of its ranks to either side.
+_MARGINS = tuple(2.0**-power for power in range(10, 1, -1))
 
 
 @dataclass(frozen=True)
@@ -33,11 +38,21 @@ class Moments:
 
 
 class Profile:
-    """Exact statistics of the features that have any value in ``table``, which is read once into value counts."""
+    """Exact statistics of the features that have any value in ``table``, which should be stored.
+
+    A sketch of a sample puts a narrow bracket around each median. Moving all values outside it onto its ends changes
+    no median, but leaves few distinct values, and only their counts are shuffled. The counts also prove whether the
+    bracket held; in the rare case that it did not, the feature is counted again without one.
+    """
 
     def __init__(self, table: FeatureTable):
         self._names = table.numeric
-        self._counts = materialize(table.cells().groupBy("slot", "value").agg(F.count("*").alias("n")))
+        brackets = _brackets(table)
+        self.counts = _clamped_counts(table, brackets)
+        outside = F.expr("greatest(sum(n_below), sum(n_above)) * 2 >= sum(n) as missed")
+        checked = self.counts.where("value is not null").groupBy("slot").agg(outside)
+        if missed := {row.slot for row in checked.where("missed").collect()}:
+            self.counts = _clamped_counts(table, {slot: brackets[slot] for slot in brackets.keys() - missed})
 
     @cached_property
     def medians(self) -> dict[str, Median]:
@@ -46,7 +61,7 @@ class Profile:
         Nothing is sorted but histograms of bounded size. Each pass finds the bucket that holds the middle, and the
         next looks closer at it, until a single value is left. One or two passes usually suffice.
         """
-        found, counts = {}, self._counts
+        found, counts = {}, self.counts
         bucket = f"signum(value) * floor(log1p(abs(value)) * {_LOG_BUCKETS})"
         while True:
             unsettled = {}
@@ -59,7 +74,7 @@ class Profile:
             if not unsettled:
                 return found
             low, high = (_by_slot({slot: row[end] for slot, row in unsettled.items()}) for end in ("low", "high"))
-            counts = self._counts.selectExpr("*", f"{low} as start", f"{high} as end").where("start is not null")
+            counts = self.counts.selectExpr("*", f"{low} as start", f"{high} as end").where("start is not null")
             bucket = f"""case when value < start then -1
                               when value > end then {_LINEAR_BUCKETS + 1}
                               else floor((value - start) / (end - start) * {_LINEAR_BUCKETS}) end"""
@@ -71,8 +86,11 @@ class Profile:
         Sums are taken around the median: gaps then add nothing, and large values do not cancel.
         """
         centers = {self._names.index(name): found.median for name, found in self.medians.items()}
-        gaps = self._counts.selectExpr("slot", "n", f"value - {_by_slot(centers)} as gap")
-        sums = gaps.groupBy("slot").agg(F.expr("sum(n * gap) / sum(n)"), F.expr("sum(n * gap * gap) / sum(n)"))
+        gaps = self.counts.selectExpr("*", f"value - {_by_slot(centers)} as gap")
+        sums = gaps.groupBy("slot").agg(
+            F.expr("sum(n * gap + excess) / sum(n)"),
+            F.expr("sum(n * gap * gap + 2 * gap * excess + squared_excess) / sum(n)"),
+        )
         return {
             self._names[slot]: Moments(centers[slot] + offset, math.sqrt(max(square - offset * offset, 0)) or 1.0)
             for slot, offset, square in sums.collect()
@@ -84,26 +102,9 @@ def approximate_medians(table: FeatureTable) -> DataFrame:
     """Per feature with any value: ``n_filled`` and an ``approx_median`` within 0.05% of the middle rank.
 
     The table is read once, and only fixed-size sketches are shuffled, however many distinct values the features have.
-    Features are dealt to a fixed number of groups, each of which keeps one sketch per feature.
     """
-    starts = range(0, len(table.numeric), _SKETCH_GROUPS)
-    dealt = F.arrays_zip(*[F.slice("numbers", start + 1, _SKETCH_GROUPS).alias(f"from_{start}") for start in starts])
-    summaries = [
-        F.struct(
-            (F.col("place") + start).alias("slot"),
-            F.count(f"values.from_{start}").alias("n_filled"),
-            F.percentile_approx(f"values.from_{start}", 0.5, _SKETCH_ACCURACY).alias("approx_median"),
-        )
-        for start in starts
-    ]
-    return (
-        table.rows.select(F.posexplode_outer(dealt).alias("place", "values"))
-        .groupBy("place")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .where("n_filled > 0")
-        .select(text_array(table.numeric)[F.col("slot")].alias("feature"), "n_filled", "approx_median")
-    )
+    feature = text_array(table.numeric)[F.col("slot")].alias("feature")
+    return _sketched(table, 0.5).select(feature, "n_filled", F.col("quantiles").alias("approx_median"))
 
 
 def filled_counts(table: FeatureTable) -> dict[str, int]:
@@ -143,6 +144,55 @@ def drift(table: FeatureTable) -> DataFrame:
     )
 
 
+def _sketched(table: FeatureTable, shares: float | list[float]) -> DataFrame:
+    """``(slot, n_filled, quantiles)``. Features are dealt to a fixed number of groups, with one sketch for each."""
+    starts = range(0, len(table.numeric), _SKETCH_GROUPS)
+    dealt = F.arrays_zip(*[F.slice("numbers", start + 1, _SKETCH_GROUPS).alias(f"from_{start}") for start in starts])
+    summaries = [
+        F.struct(
+            (F.col("place") + start).alias("slot"),
+            F.count(f"values.from_{start}").alias("n_filled"),
+            F.percentile_approx(f"values.from_{start}", shares, _SKETCH_ACCURACY).alias("quantiles"),
+        )
+        for start in starts
+    ]
+    return (
+        table.rows.select(F.posexplode_outer(dealt).alias("place", "values"))
+        .groupBy("place")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .where("n_filled > 0")
+    )
+
+
+def _brackets(table: FeatureTable) -> dict[int, tuple[float, float]]:
+    """By slot, two values that lie six standard errors of a sample's middle rank to either side of it, or more."""
+    if not table.numeric:
+        return {}
+    sample = table.transform(lambda rows: rows.sample(_BRACKET_SHARE, SEED))
+    brackets = {}
+    for row in _sketched(sample, [0.5 + side * margin for margin in _MARGINS for side in (-1, 1)]).collect():
+        place = bisect_left(_MARGINS, 3 / math.sqrt(row.n_filled) + 1 / _SKETCH_ACCURACY)
+        if place < len(_MARGINS):
+            brackets[row.slot] = tuple(row.quantiles[2 * place : 2 * place + 2])
+    return brackets
+
+
+def _clamped_counts(table: FeatureTable, brackets: dict[int, tuple[float, float]]) -> DataFrame:
+    """``(slot, value, n)`` with values moved into their bracket: how many from either side, and by what ``excess``."""
+    low, high = (_by_slot({slot: ends[side] for slot, ends in brackets.items()}) for side in (0, 1))
+    clamped = f"if(value is null, null, least(greatest(value, {low}), {high})) as value"
+    measures = (
+        "count(*) as n",
+        "count_if(own < value) as n_below",
+        "count_if(own > value) as n_above",
+        "sum(own - value) as excess",
+        "sum((own - value) * (own - value)) as squared_excess",
+    )
+    cells = table.cells().selectExpr("slot", "value as own", clamped)
+    return materialize(cells.groupBy("slot", "value").agg(*map(F.expr, measures)))
+
+
 def _by_slot(values: dict[int, float]) -> str:
     """SQL that looks up the column ``slot`` in ``values``."""
     return f"get({constants_sql([values.get(slot) for slot in range(max(values, default=0) + 1)], 'double')}, slot)"

@@ -63,6 +63,22 @@ def test_medians_and_moments_are_exact_on_awkward_columns(scattered):
         assert profile.moments[name].scale == pytest.approx(plain.pstdev(filled) or 1, rel=1e-12), name
 
 
+@pytest.mark.parametrize("wrong_brackets", [None, {0: (50.0, 60.0), 1: (0.0, 0.0), 2: (-9.0, -8.0)}])
+def test_brackets_spare_the_shuffle_most_values_and_never_change_a_result(spark, monkeypatch, wrong_brackets):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr(
+        "exp(randn(1)) as smooth", "double(id % 2) as halves", "if(id % 5 = 0, null, 1e9 + rand(2)) as gappy"
+    )
+    if wrong_brackets:
+        monkeypatch.setattr(statistics, "_brackets", lambda _: wrong_brackets)
+    profile = statistics.Profile(FeatureTable.pack(rows))
+    assert wrong_brackets or profile.counts.count() < 0.08 * 360_000
+    for name, column in rows.toArrow().to_pandas().items():
+        assert profile.medians[name] == statistics.Median(column.count(), column.isna().sum(), column.median())
+        gaps = column.fillna(column.median()) - column.median()
+        assert profile.moments[name].mean == pytest.approx(column.median() + gaps.mean(), rel=1e-12)
+        assert profile.moments[name].scale == pytest.approx(gaps.std(ddof=0), rel=1e-12)
+
+
 def test_approximate_medians_are_close_in_rank(spark):
     columns = ("exp(id / 9e3) as rising", "xxhash64(id) / 7 as shuffled", "if(id % 3 = 0, 4d, null) as constant")
     rows = spark.range(0, 120_000, 1, 6).selectExpr(*columns, "double(null) as empty")

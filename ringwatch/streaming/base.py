@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 
 # State is partitioned into buckets of keys. Payment ids roughly follow time, so a batch touches few ranges of them.
 PAYMENT_BUCKET = "floor(transactionid / 65536)"
-RUN_BUCKET = "pmod(xxhash64(run_id), 16)"
 _BYTES_PER_KEY = 32
 
 

@@ -7,11 +7,12 @@ from ringwatch import schema
 from ringwatch.execution import materialize
 from ringwatch.functions.measures import total
 from ringwatch.operators import sql_audit, tracking
-from ringwatch.operators.keyed import union_all
+from ringwatch.operators.keyed import join_summary, union_all
 from ringwatch.sources.warehouse import Table
-from ringwatch.streaming.base import RUN_BUCKET, StreamJob
+from ringwatch.streaming.base import StreamJob
 
-SEEN_POINTS = Table("seen_points", "stream runs", period=RUN_BUCKET)
+SEEN_POINTS = Table("seen_points", "stream runs", period="first_week")
+RUN_STARTS = Table("run_starts", "stream runs")
 RUN_PROGRESS = Table("run_progress", "stream runs", key=("run_id",))
 
 _DAY_KEY = ("request_date", "reason")
@@ -25,17 +26,29 @@ VERDICT_COUNTS = Table("verdict_counts", "stream guard", key=_DAY_KEY)
 class RunMonitorStream(StreamJob):
     """Keeps each training run's progress and best validation score.
 
-    A value logged again can lower the best, so a run with new points is summed up anew from its stored points.
+    A value logged again can lower the best, so a run with new points is summed up anew from its stored points. These
+    all lie with the week in which the run was first seen, so a batch of live runs reads no older run's history.
     """
 
     name = "runs"
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
         columns = list(schema.INPUT_TABLES["run_metrics"])
-        arrived = materialize(batch.select(*columns).withColumn("is_new", F.lit(True)))
-        earlier = self.stored_matches(SEEN_POINTS, arrived, ["run_id"]).withColumn("is_new", F.lit(False))
-        points = materialize(union_all(arrived, earlier).groupBy(*columns).agg(F.every("is_new").alias("is_new")))
-        return {SEEN_POINTS: points.where("is_new").drop("is_new"), RUN_PROGRESS: tracking.run_progress(points)}
+        week = F.expr("min(floor(unix_date(date(logged_at)) / 7)) as first_week")
+        runs = materialize(batch.groupBy("run_id").agg(week, F.count("*").alias("n_points")))
+        known = self.stored_matches(RUN_STARTS, runs, ["run_id"]).selectExpr("run_id", "first_week as known_week")
+        runs = materialize(runs.join(known, "run_id", "left"))
+        homes = runs.selectExpr("run_id", "n_points", "coalesce(known_week, first_week) as first_week")
+
+        arrived = materialize(join_summary(batch.select(*columns), homes, ["run_id"], "n_points").drop("n_points"))
+        earlier = self.stored_matches(SEEN_POINTS, arrived, ["run_id"]).withColumn("was_seen", F.lit(True))
+        points = union_all(arrived, earlier).groupBy(*arrived.columns).agg(F.max("was_seen").alias("was_seen"))
+        points = materialize(points)
+        return {
+            RUN_STARTS: runs.where("known_week is null").select("run_id", "first_week"),
+            SEEN_POINTS: points.where("was_seen is null").drop("was_seen"),
+            RUN_PROGRESS: tracking.run_progress(points),
+        }
 
 
 class GuardStream(StreamJob):

@@ -13,6 +13,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None",
 # Quantifiers are possessive so that matching takes linear time and no stack on very long lines.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
 _SHORT_DECIMAL = r"\A-?[0-9]{1,30}+\.?[0-9]{0,30}+\z"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
@@ -26,10 +27,20 @@ def split_fields(line: Column) -> Column:
     """
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(raw_fields, _unquote)
+        line.rlike(_WHOLE_RECORD), F.transform(raw_fields, _unquote)
     )
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+
+
+def continues_quoted_field(line: Column) -> Column:
+    """Whether a line can go on with a quoted field: it does not close the quote, or closes it where a field ends."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}(?:"?\z|",)')
+
+
 def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 

@@ -1,5 +1,6 @@
 """CSV parsing against a parser that reads one character at a time. The damaged lines are made up for the tests."""
 
+import csv
 import random
 from collections import Counter
 
@@ -13,7 +14,7 @@ from ringwatch.functions import csv_fields
 from ringwatch.operators import deliveries
 from ringwatch.operators.deliveries import CORE_IDENTITY_FEED, CORE_TRANSACTION_FEED, IDENTITY_FEED, TRANSACTION_FEED
 from ringwatch.plans.deliveries import ingest_files
-from ringwatch.sources.csv_folder import read_csv_folder
+from ringwatch.sources.csv_folder import join_broken_records, read_csv_folder
 from tests import brute_force, builders
 from tests.support import assert_same_rows, by_key, duckdb_rows, pick
 
@@ -123,6 +124,35 @@ def test_lines_of_a_folder_are_numbered_across_splits(spark, tmp_path):
     assert len(ledger) == 800 and ledger[1]["deviceinfo"] == '星砂, 10"'
 
 
+@pytest.mark.parametrize("split_bytes", [700, 10**6])
+def test_quoted_line_breaks_give_the_same_records_at_any_split_size(spark, tmp_path, monkeypatch, split_bytes):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(["a", ",", '"', "\n", "é"], k=draw.randrange(9))) for _ in range(600)]
+    records = [["TransactionID", "Two\nLines", "Note"], ["0", "long\n" * 400, ""]]
+    records += [[str(number), *texts[2 * number : 2 * number + 2]] for number in range(1, 300)]
+    with (tmp_path / "transaction.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(records)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr("ringwatch.sources.csv_folder._LINES_PER_RANGE", split_bytes // 10)
+    lines = read_csv_folder(session, str(tmp_path), ()).orderBy("line_no")
+    assert [row[0] for row in lines.select(csv_fields.split_fields(F.col("line_text"))).collect()] == records
+
+
+def test_a_stray_quote_swallows_no_good_lines(spark):
+    files = {
+        "never_closed": ["1,a", '2,"open', "3,c"],
+        "closed_by_chance": ['1,"open', "2,b", '3,"c,d"', '4,"two', 'lines"'],
+        "inch_mark": ['1,5" pad', '2,7" pad'],
+        "too_long": ['1,"a', "b", "c", 'd"'],
+    }
+    rows = [line for file in files.items() for line in builders.csv_file(*file)]
+    lines = builders.frame(spark, "landing_lines", rows)
+    files["closed_by_chance"][3:] = ['4,"two\nlines"']
+    joined = join_broken_records(lines, max_lines=3).select("file_name", "line_no", "line_text")
+    assert set(joined.collect()) == {(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)}
+
+
 def test_missing_deliveries_fail_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="does not exist"):
         read_csv_folder(spark, str(tmp_path / "nowhere"))

@@ -25,9 +25,16 @@ GRAPH_NODES = Table("graph_nodes", "graph", period="time_bucket")
 GRAPH_EDGES = Table("graph_edges", "graph", period="time_bucket")
 GRAPH_FEATURES = Table("graph_features", "graph", period="time_bucket")
 
+CARD_NODES = Table("card_nodes", "cards")
+CARD_EDGES = Table("card_edges", "cards")
+CARD_FEATURES = Table("card_features", "cards")
+
+# These four hold every saved forest, told apart by model_version.
 FOREST = Table("forest", "baseline")
 FOREST_INPUTS = Table("forest_inputs", "baseline")
 FOREST_CODES = Table("forest_codes", "baseline")
+FOREST_BACKGROUND = Table("forest_background", "baseline")
+
 FOREST_COMPARISON = Table("forest_comparison", "baseline")
 FOREST_MATRIX = Table("forest_matrix", "baseline")
 TRAIN_MATRIX = Table("train_matrix", "baseline")

@@ -16,6 +16,10 @@ class FileSystem:
     def uri(self, path: str) -> str:
         return f"{self._root}/{path}"
 
+    def full_uri(self, path: str) -> str:
+        """With scheme and from the top. The catalog would resolve a relative path against its own folder."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringwatch.errors import ConcurrentWriteError, MissingInputError
-from ringwatch.execution import concurrently, scratch_folder, small_table
+from ringwatch.execution import concurrently, scratch_folder, shuffle_partitions, small_table
 from ringwatch.operators.keyed import first_per_key
+from ringwatch.sources import layout
 from ringwatch.sources.filesystem import FileSystem
 
 # Periods wrap around after this many partitions, which bounds every list of partitions.
@@ -37,8 +38,9 @@ class Table:
         made_by: The job that writes it, for error messages.
         key: If given, an appended row supersedes earlier rows with the same key.
         period: SQL for the number of the week, or of the bucket of keys, that the table is partitioned by.
-        lookups: Columns that files are sorted by and carry Bloom filters for.
-        rarely_changed: Appends supersede few rows, so those of the oldest folder are read without being sorted.
+        lookups: Columns that files are clustered by, so that a filter on any one of them reads few row groups.
+        rarely_changed: Appends supersede few rows. The oldest folder is bucketed by the key, and its rows are
+            shuffled neither to apply the appends nor for a join on that key.
     """
 
     name: str
@@ -82,6 +84,11 @@ class Warehouse:
         """The folders, relative to the root, that hold the table's current files; oldest first."""
         return list(self._entry(table)["folders"])
 
+    def columns(self, table: Table) -> dict[str, str]:
+        """The table's columns with their types. Files from before a column was added read as null in it."""
+        fields = StructType.fromJson(self._entry(table)["schema"])
+        return {field.name: field.dataType.simpleString() for field in fields if field.name != "_version"}
+
     def locations(self) -> dict[str, list[str]]:
         """The full paths of every table's current folders. No reader needs any other data folder."""
         return {name: list(map(self.files.uri, entry["folders"])) for name, entry in self._state["tables"].items()}
@@ -95,6 +102,8 @@ class Warehouse:
             folders = [folder for folder in folders if partition_of(folder) in partitions]
         if table.rarely_changed and len(folders) > 1:
             oldest, newer = (self.read_folders(table, part, matching=matching) for part in (folders[:1], folders[1:]))
+            if n_buckets := buckets_of(folders[0]):
+                newer = newer.repartition(n_buckets, *table.key)
             return newer.unionByName(oldest.join(newer, list(table.key), "left_anti"))
         return self.read_folders(table, folders, matching=matching)
 
@@ -105,7 +114,10 @@ class Warehouse:
         schema = schema or StructType.fromJson(self._entry(table)["schema"])
         if not folders:
             return small_table(self.spark, [], schema).drop("_version")
-        rows = self.spark.read.schema(schema).parquet(*map(self.files.uri, folders))
+        if len(folders) == 1 and (n_buckets := buckets_of(folders[0])):
+            rows = layout.read_bucketed(self.spark, self.files.full_uri(folders[0]), schema, table.key, n_buckets)
+        else:
+            rows = self.spark.read.schema(schema).parquet(*map(self.files.uri, folders))
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if table.key and len({partition_of(folder) for folder in folders}) < len(folders):
@@ -168,7 +180,7 @@ class Draft:
     def __init__(self, warehouse: Warehouse, state: dict):
         self.spark = warehouse.spark
         self.version = state["version"]
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._state = state
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
@@ -193,15 +205,15 @@ class Draft:
         """Write ``rows`` in place of the folders in ``stale``. Returns the rows as written."""
         if table.key:
             rows = rows.withColumn("_version", F.lit(self.version))
-        written = self._write(table, rows)
         kept = [folder for folder in self._folders(table) if folder not in stale]
+        written = self._write_bucketed(table, rows) if table.rarely_changed and not kept else self._write(table, rows)
         self._state["tables"][table.name] = {"folders": kept + written, "schema": rows.schema.jsonValue()}
-        return self._warehouse.read_folders(table, written, rows.schema)
+        return self.warehouse.read_folders(table, written, rows.schema)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table that this draft has written to, as they will be once it is committed."""
         schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
-        return self._warehouse.read_folders(table, self._folders(table), schema)
+        return self.warehouse.read_folders(table, self._folders(table), schema)
 
     def withdraw(self, table: Table) -> None:
         """Stop listing the table. Its files stay."""
@@ -209,7 +221,7 @@ class Draft:
 
     def finish(self, job: str, **details) -> None:
         """Record that this commit completes ``job``."""
-        record = {"version": self.version, **details, **self._warehouse.bases.get(job, {})}
+        record = {"version": self.version, **details, **self.warehouse.bases.get(job, {})}
         self._state["finished"][job] = json.loads(json.dumps(record))
 
     def _folders(self, table: Table) -> list[str]:
@@ -218,18 +230,26 @@ class Draft:
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.version:012d}-{uuid.uuid4().hex[:8]}"
 
+    def _write_bucketed(self, table: Table, rows: DataFrame) -> list[str]:
+        n_buckets = shuffle_partitions(self.spark)
+        folder = f"{self._new_folder(table)}/buckets={n_buckets}"
+        layout.write_bucketed(rows, self.warehouse.files.full_uri(folder), table.key, n_buckets)
+        return [folder]
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        files, folder = self._warehouse.files, self._new_folder(table)
+        files, folder = self.warehouse.files, self._new_folder(table)
         partition_by = ["part"] if table.period else []
         if table.period:
-            # The salt spreads every period; rebalancing then merges small pieces and splits large ones further.
-            spread = {"part": table.partition(), "_salt": F.expr(f"pmod(xxhash64(*), {_PIECES_PER_PERIOD})")}
-            rows = rows.withColumns(spread).hint("rebalance", *spread).drop("_salt")
+            rows = rows.withColumn("part", table.partition())
         if table.lookups:
-            rows = rows.sortWithinPartitions(*partition_by, *table.lookups)
-        options = {f"parquet.bloom.filter.enabled#{column}": True for column in table.lookups}
-        options["parquet.bloom.filter.adaptive.enabled"] = True
-        rows.write.options(**options).partitionBy(*partition_by).parquet(files.uri(folder))
+            writer = layout.clustered_writer(rows, table.lookups, partition_by)
+        elif table.period:
+            # The salt spreads every period; rebalancing then merges small pieces and splits large ones further.
+            salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {_PIECES_PER_PERIOD})"))
+            writer = salted.hint("rebalance", "part", "_salt").drop("_salt").write.partitionBy("part")
+        else:
+            writer = rows.write
+        writer.parquet(files.uri(folder))
         if not table.period:
             return [folder]
         return [f"{folder}/{name}" for name in files.names(folder) if name.startswith("part=")]
@@ -246,5 +266,14 @@ def slot_of(period: int | None) -> int:
 
 def partition_of(folder: str) -> int | None:
     """The partition that a table's folder belongs to; None in an unpartitioned table."""
-    _, found, number = folder.rpartition("/part=")
+    return _number_after("/part=", folder)
+
+
+def buckets_of(folder: str) -> int | None:
+    """The number of buckets in a table's folder; None if it has none."""
+    return _number_after("/buckets=", folder)
+
+
+def _number_after(mark: str, folder: str) -> int | None:
+    _, found, number = folder.rpartition(mark)
     return int(number) if found else None

@@ -42,9 +42,14 @@ class LinkRules:
 DEFAULT_RULES = LinkRules()
 
 
+def device_key() -> Column:
+    """Type and name of a device as one key; null if both are empty."""
+    return F.expr("nullif(concat(devicetype, '_', deviceinfo), '_')")
+
+
 def device_keys(identity: DataFrame) -> DataFrame:
-    """Type and name of each payment's device as one key; null if both are empty."""
-    return identity.selectExpr("transactionid", "nullif(concat(devicetype, '_', deviceinfo), '_') as device_key")
+    """The :func:`device_key` of each payment that has a device record."""
+    return identity.select("transactionid", device_key().alias("device_key"))
 
 
 def with_link_keys(transactions: DataFrame, identity: DataFrame, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
@@ -72,22 +77,22 @@ def memberships(keys: DataFrame, entities: Sequence[str], *carried: str) -> Data
     return entity_values(keys, entities, "time_bucket", *carried).dropna(subset=["entity_value", "time_bucket"])
 
 
-def decisive_members(keys: DataFrame, entities: Sequence[str], max_group_size: int) -> DataFrame:
+def decisive_members(keys: DataFrame, entities: Sequence[str], max_group_size: int, *carried: str) -> DataFrame:
     """All members of the groups within the size limit, and of each hub just enough to prove that it is one.
 
     A hub links nothing, so its further members cannot affect any link. Spark discards them before the shuffle,
     which keeps the busiest card from piling up in one task.
     """
     place = F.row_number().over(_group_window().orderBy("transactionid"))
-    members = memberships(keys, entities, "transactionid").withColumn("place", place)
+    members = memberships(keys, entities, "transactionid", *carried).withColumn("place", place)
     return members.where(F.col("place") <= max_group_size + 1).drop("place")
 
 
-def linking_members(keys: DataFrame, entities: Sequence[str], max_group_size: int) -> DataFrame:
+def linking_members(keys: DataFrame, entities: Sequence[str], max_group_size: int, *carried: str) -> DataFrame:
     """The members of all groups that link, with ``group_size`` and the smallest member's id as ``group_id``."""
     group = _group_window()
     return (
-        decisive_members(keys, entities, max_group_size)
+        decisive_members(keys, entities, max_group_size, *carried)
         .withColumns({"group_size": F.count("*").over(group), "group_id": F.min("transactionid").over(group)})
         .where(F.col("group_size").between(2, max_group_size))
     )

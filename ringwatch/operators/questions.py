@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.execution import materialize_columnar
-from ringwatch.operators.keyed import join_summary
-
 RECENT_DAYS = 30
 LARGE_AMOUNT = 500
 
@@ -48,15 +45,6 @@ def large_recent_frauds(transactions: DataFrame, amount: float = LARGE_AMOUNT, d
     return large.select("transactionid", "transaction_day", "transactionamt", "productcd", "card1", "p_emaildomain")
 
 
-def fraud_card_history(transactions: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Every payment of a card that had a fraud in the ledger's last ``days``, with the number of those frauds."""
-    recent_frauds = F.count_if(_is_recent_fraud(transactions, days)).alias("n_recent_frauds")
-    cards = transactions.groupBy("card1").agg(F.count("*").alias("n_payments"), recent_frauds)
-    cards = materialize_columnar(cards.where("card1 is not null and n_recent_frauds > 0"))
-    shown = ("transactionid", "card1", "addr1", "p_emaildomain", "transaction_day", "transactionamt", "isfraud")
-    return join_summary(transactions, cards, ["card1"], "n_payments").select(*shown, "n_recent_frauds")
-
-
 def _is_recent_fraud(transactions: DataFrame, days: int) -> Column:
     latest_day = transactions.agg(F.max("transaction_day")).scalar()
     return (F.col("isfraud") == 1) & (F.col("transaction_day") > latest_day - days)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ringwatch import schema
 from ringwatch.execution import materialize
-from ringwatch.jobs import ingest
-from ringwatch.operators import cleaning, questions
+from ringwatch.jobs import ingest, lookup
+from ringwatch.operators import cleaning
 from ringwatch.operators.keyed import side_by_side
 from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog
@@ -59,4 +59,11 @@ def fraud_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with warehouse.draft() as draft:
         ingest.replace_transactions(draft, Inputs(spark, data_dir).transactions)
-    return questions.fraud_card_history(warehouse.read(catalog.TRANSACTIONS))
+    return lookup.fraud_card_history(warehouse)
+
+
+def case_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the ten most recent frauds, the earlier payments on their card, region and domain in the stored ledger."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    ingest.publish_core(warehouse, inputs.transactions, inputs.identity)
+    return lookup.case_histories(warehouse)

@@ -61,6 +61,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """The rows in the row groups that a plan without shuffles has to read."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def by_key(rows: DataFrame | Iterable[dict], *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = rows_of(rows) if isinstance(rows, DataFrame) else list(rows)

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ringwatch.errors import InvalidDataError
 from ringwatch.execution import MAX_BROADCAST_BYTES
@@ -29,11 +29,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
     """Inner-join ``rows`` with a summary that has one row per key and the key's row count in ``size``.
 
     Keys that hold more than ``1 / HOT_KEYS`` of the rows, of which there are fewer than :data:`HOT_KEYS`, are joined
-    by broadcast and never shuffled. A summary row with long texts needs a share as large as its share of
-    :data:`MAX_BROADCAST_BYTES`. Both inputs are read repeatedly, so they should be stored.
+    by broadcast and never shuffled. A summary row with long texts or lists of numbers needs a share as large as its
+    share of :data:`MAX_BROADCAST_BYTES`. Both inputs are read repeatedly, so they should be stored.
     """
     keys = list(keys)
-    n_bytes = sum(_text_lengths(summary.schema), F.lit(0))
+    n_bytes = sum(_varying_bytes(summary.schema), F.lit(0))
     min_share = F.greatest(F.lit(1 / HOT_KEYS), n_bytes / MAX_BROADCAST_BYTES)
     hot = F.broadcast(summary.where(F.col(size) > min_share * summary.agg(F.sum(size)).scalar()))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(summary, keys))
@@ -57,9 +57,11 @@ def side_by_side(*counts: DataFrame) -> DataFrame:
     return stacked.agg(*[total(column).alias(column) for column in stacked.columns])
 
 
-def _text_lengths(layout: StructType, prefix: str = "") -> Iterator[Column]:
+def _varying_bytes(layout: StructType, prefix: str = "") -> Iterator[Column]:
     for field in layout:
         if isinstance(field.dataType, StructType):
-            yield from _text_lengths(field.dataType, f"{prefix}{quoted(field.name)}.")
+            yield from _varying_bytes(field.dataType, f"{prefix}{quoted(field.name)}.")
         elif isinstance(field.dataType, StringType):
             yield F.coalesce(F.octet_length(prefix + quoted(field.name)), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            yield F.coalesce(F.array_size(prefix + quoted(field.name)).cast("bigint") * 8, F.lit(0))

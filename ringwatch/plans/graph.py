@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.jobs import graph as graph_job
 from ringwatch.jobs import ingest, merge
+from ringwatch.jobs.cards import build_card_network
 from ringwatch.operators import diagnosis, graph, linking
 from ringwatch.operators.graph import FEATURE_COLUMNS, TransactionGraph
 from ringwatch.operators.linking import CANDIDATE_ENTITIES, DEFAULT_RULES, LinkRules
@@ -91,6 +92,13 @@ def all_time_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return TransactionGraph(Inputs(spark, data_dir).keys(rules), rules).component_profiles()
 
 
+def card_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph of cards that shared a device; each card's place in it and its neighbours with fraud."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    build_card_network(warehouse, inputs.transactions, inputs.identity)
+    return warehouse.read(catalog.CARD_FEATURES)
+
+
 def entity_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate entity alone, how much better connected fraud is than legitimate traffic."""
     return diagnosis.diagnose_entities(Inputs(spark, data_dir).keys(), LinkRules(entities=CANDIDATE_ENTITIES))

@@ -1,13 +1,15 @@
 """Publish the ledger: the narrow core tables for linking and lookups, and the wide table for modelling."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ringwatch import schema
 from ringwatch.execution import concurrently, materialize
-from ringwatch.operators import cleaning, corrections, deliveries
-from ringwatch.operators.deliveries import IDENTITY_FEED, TRANSACTION_FEED
+from ringwatch.jobs import feeds
+from ringwatch.operators import cleaning, corrections, deliveries, discovery
+from ringwatch.operators.deliveries import IDENTITY_FEED, TRANSACTION_FEED, Feed
 from ringwatch.operators.keyed import require_unique
 from ringwatch.sources import catalog
 from ringwatch.sources.warehouse import Draft, Table, Warehouse
@@ -27,13 +29,14 @@ def ingest_feeds(warehouse: Warehouse, raw_transactions: DataFrame, raw_identity
         catalog.QUARANTINED_IDENTITY: cleaning.conflicting_identity(raw_identity, extremes),
     }
 
-    def corrected(records: DataFrame, feed: deliveries.Feed) -> DataFrame:
+    def corrected(records: DataFrame, feed: Feed) -> DataFrame:
         if not warehouse.has(delivered := catalog.DELIVERED[feed.name]):
             return records
         return corrections.overlay(records, corrections.fold_lines(warehouse.read(delivered), feed), feed)
 
-    identity = corrected(cleaning.agreed_identity(extremes), IDENTITY_FEED)
-    _publish_ledger(warehouse, corrected(transactions, TRANSACTION_FEED), identity, quarantine)
+    known = payment_feed, device_feed = feeds.stored_feeds(warehouse)
+    identity = corrected(cleaning.agreed_identity(extremes), device_feed)
+    _publish_ledger(warehouse, corrected(transactions, payment_feed), identity, quarantine, known)
 
 
 def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -49,7 +52,25 @@ def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     extras = (*deliveries.VERSION_COLUMNS, "texts")
     transactions, identity = deliveries.latest_transactions(payments), deliveries.latest_identity(devices)
     with warehouse.based_on("ingest", FROM_FILES):
-        _publish_ledger(warehouse, transactions.drop(*extras), identity.drop(*extras), records)
+        _publish_ledger(warehouse, transactions.drop(*extras), identity.drop(*extras), records, feeds.DECLARED_FEEDS)
+
+
+def ingest_discovering(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Start the ledger anew from ``lines`` alone, with the core columns and all others that their headers name.
+
+    Per id the last line wins whole, now and in later merges, which go on discovering columns.
+    """
+
+    def receive(bare: Feed) -> tuple[Feed, DataFrame, DataFrame]:
+        feed, parsed = feeds.parse_delivery(lines, discovery.with_header_columns(bare, lines))
+        return feed, parsed, materialize(corrections.decisive_lines(corrections.with_layout(parsed, feed)))
+
+    received = concurrently(warehouse.spark, *(partial(receive, bare) for bare in feeds.OPEN_FEEDS))
+    records = {catalog.DELIVERED[feed.name]: winners for feed, _, winners in received}
+    records[catalog.QUARANTINED_LINES] = deliveries.rejected_lines(*(parsed for _, parsed, _ in received))
+    tables = [corrections.as_records(corrections.fold_lines(winners, feed), feed) for feed, _, winners in received]
+    with warehouse.based_on("ingest", FROM_FILES):
+        _publish_ledger(warehouse, *tables, records, tuple(feed for feed, _, _ in received))
 
 
 def publish_core(warehouse: Warehouse, transactions: DataFrame, identity: DataFrame) -> None:
@@ -77,7 +98,11 @@ def _replace_identity(draft: Draft, identity: DataFrame) -> DataFrame:
 
 
 def _publish_ledger(
-    warehouse: Warehouse, transactions: DataFrame, identity: DataFrame, records: dict[Table, DataFrame]
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    identity: DataFrame,
+    records: dict[Table, DataFrame],
+    known_feeds: tuple[Feed, Feed],
 ) -> None:
     """Commit the core and the wide tables together with ``records`` of how they came about."""
     with warehouse.draft() as draft:
@@ -93,5 +118,6 @@ def _publish_ledger(
             lambda: draft.replace_all({catalog.IDENTITY_FULL: identity, **records}),
         )
         counts = cleaning.with_fraud_rate(cleaning.ledger_counts(payments, devices)).first().asDict()
+        feeds.record_feeds(draft, known_feeds)
         draft.finish("ingest", **counts)
     log.info("Published the ledger to %s: %s", warehouse.root, counts)

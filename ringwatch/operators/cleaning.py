@@ -1,6 +1,6 @@
 """From the raw payment and device feeds to the cleaned ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,11 +85,21 @@ def conflicting_identity(raw: DataFrame, extremes: DataFrame) -> DataFrame:
 
 def widen(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Every payment with its device record, if any. Clashing device columns get the suffix ``_id``."""
-    clashes = (set(transactions.columns) & set(identity.columns)) - {"transactionid"}
-    renamed = identity.withColumnsRenamed({column: column + schema.IDENTITY_SUFFIX for column in clashes})
+    renamed = identity.withColumnsRenamed(identity_renames(transactions.columns, identity.columns))
     return transactions.join(renamed, "transactionid", "left")
 
 
+def identity_renames(payment_columns: Collection[str], device_columns: Collection[str]) -> dict[str, str]:
+    """The names that clashing device columns have in the wide table. The suffix is repeated until a name is free."""
+    taken, renames = {*payment_columns, *device_columns}, {}
+    for column in sorted((set(payment_columns) & set(device_columns)) - {"transactionid"}):
+        renames[column] = column
+        while renames[column] in taken:
+            renames[column] += schema.IDENTITY_SUFFIX
+        taken.add(renames[column])
+    return renames
+
+
 def narrow(wide: DataFrame, identity: DataFrame) -> DataFrame:
     """Undo :func:`widen`: drop the last columns of ``wide``, which came from a table like ``identity``."""
     return wide.drop(*wide.columns[1 - len(identity.columns) :])

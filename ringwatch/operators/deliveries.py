@@ -4,7 +4,7 @@ Every line is parsed on its own against its file's header, so a file of any size
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +28,31 @@ _PARSED_AS = {"int": "bigint", "bigint": "bigint", "double": "double", "string":
 
 @dataclass(frozen=True)
 class Feed:
-    """The declared schema of one kind of file. Bad core values reject a line; bad feature values are null."""
+    """The schema of one kind of file. Bad core values reject a line; bad feature values are null.
+
+    Attributes:
+        discovered: The features that were found in headers. Their types follow their values.
+        whole_lines: A line replaces all of its record, so a column that its file lacks becomes null.
+    """
 
     name: str
     core: dict[str, str]
     features: dict[str, str]
+    discovered: tuple[str, ...] = ()
+    whole_lines: bool = False
+
+    @property
+    def has_payments(self) -> bool:
+        return self.name == "transaction"
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the feed's cleaned records."""
+        return [*(schema.LEDGER_COLUMNS if self.has_payments else self.core), *self.features]
 
     def with_features(self, names) -> "Feed":
         """The same feed with only the features in ``names``; the others are not parsed."""
-        return Feed(self.name, self.core, {name: kind for name, kind in self.features.items() if name in names})
+        return replace(self, features={name: kind for name, kind in self.features.items() if name in names})
 
 
 TRANSACTION_FEED = Feed("transaction", schema.CORE_TRANSACTION, schema.TRANSACTION_FEATURES)
@@ -45,15 +61,15 @@ CORE_TRANSACTION_FEED = TRANSACTION_FEED.with_features(())
 CORE_IDENTITY_FEED = IDENTITY_FEED.with_features(())
 
 
-def parse_lines(lines: DataFrame, feed: Feed, verbatim: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: Feed, verbatim: Sequence[str] | None = None) -> DataFrame:
     """Every line of the feed with its typed columns, a ``status`` and, if it is rejected, a ``reason``.
 
     The status is ``header`` for line 1, else the first of :data:`STATUSES` that applies. The fields of the
-    ``verbatim`` columns, if any are named, come along as the array ``texts``, with null where the file lacks one.
+    ``verbatim`` columns, if they are given, come along as the array ``texts``, with null where the file lacks one.
     """
     columns = feed.core | feed.features
     names = list(columns)
-    sought = list(dict.fromkeys([*names, *verbatim]))
+    sought = list(dict.fromkeys([*names, *(verbatim or ())]))
     located = _with_layout(lines.where(F.col("feed") == feed.name), sought)
     split = located.withColumn("fields", computed_once(csv_fields.split_fields(F.col("line_text"))))
 
@@ -76,12 +92,18 @@ def parse_lines(lines: DataFrame, feed: Feed, verbatim: Sequence[str] = ()) -> D
                      else 'accepted' end as status"""
     reason = "coalesce(problem.shape, problem.value) as reason"
     typed = [f"{values[name]} as {name}" for name in names]
-    if verbatim:
+    if verbatim is not None:
         judged = judged.withColumn("texts", _parse_columns(list(verbatim), sought, lambda field: field))
         typed.append("texts")
     return judged.selectExpr(*VERSION_COLUMNS, "feed", "line_text", status, reason, *typed)
 
 
+def header_names(header: Column) -> Column:
+    """The names in a header, in lower case. One that is empty or that no stored column may have gets an underscore."""
+    unusable = r"\A(?:|_version|_copy)\z|\$(?=\{)"
+    return F.transform(csv_fields.split_fields(F.lower(header)), lambda name: F.regexp_replace(name, unusable, "$0_"))
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'accepted'").drop("feed", "line_text", "status", "reason")
 
@@ -116,18 +138,14 @@ def _feed_report(lines: DataFrame, feed: Feed) -> DataFrame:
         F.expr("count_if(line_no != 1) as n_lines"), *counts, F.expr("max(if(line_no = 1, line_text, null)) header")
     )
     core = text_array(sorted(feed.core))
-    missing = F.coalesce(F.array_except(core, _header_names(F.col("header"))), core)
+    missing = F.coalesce(F.array_except(core, header_names(F.col("header"))), core)
     return files.withColumn("missing_columns", missing).drop("header")
 
 
-def _header_names(header: Column) -> Column:
-    return csv_fields.split_fields(F.lower(header))
-
-
 def _with_layout(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Give each line its file's ``header``, the ``width`` of that and the ``places`` of ``columns`` in it."""
     headers = lines.where("line_no = 1").select(
-        "file_name", F.col("line_text").alias("header"), _header_names(F.col("line_text")).alias("names")
+        "file_name", F.col("line_text").alias("header"), header_names(F.col("line_text")).alias("names")
     )
     places = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = materialize(

@@ -30,6 +30,8 @@ CONTEXT_COLUMNS = (
 )
 
 _CORE_COLUMNS = frozenset({*CONTEXT_COLUMNS, *schema.CORE_TRANSACTION, *schema.CATEGORICAL_FEATURES})
+# What the library derives itself, beside the columns of the ledger.
+_DERIVED = (NON_FEATURES | _CORE_COLUMNS) - {*schema.LEDGER_COLUMNS, *schema.CORE_IDENTITY}
 _DECLARED = (*schema.CORE_TRANSACTION, *schema.TRANSACTION_FEATURES, *schema.IDENTITY_FEATURES)
 _MODEL_ORDER = {name: place for place, name in enumerate((*_DECLARED, None, *schema.GRAPH_FEATURES))}
 
@@ -55,6 +57,11 @@ class FeatureTable:
         numbers = double_array_sql([f"double({quoted(name)})" for name in numeric])
         return cls(rows.selectExpr(*core, f"{numbers} as numbers"), numeric)
 
+    @classmethod
+    def of_ledger(cls, wide: DataFrame, only: Collection[str] | None = None) -> "FeatureTable":
+        """:meth:`pack` the stored wide table, with its columns under their :func:`feature_name`."""
+        return cls.pack(wide.withColumnsRenamed({name: feature_name(name) for name in _DERIVED}), only)
+
     @property
     def categorical(self) -> tuple[str, ...]:
         return tuple(name for name in schema.CATEGORICAL_FEATURES if name in self.rows.columns)
@@ -110,6 +117,11 @@ class FeatureTable:
         return narrow.selectExpr("* except (numbers)", "posexplode(numbers) as (slot, value)")
 
 
+def feature_name(column: str) -> str:
+    """What models call a column of the wide table. A delivered ``degree``, say, must not pass for the graph's."""
+    return f"delivered {column}" if column in _DERIVED else column
+
+
 def in_model_order(numeric: Iterable[str]) -> list[str]:
     """Declared columns in their declared order, then any others, then the graph features."""
     return sorted(numeric, key=lambda name: _MODEL_ORDER.get(name, _MODEL_ORDER[None]))

@@ -1,10 +1,13 @@
 """Reading, checking and merging delivered CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringwatch.execution import materialize
-from ringwatch.jobs import ingest, merge
-from ringwatch.operators import cleaning, deliveries
+from ringwatch.functions.wide import text_array
+from ringwatch.jobs import feeds, ingest, merge
+from ringwatch.operators import cleaning, deliveries, discovery, features, splits
+from ringwatch.operators.feature_table import FeatureTable, feature_name
 from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog
 from ringwatch.sources.csv_folder import read_deliveries
@@ -21,6 +24,22 @@ def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.wide_overview(warehouse.read(catalog.TRANSACTIONS_FULL))
 
 
+def ingest_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger with whatever columns the delivered files have; one row per column beyond the core.
+
+    ``is_feature`` tells whether the models' catalog takes the column. ``data_dir`` is as for :func:`ingest_files`.
+    """
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest_discovering(warehouse, read_deliveries(spark, data_dir))
+    wide = warehouse.read(catalog.TRANSACTIONS_FULL)
+    split = splits.split_column(warehouse.read(catalog.TRANSACTIONS), splits.TRAIN_TEST)
+    offered = features.feature_catalog(FeatureTable.of_ledger(wide).with_split(split).part("train"))
+    kept = {row.feature for row in offered.where("kept and kind = 'numeric'").collect()}
+    taken = text_array([name for name in wide.columns if feature_name(name) in kept])
+    report = discovery.column_report(wide, *feeds.stored_feeds(warehouse))
+    return report.withColumn("is_feature", F.array_contains(taken, F.col("column_name")))
+
+
 def csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed core columns of every accepted payment line. Rejected lines go to quarantine."""
     return _accepted(spark, data_dir, deliveries.CORE_TRANSACTION_FEED)

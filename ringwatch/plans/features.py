@@ -5,7 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.execution import concurrently, small_table
-from ringwatch.jobs.baseline import recipe_tables
+from ringwatch.jobs.model_store import recipe_tables
 from ringwatch.jobs.network import report_featureless_nodes
 from ringwatch.operators import categories, features, splits, statistics
 from ringwatch.operators.features import FOREST_STYLE, NETWORK_STYLE, ClassBalance

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ringwatch.errors import RingwatchError
 from ringwatch.execution import small_table, time_limit
 from ringwatch.functions.phrases import FILLER_WORDS
-from ringwatch.jobs import graph, ingest, merge, saved_queries
+from ringwatch.jobs import graph, ingest, lookup, merge, model_store, saved_queries
 from ringwatch.jobs.workflow import ALL_STAGES, Workflow
-from ringwatch.operators import diagnosis, linking, translation
+from ringwatch.operators import diagnosis, linking, topology, translation
+from ringwatch.operators.admission import DEFAULT_LIMITS
 from ringwatch.operators.linking import CANDIDATE_ENTITIES, DEFAULT_RULES, LinkRules
 from ringwatch.operators.sql_guard import SqlGuard
 from ringwatch.plans.registry import all_queries
@@ -61,14 +62,26 @@ def _parser() -> argparse.ArgumentParser:
     run = _add_link_options(command("run", _run, "run all stages, resuming after the finished ones", reads_input=True))
     stages = {name: command(name, _run, stage.summary, bool(stage.reads)) for name, stage in ALL_STAGES.items()}
     _add_link_options(stages["graph"])
+    _add_link_options(stages["cards"])
     deliver = command("deliver", _deliver, "merge delivered CSV files and update graph, scores and reports", True)
     for exporting in (run, stages["export"], deliver):
         exporting.add_argument("--report-dir", help="folder of the CSV reports; by default 'reports' in the warehouse")
-    command("ingest-files", _ingest_files, "publish the ledger from delivered CSV files", reads_input=True)
-    command("merge", _merge, "merge delivered CSV files into the ledger and refresh the graph", reads_input=True)
+    files = command("ingest-files", _ingest_files, "publish the ledger from delivered CSV files", reads_input=True)
+    merging = command("merge", _merge, "merge delivered CSV files into the ledger and refresh the graph", True)
+    for receiving in (files, merging, deliver):
+        receiving.add_argument("--discover", action="store_true", help="keep every column that the headers name")
     command("refresh", _refresh, "bring the graph up to date with merged or streamed payments")
     diagnose = _add_link_options(command("diagnose", _diagnose, "show each entity's fraud signal; builds no graph"))
     diagnose.set_defaults(entities=CANDIDATE_ENTITIES)
+    finding = command("lookup", _lookup, "list all payments of some cards, regions or domains with their devices")
+    for name, kind in (("cards", int), ("regions", int), ("domains", str.lower)):
+        finding.add_argument(f"--{name}", nargs="+", type=kind, default=[])
+    forests = command("forests", _forests, "list the saved forests")
+    forests.add_argument("--use", type=int, metavar="VERSION", help="first put this one into use")
+    measuring = command("node-features", _node_features, "derive the node features of any graph", stores=False)
+    measuring.add_argument("--nodes", required=True, help="Parquet table with one row per node")
+    measuring.add_argument("--edges", required=True, help="Parquet table with one row per undirected edge")
+    measuring.add_argument("--columns", nargs=3, default=["id", "src", "dst"], metavar=("NODE", "END", "OTHER_END"))
     sql = command("sql", _sql, "answer one read-only query on the core tables")
     sql.add_argument("statement")
     ask = command("ask", _ask, "translate a question into SQL and answer it through the guard")
@@ -77,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     questions = command("questions", _questions, "translate and answer all waiting questions", reads_input=True)
     for asking in (ask, questions):
         asking.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="translates other questions")
-    command("saved-queries", _saved_queries, "run the harmless saved queries and refuse the rest", reads_input=True)
+    saved = command("saved-queries", _saved_queries, "run the harmless saved queries and refuse the rest", True)
     command("tables", _tables, "list the current folders of every table as JSON")
 
     stream = command("stream", _stream, "keep tables current from a folder of arriving Parquet files")
@@ -88,10 +101,11 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "compute one of the ready-made queries", reads_input=True, stores=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    for answering in (sql, ask, query):
+    for answering in (sql, ask, query, finding, measuring):
         answering.add_argument("--output", help="new folder for the whole result as Parquet; else its start is shown")
-    for guarded in (sql, ask):
-        guarded.add_argument("--max-seconds", type=float, default=saved_queries.MAX_SECONDS, help="then give up")
+    for guarded in (sql, ask, questions, saved):
+        guarded.add_argument("--max-seconds", type=float, help="time after which a statement is cancelled; else none")
+        guarded.add_argument("--any-cost", action="store_true", help="admit joins without keys at any size")
     return parser
 
 
@@ -113,8 +127,9 @@ def _rules(options: argparse.Namespace) -> LinkRules:
     return LinkRules(tuple(options.entities), options.window_days, options.max_group_size)
 
 
-def _guard(warehouse: Warehouse) -> SqlGuard:
-    return SqlGuard({table.name: warehouse.read(table) for table in (catalog.TRANSACTIONS, catalog.IDENTITY)})
+def _guard(warehouse: Warehouse, options: argparse.Namespace) -> SqlGuard:
+    tables = {table.name: warehouse.read(table) for table in (catalog.TRANSACTIONS, catalog.IDENTITY)}
+    return SqlGuard(tables, limits=None if options.any_cost else DEFAULT_LIMITS)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,12 +143,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest.ingest_deliveries(Warehouse(spark, options.warehouse), read_deliveries(spark, options.data_dir))
+    publish = ingest.ingest_discovering if options.discover else ingest.ingest_deliveries
+    publish(Warehouse(spark, options.warehouse), read_deliveries(spark, options.data_dir))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    merge.merge_deliveries(warehouse, read_deliveries(spark, options.data_dir, required_feeds=()))
+    merge.merge_deliveries(warehouse, read_deliveries(spark, options.data_dir, required_feeds=()), options.discover)
     if warehouse.finished("graph"):
         graph.refresh_graph(warehouse)
 
@@ -141,7 +157,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     workflow = Workflow(warehouse, link_rules=graph.stored_rules(warehouse), report_dir=options.report_dir)
-    workflow.deliver(read_deliveries(spark, options.data_dir, required_feeds=()))
+    workflow.deliver(read_deliveries(spark, options.data_dir, required_feeds=()), options.discover)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,13 +170,31 @@ def _diagnose(spark: SparkSession, options: argparse.Namespace) -> None:
     diagnosis.diagnose_entities(keys, rules).orderBy("entity").show(truncate=False)
 
 
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    _hand_over(lookup.payments_of(warehouse, options.cards, options.regions, options.domains), options)
+
+
+def _forests(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.use is not None:
+        model_store.put_in_use(warehouse, options.use)
+    model_store.versions(warehouse).show(_SHOWN_ROWS, truncate=False)
+
+
+def _node_features(spark: SparkSession, options: argparse.Namespace) -> None:
+    node, *ends = options.columns
+    nodes, edges = spark.read.parquet(options.nodes), spark.read.parquet(options.edges)
+    _hand_over(topology.node_features(nodes, edges, node, tuple(ends)), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     with time_limit(spark, options.max_seconds):
-        _hand_over(_guard(Warehouse(spark, options.warehouse)).query(options.statement), options)
+        _hand_over(_guard(Warehouse(spark, options.warehouse), options).query(options.statement), options)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    guard = _guard(Warehouse(spark, options.warehouse))
+    guard = _guard(Warehouse(spark, options.warehouse), options)
     question = small_table(spark, [(options.question,)], "question string")
     statement = _translate(question, guard, options).first().sql_text
     if statement is None:
@@ -172,8 +206,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _questions(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    guard, waiting = _guard(warehouse), read_table(spark, options.data_dir, "analyst_questions")
-    saved_queries.answer_questions(warehouse, guard, _translate(waiting, guard, options))
+    guard, waiting = _guard(warehouse, options), read_table(spark, options.data_dir, "analyst_questions")
+    saved_queries.answer_questions(warehouse, guard, _translate(waiting, guard, options), options.max_seconds)
 
 
 def _translate(questions: DataFrame, guard: SqlGuard, options: argparse.Namespace) -> DataFrame:
@@ -185,7 +219,8 @@ def _translate(questions: DataFrame, guard: SqlGuard, options: argparse.Namespac
 
 def _saved_queries(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    saved_queries.run_saved_queries(warehouse, _guard(warehouse), read_table(spark, options.data_dir, "saved_queries"))
+    statements = read_table(spark, options.data_dir, "saved_queries")
+    saved_queries.run_saved_queries(warehouse, _guard(warehouse, options), statements, options.max_seconds)
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -17,7 +17,7 @@ from ringwatch.llm.logistic import sigmoid
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# The default rules can vote in at most 110,592 ways, however large the corpus is.
+# The default rules can vote in at most 73,728 ways, however large the corpus is.
 MAX_VOTE_PATTERNS = 250_000
 # Every rule is taken to beat chance, which tells the two classes apart, and none to be infallible.
 ACCURACY_RANGE = (0.55, 0.99)
@@ -36,8 +36,20 @@ class Rule:
         return F.when(F.expr(self.rejects), -1).when(F.expr(self.accepts), 1).otherwise(0)
 
 
-# A few words said over and over are no evidence of prose, however ordinary they are.
-_FLUENT = "stats.n_stutters < 0.3 * stats.n_words"
+# Marks of a text that is no language at all. None of their measures drifts with the length of a text.
+_DEGENERATE_RULES = (
+    Rule("stutters", "stats.n_stutters > 0.3 * stats.n_words"),
+    Rule("vocabulary", "stats.n_nearby_words > 0.8 * stats.n_words"),
+    # Two letters of a text are the same in 6% or more of all cases, two random letters in 3.8%.
+    Rule("even_letters", "stats.n_ascii_letters > 99 and stats.n_letter_matches < pow(stats.n_ascii_letters, 2) / 23"),
+    Rule(
+        "stop_words",
+        "stats.n_words >= 50 and stats.n_stop_words < 0.01 * stats.n_words"
+        " and 2 * stats.n_ascii_letters > stats.n_letters",
+    ),
+)
+# Plain words and full stops are cheap to come by, so they vouch only for a text that has none of those marks.
+_FLUENT = " and ".join(f"not ({rule.rejects})" for rule in _DEGENERATE_RULES)
 DEFAULT_RULES = (
     Rule("symbols", "stats.n_symbols > 0.25 * stats.n_words"),
     Rule("letters", "stats.n_letters < 0.75 * stats.word_chars"),
@@ -46,19 +58,14 @@ DEFAULT_RULES = (
     Rule("capitals", "stats.n_upper_words > 0.5 * stats.n_words"),
     Rule("exclamations", "stats.n_exclamations > 0.3 * stats.n_words"),
     Rule("word_length", "stats.word_chars not between 2 * stats.n_words and 14 * stats.n_words"),
-    Rule("stutters", "stats.n_stutters > 0.3 * stats.n_words"),
-    Rule("vocabulary", "stats.n_reused_words > 0.95 * stats.n_words and stats.n_words < 5000"),
-    Rule("repeated_pairs", "stats.n_paired_words > 0.8 * stats.n_words and stats.n_words < 5000"),
+    *_DEGENERATE_RULES,
+    Rule("repeated_pairs", "stats.n_nearby_pairs > 0.5 * stats.n_words"),
     Rule("repeated_lines", "stats.n_dup_lines > 0.4 * stats.n_lines"),
+    # Plain words and function words nearly always come together, so they cast one vote.
     Rule(
         "plain_words",
         "stats.n_plain_words < 0.6 * stats.n_words",
-        f"stats.n_plain_words > 0.7 * stats.n_words and {_FLUENT}",
-    ),
-    Rule(
-        "stop_words",
-        "stats.n_stop_words < 0.01 * stats.n_words and stats.n_words >= 50",
-        f"stats.n_stop_words > 0.08 * stats.n_words and {_FLUENT}",
+        f"stats.n_plain_words > 0.7 * stats.n_words and stats.n_stop_words > 0.08 * stats.n_words and {_FLUENT}",
     ),
     Rule(
         "sentences",
@@ -109,6 +116,9 @@ def judge_quality(
     fails the base check, and is never kept, if it has fewer than 10 words or over 20% of them lie in repeated 5-word
     windows; so null and empty texts fail. A tie at ``min_probability`` is kept. Ids play no part, and repeated rows
     each vote and are each returned. ``measured`` is read twice, so store it if its texts are not needed.
+
+    Some default rules abstain on texts that are too short to tell; none does on long ones. They expect a text in Latin
+    script to have function words of English, German, French or Spanish.
     """
     probability = fit_label_model(measured, rules).probability()
     stats = F.col("stats")

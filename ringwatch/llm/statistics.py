@@ -18,12 +18,16 @@ STOP_WORDS = (
     "el y los del se las por para con no una su al"
 ).split()
 
+# Repetition within so many words does not rise with the length of a text, as repetition anywhere in it does.
+NEARBY_WORDS = 200
 # A word is a run of characters other than the space and the control characters from tab to carriage return.
 STATISTICS = {
     "n_words": "words",
     "word_chars": "code points in words",
     "n_symbols": f"characters among {SYMBOLS}",
     "n_letters": "letters; beyond ASCII, all characters outside the blocks of punctuation, symbols and emoji",
+    "n_ascii_letters": "letters from A to Z in either case",
+    "n_letter_matches": "ordered pairs of those that are the same letter",
     "n_digits": "digits",
     "n_exclamations": "exclamation marks",
     "n_plain_words": "words of letters with at most one other character",
@@ -31,6 +35,8 @@ STATISTICS = {
     "n_upper_words": "words of two or more letters that are all capitals",
     "n_stop_words": "function words",
     "n_stutters": "words equal to the word before",
+    "n_nearby_words": f"words equal to one of the {NEARBY_WORDS} before",
+    "n_nearby_pairs": f"2-word windows equal to one of the {NEARBY_WORDS} before",
     "n_reused_words": "words found twice or more",
     "n_paired_words": "words in 2-word windows found twice or more",
     "n_repeat_words": "words in 5-word windows found twice or more",
@@ -39,6 +45,7 @@ STATISTICS = {
     "n_sentence_lines": "lines that end in a full stop or a question mark",
 }
 _WINDOW_STATISTICS = {1: "n_reused_words", 2: "n_paired_words", 5: "n_repeat_words"}
+_NEARBY_STATISTICS = {1: "n_nearby_words", 2: "n_nearby_pairs"}
 # The bytes with which a character of each kind starts in UTF-8.
 _FIRST_BYTES = {
     "word_chars": [*range(0x80), *range(0xC0, 0x100)],
@@ -47,6 +54,7 @@ _FIRST_BYTES = {
     "n_digits": string.digits.encode(),
     "n_exclamations": b"!",
 }
+_LETTER_NUMBERS = np.array([byte % 32 if bytes([byte]).isalpha() else 0 for byte in range(256)], np.uint8)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -63,7 +71,8 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     measured = {name: np.zeros(len(texts), np.int64) for name in STATISTICS}
     for rows, part in text_slices(texts):
         words = split_words(part)
-        for name, counts in (_word_counts(words) | _repetition_counts(words) | _line_counts(part)).items():
+        found = _word_counts(words) | _repetition_counts(words) | _line_counts(part) | _letter_counts(part)
+        for name, counts in found.items():
             measured[name][rows] = counts
     return measured
 
@@ -91,8 +100,12 @@ def _repetition_counts(words: Words) -> dict[str, np.ndarray]:
     starts, windows = np.arange(len(words.codes)), words.owners
     for width in range(1, max(_WINDOW_STATISTICS) + 1):
         grown = windows * len(words.vocabulary) + words.codes[starts + width - 1]
-        _, windows, times = np.unique(grown, return_inverse=True, return_counts=True)
-        repeated = times[windows] > 1
+        order = np.argsort(grown, kind="stable")
+        starts, is_again = starts[order], np.diff(grown[order], prepend=-1) == 0
+        windows, repeated = np.cumsum(~is_again), is_again | np.roll(is_again, -1)
+        if width in _NEARBY_STATISTICS:
+            nearby = starts[is_again & (np.diff(starts, prepend=0) <= NEARBY_WORDS)]
+            counts[_NEARBY_STATISTICS[width]] = np.bincount(words.owners[nearby], minlength=len(words.counts))
         if width in _WINDOW_STATISTICS:
             covered = np.zeros(len(words.codes), bool)
             covered[starts[repeated, None] + np.arange(width)] = True
@@ -102,6 +115,13 @@ def _repetition_counts(words: Words) -> dict[str, np.ndarray]:
     return counts
 
 
+def _letter_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    cells = (np.arange(len(texts)) * 27).repeat(pc.binary_length(texts).to_numpy())
+    cells += _LETTER_NUMBERS[joined_bytes(texts)]
+    letters = np.bincount(cells, minlength=27 * len(texts)).reshape(-1, 27)[:, 1:]
+    return {"n_ascii_letters": letters.sum(axis=1), "n_letter_matches": (letters * (letters - 1)).sum(axis=1)}
+
+
 def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     split = pc.split_pattern(texts, "\n")
     lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()

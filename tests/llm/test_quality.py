@@ -2,8 +2,10 @@
 
 import random
 import re
+import string
 import zlib
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from ringwatch.execution import small_table
 from ringwatch.llm import batches, queries
 from ringwatch.llm.boosting import BoostingSettings, fit_boosted_trees
 from ringwatch.llm.quality_classifier import score_quality, train_quality_model
-from ringwatch.llm.quality_rules import Rule, fit_label_model, judge_quality
+from ringwatch.llm.quality_rules import LabelModel, Rule, fit_label_model, judge_quality
 from ringwatch.llm.statistics import measure, with_statistics
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, table_rows, with_clashes, words_of
 from tests.support import assert_same_rows, by_key, pick, rows_of
@@ -55,6 +57,24 @@ def test_counts_of_odd_and_long_texts_in_many_slices(monkeypatch):
     assert_counted_exactly([*ODD_TEXTS, long + long[:5_000], *ODD_TEXTS, "x" * 300_000])
 
 
+def test_nearby_repetition_and_letter_matches_equal_plain_counting():
+    texts = [*ODD_TEXTS, prose(random.Random(6), 1_500)]
+    measured = measure(pa.array(texts))
+    for row, words in enumerate(map(words_of, texts)):
+        for name, units in (("n_nearby_words", words), ("n_nearby_pairs", list(pairwise(words)))):
+            assert measured[name][row] == sum(unit in units[max(i - 200, 0) : i] for i, unit in enumerate(units))
+        letters = Counter(map(str.lower, re.findall("[A-Za-z]", texts[row] or "")))
+        assert measured["n_letter_matches"][row] == sum(n * (n - 1) for n in letters.values())
+
+
+def test_the_probability_is_the_posterior_by_bayes_rule(spark):
+    accuracies, votes = np.array([0.9, 0.7, 0.6]), list(product([-1, 0, 1], repeat=3))
+    model = LabelModel([Rule(str(i), f"votes[{i}] < 0", f"votes[{i}] > 0") for i in range(3)], accuracies)
+    for cast, found in small_table(spark, zip(votes), "votes array<int>").select("*", model.probability()).collect():
+        good, bad = (np.choose(truth * np.array(cast) + 1, [1 - accuracies, 1, accuracies]).prod() for truth in (1, -1))
+        assert found == pytest.approx(good / (good + bad))
+
+
 def test_accuracies_are_recovered_without_labels(spark):
     draw, accuracies = np.random.default_rng(8), np.array([0.95, 0.85, 0.75, 0.6, 0.9])
     votes = draw.choice([-1, 1], (8_000, 1)) * np.where(draw.random((8_000, 5)) < accuracies, 1, -1)
@@ -81,6 +101,19 @@ def test_rules_keep_prose_even_against_one_objection(spark, texts, step):
     assert [row["objections"] for row in judged if row["doc_id"] == 1_000] == [["capitals"]]
 
 
+@pytest.mark.parametrize("step", [1, 2], ids=["with junk", "all clean"])
+def test_spam_gibberish_and_word_salad_are_rejected_at_any_length(spark, texts, step):
+    draw, rows = random.Random(11), [(0, text) for text in texts[::step]]
+    spam = list(dict.fromkeys(words_of("the and of " + prose(draw, 90).replace(".", ""))))[:30]
+    for n in (500, 4_999, 5_000, 50_000):
+        gibberish = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 9))) for _ in range(n)]
+        salad = [word for word in words_of(prose(draw, n)) if len(word) > 5]
+        rows += [(-n, " ".join(words) + ".") for words in (draw.choices(spam, k=n), gibberish, salad)]
+        rows.append((n, prose(draw, n)))
+    judged = judge_quality(with_statistics(documents(spark, rows))).where("doc_id != 0")
+    assert judged.where("kept != (doc_id > 0) or base_failed").select("doc_id", "objections").collect() == []
+
+
 def test_the_rules_query_counts_exactly_and_agrees_with_the_labels(spark, small_dir):
     wanted = [{"doc_id": doc["doc_id"]} | base_counts(doc["text"]) for doc in table_rows(small_dir, "documents")]
     for row in wanted:

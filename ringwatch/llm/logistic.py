@@ -16,6 +16,7 @@ from ringwatch.execution import Scratch
 from ringwatch.llm.batches import offsets_of, run_starts
 
 _SIEVE_MASK = 2**20 - 1
+_ROWS_AT_ONCE = 256
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -37,6 +38,8 @@ class FtrlSettings:
         n_passes: Passes over the examples, in batches of ``batch_size``.
         min_examples: Features that fewer examples have, of label 1 if ``non_negative``, are not tracked.
         non_negative: Features only count as evidence for label 1, so that no padding can talk a score down.
+        max_p_value: If given, a feature is tracked only if chance would put it that often into examples of label 1
+            with at most this probability. Without that test, rare features serve to learn single examples by heart.
         max_entries: The features of all examples together; further examples are left out of the sample.
     """
 
@@ -48,6 +51,7 @@ class FtrlSettings:
     batch_size: int = 32
     min_examples: int = 3
     non_negative: bool = False
+    max_p_value: float | None = None
     max_entries: int = 16_000_000
 
 
@@ -59,6 +63,10 @@ class SparseLogistic:
     weights: np.ndarray
     bias: float
 
+    def weighted(self, features: np.ndarray) -> np.ndarray:
+        """The positions of those ``features`` that have a weight."""
+        return _look_up(self.features, features)[0]
+
     def probability(self, owners: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
         """Score rows from the pairs of row and feature in ``owners`` and ``features``. Repeated pairs count once."""
         found, slots = _look_up(self.features, features)
@@ -82,6 +90,8 @@ def fit_ftrl(examples: pa.Table, settings: FtrlSettings) -> SparseLogistic:
     labels = examples["label"].to_numpy()
     rows = [row.values.to_numpy() for row in examples["features"]]
     tracked = _frequent(list(compress(rows, labels)) if settings.non_negative else rows, settings.min_examples)
+    if settings.max_p_value is not None and len(tracked):
+        tracked = tracked[_chance_of_leaning(rows, labels, tracked) <= settings.max_p_value]
     order = np.argsort(examples["lot"].to_numpy())
     bounds = [*range(0, len(rows), settings.batch_size), len(rows)]
     batches = [_Batch([rows[i] for i in order[a:b]], labels[order[a:b]], tracked) for a, b in pairwise(bounds)]
@@ -138,6 +148,20 @@ def _frequent(rows: list[np.ndarray], min_rows: int) -> np.ndarray:
     return repeated[run_starts(repeated)]
 
 
+def _chance_of_leaning(rows: list[np.ndarray], labels: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Per feature, Chernoff's bound on the chance of its share of label 1, given that label's share of all entries."""
+    counts, totals = np.zeros((2, len(features))), np.ones(2)
+    for label in (0, 1):
+        own = list(compress(rows, labels == label))
+        for start in range(0, len(own), _ROWS_AT_ONCE):
+            entries = np.concatenate(own[start : start + _ROWS_AT_ONCE])
+            counts[label] += np.bincount(_look_up(features, entries)[1], minlength=len(features))
+            totals[label] += len(entries)
+    expected = counts.sum(axis=0) * (totals / totals.sum())[:, None]
+    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    return np.where(counts[1] > expected[1], np.exp(-surprise), 1.0)
+
+
 def _look_up(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the ``features`` that are in the sorted ``known``, and their places there."""
     sieve = np.zeros(_SIEVE_MASK + 1, bool)

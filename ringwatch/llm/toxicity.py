@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ringwatch.llm.batches import (
+    Words,
     cut_into_binary,
     extend_hashes,
     joined_bytes,
@@ -22,11 +23,13 @@ from ringwatch.llm.examples import labelled_sample
 from ringwatch.llm.logistic import FtrlSettings, SparseLogistic, train_logistic
 
 MAX_EXAMPLES = 10_000
-DEFAULT_SETTINGS = FtrlSettings(alpha=3.0, l1=0.6, non_negative=True)
+DEFAULT_SETTINGS = FtrlSettings(alpha=3.0, l1=0.05, non_negative=True, max_p_value=0.001)
 # Two words form a feature if at most this many lie between them. All skips of a pair share one feature.
 MAX_SKIP = 2
 # A single word also counts in its stemmed forms, cut to these lengths, so that its inflections share their evidence.
 STEM_LENGTHS = (4, 6)
+# A text is scored in windows of this many words, each of which overlaps half of the next.
+WINDOW_WORDS = 512
 
 
 def train_toxicity_model(
@@ -43,46 +46,58 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SparseLogistic) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, in one pass without a shuffle.
 
-    It depends on ``text`` alone, ignoring case and ASCII punctuation, so repeated rows score alike and ids may be
-    null. Null and empty texts get the model's base score.
+    It is the score of the text's worst window, so weak signs do not add up over a long text, and one toxic sentence is
+    not diluted by it. It depends on ``text`` alone, ignoring case and ASCII punctuation, so repeated rows score alike
+    and ids may be null. Null and empty texts get the model's base score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     def score(texts: pa.Array) -> pa.Array:
         scorer, scores = SparseLogistic(*shared.value), np.empty(len(texts))
         for rows, part in text_slices(texts):
-            scores[rows] = scorer.probability(*_features(part), len(part))
+            scores[rows] = worst_window_scores(part, scorer)
         return pa.array(scores)
 
     return with_text_result(docs, "score", score, "double")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 32-bit hash of every word, stem, pair of neighbours and skip-gram."""
+def worst_window_scores(texts: pa.Array, model: SparseLogistic) -> np.ndarray:
+    """Inside a task, the greatest probability among the windows of each text."""
+    words, places, features = _features(texts)
+    half, weighted = WINDOW_WORDS // 2, model.weighted(features)
+    owners, features = words.owners[places[weighted]], features[weighted]
+    firsts = offsets_of(words.counts // half + 2)
+    windows = firsts[owners] + (places[weighted] - offsets_of(words.counts)[owners]) // half
+    scores = model.probability(np.concatenate([windows, windows + 1]), np.tile(features, 2), firsts[-1])
+    return np.maximum.reduceat(scores, firsts[:-1])
+
+
+def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and the first word's place and the 32-bit hash of every word, stem, pair and skip-gram."""
     blanks = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
     unpunctuated = np.frombuffer(joined_bytes(texts).tobytes().translate(blanks), np.uint8)
     words = split_words(cut_into_binary(unpunctuated, offsets_of(pc.binary_length(texts).to_numpy())).view(pa.string()))
     words = replace(words, vocabulary=pc.utf8_lower(words.vocabulary))
     hashes, following = words.hashes(), words.n_following()
 
-    owners, features = [words.owners], [hashes.astype(np.int32)]
+    places, features = [np.arange(len(hashes))], [hashes.astype(np.int32)]
     for length in STEM_LENGTHS:
         stems = replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, length))
-        owners.append(words.owners)
+        places.append(places[0])
         features.append(stems.hashes().astype(np.int32))
     for skip in range(MAX_SKIP + 1):
         starts = np.flatnonzero(following > skip)
-        owners.append(words.owners[starts])
+        places.append(starts)
         features.append(extend_hashes(hashes[starts] + np.uint64(skip > 0), hashes[starts + skip + 1]).astype(np.int32))
-    return np.concatenate(owners), np.concatenate(features)
+    return words, np.concatenate(places), np.concatenate(features)
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
     """Each text's distinct features."""
     lists = [pa.array([], pa.list_(pa.int32()))]
     for _, part in text_slices(texts):
-        owners, features = _features(part)
-        entries = np.sort(owners << 32 | features.view(np.uint32))
+        words, places, features = _features(part)
+        entries = np.sort(words.owners[places] << 32 | features.view(np.uint32))
         entries = entries[run_starts(entries)]
         offsets = offsets_of(np.bincount(entries >> 32, minlength=len(part)))
         lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), entries.astype(np.int32)))

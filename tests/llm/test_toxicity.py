@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from dataclasses import replace
@@ -9,6 +10,7 @@ import pytest
 
 from ringwatch.execution import small_table
 from ringwatch.llm import queries
+from ringwatch.llm.logistic import FtrlSettings, fit_ftrl
 from ringwatch.llm.toxicity import DEFAULT_SETTINGS, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashes, word
 from tests.support import assert_same_rows, by_key, rows_of
@@ -49,6 +51,42 @@ def test_odd_and_very_long_texts(spark, model):
     assert all(row["score"] >= 0.7 if row["doc_id"] else 0 <= row["score"] < 0.3 for row in scored)
 
 
+def test_long_clean_texts_stay_clean_and_one_toxic_passage_in_them_counts(spark, small_dir):
+    docs, labels = (queries.read_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.selectExpr("doc_id", "toxic as label"))
+    scored, draw = rows_of(score_toxicity(docs.join(labels, "doc_id"), model).orderBy("doc_id")), random.Random(3)
+    clean = [row["text"] for row in scored if not row["toxic"] and row["score"] < 0.7]
+    toxic = min((row["text"] for row in scored if row["toxic"] and row["score"] >= 0.7), key=len)
+    halves = [[" ".join(draw.choices(clean, k=40)) for _ in range(2)] for _ in range(20)]
+    rows = [(label, f" {toxic * label} ".join(pair)) for pair in halves for label in (0, 1)]
+    assert min(len(text.split()) for _, text in rows) > 20_000
+    assert all((row.score >= 0.7) == row.doc_id for row in score_toxicity(documents(spark, rows), model).collect())
+
+
+def test_the_fit_equals_plain_ftrl_one_example_at_a_time():
+    draw = random.Random(4)
+    rows = [draw.sample(range(12), 4) for _ in range(200)]
+    labels = [int(3 in row or draw.random() < 0.1) for row in rows]
+    settings = FtrlSettings(alpha=0.5, l1=1.5, l2=0.2, n_passes=1, batch_size=1)
+    model = fit_ftrl(pa.table({"lot": range(200), "label": labels, "features": rows}), settings)
+
+    def weight(feature):
+        l1, l2 = (0, 0) if feature == "bias" else (1.5, 0.2)
+        return -math.copysign(max(abs(z[feature]) - l1, 0), z[feature]) / ((1 + math.sqrt(n[feature])) / 0.5 + l2)
+
+    z, n = (dict.fromkeys([*range(12), "bias"], 0.0) for _ in range(2))
+    prior = math.log((sum(labels) + 1) / (201 - sum(labels)))
+    for row, label in zip(rows, labels, strict=True):
+        weights = {feature: weight(feature) for feature in [*row, "bias"]}
+        gradient = 1 / (1 + math.exp(-prior - sum(weights.values()))) - label
+        for feature, own in weights.items():
+            z[feature] += gradient - (math.sqrt(n[feature] + gradient**2) - math.sqrt(n[feature])) / 0.5 * own
+            n[feature] += gradient**2
+    wanted = {feature: weight(feature) for feature in range(12) if weight(feature)}
+    assert dict(zip(model.features.tolist(), model.weights, strict=True)) == pytest.approx(wanted)
+    assert model.bias == pytest.approx(prior + weight("bias")) and len(wanted) < 12
+
+
 def test_the_sample_is_bounded_in_features_too(spark, labelled):
     model = train_toxicity_model(*labelled, settings=replace(DEFAULT_SETTINGS, max_entries=10))
     assert score_toxicity(labelled[0], model).select("score").distinct().collect() == [(0.5,)]

@@ -21,6 +21,10 @@ SHAPES = {"assign": ASSIGNMENT_PATTERN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[
 RANDOM_KIND = "random"
 # Shorter tokens leave the tests too little to go on.
 TOKEN_PATTERN = "[A-Za-z0-9+/_-]{20,}={0,2}"
+# The parts of a token that are tested on their own too: a dashed UUID, or a long run between separators.
+SEGMENT_PATTERN = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[A-Za-z0-9]{20,}"
+# Three or more words in camel case. Hardly any key looks like that, but a name of this length can pass the tests.
+_IDENTIFIER_PATTERN = "^[a-z]*+(?:[A-Z]{1,5}+[a-z]{3,}+){3,}+$"
 LENGTH_BANDS = (24, 32, 48, 64, 128, 256)
 FALSE_DISCOVERY_RATE = 0.01
 # P-values are counted on a logarithmic grid: a token's surprise is the number of steps that its p-value lies below 1.
@@ -32,22 +36,33 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     Each of the :data:`SHAPES` gives its leftmost matches that do not overlap; an assignment counts if its value has
     8 or more characters, and its span includes the name. A long token that lies in no such span has the kind
-    ``random`` unless the tests dismiss it; see :func:`dismissal_cutoffs`. Spans are ordered by start, then by kind as
+    ``random`` unless the tests dismiss it; see :func:`dismissal_cutoffs`. If they do, its segments are tested, each in
+    its own encoding, which finds a key behind a prefix or inside a path. Spans are ordered by start, then by kind as
     listed here. Null and empty texts have none. Ids play no part, and repeated rows get equal spans.
     """
     cutoffs = dismissal_cutoffs(docs, false_discovery_rate)
     cutoff_of = F.create_map(*[F.lit(part) for entry in cutoffs.items() for part in entry]).cast("map<string, int>")
 
-    def looks_random(match: Column) -> Column:
-        return let(_examine(match.value), lambda test: F.coalesce(test.surprise < cutoff_of[test.stratum], F.lit(True)))
+    def looks_random(token: Column) -> Column:
+        passes = let(_examine(token), lambda test: F.coalesce(test.surprise < cutoff_of[test.stratum], F.lit(True)))
+        return _is_candidate(token) & passes
 
-    found = {kind: _matches(pattern) for kind, pattern in SHAPES.items()}
+    def random_parts(token: Column) -> Column:
+        def within_text(segment: Column) -> Column:
+            start, end = ((token.start + segment[name]).alias(name) for name in ("start", "end"))
+            return F.struct(_undashed(segment.value).alias("value"), start, end)
+
+        segments = F.transform(_matches(SEGMENT_PATTERN, token.value), within_text)
+        parts = F.concat(F.array(token), F.filter(segments, lambda segment: segment.value != token.value))
+        passed = F.filter(parts, lambda part: looks_random(part.value))
+        return let(passed, lambda spans: F.when(F.get(spans, 0) == token, F.array(token)).otherwise(spans))
+
+    found = {kind: _matches(pattern, text_or_empty()) for kind, pattern in SHAPES.items()}
     found["assign"] = F.filter(
         found["assign"],
         lambda match: F.length(F.regexp_extract(match.value, ASSIGNMENT_PATTERN, 2)) >= MIN_ASSIGNED_LENGTH,
     )
-    tokens = F.filter(_matches(TOKEN_PATTERN), lambda match: _has_letter(match.value))
-    found[RANDOM_KIND] = F.filter(tokens, looks_random)
+    found[RANDOM_KIND] = F.flatten(F.transform(_matches(TOKEN_PATTERN, text_or_empty()), random_parts))
     return docs.withColumn("secrets", _merge(found))
 
 
@@ -59,7 +74,9 @@ def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCO
     band of lengths is a stratum with a cut-off of its own.
     """
     tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0)).alias("token"))
-    examined = tokens.where(_has_letter(F.col("token"))).select(computed_once(_examine(F.col("token"))).alias("test"))
+    segments = F.transform(F.regexp_extract_all("token", F.lit(SEGMENT_PATTERN), 0), _undashed)
+    parts = tokens.select(F.explode(F.concat(F.array("token"), F.array_remove(segments, F.col("token")))).alias("part"))
+    examined = parts.where(_is_candidate(F.col("part"))).select(computed_once(_examine(F.col("part"))).alias("test"))
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy(F.desc("surprise"))) / F.sum("count").over(stratum)
     cutoffs = (
@@ -73,8 +90,12 @@ def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCO
     return dict(collect_bounded(cutoffs, len(ENCODINGS) * (len(LENGTH_BANDS) + 1), "strata"))
 
 
-def _has_letter(token: Column) -> Column:
-    return token.rlike("[A-Za-z]")
+def _is_candidate(token: Column) -> Column:
+    return token.rlike("[A-Za-z]") & ~token.rlike(_IDENTIFIER_PATTERN)
+
+
+def _undashed(segment: Column) -> Column:
+    return F.replace(segment, F.lit("-"))
 
 
 def _examine(token: Column) -> Column:
@@ -89,18 +110,18 @@ def _examine(token: Column) -> Column:
     return let(infer_encoding(token), examine)
 
 
-def _matches(pattern: str) -> Column:
+def _matches(pattern: str, text: Column) -> Column:
     """``(value, start, end)`` of every match. Places are the running lengths of the matches and the gaps between."""
 
     def place(value: Column, end: Column) -> Column:
         return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
 
     def locate(values: Column) -> Column:
-        gaps = F.when(F.size(values) == 0, values).otherwise(F.split(text_or_empty(), pattern))
+        gaps = F.when(F.size(values) == 0, values).otherwise(F.split(text, pattern))
         steps = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda gap, value: F.length(gap) + F.length(value))
         return F.zip_with(values, array_scan(steps, operator.add), place)
 
-    return let(F.regexp_extract_all(text_or_empty(), F.lit(pattern), 0), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _merge(found: dict[str, Column]) -> Column:

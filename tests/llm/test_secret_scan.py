@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ KINDS = ("assign", "access", "hex")
 ORDINARY_TOKENS = [
     "internationalizations",
     "AbstractSingletonProxyFactoryBean",
+    "XMLHttpRequestUploadEvent",
+    "static/images/internationalizations",
+    "00000000-0000-0000-0000-00000000000a",
     "MAXIMUM_NUMBER_OF_RETRIES",
     "usr/local/share/documentation",
     "abcdefghijklmnopqrstuvwxyz0123456789",
@@ -75,6 +79,24 @@ def test_random_keys_are_added_and_ordinary_tokens_are_not(spark):
     assert not any(span["kind"] == "random" for i in range(len(keys), len(tokens)) for span in scanned[i]["secrets"])
 
 
+def test_keys_that_touch_ordinary_text_are_found(spark):
+    draw, base36 = random.Random(19), string.digits + string.ascii_lowercase
+    forms = {
+        "live_": lambda: key(draw, base36, 32),
+        "key-": lambda: key(draw, base36[:16], 28),
+        "id ": lambda: str(uuid.UUID(int=draw.getrandbits(128), version=4)),
+        "https://é.example/services/incoming/hooks/": lambda: key(draw, base36 + string.ascii_uppercase, 24),
+    }
+    cases = [(before, make()) for before, make in forms.items() for _ in range(100)]
+    texts = [f"{before}{secret} x" for before, secret in cases] + ORDINARY_TOKENS * 40
+    scanned, found = by_key(scan_secrets(documents(spark, enumerate(texts))), "doc_id"), dict.fromkeys(forms, 0)
+    for i, (before, secret) in enumerate(cases):
+        spans = [(span["start"] <= len(before), span["end"]) for span in scanned[i]["secrets"]]
+        found[before] += spans == [(True, len(before + secret))]
+    assert min(found.values()) >= 95, found
+    assert not any(scanned[i]["secrets"] for i in range(len(cases), len(texts)))
+
+
 def test_each_test_is_calibrated_on_random_keys(spark):
     draw = random.Random(17)
     results = p_values(spark, [key(draw, alphabet, 120) for alphabet, _ in ENCODINGS.values() for _ in range(200)])

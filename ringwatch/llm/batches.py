@@ -24,6 +24,7 @@ def prefer_small_batches(spark: SparkSession) -> None:
     """Have Spark hand over texts a few slices at a time, unless the session has a batch size of its own.
 
     A task keeps several copies of its batch outside the JVM's heap, which is costly at Spark's default of 64 MB.
+    Operators change no setting, so it is for the job that owns the session to call this.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
@@ -31,7 +32,6 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 def with_text_result(docs: DataFrame, name: str, compute: TextFunction, result_type: str) -> DataFrame:
     """Add the column ``name``, which ``compute`` makes from each batch of texts. No other column enters Python."""
-    prefer_small_batches(docs.sparkSession)
     # Spark fails to plan a Python function whose argument holds a lambda, as a text that was just rewritten may.
     settled = docs.withColumn("text", computed_once(F.col("text")))
     return settled.withColumn(name, F.arrow_udf(compute, result_type)(F.make_valid_utf8("text")))

@@ -18,15 +18,7 @@ from pyspark.sql import functions as F
 from ringwatch.execution import Scratch, materialize_columnar, small_table
 from ringwatch.functions.randomness import SEED, lot
 from ringwatch.llm import dual_tree
-from ringwatch.llm.batches import (
-    cut_into_binary,
-    joined_bytes,
-    offsets_of,
-    prefer_small_batches,
-    runs,
-    split_words,
-    text_slices,
-)
+from ringwatch.llm.batches import cut_into_binary, joined_bytes, offsets_of, runs, split_words, text_slices
 from ringwatch.llm.dual_tree import MaximaTree, SparseRows
 from ringwatch.llm.leaders import LOWEST_ID, Leaders, top_matches
 from ringwatch.operators.keyed import first_per_key, union_all
@@ -134,7 +126,6 @@ def term_vectors(rows: DataFrame, key: str, marks: np.ndarray | None = None) ->
                 columns = [batch["id"][part], words.counts, *lists]
                 yield pa.record_batch(columns, ["id", "length", "terms", "counts"]).filter(words.counts > 0)
 
-    prefer_small_batches(rows.sparkSession)
     texts = rows.select(F.col(key).cast("bigint").alias("id"), F.make_valid_utf8("text").alias("text"))
     layout = "id bigint, length bigint, terms array<bigint>, counts array<bigint>"
     return texts.where("id is not null").mapInArrow(vectorize, layout)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ringwatch.execution import materialize_columnar
 from ringwatch.functions.wide import computed_once
 from ringwatch.llm import mixing, url_filter
+from ringwatch.llm.batches import prefer_small_batches
 from ringwatch.llm.embedding_dedup import embedding_near_duplicates
 from ringwatch.llm.examples import held_out
 from ringwatch.llm.expressions import text_or_empty, word_count
@@ -24,7 +25,9 @@ from ringwatch.llm.secret_scan import RANDOM_KIND, SHAPES, scan_secrets
 from ringwatch.llm.statistics import with_statistics
 from ringwatch.llm.tokens import token_pieces, tokenizer_file
 from ringwatch.llm.toxicity import score_toxicity, train_toxicity_model
+from ringwatch.llm.url_examples import starter_labels
 from ringwatch.llm.url_filter import UrlRule
+from ringwatch.sources.filesystem import FileSystem
 
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -129,6 +132,13 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked. The model learns from ``url_labels``, or else the starter labels."""
+    has_labels = FileSystem(spark, data_dir).exists("url_labels.parquet")
+    labelled = read_corpus_table(spark, data_dir, "url_labels") if has_labels else starter_labels(spark)
+    return url_report(read_corpus_table(spark, data_dir, "pages"), labelled)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, at 85% Jaccard similarity of 4-word shingles."""
     return near_duplicate_classes(_documents(spark, data_dir), shingle_words=4, similarity=0.85)
@@ -156,6 +166,7 @@ def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
 
 

@@ -28,7 +28,6 @@ from ringwatch.llm.batches import (
     extend_hashes,
     joined_bytes,
     offsets_of,
-    prefer_small_batches,
     run_starts,
     split_words,
     text_slices,
@@ -56,7 +55,6 @@ def ranked_sets(docs: DataFrame, width: int, similarity: Fraction, scratch: Scra
     and ``group_key`` for equal sizes and prefixes. ``centrality`` is greatest for the original among near copies.
     """
     spark = docs.sparkSession
-    prefer_small_batches(spark)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     n_entries, hot_shingles = _gauge_load(texts, width, scratch)
     n_buckets = max(shuffle_partitions(spark), n_entries // ENTRIES_PER_BUCKET + 1)

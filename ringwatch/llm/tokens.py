@@ -18,7 +18,6 @@ from ringwatch.llm.batches import (
     cut_into_binary,
     joined_bytes,
     offsets_of,
-    prefer_small_batches,
     segment_sums,
     split_words,
     text_slices,
@@ -49,7 +48,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, max_l
     ``ids`` are little-endian unsigned 32-bit numbers. A null or empty text is the single token ``end_id``. Every row
     is a document of its own, whether its id is null or repeated. Executors do not need the tokenizer's file.
     """
-    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,8 @@ from ringwatch.operators.keyed import union_all
 
 GRAM_LENGTHS = (3, 4, 5)
 MAX_EXAMPLES_PER_CLASS = 5_000
-DEFAULT_SETTINGS = FtrlSettings(alpha=0.2, l1=0.05, l2=0.5, n_passes=10, min_examples=1)
+# N-grams count only against a URL, so one that resembles nothing in a small table is allowed.
+DEFAULT_SETTINGS = FtrlSettings(alpha=0.5, l1=0.2, l2=0.3, n_passes=30, min_examples=1, non_negative=True)
 _URL_PATTERN = "://([^/?#]*)([^?#]*)"
 
 

@@ -1,14 +1,19 @@
 """URL rules and the learned filter. All addresses are made up."""
 
+import math
 import random
+from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from ringwatch.execution import small_table
+from ringwatch.execution import concurrently, small_table
 from ringwatch.llm import queries, sql
+from ringwatch.llm.url_examples import starter_labels
 from ringwatch.llm.url_filter import UrlRule, filter_urls, train_url_model
 from tests.llm.corpus import sql_rows, with_clashes, word
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, pick, rows_of
 
 CASES = [
     (None, "", "", None, "allow"),
@@ -47,6 +52,48 @@ def test_rules_come_first_and_the_model_judges_unseen_addresses(spark):
     assert judged.first()["_grams"] == "extra"
 
 
+def test_the_starter_labels_carry_over_to_sites_that_they_do_not_hold(spark):
+    labelled = starter_labels(spark).withColumn("fold", F.crc32(F.regexp_extract("url", r"([^./]+)\.example", 1)) % 5)
+
+    def judge(fold):
+        model = train_url_model(labelled.where(F.col("fold") != fold))
+        return filter_urls(labelled.where(F.col("fold") == fold), model).select("label", "verdict").collect()
+
+    found = Counter(map(tuple, sum(concurrently(spark, *(partial(judge, fold) for fold in range(5))), [])))
+    caught = found[1, "block"]
+    assert caught / (caught + found[0, "block"]) > 0.9 and caught / (caught + found[1, "allow"]) > 0.55, found
+
+
+def test_the_query_scores_by_plain_n_grams_of_its_own_labelled_table(spark, tmp_path):
+    labelled = small_table(spark, [("x://bad.example/x/é", 1), ("x://good.example/y", 0)], "url string, label int")
+    labelled.write.parquet(str(tmp_path / "url_labels.parquet"))
+    pages(spark, ["http://BAD.bad.example/y"] * 2 + ["x://good/x/é?bad"]).write.parquet(str(tmp_path / "pages.parquet"))
+    model = train_url_model(labelled)
+    weights = dict(zip(model.features.tolist(), model.weights, strict=True))
+    for row in queries.url_verdicts(spark, str(tmp_path)).collect():
+        texts = {part: list(f"^{row[part]}$") for part in ("host", "path")}
+        grams = [(part, text[i : i + n]) for part, text in texts.items() for i in range(len(text)) for n in (3, 4, 5)]
+        hashes = small_table(spark, grams, "part string, gram array<string>").selectExpr("hash(*)").collect()
+        margin = model.bias + sum(weights.get(feature, 0) for (feature,) in set(hashes))
+        assert margin != model.bias and row.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_of_equally_long_rules_the_first_holds_for_every_repeat(spark):
+    rules = [UrlRule("allow", "org", "/ab"), UrlRule("block", "a.org", "/")]
+    model = train_url_model(small_table(spark, [], "url string, label int"))
+    for ordered in (rules, rules[::-1]):
+        judged = filter_urls(pages(spark, ["http://a.org/ab"] * 2), model, ordered)
+        assert judged.select("rule", "verdict").collect() == [(ordered[0].name, ordered[0].verdict)] * 2
+
+
+def test_the_query_follows_the_rules_and_blocks_abusive_hosts(spark, small_dir):
+    judged = rows_of(queries.url_verdicts(spark, small_dir))
+    assert_same_rows(pick(judged, "page_id", "host", "path", "rule"), sql_rows(sql.URL_RULE_MATCHES, pages=small_dir))
+    undecided = [row for row in judged if row["rule"] is None]
+    assert {row["verdict"] for row in undecided} == {"allow", "block"}
+    assert all("-" in row["host"] for row in undecided if row["verdict"] == "block")
+
+
 def test_an_empty_table_and_a_bad_rule(spark):
     assert queries.url_report(pages(spark, []), small_table(spark, [], "url string, label int")).collect() == []
     with pytest.raises(ValueError, match="verdict"):

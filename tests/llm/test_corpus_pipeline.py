@@ -54,6 +54,13 @@ def test_every_stage_takes_effect_and_spares_clean_documents(outputs, texts):
     assert Counter(piece["doc_id"] for piece in packed if piece["piece"] == 0) == ids[3]
 
 
+def test_ten_copies_leave_one_row_and_no_hollow_ones(spark, texts):
+    copied = texts[3] + "\nYes, it is so." * 5
+    rows = [(i, copied, None, "a", 0) for i in range(10)] + [(10, texts[4], None, "a", 0), (11, "tiny", None, "a", 0)]
+    left = corpus_pipeline.drop_shared_lines(spark, small_table(spark, rows, COLUMNS), "")
+    assert sorted(left["doc_id", "text"].collect()) == [(9, copied), (10, texts[4]), (11, "tiny")]
+
+
 def test_statistics_are_computed_once_however_many_rules_read_them(spark, docs):
     assert plan_of(corpus_pipeline.keep_good_quality(spark, docs, "")).count("describe(") == 1
 

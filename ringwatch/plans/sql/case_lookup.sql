@@ -1,7 +1,8 @@
 -- uses: recent_risky_transactions, clean_transactions, link_keys, entity_values
 WITH payments AS (
          SELECT transactionid, entity, entity_value, e.isfraud, transactiondt, transactionamt, device_key
-         FROM entity_values e JOIN clean_transactions USING (transactionid) JOIN link_keys USING (transactionid)),
+         FROM entity_values e JOIN clean_transactions USING (transactionid) JOIN link_keys USING (transactionid)
+         WHERE entity IN ('card1', 'addr1', 'p_emaildomain')),
      cases AS (SELECT * FROM payments SEMI JOIN recent_risky_transactions USING (transactionid))
 SELECT c.transactionid, c.entity, c.entity_value,
        count(p.transactionid) AS n_payments,

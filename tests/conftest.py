@@ -39,6 +39,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # With the usual stack, whether Spark can parse the deepest test statement depends on what the JVM has compiled.
+        "spark.driver.extraJavaOptions": "-Xss8m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)

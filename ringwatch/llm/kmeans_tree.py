@@ -58,17 +58,25 @@ class KMeansTree:
         return reached
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, in the order in which a priority queue of the branches not yet taken reaches them."""
-        length, queue = np.linalg.norm(query), [(0.0, 0)]
+        """All leaves, in the order in which a priority queue of the branches not yet taken reaches them.
+
+        Of each node's children only the best is in the queue, and makes way for the next when it is taken.
+        """
+        bonus, first_child = np.linalg.norm(query) * self.reach, self.first_child
+        queue = [(0.0, 0, iter(()))]
         while queue:
-            _, node = heapq.heappop(queue)
-            first, end = self.first_child[node : node + 2]
+            _, node, siblings = queue[0]
+            if sibling := next(siblings, None):
+                heapq.heapreplace(queue, (*sibling, siblings))
+            else:
+                heapq.heappop(queue)
+            first, end = first_child[node], first_child[node + 1]
             if first == end:
                 yield node
             else:
-                expected = self.centroids[first:end] @ query + length * self.reach[first:end]
-                for branch in zip((-expected).tolist(), range(first, end), strict=True):
-                    heapq.heappush(queue, branch)
+                losses = -(self.centroids[first:end] @ query + bonus[first:end])
+                children = iter(sorted(zip(losses.tolist(), range(first, end), strict=True)))
+                heapq.heappush(queue, (*next(children), children))
 
 
 def _closest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:

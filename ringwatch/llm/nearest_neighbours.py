@@ -39,6 +39,7 @@ _WIDENING = 1.1
 _SCORES_AT_ONCE = 2**20
 _QUERIES_AT_ONCE = 256
 _TILES_PER_TASK = 32
+_SMALL_SHARD = 512
 _RESULT_COLUMNS = "query_id bigint, rank int, vec_id bigint, score double"
 _MATCH_COLUMNS = "query_id bigint, vec_id bigint, score double"
 
@@ -126,8 +127,9 @@ class VectorIndex:
         A query goes on until it has seen ``k`` vectors besides its own. A task holds about ``shard_values``
         components of vectors, and as many of queries.
         """
-        capacity = max(shard_values // self.width, 1)
-        first_shards, n_shards = _pack_leaves(self.leaf_sizes, capacity)
+        capacity, n_partitions = max(shard_values // self.width, 1), shuffle_partitions(queries.sparkSession)
+        fair_share = max(self.leaf_sizes.sum() // n_partitions, _SMALL_SHARD)
+        first_shards, n_shards = _pack_leaves(self.leaf_sizes, min(capacity, fair_share))
         shard = f"{_by('leaf', first_shards)} + pmod(xxhash64(id), {_by('leaf', n_shards)})"
         # Ties go to the smaller id, so no result can hold more than the first k + 1 copies of a vector.
         copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
@@ -135,15 +137,16 @@ class VectorIndex:
         members = members.selectExpr("id", "embedding", "leaf", f"int({shard}) as shard")
 
         with Scratch(queries.sparkSession) as scratch:
-            routes = scratch.table(self._routes(queries, n_visits, k, first_shards, n_shards))
+            # Queries and tiles are small but costly, so adaptive execution is kept from merging partitions by size.
+            spread = queries.repartition(n_partitions, "id")
+            routes = scratch.table(self._routes(spread, n_visits, k, first_shards, n_shards))
             n_blocks = np.zeros((first_shards + n_shards).max(), np.int64)
             for number, load in routes.groupBy("shard").count().collect():
                 n_blocks[number] = math.ceil(load / capacity)
             blocks = _by("shard", n_blocks)
             asking = routes.selectExpr("*", f"int(pmod(xxhash64(id, 1), {blocks})) as block")
             offered = members.where(f"{blocks} > 0").selectExpr("*", f"explode(sequence(0, {blocks} - 1)) as block")
-            # A tile is small but costly, so adaptive execution is kept from merging partitions by their size.
-            n_tasks = max(int(n_blocks.sum()) // _TILES_PER_TASK, shuffle_partitions(queries.sparkSession))
+            n_tasks = max(int(n_blocks.sum()) // _TILES_PER_TASK, n_partitions)
             tiles = offered.unionByName(asking, allowMissingColumns=True).repartition(n_tasks, "shard", "block")
             matches = tiles.groupBy("shard", "block").applyInArrow(_tile_search(self.width, k), _MATCH_COLUMNS)
             return materialize_columnar(top_matches(matches, "query_id", "vec_id", k))
@@ -268,7 +271,7 @@ def _tile_search(width: int, k: int) -> Callable[[pa.Table], pa.Table]:
 
 def _visited(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, n_visits: int, k: int) -> np.ndarray:
     """The query's first ``n_visits`` leaves that hold vectors, and further ones until they hold more than ``k``."""
-    filled = (leaf for leaf in tree.best_bins(query) if sizes[leaf])
+    filled = (leaf for leaf in tree.best_bins(query) if sizes.item(leaf))
     leaves = list(islice(filled, n_visits))
     while sizes[leaves].sum() <= k and (leaf := next(filled, None)) is not None:
         leaves.append(leaf)

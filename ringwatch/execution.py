@@ -4,10 +4,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
 from itertools import islice
 from typing import Any, Self
 
@@ -21,6 +20,8 @@ from pyspark.sql.types import StructType
 from ringwatch.errors import InvalidDataError, RingwatchError, TimeLimitError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Whether scratch tables may switch Spark's clean-up of shuffles on while they are written.
+RELEASE_SETTING = "spark.ringwatch.releaseScratchShuffles"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_PARALLEL_ACTIONS = 8
 # A table that grows with the data is broadcast only after it has been measured to be at most this large.
@@ -56,9 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for wide tables whose readers need only some columns."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 class Scratch:
@@ -84,33 +83,22 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a Parquet table, which outlives any executor.
 
-        Spark is told to release the shuffles behind it at once, not whenever it next collects garbage.
+        If the session allows it by :data:`RELEASE_SETTING`, Spark is told to release the shuffles behind it at once,
+        not whenever it next collects garbage. For that time this also holds for the session's other threads.
         """
-        folder = self.new_path()
-        moved(rows, self._releasing_session).write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
-
-    @cached_property
-    def _releasing_session(self) -> SparkSession:
-        return private_session(self._spark, {_RELEASE_SHUFFLES: "true"})
-
-
-def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A new session with the caller's settings and these on top. Other threads that use the caller's notice nothing."""
-    session = spark.newSession()
-    for setting, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
-        session.conf.set(setting, value)
-    return session
+        settings = self._spark.conf
+        if settings.get(RELEASE_SETTING, "false") != "true" or settings.get(_RELEASE_SHUFFLES) == "true":
+            return _stored(rows, self.new_path())
+        settings.set(_RELEASE_SHUFFLES, True)
+        try:
+            return _stored(rows, self.new_path())
+        finally:
+            settings.set(_RELEASE_SHUFFLES, False)
 
 
-def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """The same DataFrame in another session of the same application."""
-    view = f"ringwatch_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -3,6 +3,8 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from ringwatch.execution import RELEASE_SETTING
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,6 +17,11 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LARGE_ROW_SETTINGS = {
+    # A task keeps several copies of its batch outside the JVM's heap, which is costly at Spark's default of 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024),
+    RELEASE_SETTING: "true",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -23,3 +30,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def tune_for_large_rows(spark: SparkSession) -> None:
+    """Fill in the :data:`LARGE_ROW_SETTINGS` that are unset. This is for jobs that own their session, not operators."""
+    for setting, value in LARGE_ROW_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ringwatch.execution import Scratch, materialize_columnar
 from ringwatch.llm import mixing
-from ringwatch.llm.batches import prefer_small_batches
 from ringwatch.llm.expressions import text_or_empty, word_count
 from ringwatch.llm.jaccard_join import near_duplicate_classes
 from ringwatch.llm.line_dedup import deduplicate_lines
@@ -18,13 +17,14 @@ from ringwatch.llm.quality_rules import MIN_WORDS, judge_quality
 from ringwatch.llm.queries import packing_report, production_mix, read_corpus_table
 from ringwatch.llm.statistics import with_statistics
 from ringwatch.operators.keyed import first_per_key
+from ringwatch.session import tune_for_large_rows
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject, null and empty texts among them."""
-    prefer_small_batches(spark)
+    tune_for_large_rows(spark)
     judged = judge_quality(with_statistics(docs.select(*DOCUMENT_COLUMNS)))
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
@@ -35,6 +35,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A copy of another document loses all its long lines here, and the next stage would no longer know it for a copy. So
     a shortened row goes if it is left with fewer than 10 words or with no line of 20 characters.
     """
+    tune_for_large_rows(spark)
     cleaned, text = deduplicate_lines(docs.select(*DOCUMENT_COLUMNS)), F.col("text")
     # Both patterns stop at their first match, so they read only the start of an ordinary text.
     has_substance = text.rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}") & text.rlike(r"[^\n]{20}")
@@ -47,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that share an id, the one with the greatest text stays. Rows without an id all stay.
     """
-    prefer_small_batches(spark)
+    tune_for_large_rows(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     duplicates = near_duplicate_classes(docs).where("doc_id != component_id")
     staying = docs.where("doc_id is not null").join(duplicates, "doc_id", "left_anti")
@@ -57,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the mix takes it: not at all, once, or twice under the same id."""
+    tune_for_large_rows(spark)
     text = text_or_empty()
     mixed = production_mix(docs.select(*DOCUMENT_COLUMNS), word_count(text), mixing.plainness(text))
     return mixing.repeat_copies(mixed).select(*DOCUMENT_COLUMNS)
@@ -64,7 +66,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, so a document that was taken twice is packed twice."""
-    prefer_small_batches(spark)
+    tune_for_large_rows(spark)
     return packing_report(docs)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ringwatch.execution import materialize_columnar
 from ringwatch.functions.wide import computed_once
 from ringwatch.llm import mixing, url_filter
-from ringwatch.llm.batches import prefer_small_batches
 from ringwatch.llm.embedding_dedup import embedding_near_duplicates
 from ringwatch.llm.examples import held_out
 from ringwatch.llm.expressions import text_or_empty, word_count
@@ -27,6 +26,7 @@ from ringwatch.llm.tokens import token_pieces, tokenizer_file
 from ringwatch.llm.toxicity import score_toxicity, train_toxicity_model
 from ringwatch.llm.url_examples import starter_labels
 from ringwatch.llm.url_filter import UrlRule
+from ringwatch.session import tune_for_large_rows
 from ringwatch.sources.filesystem import FileSystem
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -47,6 +47,8 @@ QUERY_SPACING = 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of a corpus job. From here on, the session is tuned for such jobs."""
+    tune_for_large_rows(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -166,7 +168,6 @@ def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    prefer_small_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
 
 

@@ -1,15 +1,16 @@
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringwatch.errors import ConcurrentWriteError
 from ringwatch.llm import queries, sql
-from ringwatch.llm.expressions import text_or_empty
+from ringwatch.llm.expressions import WHITESPACE, text_or_empty
 from ringwatch.llm.line_dedup import deduplicate_batch, deduplicate_lines, keyed_lines
 from ringwatch.llm.line_index import LineIndex
 from ringwatch.llm.statistics import with_statistics
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, sql_rows, table_rows, with_clashes
 from tests.support import assert_same_rows
 
 NOTICE = "All rights are reserved."
@@ -32,6 +33,23 @@ def test_odd_texts_equal_the_statement(scattered, n_batches):
     assert_same_rows(report, sql_rows(sql.LINE_DEDUP, documents=docs))
 
 
+def test_supplied_texts_equal_plain_counting(spark, tiny_dir):
+    def key(line):
+        return ascii_lower(line.strip(WHITESPACE))
+
+    docs, holders = table_rows(tiny_dir, "documents"), defaultdict(set)
+    for doc in docs:
+        for line in doc["text"].split("\n"):
+            holders[key(line)].add(doc["doc_id"])
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    wanted = {
+        doc_id: "\n".join(line for line in text.split("\n") if keepers.get(key(line), doc_id) == doc_id)
+        for doc_id, text in ((doc["doc_id"], doc["text"]) for doc in docs)
+    }
+    cleaned = deduplicate_lines(queries.read_corpus_table(spark, tiny_dir, "documents"))
+    assert keepers and dict(texts_of(cleaned)) == wanted
+
+
 def test_repeated_and_missing_ids_and_extra_columns(spark):
     twice = "Only two documents hold this line."
     rows = [(1, f"{NOTICE}\n{twice}")] * 2 + [(1, f"own\n{NOTICE}"), (2, f"{twice}\n{NOTICE}"), (None, NOTICE)]

@@ -1,7 +1,8 @@
 """Near-duplicate detection on embeddings: compare within the leaves of a random-projection forest, verify and unite.
 
 A vector sits in many leaves, so it first travels as a code of one byte per component. It follows in full only to the
-leaves where its code may link, and is verified there.
+leaves where its code may link, and is verified there. Trees are worked through in passes, so the disk that is in use
+at one time does not grow with their number.
 
 Links are counted inside tasks, and only a spanning forest of them leaves a task. Equal vectors are collapsed first.
 A large crowd of near copies links without being compared, and a leaf that is too large is compared exactly, in tiles.
@@ -10,12 +11,10 @@ A large crowd of near copies links without being compared, and a leaf that is to
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringwatch.execution import Scratch, materialize_columnar
 from ringwatch.functions.randomness import SEED, lot
@@ -31,6 +30,7 @@ RECALL = 0.999
 LEAF_SIZE = 256
 BLOCK_SIZE = 1_024
 SAMPLE_SIZE = 2_000
+SEATS_PER_PASS = 64
 _MAX_CODE = 127
 
 
@@ -42,12 +42,15 @@ def embedding_near_duplicates(
     block_size: int = BLOCK_SIZE,
     sample_size: int = SAMPLE_SIZE,
     seed: int = SEED,
+    seats_per_pass: int = SEATS_PER_PASS,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector of ``embeddings(vec_id, embedding)``.
 
-    A pair links if its cosine, in double precision, is at least ``cosine``; it is found with a probability of at least
-    ``recall``. ``component_id`` is the smallest id that links lead to, and that vector is kept. The forest is sized
-    from ``sample_size`` vectors, and every vector is placed in it. A task compares ``block_size`` vectors with as many.
+    A pair links if its cosine, in double precision, is at least ``cosine``. ``component_id`` is the smallest id that
+    links lead to, and that vector is kept. The forest is sized from ``sample_size`` vectors to find the share
+    ``recall`` of the pairs right at the threshold; this is an average, and pairs that lie unusually near the table's
+    mean are found less often. Every vector is placed, in about ``seats_per_pass`` leaves at a time. A task compares
+    ``block_size`` vectors with as many.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. A repeated id counts once, with its greatest vector. Rows without an id are left out.
@@ -67,10 +70,8 @@ def embedding_near_duplicates(
         samples = [_unit_rows(sample.take(rows)) for rows in _rows_by_length(sample)]
         forest = fit_forest(samples, distinct.count(), cosine, recall, leaf_size, seed)
 
-        placed = scratch.table(_place(distinct.drop("fingerprint"), forest))
-        shortlist = scratch.table(_shortlist(_tiles(placed, block_size, scratch), placed, cosine))
-        compared = _compare(shortlist, placed, cosine)
-        links = scratch.table(compared.unionByName(_crowd_links(placed)))
+        passes = forest.passes(seats_per_pass)
+        links = union_all(*(_links(distinct, forest, trees, block_size, scratch) for trees in passes))
 
         facts = union_all(
             distinct.drop("embedding"),
@@ -130,20 +131,29 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _place(vectors: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """Add each vector's ``crowd``, all its ``leaves`` and its ``code``."""
+def _links(vectors: DataFrame, forest: ProjectionForest, trees: range, block_size: int, results: Scratch) -> DataFrame:
+    """A table in ``results`` of the links that are first met in ``trees``. The first pass adds those within crowds."""
+    with Scratch(vectors.sparkSession) as scratch:
+        placed = scratch.table(_place(vectors, forest, trees))
+        shortlist = scratch.table(_shortlist(_tiles(placed, block_size, scratch), placed, forest.cosine))
+        compared = _compare(shortlist, vectors, forest)
+        return results.table(compared if trees.start else compared.unionByName(_crowd_links(placed)))
+
+
+def _place(vectors: DataFrame, forest: ProjectionForest, trees: range) -> DataFrame:
+    """Each vector's id and copies, with its ``crowd``, its ``leaves`` in ``trees`` and its ``code``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for alike in map(batch.take, _rows_by_length(batch["embedding"])):
                 units = _unit_rows(alike["embedding"])
-                rows, leaves = forest.leaves(units)
+                rows, leaves = forest.leaves(units, trees)
                 lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows)).astype(np.int32), leaves)
-                seated = alike.append_column("crowd", pa.array(forest.crowds(units))).append_column("leaves", lists)
-                yield seated.append_column("code", byte_codes(units))
+                seats = {"crowd": forest.crowds(units), "leaves": lists, "code": byte_codes(units)}
+                yield pa.record_batch({"id": alike["id"], "n_copies": alike["n_copies"]} | seats)
 
-    added = StructType.fromDDL("crowd bigint, leaves array<bigint>, code binary")
-    return vectors.mapInArrow(place, StructType([*vectors.schema, *added]))
+    columns = "id bigint, n_copies bigint, crowd bigint, leaves array<bigint>, code binary"
+    return vectors.select("id", "n_copies", "embedding").mapInArrow(place, columns)
 
 
 def _tiles(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
@@ -184,38 +194,24 @@ def _shortlist(seats: DataFrame, placed: DataFrame, cosine: float) -> DataFrame:
     return tiles.groupBy("leaf", "low", "high").applyInArrow(shortlist, seats.schema)
 
 
-def _compare(seats: DataFrame, placed: DataFrame, cosine: float) -> DataFrame:
+def _compare(seats: DataFrame, vectors: DataFrame, forest: ProjectionForest) -> DataFrame:
     """``(a, b, n_links)``: per tile and linked vector ``a``, its links there and a vector ``b`` that they lead to."""
 
     def compare(tile: pa.Table) -> pa.Table:
         units, copies = _unit_rows(tile["embedding"]), tile["n_copies"].to_numpy()
         low, high = _sides(tile)
-        close = units[low] @ units[high].T >= cosine
+        close = units[low] @ units[high].T >= forest.cosine
         ones, others = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
-        pairs = _first_meetings(np.array([low[ones], high[others]]), whole(tile["leaves"]), tile["leaf"][0].as_py())
+        pairs = forest.first_meetings(units, np.array([low[ones], high[others]]), tile["leaf"][0].as_py())
 
         n_links = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(tile)).astype(np.int64)
         ids, linked = tile["id"].to_numpy(), np.flatnonzero(n_links)
         return pa.table({"a": ids[linked], "b": ids[local_roots(len(tile), pairs)[linked]], "n_links": n_links[linked]})
 
-    tiles = seats.join(placed.drop("crowd", "code").hint("merge"), "id")
+    tiles = seats.join(vectors.select("id", "n_copies", "embedding").hint("merge"), "id")
     return tiles.groupBy("leaf", "low", "high").applyInArrow(compare, "a bigint, b bigint, n_links bigint")
 
 
-def _first_meetings(pairs: np.ndarray, leaves: pa.Array, leaf: int) -> np.ndarray:
-    """The ``pairs`` that share no leaf with a smaller number, so that each link is counted in just one leaf."""
-    numbers, owners = leaves.flatten().to_numpy(), pc.list_parent_indices(leaves).to_numpy()
-    codes, owners = pd.factorize(numbers[numbers < leaf])[0], owners[numbers < leaf]
-    seats = pd.Index(codes * len(leaves) + owners)
-    counts = np.bincount(owners, minlength=len(leaves))
-    starts = offsets_of(counts)
-    for turn in range(counts[pairs[0]].max(initial=0)):
-        one, other = pairs
-        shared = seats.get_indexer(codes.take(starts[one] + turn, mode="clip") * len(leaves) + other) >= 0
-        pairs = pairs[:, ~(shared & (turn < counts[one]))]
-    return pairs
-
-
 def _crowd_links(placed: DataFrame) -> DataFrame:
     """The links within crowds, as :func:`_compare` gives them. There are fewer crowds than sampled vectors."""
     members = placed.where(F.col("crowd") != NO_CROWD)

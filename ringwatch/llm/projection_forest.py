@@ -1,8 +1,9 @@
 """A forest of random-projection trees with spill, which sends similar unit vectors to common leaves.
 
-Each node splits by the sign of the projection on a random direction, and a vector close to the plane goes to both
-children. The planes pass through the origin, so the chance of parting two vectors depends only on their angle,
-whatever the rest of the data looks like. Directions are derived from the seed, so no tree is ever stored.
+Each node splits by a random plane, and a vector close to the plane goes to both children. Text embeddings share a
+direction, so planes through the origin would leave most of them on one side. The planes therefore pass through a
+*centre* between the origin and the mean, and the chance of parting two vectors depends only on their angle as seen
+from there. Directions are derived from the seed, so no tree is ever stored and any task can walk any of them.
 """
 
 import math
@@ -10,46 +11,65 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ringwatch.functions.randomness import scramble
-
 # Projections of a unit vector are standard normal, so this margin sends 8% of the vectors both ways at each split.
 SPILL_MARGIN = 0.1
-MIN_DEPTH, MAX_DEPTH = 2, 40
-MIN_TREES, MAX_TREES = 4, 128
+MIN_DEPTH, MAX_DEPTH = 2, 32
+MIN_TREES = 4
+# The places on the way from the origin to the mean that are tried as the centre, and the sample that a mean needs.
+CENTRE_SHIFTS = (0.0, 0.5, 0.7, 0.85, 0.95)
+MIN_CENTRED = 100
 # So many sample vectors around one of them mark a crowd of near copies.
 MIN_CROWD = 8
 NO_CROWD = 0
 _DIRECTIONS_PER_LEVEL = 16
+_SEATS_PER_SPLIT = 1 + math.erf(SPILL_MARGIN / math.sqrt(2))
 
 
 @dataclass(frozen=True)
 class ProjectionForest:
-    """The shape of the trees, and by vector length the ``pivots`` at the heart of large crowds of near copies."""
+    """The shape of the trees and, by vector length, their ``centres`` and the ``pivots`` of crowds of near copies."""
 
     cosine: float
     n_trees: int
     depth: int
+    centres: dict[int, np.ndarray]
     pivots: dict[int, np.ndarray]
     seed: int
 
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of ``vectors`` and a leaf that it reaches, by row. Other lengths reach other leaves."""
-        n_rows, length = vectors.shape
-        reached = []
-        for tree in range(self.n_trees):
-            draws = np.random.default_rng([self.seed, length, tree])
-            rows, nodes = np.arange(n_rows), np.full(n_rows, draws.integers(2**63), np.uint64)
-            for _ in range(self.depth):
-                projections = vectors @ draws.standard_normal((length, _DIRECTIONS_PER_LEVEL))
-                side = projections[rows, nodes % np.uint64(_DIRECTIONS_PER_LEVEL)]
-                left, right = side <= SPILL_MARGIN, side >= -SPILL_MARGIN
-                rows = np.concatenate([rows[left], rows[right]])
-                nodes = scramble(np.concatenate([nodes[left], ~nodes[right]]))
-            reached.append((rows, nodes.view(np.int64)))
+    def passes(self, seats: int) -> list[range]:
+        """The trees in groups of at least one, in each of which a vector reaches about ``seats`` leaves at most."""
+        step = max(int(seats / _SEATS_PER_SPLIT**self.depth), 1)
+        return [range(first, min(first + step, self.n_trees)) for first in range(0, self.n_trees, step)]
+
+    def leaves(self, vectors: np.ndarray, trees: range | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row of ``vectors`` and a leaf that it reaches in ``trees``, or in all trees, by row.
+
+        Leaves are numbered by the vectors' length, then by tree, then by path. So other lengths reach other leaves.
+        """
+        bearings = _seen_from(self.centres, vectors)[0]
+        reached = [self._walk(bearings, tree) for tree in trees or range(self.n_trees)]
         rows, leaves = map(np.concatenate, zip(*reached, strict=True))
         order = np.argsort(rows, kind="stable")
         return rows[order], leaves[order]
 
+    def first_meetings(self, vectors: np.ndarray, pairs: np.ndarray, leaf: int) -> np.ndarray:
+        """The ``pairs`` of rows that share no leaf before ``leaf``, so that each pair counts in just one leaf.
+
+        Trees are walked only while pairs are left, and a pair that meets in many trees meets in an early one.
+        """
+        bearings = _seen_from(self.centres, vectors)[0]
+        for tree in range((leaf >> self.depth) % self.n_trees + 1):
+            if not pairs.size:
+                break
+            involved = np.bincount(pairs.ravel(), minlength=len(vectors)) > 0
+            rows, leaves = self._walk(bearings[involved], tree)
+            earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
+            seated = np.zeros((involved.sum(), len(earlier)), np.float32)
+            seated[rows[leaves < leaf], columns] = 1
+            one, other = (np.cumsum(involved) - 1)[pairs]
+            pairs = pairs[:, (seated @ seated.T)[one, other] == 0]
+        return pairs
+
     def crowds(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's crowd. Its members lie within half the linking angle of one pivot, so all of them link."""
         pivots = self.pivots.get(vectors.shape[1], ())
@@ -59,40 +79,76 @@ class ProjectionForest:
         near = vectors @ pivots.T >= _crowd_cosine(self.cosine)
         return np.where(near.any(axis=1), first + near.argmax(axis=1), NO_CROWD)
 
+    def _walk(self, bearings: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        n_rows, length = bearings.shape
+        rows, paths = np.arange(n_rows), np.zeros(n_rows, np.int64)
+        draws = np.random.default_rng([self.seed, length, tree])
+        for _ in range(self.depth):
+            projections = bearings @ draws.standard_normal((length, _DIRECTIONS_PER_LEVEL))
+            side = projections[rows, paths % _DIRECTIONS_PER_LEVEL]
+            left, right = side <= SPILL_MARGIN, side >= -SPILL_MARGIN
+            rows = np.concatenate([rows[left], rows[right]])
+            paths = np.concatenate([2 * paths[left], 2 * paths[right] + 1])
+        return rows, paths + np.int64((length * self.n_trees + tree) << self.depth)
+
 
 def fit_forest(
     samples: list[np.ndarray], n_vectors: int, cosine: float, recall: float, leaf_size: int, seed: int
 ) -> ProjectionForest:
-    """Size a forest for ``n_vectors`` like the unit vectors in ``samples``, which has one matrix per length.
+    """The cheapest forest for ``n_vectors`` like the unit vectors in ``samples``, which has one matrix per length.
 
-    Trees grow until a vector has about ``leaf_size`` dissimilar leaf mates before spill. There are enough of them to
-    find a pair right at ``cosine`` with the probability ``recall``; closer pairs are found more surely still.
+    A centre nearer the mean parts unrelated vectors sooner, but linked ones too, so several are costed. Trees grow
+    at most until a vector has about ``leaf_size`` dissimilar leaf mates before spill, and a seat in a leaf is taken
+    to cost as much as that many comparisons. There are enough trees for the share ``recall`` of the vectors to meet
+    a partner right at ``cosine``; closer pairs are found more surely still.
     """
     n_sampled = max(sum(map(len, samples)), 1)
-    cosines = np.concatenate([[], *((sample @ sample.T)[np.triu_indices(len(sample), 1)] for sample in samples)])
-    counts, edges = np.histogram(cosines[cosines < cosine], 200, (-1, 1))
-    same_side = 1 - np.arccos(edges[:-1]) / math.pi
-
-    def trees_needed(depth: int) -> int:
-        missed = max(1 - (1 - _parting_chance(cosine)) ** depth, 1e-12)
-        return max(math.ceil(math.log(1 - recall) / math.log(missed)), MIN_TREES)
+    means = {sample.shape[1]: sample.mean(axis=0) for sample in samples if len(sample) >= MIN_CENTRED}
+    dissimilar = [np.triu(sample @ sample.T < cosine, 1) for sample in samples]
+    offers = []
+    for shift in CENTRE_SHIFTS:
+        centres = {length: shift * mean for length, mean in means.items()}
+        views = [_seen_from(centres, sample) for sample in samples]
+        cosines = [(bearings @ bearings.T)[apart] for (bearings, _), apart in zip(views, dissimilar, strict=True)]
+        counts, edges = np.histogram(np.concatenate([[], *cosines]), 200, (-1, 1))
+        same_side = 1 - np.arccos(edges[:-1]) / math.pi
+        # The nearer a linked pair lies to the centre, the wider it looks from there.
+        distances = np.concatenate([distances for _, distances in views] or [np.ones(1)])
+        staying = 1 - _parting_chances(np.maximum(1 - (1 - cosine) / distances**2, -1))
+        for depth in range(MIN_DEPTH, MAX_DEPTH + 1):
+            n_trees, seats = _trees_needed(staying**depth, recall), _SEATS_PER_SPLIT**depth
+            mates = n_vectors * 2 * (counts @ same_side**depth) / n_sampled**2
+            offers.append((n_trees * seats * (leaf_size + mates * seats), n_trees, depth, centres))
+            if mates <= leaf_size:
+                break
+    _, n_trees, depth, centres = min(offers, key=lambda offer: offer[0])
+    pivots = {sample.shape[1]: _pivots(sample, cosine) for sample in samples}
+    return ProjectionForest(cosine, n_trees, depth, centres, pivots, seed)
 
-    def leaf_mates(depth: int) -> float:
-        return n_vectors * 2 * (counts @ same_side**depth) / n_sampled**2
 
-    depth = MIN_DEPTH
-    while depth < MAX_DEPTH and leaf_mates(depth) > leaf_size and trees_needed(depth + 1) <= MAX_TREES:
-        depth += 1
-    pivots = {sample.shape[1]: _pivots(sample, cosine) for sample in samples}
-    return ProjectionForest(cosine, trees_needed(depth), depth, pivots, seed)
+def _seen_from(centres: dict[int, np.ndarray], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's unit bearing and its distance from the centre for its length, or else from the origin."""
+    offsets = vectors - centres.get(vectors.shape[1], 0.0)
+    distances = np.linalg.norm(offsets, axis=1)
+    return offsets / distances[:, None], distances
 
 
-def _parting_chance(cosine: float) -> float:
-    """The chance that two vectors at this cosine fall beyond the margin on opposite sides of a random plane."""
-    angle = math.acos(cosine)
+def _parting_chances(cosines: np.ndarray) -> np.ndarray:
+    """The chances that two vectors at these cosines fall beyond the margin on opposite sides of a random plane."""
+    angles = np.arccos(cosines)
     # The plane cuts their angle at a random place; both clear the margin if its normal is long enough.
-    to_nearer = np.maximum((np.arange(200) + 0.5) / 200 * angle / 2, 1e-9)
-    return angle / math.pi * float(np.exp(-((SPILL_MARGIN / np.sin(to_nearer)) ** 2) / 2).mean())
+    to_nearer = np.maximum(np.outer(angles / 2, (np.arange(200) + 0.5) / 200), 1e-9)
+    return angles / math.pi * np.exp(-((SPILL_MARGIN / np.sin(to_nearer)) ** 2) / 2).mean(axis=1)
+
+
+def _trees_needed(meeting: np.ndarray, recall: float) -> int:
+    """The fewest trees that find the share ``recall`` of pairs with these chances of ``meeting`` in one tree."""
+    log_missed = np.log1p(-np.clip(meeting, 1e-15, 1 - 1e-12))
+    too_few, enough = MIN_TREES - 1, max(math.ceil(math.log1p(-recall) / log_missed.max()), MIN_TREES)
+    while enough - too_few > 1:
+        middle = (too_few + enough) // 2
+        too_few, enough = (middle, enough) if np.exp(middle * log_missed).mean() > 1 - recall else (too_few, middle)
+    return enough
 
 
 def _crowd_cosine(cosine: float) -> float:

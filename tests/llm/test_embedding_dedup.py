@@ -25,6 +25,11 @@ def turned(draw, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def leaning(across, mean_cosine):
+    """The unit vectors ``across`` with one more component that all share, as text embeddings have."""
+    return np.column_stack([np.sqrt(1 - mean_cosine) * across, np.full(len(across), np.sqrt(mean_cosine))])
+
+
 def all_pairs(vectors):
     units = unit(np.array(list(vectors.values()), np.float32).astype(float))
     ids, close = np.array(list(vectors)), units @ units.T >= 0.9
@@ -69,6 +74,38 @@ def test_a_forest_sized_for_a_billion_vectors_keeps_its_recall():
     assert len(seats) > 500 * forest.n_trees
 
 
+@pytest.mark.parametrize(("mean_cosine", "max_seats", "max_compared"), [(0.5, 120, 0.012), (0.7, 400, 0.04)])
+def test_leaves_stay_small_for_five_million_vectors_that_share_a_direction(mean_cosine, max_seats, max_compared):
+    draw = np.random.default_rng(22)
+    sample, across = unit(draw.normal(size=(2, 1_000, 63)))
+    forest = fit_forest([leaning(sample, mean_cosine)], 5_000_000, cosine=0.9, recall=0.95, leaf_size=256, seed=1)
+    partners = turned(draw, across, (0.9 - mean_cosine) / (1 - mean_cosine))
+    (rows, leaves), beside = (forest.leaves(leaning(each, mean_cosine)) for each in (across, partners))
+    met = set(zip(rows.tolist(), leaves.tolist(), strict=True)) & set(zip(*np.array(beside).tolist(), strict=True))
+    sizes = np.unique(leaves, return_counts=True)[1]
+    assert len({row for row, _ in met}) >= 0.92 * 1_000
+    assert len(rows) / 1_000 < max_seats
+    assert (sizes * (sizes - 1)).sum() / (1_000 * 999) < max_compared
+
+
+def test_links_count_once_over_several_passes_of_a_centred_forest(spark):
+    draw = np.random.default_rng(23)
+    across = unit(draw.normal(size=(500, 31)))
+    matrix = leaning(np.vstack([across, turned(draw, across, draw.uniform(0.7, 1, (500, 1)))]), 0.6)
+    settings = {"cosine": 0.9, "recall": 1 - 1e-7, "leaf_size": 100, "seed": 1}
+    forest = fit_forest([matrix], len(matrix), **settings)
+    assert forest.centres[32][-1] > 0.3 and len(forest.passes(20)) > 1
+    vectors = dict(enumerate(matrix.tolist()))
+    found = embedding_near_duplicates(small_table(spark, vectors.items(), COLUMNS), seats_per_pass=20, **settings)
+    assert_same_rows(found, all_pairs(vectors))
+
+
+def test_a_tie_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0]), (3, [1.0, -1.0, -1.0, -1.001])]
+    found = embedding_near_duplicates(small_table(spark, rows, COLUMNS), cosine=0.5, recall=1 - 1e-9)
+    assert sorted(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(broken), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (20, None), (21, [3e38, 1e37]), (22, [1e-40, 0.0])]

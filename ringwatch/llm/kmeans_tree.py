@@ -6,8 +6,9 @@ its centroid, plus the maximum of as many normal draws as it has members, at the
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -21,28 +22,63 @@ _LLOYD_STEPS = 12
 class KMeansTree:
     """Nodes in breadth-first order. Those from ``first_child[n]`` up to ``first_child[n + 1]`` are below node n.
 
-    ``reach`` is how far a node's best member is expected to exceed its centroid in the direction of a unit vector.
+    A node has ``n_members``, whose components lie around its centroid with a mean variance of ``variances``.
     """
 
     centroids: np.ndarray
-    reach: np.ndarray
+    variances: np.ndarray
+    n_members: np.ndarray
     first_child: list[int]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, seed: int, branching: int = BRANCHING, leaf_size: int = LEAF_SIZE) -> "KMeansTree":
+    def fit(
+        cls,
+        sample: np.ndarray,
+        seed: int,
+        branching: int = BRANCHING,
+        leaf_size: int = LEAF_SIZE,
+        max_nodes: float = math.inf,
+    ) -> "KMeansTree":
         """Split the sample by k-means, again and again. Equal vectors stay together, however many they are."""
         draws = np.random.default_rng(seed)
-        nodes, centroids, reach, first_child = [np.arange(len(sample))], [], [], []
+        nodes, centroids, variances, first_child = [np.arange(len(sample))], [], [], []
         for members in nodes:
             vectors = sample[members]
             centroids.append(vectors.mean(axis=0))
-            reach.append(math.sqrt(2 * math.log(len(members)) * vectors.var(axis=0).mean()))
+            variances.append(vectors.var(axis=0).mean())
             first_child.append(len(nodes))
-            if len(members) > leaf_size:
-                cells = _kmeans(vectors, min(branching, math.ceil(2 * len(members) / leaf_size)), draws)
+            n_cells = min(branching, math.ceil(2 * len(members) / leaf_size), max_nodes - len(nodes))
+            if len(members) > leaf_size and n_cells > 1:
+                cells = _kmeans(vectors, n_cells, draws)
                 if len(filled := np.unique(cells)) > 1:
                     nodes += [members[cells == cell] for cell in filled]
-        return cls(np.array(centroids), np.array(reach), [*first_child, len(nodes)])
+        n_members = np.array([len(members) for members in nodes], float)
+        return cls(np.array(centroids), np.array(variances), n_members, [*first_child, len(nodes)])
+
+    @cached_property
+    def reach(self) -> np.ndarray:
+        """How far a node's best member is expected to exceed its centroid in the direction of a unit vector."""
+        return np.sqrt(2 * np.log(np.maximum(self.n_members, 1)) * self.variances)
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"], leaf_sizes: np.ndarray) -> "KMeansTree":
+        """The tree with ``subtrees`` in place of some leaves, each of which keeps its centroid and so its vectors.
+
+        The parts were fitted on samples of different density, so members are counted anew from the true ``leaf_sizes``.
+        """
+        nodes, centroids, variances, n_members, first_child = [(self, 0, 1.0)], [], [], [], []
+        for part, node, scale in nodes:
+            centroids.append(part.centroids[node])
+            if part is self and node in subtrees:
+                part, node, scale = subtrees[node], 0, leaf_sizes[node] / subtrees[node].n_members[0]
+            variances.append(part.variances[node])
+            n_members.append(leaf_sizes[node] if part is self else part.n_members[node] * scale)
+            first_child.append(len(nodes))
+            nodes += [(part, child, scale) for child in range(*part.first_child[node : node + 2])]
+        first_child.append(len(nodes))
+        for node in reversed(range(len(nodes))):
+            if below := n_members[first_child[node] : first_child[node + 1]]:
+                n_members[node] = sum(below)
+        return KMeansTree(np.array(centroids), np.array(variances), np.array(n_members, float), first_child)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the closest centroid."""
@@ -62,7 +98,7 @@ class KMeansTree:
 
         Of each node's children only the best is in the queue, and makes way for the next when it is taken.
         """
-        bonus, first_child = np.linalg.norm(query) * self.reach, self.first_child
+        length, reach, first_child = np.linalg.norm(query), self.reach, self.first_child
         queue = [(0.0, 0, iter(()))]
         while queue:
             _, node, siblings = queue[0]
@@ -74,7 +110,7 @@ class KMeansTree:
             if first == end:
                 yield node
             else:
-                losses = -(self.centroids[first:end] @ query + bonus[first:end])
+                losses = -(self.centroids[first:end] @ query + length * reach[first:end])
                 children = iter(sorted(zip(losses.tolist(), range(first, end), strict=True)))
                 heapq.heappush(queue, (*next(children), children))
 

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, on a k-means tree whose search effort is calibrated to a recall.
 
-The tree is fitted on a bounded sample, and every vector is placed in one leaf. Neighbouring leaves are packed into
-*shards* of bounded size; a leaf that is too large is spread over several. A query travels once to each shard in which
-it visits leaves, and a shard that very many queries visit is copied for each block of them.
+The top of the tree is fitted on a bounded sample. Below each leaf that turns out crowded, a task fits a subtree on a
+sample of that leaf, so the tree deepens with the table. Every vector is placed in one leaf. Neighbouring leaves are
+packed into *shards* of bounded size; a leaf that is too large is spread over several. A query travels once to each
+shard in which it visits leaves, and a shard that very many queries visit is copied for each block of them.
 """
 
 import logging
@@ -23,7 +24,7 @@ from ringwatch.functions.vectors import whole
 from ringwatch.functions.wide import constants_sql
 from ringwatch.llm.batches import cut_into_binary, joined_bytes, offsets_of, run_starts, runs
 from ringwatch.llm.examples import lowest_lots
-from ringwatch.llm.kmeans_tree import KMeansTree
+from ringwatch.llm.kmeans_tree import LEAF_SIZE, KMeansTree
 from ringwatch.llm.leaders import Leaders, top_matches
 from ringwatch.operators.keyed import first_per_key
 
@@ -34,7 +35,13 @@ RECALL = 0.95
 # Bounds in components, not vectors: 32,768 and 8,192 vectors of length 64.
 SAMPLE_VALUES = 2**21
 SHARD_VALUES = 2**19
+# Every task gets the whole tree, so subtrees stop at 32 MB of centroids: 65,536 nodes of length 64.
+TREE_VALUES = 2**22
+# A leaf with more vectors than this is crowded.
+LEAF_VECTORS = 128
 CALIBRATION_QUERIES = 500
+_DRAWS_PER_NODE = LEAF_SIZE // 3
+_LOTS = 2**30
 _WIDENING = 1.1
 _SCORES_AT_ONCE = 2**20
 _QUERIES_AT_ONCE = 256
@@ -62,20 +69,21 @@ class VectorIndex:
     leaf_sizes: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, sample_values: int = SAMPLE_VALUES, seed: int = SEED) -> "VectorIndex":
-        """Index the stored result of :func:`usable_vectors`, by a tree fitted on ``sample_values`` components."""
-        width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-        sample = _matrix(_drawn(vectors, max(sample_values // width, 1), seed)["embedding"], width)
-        tree = KMeansTree.fit(sample if len(sample) else np.zeros((1, width)), seed)
-
-        def place(embeddings: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves(_matrix(embeddings, width)))
+    def build(
+        cls, vectors: DataFrame, sample_values: int = SAMPLE_VALUES, tree_values: int = TREE_VALUES, seed: int = SEED
+    ) -> "VectorIndex":
+        """Index the stored result of :func:`usable_vectors`.
 
-        entries = materialize_columnar(vectors.withColumn("leaf", F.arrow_udf(place, "int")("embedding")))
-        sizes = np.zeros(len(tree.centroids), np.int64)
-        for leaf, size in entries.groupBy("leaf").count().collect():
-            sizes[leaf] = size
-        return cls(entries, tree, sizes)
+        The top of the tree and each subtree are fitted on up to about ``sample_values`` components, and subtrees never
+        take the tree beyond ``tree_values``.
+        """
+        width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
+        sample_size = max(sample_values // width, 1)
+        sample = _matrix(_drawn(vectors, sample_size, seed)["embedding"], width)
+        top = KMeansTree.fit(sample if len(sample) else np.zeros((1, width)), seed)
+        tree = _deepened(top, _placed(vectors, top), sample_size, tree_values // width, seed)
+        entries = materialize_columnar(_placed(vectors, tree))
+        return cls(entries, tree, _leaf_sizes(entries, tree))
 
     @property
     def width(self) -> int:
@@ -97,9 +105,8 @@ class VectorIndex:
         owners = np.searchsorted(probes["id"].to_numpy(), truth["query_id"].to_numpy())
         leaves, needed = truth["leaf"].to_numpy(), np.zeros(len(truth), np.int64)
         for number, query in enumerate(_matrix(probes["embedding"], self.width)):
-            visits = np.zeros(len(self.leaf_sizes), np.int64)
-            visits[_visited(self.tree, self.leaf_sizes, query, n_leaves, 0)] = np.arange(1, n_leaves + 1)
-            needed[owners == number] = visits[leaves[owners == number]]
+            own = owners == number
+            needed[own] = _visits_until(self.tree, self.leaf_sizes, query, leaves[own].tolist())
 
         starts, n_visits = run_starts(owners), 1
         while True:
@@ -183,6 +190,7 @@ def nearest_neighbours(
     recall: float = RECALL,
     sample_values: int = SAMPLE_VALUES,
     shard_values: int = SHARD_VALUES,
+    tree_values: int = TREE_VALUES,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score, calibrated_recall)``: the ``k`` nearest ``embeddings`` found for each query.
 
@@ -193,7 +201,7 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("At least one neighbour must be asked for, at a recall above 0 and up to 1.")
     with Scratch(embeddings.sparkSession) as scratch:
-        index = VectorIndex.build(scratch.table(usable_vectors(embeddings)), sample_values)
+        index = VectorIndex.build(scratch.table(usable_vectors(embeddings)), sample_values, tree_values)
         asking = scratch.table(usable_vectors(queries))
         calibration = index.calibrate(asking, k, recall)
         log.info("Searching with %s.", calibration)
@@ -216,6 +224,46 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return first_per_key(named.where(usable), ["id"], [F.desc("embedding")])
 
 
+def _placed(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
+    def place(embeddings: pa.Array) -> pa.Array:
+        return pa.array(tree.leaves(_matrix(embeddings, tree.centroids.shape[1])))
+
+    return vectors.withColumn("leaf", F.arrow_udf(place, "int")("embedding"))
+
+
+def _leaf_sizes(entries: DataFrame, tree: KMeansTree) -> np.ndarray:
+    sizes = np.zeros(len(tree.centroids), np.int64)
+    for leaf, size in entries.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    return sizes
+
+
+def _deepened(top: KMeansTree, entries: DataFrame, sample_size: int, max_nodes: int, seed: int) -> KMeansTree:
+    """``top`` with subtrees below its crowded leaves, which share the nodes that are left by their sizes."""
+    sizes, width = _leaf_sizes(entries, top), top.centroids.shape[1]
+    crowds = sizes * (sizes > LEAF_VECTORS)
+    allowances = crowds * max(max_nodes - len(sizes), 0) // max(crowds.sum(), 1)
+    n_draws = np.minimum(crowds * LEAF_SIZE // LEAF_VECTORS, allowances * _DRAWS_PER_NODE).clip(max=sample_size)
+    if n_draws.max() <= LEAF_SIZE:
+        return top
+
+    def fit(sample: pa.Table) -> pa.Table:
+        leaf, vectors = sample["leaf"][0].as_py(), _matrix(sample.sort_by("id")["embedding"], width)
+        tree = KMeansTree.fit(vectors, seed + leaf, max_nodes=int(allowances[leaf]) + 1)
+        nodes = np.column_stack([tree.centroids, tree.variances, tree.n_members])
+        return pa.table({"leaf": [leaf], "nodes": [nodes.ravel()], "first_child": [tree.first_child]})
+
+    shares = np.ceil(n_draws / np.maximum(sizes, 1) * _LOTS).astype(np.int64)
+    drawn = entries.where(f"pmod(xxhash64(id, {seed}), {_LOTS}) < {_by('leaf', shares)}")
+    fitted = drawn.groupBy("leaf").applyInArrow(fit, "leaf bigint, nodes array<double>, first_child array<bigint>")
+    subtrees = {}
+    for leaf, values, first_child in zip(*fitted.toArrow().columns, strict=True):
+        nodes = values.values.to_numpy().reshape(-1, width + 2)
+        if len(nodes) > 1:
+            subtrees[leaf.as_py()] = KMeansTree(nodes[:, :width], *nodes[:, width:].T, first_child.as_py())
+    return top.grafted(subtrees, sizes) if subtrees else top
+
+
 class _Contest:
     """The best vectors so far for some queries. Matrix products shortlist, and the shortlist is scored exactly.
 
@@ -269,9 +317,21 @@ def _tile_search(width: int, k: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
+def _filled_bins(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray) -> Iterator[int]:
+    return (leaf for leaf in tree.best_bins(query) if sizes.item(leaf))
+
+
+def _visits_until(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, leaves: list[int]) -> list[int]:
+    """After how many visits the query has reached each of ``leaves``. The walk ends at the last of them."""
+    wanted = set(leaves)
+    met = ((leaf, number) for number, leaf in enumerate(_filled_bins(tree, sizes, query), 1) if leaf in wanted)
+    numbers = dict(islice(met, len(wanted)))
+    return [numbers[leaf] for leaf in leaves]
+
+
 def _visited(tree: KMeansTree, sizes: np.ndarray, query: np.ndarray, n_visits: int, k: int) -> np.ndarray:
     """The query's first ``n_visits`` leaves that hold vectors, and further ones until they hold more than ``k``."""
-    filled = (leaf for leaf in tree.best_bins(query) if sizes.item(leaf))
+    filled = _filled_bins(tree, sizes, query)
     leaves = list(islice(filled, n_visits))
     while sizes[leaves].sum() <= k and (leaf := next(filled, None)) is not None:
         leaves.append(leaf)

@@ -5,10 +5,11 @@ a *token*: a number that sorts by that count. Most shingles turn out to be priva
 nothing, so only their number is kept. Shingles are told apart by 64-bit hashes.
 
 Entries travel as blocks of plain bytes. The few shingles that would overload a bucket are recognised beforehand and
-spread over all buckets.
+spread over all buckets. Buckets and tasks grow in number with the corpus, not in size.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ringwatch.execution import Scratch, shuffle_partitions
@@ -34,13 +35,14 @@ from ringwatch.llm.batches import (
 )
 
 ENTRIES_PER_BUCKET = 1_000_000
+BUCKETS_PER_TASK = 4
 MAX_HOT_SHINGLES = 500_000
 MIN_HOT_DOCS = 2_048
 # The load on the buckets is gauged from one entry in so many. That steers where entries go, but changes no result.
 _GAUGE_STEP = 256
 _PRIVATE = 0
 _ID_BITS, _HOT_CLASS = 56, 127
-_BLOCK_COLUMNS = "bucket bigint, doc_ids binary, counts binary, entries binary"
+_BLOCK_COLUMNS = "bucket int, doc_ids binary, counts binary, entries binary"
 _SET_COLUMNS = (
     "doc_id bigint, size bigint, n_shared bigint, fingerprint binary, group_key binary, centrality double, "
     "prefix array<bigint>, tokens array<bigint>"
@@ -61,7 +63,7 @@ def ranked_sets(docs: DataFrame, width: int, similarity: Fraction, scratch: Scra
     hot = spark.sparkContext.broadcast(pd.Index(hot_shingles))
 
     def send_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, shingles in _entries(batches, width):
+        for doc_ids, shingles in _gathered(_entries(batches, width)):
             is_hot = hot.value.get_indexer(shingles) >= 0
             yield _deal(np.where(is_hot, doc_ids, shingles), n_buckets, doc_ids, shingles)
 
@@ -74,8 +76,14 @@ def ranked_sets(docs: DataFrame, width: int, similarity: Fraction, scratch: Scra
         return _assemble(*_unpack(blocks), similarity)
 
     shingles = texts.mapInArrow(send_shingles, _BLOCK_COLUMNS)
-    tokens = shingles.groupBy("bucket").applyInArrow(return_tokens, _BLOCK_COLUMNS)
-    return scratch.table(tokens.groupBy("bucket").applyInArrow(assemble, _SET_COLUMNS))
+    tokens = _by_bucket(shingles, n_buckets).applyInArrow(return_tokens, _BLOCK_COLUMNS)
+    return scratch.table(_by_bucket(tokens, n_buckets).applyInArrow(assemble, _SET_COLUMNS))
+
+
+def _by_bucket(blocks: DataFrame, n_buckets: int) -> GroupedData:
+    """The buckets, dealt to tasks in turn. Hashing them would give some tasks several times their share."""
+    n_tasks = max(math.ceil(n_buckets / BUCKETS_PER_TASK), blocks.sparkSession.sparkContext.defaultParallelism)
+    return blocks.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
 
 def _entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,6 +99,19 @@ def _entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np
             yield _distinct(batch["doc_id"][rows].to_numpy()[words.owners[fits]], shingles[fits].view(np.int64))
 
 
+def _gathered(slices: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """The slices joined to about a bucket's size, so that their blocks stay filled when there are many buckets."""
+    held, n_held = [], 0
+    for doc_ids, shingles in slices:
+        held.append(np.stack([doc_ids, shingles]))
+        n_held += len(shingles)
+        if n_held >= ENTRIES_PER_BUCKET:
+            joined, held, n_held = np.hstack(held), [], 0
+            yield joined
+    if held:
+        yield np.hstack(held)
+
+
 def _entry_hashes(doc_ids: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return extend_hashes(doc_ids, shingles.view(np.uint64))
 
@@ -123,7 +144,7 @@ def _deal(keys: np.ndarray, n_buckets: int, doc_ids: np.ndarray, entries: np.nda
     block_runs = np.searchsorted(runs, blocks)
     return pa.record_batch(
         {
-            "bucket": buckets[blocks[:-1]].astype(np.int64),
+            "bucket": buckets[blocks[:-1]].astype(np.int32),
             "doc_ids": cut_into_binary(doc_ids[runs], block_runs),
             "counts": cut_into_binary(np.diff(runs, append=len(order)).astype(np.int32), block_runs),
             "entries": cut_into_binary(entries[order], blocks),

@@ -4,6 +4,7 @@ All test tables are small enough for Spark to broadcast them, as it does with la
 """
 
 from ringwatch.operators import messages
+from ringwatch.plans import network
 from ringwatch.plans.inputs import Inputs
 from tests.support import plan_of
 
@@ -16,3 +17,7 @@ def test_graph_features_and_neighbour_lists_are_not_broadcast(spark, odd_dir):
 
 def test_device_features_are_not_broadcast(spark, odd_dir):
     assert "Broadcast" not in plan_of(Inputs(spark, odd_dir).candidates(only=["v7"]).rows)
+
+
+def test_sampled_scores_broadcast_nothing(spark, odd_dir):
+    assert "Broadcast" not in plan_of(network.sage_sampled_scores(spark, odd_dir))

@@ -3,12 +3,25 @@
 All test tables are small enough for Spark to broadcast them, as it does with large ones whose size it underestimates.
 """
 
+from pyspark.sql import DataFrame
+
 from ringwatch.operators import messages
+from ringwatch.operators.matrix import Matrix
+from ringwatch.operators.network_scoring import load_network, score_nodes
 from ringwatch.plans import network
 from ringwatch.plans.inputs import Inputs
+from tests import builders
 from tests.support import plan_of
 
 
+def linked_pair(spark) -> tuple[Matrix, DataFrame]:
+    """Two payments that are each other's only neighbour, and their lists."""
+    ids = spark.range(2, numPartitions=1).toDF("transactionid")
+    nodes = ids.selectExpr("*", "'train' as split", "0 as isfraud", "array(double(transactionid)) as features")
+    lists = ids.selectExpr("*", "array(1 - transactionid) as neighbors", "0L as anchor", "array(0L) as anchors")
+    return Matrix.of_vectors(nodes, ["x"]), lists
+
+
 def test_graph_features_and_neighbour_lists_are_not_broadcast(spark, odd_dir):
     graph = Inputs(spark, odd_dir).graph
     nodes = messages.into_blocks(graph.with_features(), graph.neighbor_lists(), ["neighbors"], n_blocks=4)
@@ -21,3 +34,8 @@ def test_device_features_are_not_broadcast(spark, odd_dir):
 
 def test_sampled_scores_broadcast_nothing(spark, odd_dir):
     assert "Broadcast" not in plan_of(network.sage_sampled_scores(spark, odd_dir))
+
+
+def test_scoring_with_the_network_broadcasts_nothing(spark):
+    saved = load_network(builders.frame(spark, "saved_network", [builders.random_network(1, ["x"])]))
+    assert "Broadcast" not in plan_of(score_nodes(*linked_pair(spark), saved, n_blocks=2))

@@ -5,7 +5,7 @@ All test tables are small enough for Spark to broadcast them, as it does with la
 
 from pyspark.sql import DataFrame
 
-from ringwatch.operators import messages
+from ringwatch.operators import keyed, messages
 from ringwatch.operators.matrix import Matrix
 from ringwatch.operators.network_scoring import load_network, score_nodes
 from ringwatch.plans import network
@@ -39,3 +39,9 @@ def test_sampled_scores_broadcast_nothing(spark, odd_dir):
 def test_scoring_with_the_network_broadcasts_nothing(spark):
     saved = load_network(builders.frame(spark, "saved_network", [builders.random_network(1, ["x"])]))
     assert "Broadcast" not in plan_of(score_nodes(*linked_pair(spark), saved, n_blocks=2))
+
+
+def test_only_the_hot_keys_of_a_summary_are_broadcast(spark):
+    rows = spark.range(100).selectExpr("id % 10 as key")
+    summary = spark.range(10).selectExpr("id as key", "id + 1 as n")
+    assert plan_of(keyed.join_summary(rows, summary, ["key"], "n")).count("SortMergeJoin") == 1

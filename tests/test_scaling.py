@@ -5,11 +5,14 @@ All test tables are small enough for Spark to broadcast them, as it does with la
 
 from pyspark.sql import DataFrame
 
+from ringwatch.jobs import merge
 from ringwatch.operators import keyed, messages
 from ringwatch.operators.matrix import Matrix
 from ringwatch.operators.network_scoring import load_network, score_nodes
-from ringwatch.plans import network
+from ringwatch.plans import network, reports
 from ringwatch.plans.inputs import Inputs
+from ringwatch.sources import catalog
+from ringwatch.sources.warehouse import Draft
 from tests import builders
 from tests.support import plan_of
 
@@ -45,3 +48,17 @@ def test_only_the_hot_keys_of_a_summary_are_broadcast(spark):
     rows = spark.range(100).selectExpr("id % 10 as key")
     summary = spark.range(10).selectExpr("id as key", "id + 1 as n")
     assert plan_of(keyed.join_summary(rows, summary, ["key"], "n")).count("SortMergeJoin") == 1
+
+
+def test_a_large_delivery_broadcasts_neither_its_ids_nor_the_ledger(spark, odd_dir, monkeypatch):
+    plans, replace_folders = [], Draft.replace_folders
+
+    def watched(draft, table, rows, *others):
+        if table in (catalog.TRANSACTIONS, catalog.TRANSACTIONS_FULL, catalog.IDENTITY_FULL, catalog.STALE_DAYS):
+            plans.append(plan_of(rows))
+        return replace_folders(draft, table, rows, *others)
+
+    monkeypatch.setattr(Draft, "replace_folders", watched)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", 0)
+    plans.append(plan_of(reports.delivery_cycle(spark, odd_dir)))
+    assert len(plans) > 1 and not [plan for plan in plans if "Broadcast" in plan]

@@ -62,3 +62,7 @@ def test_a_large_delivery_broadcasts_neither_its_ids_nor_the_ledger(spark, odd_d
     monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", 0)
     plans.append(plan_of(reports.delivery_cycle(spark, odd_dir)))
     assert len(plans) > 1 and not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_the_scores_of_both_models_meet_without_a_broadcast(spark, odd_dir):
+    assert "BroadcastHashJoin [transactionid" not in plan_of(network.model_head_to_head(spark, odd_dir))

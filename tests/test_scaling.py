@@ -66,3 +66,7 @@ def test_a_large_delivery_broadcasts_neither_its_ids_nor_the_ledger(spark, odd_d
 
 def test_the_scores_of_both_models_meet_without_a_broadcast(spark, odd_dir):
     assert "BroadcastHashJoin [transactionid" not in plan_of(network.model_head_to_head(spark, odd_dir))
+
+
+def test_neighbour_means_broadcast_nothing(spark):
+    assert "Broadcast" not in plan_of(messages.neighbor_means(*linked_pair(spark), n_blocks=2))

@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ringwatch import execution
-from ringwatch.jobs import merge
+from ringwatch.jobs import ingest, merge
 from ringwatch.operators import keyed, messages
 from ringwatch.operators.matrix import Matrix
 from ringwatch.operators.network_scoring import load_network, score_nodes
 from ringwatch.plans import network, reports
 from ringwatch.plans.inputs import Inputs
-from ringwatch.sources import catalog
-from ringwatch.sources.warehouse import Draft
+from ringwatch.sources import catalog, layout
+from ringwatch.sources.warehouse import Draft, buckets_of
 from tests import builders
 from tests.support import plan_of
 
@@ -111,3 +111,21 @@ def test_a_key_with_very_many_copies_is_reduced_before_the_shuffle(spark, hot_ke
     kept = keyed.any_per_key(rows, ["key"], n_partitions=8)
     assert "row_number(), 1, Partial" in plan_of(kept)
     assert Counter(kept.collect()) == Counter(set(rows.collect()))
+
+
+def test_the_wide_table_is_shuffled_once_into_buckets_that_follow_its_size(spark, warehouse, tmp_path, monkeypatch):
+    plans, write_bucketed = {}, layout.write_bucketed
+
+    def watched(rows, path, keys, n_buckets):
+        plans[n_buckets] = plan_of(rows.repartition(n_buckets, *keys))
+        write_bucketed(rows, path, keys, n_buckets)
+
+    monkeypatch.setattr(layout, "write_bucketed", watched)
+    monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 40_000)
+    inputs = Inputs(spark, repeating_feeds(tmp_path / "feeds", 100))
+    ingest.ingest_feeds(warehouse, inputs.raw_transactions, inputs.raw_identity)
+
+    assert [buckets_of(folder) for folder in warehouse.folders(catalog.TRANSACTIONS_FULL)] == [10]
+    assert sorts_and_shuffles(plans[10]) == ["Exchange", "Sort"]
+    stored = warehouse.read(catalog.TRANSACTIONS_FULL).select("transactionid", "v7", "deviceinfo")
+    assert sorted(stored.collect()) == [(n, n / 2, None if n % 4 else "phone") for n in range(100)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from ringwatch import execution
 from ringwatch.jobs import ingest, merge
-from ringwatch.operators import keyed, messages
+from ringwatch.operators import keyed, messages, network_shards
 from ringwatch.operators.matrix import Matrix
 from ringwatch.operators.network_scoring import load_network, score_nodes
 from ringwatch.plans import network, reports
@@ -20,7 +20,7 @@ from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog, layout
 from ringwatch.sources.warehouse import Draft, buckets_of
 from tests import builders
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def sorts_and_shuffles(plan: str) -> list[str]:
@@ -129,3 +129,18 @@ def test_the_wide_table_is_shuffled_once_into_buckets_that_follow_its_size(spark
     assert sorts_and_shuffles(plans[10]) == ["Exchange", "Sort"]
     stored = warehouse.read(catalog.TRANSACTIONS_FULL).select("transactionid", "v7", "deviceinfo")
     assert sorted(stored.collect()) == [(n, n / 2, None if n % 4 else "phone") for n in range(100)]
+
+
+def test_shards_are_the_same_when_cut_by_many_small_tasks(spark, monkeypatch):
+    def cut() -> list[dict]:
+        return rows_of(network_shards.write_shards(*linked_pair(spark), (2, 2), 1, seeds_per_shard=1, n_waves=1).rows)
+
+    def watched(rows, keys, n_partitions):
+        sizes.append(n_partitions)
+        return keyed.spread(rows, keys, n_partitions)
+
+    in_one_task, sizes = cut(), []
+    monkeypatch.setattr(network_shards, "spread", watched)
+    monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 2)
+    assert_same_rows(cut(), in_one_task)
+    assert sizes == [8, 16]

@@ -4,6 +4,7 @@ All test tables are small enough for Spark to broadcast them, as it does with la
 """
 
 import re
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ringwatch import execution
-from ringwatch.jobs import ingest, merge
+from ringwatch.jobs import baseline, ingest, merge
 from ringwatch.operators import keyed, messages, network_shards
+from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.matrix import Matrix
 from ringwatch.operators.network_scoring import load_network, score_nodes
 from ringwatch.plans import network, reports
@@ -144,3 +146,10 @@ def test_shards_are_the_same_when_cut_by_many_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 2)
     assert_same_rows(cut(), in_one_task)
     assert sizes == [8, 16]
+
+
+@pytest.mark.parametrize(("n_rows", "take_turns"), [(5, False), (6, True)])
+def test_forests_on_a_large_table_take_turns(spark, monkeypatch, n_rows, take_turns):
+    monkeypatch.setattr(baseline, "MAX_ROWS_SIDE_BY_SIDE", 5)
+    threads = baseline._run_trainings(FeatureTable(spark.range(n_rows), ()), [threading.get_ident] * 2)
+    assert [thread == threading.get_ident() for thread in threads] == [take_turns] * 2

@@ -153,3 +153,18 @@ def test_forests_on_a_large_table_take_turns(spark, monkeypatch, n_rows, take_tu
     monkeypatch.setattr(baseline, "MAX_ROWS_SIDE_BY_SIDE", 5)
     threads = baseline._run_trainings(FeatureTable(spark.range(n_rows), ()), [threading.get_ident] * 2)
     assert [thread == threading.get_ident() for thread in threads] == [take_turns] * 2
+
+
+def test_the_folds_of_a_large_backtest_take_turns(spark, monkeypatch):
+    def tried(matrix, settings):
+        threads.append(threading.get_ident())
+        return baseline.Trial(None, (), len(threads), 0, 0, None, None)
+
+    threads = []
+    monkeypatch.setattr(baseline, "MAX_ROWS_SIDE_BY_SIDE", 5)
+    monkeypatch.setattr(baseline.features, "prepare", lambda payments, style: (None, None))
+    monkeypatch.setattr(baseline, "try_forest", tried)
+    rows = spark.range(6).selectExpr("id as transactionid", "id as transactiondt", "int(null) as isfraud")
+    folds = baseline.backtest(FeatureTable(rows, ()))
+    assert folds["fold", "n_train"].collect() == [(1, 1), (2, 2), (3, 3)]
+    assert threads == [threading.get_ident()] * 3

@@ -110,7 +110,7 @@ def test_wide_rows_are_sorted_only_after_one_shuffle_into_bounded_pieces(spark,
 @pytest.mark.parametrize("hot_key", ["7", "null"])
 def test_a_key_with_very_many_copies_is_reduced_before_the_shuffle(spark, hot_key):
     rows = spark.range(2_000).selectExpr(f"if(id < 50, 100 + id div 2, {hot_key}) as key")
-    kept = keyed.any_per_key(rows, ["key"], n_partitions=8)
+    kept = keyed.first_per_key(keyed.spread_copies(rows, ["key"], n_partitions=8), ["key"])
     assert "row_number(), 1, Partial" in plan_of(kept)
     assert Counter(kept.collect()) == Counter(set(rows.collect()))
 

@@ -95,6 +95,13 @@ def test_neighbour_means_broadcast_nothing(spark):
     assert "Broadcast" not in plan_of(messages.neighbor_means(*linked_pair(spark), n_blocks=2))
 
 
+def test_neighbour_means_are_taken_in_as_many_tasks_as_their_vectors_need(spark, monkeypatch):
+    monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 1)
+    means = messages.neighbor_means(*linked_pair(spark), n_blocks=2)
+    assert set(re.findall(r"hashpartitioning\(\w+#\d+L, (\d+)\)", plan_of(means))) == {"16"}
+    assert sorted(means.collect()) == [(0, 1, [1.0]), (1, 1, [0.0])]
+
+
 def test_wide_rows_are_sorted_only_after_one_shuffle_into_bounded_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 12_000)
     largest = []

@@ -1,11 +1,18 @@
 """Training takes most rows in bulk, with the results of row-by-row arithmetic. All rows are made up."""
 
+import tracemalloc
+from random import Random
+
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
+from ringwatch.models.forest import LEAF, Forest
 from ringwatch.models.network import neighbor_mean
 from ringwatch.models.sapling import ColumnIndex, Sapling, best_splits, bin_ends, binned
-from ringwatch.operators import forest_growth
+from ringwatch.operators import forest_growth, network_training
+from ringwatch.operators.matrix import Matrix
+from tests import builders
 
 
 @pytest.mark.parametrize("filled", [0.0, 0.1, 1.0])
@@ -54,3 +61,36 @@ def test_neighbour_means_in_pieces_equal_those_taken_one_by_one(width):
     values, lists = random.random((50, 7), np.float32), random.integers(-50, 50, (900, width)).clip(-1)
     wanted = [sum(values[own[own >= 0]], np.zeros(7, np.float32)) / max(len(own[own >= 0]), 1) for own in lists]
     assert np.array_equal(neighbor_mean(values, lists), wanted)
+
+
+def test_a_forest_is_loaded_whole_in_little_more_memory_than_its_arrays(spark):
+    saved = [builders.random_tree(number, Random(number), depth=9, stop_chance=0.05) for number in range(30)]
+    table = builders.arrow_table("saved_forest", saved[::-1])
+    Forest.from_arrow(table[:1])
+    tracemalloc.start()
+    model, (_, peak) = Forest.from_arrow(table), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 80 * sum(len(row["left_child"]) for row in saved)
+    for tree, row in zip(model.trees, saved, strict=True):
+        names = np.where(tree.children[:, 0] == LEAF, "", np.array(model.features)[tree.feature])
+        assert tree.children.T.tolist() == [row["left_child"], row["right_child"]]
+        assert (names.tolist(), tree.threshold.tolist()) == (row["split_feature"], row["split_threshold"])
+        assert np.array_equal(tree.weight, np.add(row["legit_weight"], row["fraud_weight"]))
+        assert np.array_equal(tree.fraud_share, row["fraud_weight"] / tree.weight)
+
+
+def test_the_shards_of_other_waves_add_no_shuffle_to_a_wave(spark, monkeypatch):
+    def watched(groups, function, columns):
+        functions.append(function)
+        return apply(groups, function, columns)
+
+    functions, apply = [], GroupedData.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    monkeypatch.setattr(network_training, "_FAN_IN", 3)
+    ids = spark.range(4, numPartitions=1).toDF("transactionid")
+    nodes = ids.selectExpr("*", "'train' as split", "0 as isfraud", "array(double(transactionid)) as features")
+    lists = ids.selectExpr("*", "array(3 - transactionid) as neighbors", "0L as anchor", "array(0L) as anchors")
+    settings = network_training.NetworkSettings(n_hidden=2, max_epochs=1, seeds_per_shard=1, n_waves=2)
+    training = network_training.train_network(Matrix.of_vectors(nodes, ["x"]), lists, (1.0, 1.0), settings)
+    assert training.shards.counts == {"train": 4}
+    assert functions.count(network_training._add_parts) == settings.n_waves

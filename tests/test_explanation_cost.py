@@ -4,14 +4,17 @@ import cProfile
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ringwatch.functions import vectors
 from ringwatch.jobs import baseline
 from ringwatch.models.forest import LEAF, Forest, Tree
+from ringwatch.operators import attribution
 from ringwatch.operators.categories import CategoryCodes
 from ringwatch.operators.feature_table import FeatureTable
 from ringwatch.operators.features import Preparation
-from ringwatch.operators.matrix import Entry
+from ringwatch.operators.matrix import Entry, Matrix
 from ringwatch.sources import catalog
 
 
@@ -51,3 +54,21 @@ def test_test_rows_are_prepared_without_storing_the_other_payments(spark, wareho
     monkeypatch.delattr(FeatureTable, "stored")
     test = baseline.prepared_test_rows(warehouse, SimpleNamespace(preparation=preparation, version=1))
     assert dict(test.rows["transactionid", "cells"].collect()) == {8: [4, 0, 0], 9: [-1, 9, 0]}
+
+
+def test_the_report_walks_each_tree_of_a_large_forest_once(spark, monkeypatch):
+    class WatchedTree(Tree):
+        def add_shapley_values(self, columns, totals):
+            walks.add(1)
+            Tree.add_shapley_values(self, columns, totals)
+
+    monkeypatch.setattr(attribution, "_LARGE_FOREST_NODES", 100, raising=False)
+    random, walks = np.random.default_rng(1), spark.sparkContext.accumulator(0)
+    model = Forest(tuple("abcde"), tuple(full_tree(4, 5, random) for _ in range(11)))
+    watched = Forest(model.features, tuple(WatchedTree(**vars(tree)) for tree in model.trees))
+    values, ids = random.random((60, 5)), [*range(56), 7, 7, None, None]
+    rows = spark.createDataFrame(pa.table({"transactionid": ids, "features": vectors.to_lists(values)}))
+    report = attribution.importance_report(Matrix.of_vectors(rows, model.features), watched).collect()
+    wanted = dict(zip(model.features, np.abs(model.shapley_values(values)).mean(axis=0).round(6), strict=True))
+    assert {row.feature: row.mean_abs_shap for row in report} == pytest.approx(wanted, abs=1e-12)
+    assert walks.value == len(model.trees)

@@ -30,7 +30,7 @@ def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate features in model order, and which of them have training values."""
-    return features.feature_catalog(Inputs(spark, data_dir).feature_table().part("train"))
+    return features.feature_catalog(Inputs(spark, data_dir).feature_table(part="train"))
 
 
 def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact training median of every numeric feature, which fills the forest's missing values."""
-    train = Inputs(spark, data_dir).feature_table().part("train")
+    train = Inputs(spark, data_dir).feature_table(part="train")
     rows = [(feature, *astuple(found)) for feature, found in statistics.Profile(train).medians.items()]
     return small_table(spark, rows, "feature string, n_filled bigint, n_missing bigint, median double")
 

@@ -29,6 +29,7 @@ def test_one_part_has_the_rows_and_graph_features_that_it_has_in_the_whole_table
     ("query", "n_train"),
     [
         (features.feature_catalog, 32),
+        (features.train_medians, 32),
     ],
 )
 def test_only_wide_training_rows_are_shuffled(spark, feeds, monkeypatch, query, n_train):

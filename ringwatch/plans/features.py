@@ -42,7 +42,7 @@ def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training medians from fixed-size sketches."""
-    return statistics.approximate_medians(Inputs(spark, data_dir).feature_table().part("train"))
+    return statistics.approximate_medians(Inputs(spark, data_dir).feature_table(part="train"))
 
 
 def train_moments(spark: SparkSession, data_dir: str) -> DataFrame:

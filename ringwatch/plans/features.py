@@ -47,7 +47,7 @@ def train_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value, mean and scale by which the graph network's numeric inputs are standardized."""
-    profile = statistics.Profile(Inputs(spark, data_dir).feature_table(TRAIN_VAL_TEST).part("train"))
+    profile = statistics.Profile(Inputs(spark, data_dir).feature_table(TRAIN_VAL_TEST, part="train"))
     rows = [(feature, profile.medians[feature].median, *astuple(found)) for feature, found in profile.moments.items()]
     return small_table(spark, rows, "feature string, median double, mean double, scale double")
 

@@ -31,6 +31,7 @@ def test_one_part_has_the_rows_and_graph_features_that_it_has_in_the_whole_table
         (features.feature_catalog, 32),
         (features.train_medians, 32),
         (features.train_medians_approx, 32),
+        (features.train_moments, 28),
     ],
 )
 def test_only_wide_training_rows_are_shuffled(spark, feeds, monkeypatch, query, n_train):

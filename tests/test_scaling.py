@@ -175,3 +175,12 @@ def test_the_folds_of_a_large_backtest_take_turns(spark, monkeypatch):
     folds = baseline.backtest(FeatureTable(rows, ()))
     assert folds["fold", "n_train"].collect() == [(1, 1), (2, 2), (3, 3)]
     assert threads == [threading.get_ident()] * 3
+
+
+def test_the_graph_cleans_and_joins_its_payments_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 12_000)
+    for n_payments in (1_000, 3_000):
+        keys = Inputs(spark, repeating_feeds(tmp_path / str(n_payments), n_payments)).graph.keys
+        placed = keys.selectExpr("transactionid", "device_key", "spark_partition_id() as task").collect()
+        assert sorted(row[:2] for row in placed) == [(n, None if n % 4 else "mobile_phone") for n in range(n_payments)]
+        assert max(Counter(row.task for row in placed).values()) < 150

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ringwatch import execution
 from ringwatch.operators import keyed
 from ringwatch.operators.splits import TRAIN_VAL_TEST
 from ringwatch.plans import features, inputs
@@ -18,6 +19,11 @@ def feeds(spark, tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("feeds"), raw_transactions=payments * 2, raw_identity=devices)
 
 
+@pytest.fixture(autouse=True)
+def large_table(monkeypatch):
+    monkeypatch.setattr(execution, "SORT_BYTES_PER_TASK", 100_000)
+
+
 def test_one_part_has_the_rows_and_graph_features_that_it_has_in_the_whole_table(spark, feeds):
     tables = inputs.Inputs(spark, feeds)
     whole, train = tables.feature_table(TRAIN_VAL_TEST), tables.feature_table(TRAIN_VAL_TEST, part="train")

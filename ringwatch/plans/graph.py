@@ -6,7 +6,7 @@ from ringwatch.jobs import graph as graph_job
 from ringwatch.jobs import ingest, merge
 from ringwatch.jobs.cards import build_card_network
 from ringwatch.operators import diagnosis, graph, linking
-from ringwatch.operators.graph import FEATURE_COLUMNS, TransactionGraph
+from ringwatch.operators.graph import FEATURE_COLUMNS
 from ringwatch.operators.linking import CANDIDATE_ENTITIES, DEFAULT_RULES, LinkRules
 from ringwatch.plans.inputs import Inputs
 from ringwatch.sources import catalog
@@ -82,14 +82,14 @@ def graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_features_with_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph features with the billing region as a third linking entity."""
     rules = LinkRules(entities=(*DEFAULT_RULES.entities, "addr1"))
-    payments = TransactionGraph(Inputs(spark, data_dir).keys(rules), rules).with_features()
+    payments = Inputs(spark, data_dir).graph_by(rules).with_features()
     return payments.select("transactionid", "degree", "n_triangles", "clustering_coeff", "component_size")
 
 
 def all_time_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components without a time window, whose span tells repeat customers from short bursts."""
     rules = LinkRules(window_days=None)
-    return TransactionGraph(Inputs(spark, data_dir).keys(rules), rules).component_profiles()
+    return Inputs(spark, data_dir).graph_by(rules).component_profiles()
 
 
 def card_network(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ringwatch import execution
 from ringwatch.operators import cleaning
 from ringwatch.plans.inputs import Inputs
 from tests import builders
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 FIXED = 2
 
@@ -63,3 +63,29 @@ def test_conflicts_are_found_among_spread_records_and_in_an_id_with_very_many(se
     cleaned = cleaning.clean_identity(raw, n_partitions=5)["transactionid", "deviceinfo"]
     assert "Union" in plan_of(cleaned)
     assert sorted(cleaned.collect()) == [(n, "a") for n in kept]
+
+
+@pytest.fixture
+def stored_plans(session, monkeypatch) -> list[str]:
+    """The plans of the intermediate tables that the test's session stores."""
+
+    def watched(rows):
+        if rows.sparkSession is session:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    frame = type(session.range(0))
+    plans, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    return plans
+
+
+def test_linking_groups_are_formed_in_as_many_tasks_as_the_payments_need(session, tmp_path, task_bytes, stored_plans):
+    feeds = linked_feeds(tmp_path)
+    wanted = rows_of(Inputs(session, feeds).graph.edges())
+    stored_plans.clear()
+    task_bytes(4_000)
+    assert_same_rows(Inputs(session, feeds).graph.edges(), wanted)
+    assert min(widths(*stored_plans, by="transactionid")) > FIXED
+    assert min(widths(*stored_plans, by="entity")) > FIXED
+    assert "row_number(), 51, Partial" in stored_plans[-1]

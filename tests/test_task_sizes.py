@@ -89,3 +89,12 @@ def test_linking_groups_are_formed_in_as_many_tasks_as_the_payments_need(session
     assert min(widths(*stored_plans, by="transactionid")) > FIXED
     assert min(widths(*stored_plans, by="entity")) > FIXED
     assert "row_number(), 51, Partial" in stored_plans[-1]
+
+
+def test_graph_features_reach_their_payments_in_as_many_tasks_as_these_need(session, tmp_path, task_bytes):
+    feeds = linked_feeds(tmp_path)
+    wanted = rows_of(Inputs(session, feeds).graph.with_features())
+    task_bytes(4_000)
+    features = Inputs(session, feeds).graph.with_features()
+    assert min(widths(plan_of(features), by="groups")) > FIXED
+    assert_same_rows(features, wanted)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from ringwatch import execution
 from ringwatch.operators import cleaning
+from ringwatch.operators.components import component_ids
 from ringwatch.plans.inputs import Inputs
 from tests import builders
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -98,3 +99,10 @@ def test_graph_features_reach_their_payments_in_as_many_tasks_as_these_need(sess
     features = Inputs(session, feeds).graph.with_features()
     assert min(widths(plan_of(features), by="groups")) > FIXED
     assert_same_rows(features, wanted)
+
+
+def test_components_are_found_in_as_many_tasks_as_their_links_need(session, task_bytes, stored_plans):
+    task_bytes(4_000)
+    labels = component_ids(session.range(300).where("id % 30 > 0").selectExpr("id - 1 as a", "id as b"))
+    assert min(widths(*stored_plans, plan_of(labels))) > FIXED
+    assert sorted(labels.collect()) == [(n, n - n % 30) for n in range(300)]

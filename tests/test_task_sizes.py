@@ -106,3 +106,11 @@ def test_components_are_found_in_as_many_tasks_as_their_links_need(session, task
     labels = component_ids(session.range(300).where("id % 30 > 0").selectExpr("id - 1 as a", "id as b"))
     assert min(widths(*stored_plans, plan_of(labels))) > FIXED
     assert sorted(labels.collect()) == [(n, n - n % 30) for n in range(300)]
+
+
+def test_device_features_count_towards_the_size_of_a_task(session, tmp_path, task_bytes):
+    task_bytes(4_000)
+    inputs = Inputs(session, linked_feeds(tmp_path))
+    of_devices = [f"id_{n:02}" for n in range(1, 12)]
+    narrow, wide = (widths(plan_of(inputs.candidates(only).rows)) for only in (["v7"], ["v7", *of_devices]))
+    assert min(wide) > max(narrow)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ringwatch import execution
-from ringwatch.operators import cleaning
+from ringwatch.operators import cleaning, metrics
 from ringwatch.operators.components import component_ids
 from ringwatch.plans.inputs import Inputs
 from tests import builders
@@ -114,3 +114,26 @@ def test_device_features_count_towards_the_size_of_a_task(session, tmp_path, tas
     of_devices = [f"id_{n:02}" for n in range(1, 12)]
     narrow, wide = (widths(plan_of(inputs.candidates(only).rows)) for only in (["v7"], ["v7", *of_devices]))
     assert min(wide) > max(narrow)
+
+
+def scores_with_a_large_tie(session: SparkSession):
+    """Three weeks of payments, some unlabelled, of which every second has the same score."""
+    return session.range(600).selectExpr(
+        "id % 21 as transaction_day",
+        "if(id % 11 = 0, null, int(id % 5 = 0)) as isfraud",
+        "if(id % 2 = 0, 0.25d, id * 37 % 601 / 601) as fraud_probability",
+    )
+
+
+def widths_before_ranking(plan: str) -> list[int]:
+    """:func:`widths` of the shuffles between the stored scores and their running sums."""
+    return widths(plan.partition("Window")[2].partition("Scan ExistingRDD")[0])
+
+
+def test_scores_are_ranked_in_as_many_tasks_as_they_need(session, task_bytes):
+    scored = scores_with_a_large_tie(session)
+    wanted = rows_of(metrics.ranking_metrics(scored))
+    task_bytes(8_000)
+    measured = metrics.ranking_metrics(scored)
+    assert min(widths_before_ranking(plan_of(measured))) > FIXED
+    assert_same_rows(measured, wanted)

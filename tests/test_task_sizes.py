@@ -137,3 +137,12 @@ def test_scores_are_ranked_in_as_many_tasks_as_they_need(session, task_bytes):
     measured = metrics.ranking_metrics(scored)
     assert min(widths_before_ranking(plan_of(measured))) > FIXED
     assert_same_rows(measured, wanted)
+
+
+def test_weekly_scores_are_ranked_in_as_many_tasks_as_they_need(session, task_bytes):
+    scored = scores_with_a_large_tie(session)
+    wanted = rows_of(metrics.weekly_quality(scored))
+    task_bytes(8_000)
+    measured = metrics.weekly_quality(scored)
+    assert min(widths_before_ranking(plan_of(measured))) > FIXED
+    assert_same_rows(measured, wanted)

@@ -1,14 +1,17 @@
 """Steps that sort or aggregate get more tasks as their tables grow, with the same results. All rows are made up."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ringwatch import execution
-from ringwatch.operators import cleaning, metrics
+from ringwatch.operators import cleaning, metrics, reports
 from ringwatch.operators.components import component_ids
+from ringwatch.operators.matrix import Matrix
 from ringwatch.plans.inputs import Inputs
+from ringwatch.schema import GRAPH_FEATURES
 from tests import builders
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -146,3 +149,25 @@ def test_weekly_scores_are_ranked_in_as_many_tasks_as_they_need(session, task_by
     measured = metrics.weekly_quality(scored)
     assert min(widths_before_ranking(plan_of(measured))) > FIXED
     assert_same_rows(measured, wanted)
+
+
+def payments_in_reverse(session: SparkSession, n_payments: int) -> Matrix:
+    """Test payments whose amount is their place in time, which falls as their id rises."""
+    rows = session.range(n_payments).selectExpr(
+        "id as transactionid",
+        f"{n_payments - 1} - id as transactiondt",
+        f"double({n_payments - 1} - id) as transactionamt",
+        "int(id % 2) as isfraud",
+        *(f"0 as {name}" for name in GRAPH_FEATURES),
+        "array(double(id)) as features",
+    )
+    return Matrix.of_vectors(rows, ["v7"])
+
+
+@pytest.mark.parametrize("n_payments", [400, 1_200])
+def test_scored_payments_are_numbered_in_bounded_pieces(session, odd_dir, task_bytes, n_payments):
+    task_bytes(6_400)
+    scored = reports.transactions_scored(payments_in_reverse(session, n_payments), Inputs(session, odd_dir).forest)
+    placed = scored.selectExpr("row_id", "transactionamt", "spark_partition_id() as task").collect()
+    assert [row[:2] for row in placed] == [(n, n) for n in range(n_payments)]
+    assert max(Counter(row.task for row in placed).values()) < 150

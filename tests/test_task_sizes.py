@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ringwatch import execution
+from ringwatch.jobs import export
 from ringwatch.operators import cleaning, metrics, reports
 from ringwatch.operators.components import component_ids
 from ringwatch.operators.matrix import Matrix
 from ringwatch.plans.inputs import Inputs
 from ringwatch.schema import GRAPH_FEATURES
+from ringwatch.sources.report_folder import ReportFolder
 from tests import builders
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -171,3 +173,22 @@ def test_scored_payments_are_numbered_in_bounded_pieces(session, odd_dir, task_b
     placed = scored.selectExpr("row_id", "transactionamt", "spark_partition_id() as task").collect()
     assert [row[:2] for row in placed] == [(n, n) for n in range(n_payments)]
     assert max(Counter(row.task for row in placed).values()) < 150
+
+
+def test_numbered_payments_are_exported_in_order_without_another_sort(
+    session, odd_dir, tmp_path, task_bytes, monkeypatch
+):
+    def watched(folder, contents):
+        rows = contents["transactions_scored"]()
+        plans.append(plan_of(rows))
+        publish(folder, {"transactions_scored": lambda: rows})
+
+    plans, publish = [], ReportFolder.publish
+    monkeypatch.setattr(ReportFolder, "publish", watched)
+    task_bytes(6_400)
+    model = Inputs(session, odd_dir).forest
+    export.export_reports(ReportFolder(session, str(tmp_path)), model, payments_in_reverse(session, 1_200))
+    assert not re.search("Sort|Exchange", *plans)
+    files = sorted((tmp_path / "transactions_scored").glob("*.csv"))
+    row_ids = [int(line.split(",")[0]) for file in files for line in file.read_text().splitlines()[1:]]
+    assert len(files) > 10 and row_ids == list(range(1_200))

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ringwatch import execution
-from ringwatch.jobs import export
+from ringwatch.jobs import export, ingest
 from ringwatch.operators import cleaning, metrics, reports
 from ringwatch.operators.components import component_ids
 from ringwatch.operators.matrix import Matrix
+from ringwatch.plans import forest
 from ringwatch.plans.inputs import Inputs
 from ringwatch.schema import GRAPH_FEATURES
+from ringwatch.sources import catalog
 from ringwatch.sources.report_folder import ReportFolder
+from ringwatch.sources.warehouse import buckets_of
 from tests import builders
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -192,3 +195,25 @@ def test_numbered_payments_are_exported_in_order_without_another_sort(
     files = sorted((tmp_path / "transactions_scored").glob("*.csv"))
     row_ids = [int(line.split(",")[0]) for file in files for line in file.read_text().splitlines()[1:]]
     assert len(files) > 10 and row_ids == list(range(1_200))
+
+
+def test_deliveries_are_scored_in_as_many_tasks_as_they_need(session, odd_dir, task_bytes, stored_plans):
+    wanted = rows_of(forest.delivery_scores(session, odd_dir))
+    stored_plans.clear()
+    task_bytes(1_500)
+    scores = forest.delivery_scores(session, odd_dir)
+    (latest,) = (plan for plan in stored_plans if "WindowGroupLimit" in plan and "delivered_at" in plan)
+    assert widths(latest)[0] > FIXED
+    assert min(widths(plan_of(scores))) > FIXED
+    assert_same_rows(scores, wanted)
+
+
+def test_deliveries_are_ingested_in_as_many_tasks_as_they_need(spark, odd_dir, warehouse, task_bytes):
+    lines = Inputs(spark, odd_dir).table("landing_lines")
+    ingest.ingest_deliveries(warehouse, lines)
+    wanted = rows_of(warehouse.read(catalog.TRANSACTIONS_FULL))
+    (n_buckets,) = map(buckets_of, warehouse.folders(catalog.TRANSACTIONS_FULL))
+    task_bytes(300 * lines.count())
+    ingest.ingest_deliveries(warehouse, lines)
+    assert min(map(buckets_of, warehouse.folders(catalog.TRANSACTIONS_FULL))) > n_buckets
+    assert_same_rows(warehouse.read(catalog.TRANSACTIONS_FULL), wanted)

@@ -217,3 +217,17 @@ def test_deliveries_are_ingested_in_as_many_tasks_as_they_need(spark, odd_dir, w
     ingest.ingest_deliveries(warehouse, lines)
     assert min(map(buckets_of, warehouse.folders(catalog.TRANSACTIONS_FULL))) > n_buckets
     assert_same_rows(warehouse.read(catalog.TRANSACTIONS_FULL), wanted)
+
+
+@pytest.mark.parametrize("query", [forest.threshold_sweep])
+def test_no_step_of_a_query_deals_payments_to_a_fixed_number_of_tasks(
+    session, odd_tables, tmp_path, task_bytes, stored_plans, query
+):
+    builders.write_tables(tmp_path, saved_forest=odd_tables["saved_forest"])
+    feeds = linked_feeds(tmp_path)
+    wanted = rows_of(query(session, feeds))
+    stored_plans.clear()
+    task_bytes(2_000)
+    rows = query(session, feeds)
+    assert min(widths(*stored_plans, plan_of(rows), by="transactionid|groups")) > FIXED
+    assert_same_rows(rows, wanted)

@@ -11,7 +11,7 @@ from ringwatch.jobs import export, ingest
 from ringwatch.operators import cleaning, metrics, reports
 from ringwatch.operators.components import component_ids
 from ringwatch.operators.matrix import Matrix
-from ringwatch.plans import forest
+from ringwatch.plans import explanations, forest
 from ringwatch.plans.inputs import Inputs
 from ringwatch.schema import GRAPH_FEATURES
 from ringwatch.sources import catalog
@@ -219,7 +219,7 @@ def test_deliveries_are_ingested_in_as_many_tasks_as_they_need(spark, odd_dir, w
     assert_same_rows(warehouse.read(catalog.TRANSACTIONS_FULL), wanted)
 
 
-@pytest.mark.parametrize("query", [forest.threshold_sweep])
+@pytest.mark.parametrize("query", [forest.threshold_sweep, explanations.explain_cases])
 def test_no_step_of_a_query_deals_payments_to_a_fixed_number_of_tasks(
     session, odd_tables, tmp_path, task_bytes, stored_plans, query
 ):
